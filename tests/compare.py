@@ -1,5 +1,7 @@
 """Compare query results with their plain-SQL definitions, as multisets of typed rows."""
 
+import contextlib
+import io
 import math
 from collections import Counter
 from collections.abc import Mapping
@@ -32,6 +34,13 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
         assert all(map(_close, got_row, wanted_row)), f"got {got_row}, expected {wanted_row}"
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, as adaptive execution left it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _normalized(table: pa.Table) -> pa.Table:
     def plain(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(kind):

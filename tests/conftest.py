@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.made_up import write_awkward_tables
+from touchline.plans.warehouse import Warehouse
 from touchline.session import configure
 
 
@@ -15,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Far from UTC and with summer time, to expose anything that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -24,6 +28,37 @@ def spark(tmp_path_factory) -> SparkSession:
     return configure(session)
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A small data folder full of nulls, repeats, ties, hot keys and malformed files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)

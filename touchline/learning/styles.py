@@ -25,7 +25,7 @@ def team_style_clusters(matches: DataFrame, styles: int = 4, least_matches: int
     profiles = materialize(profiles.where(F.col("matches") >= least_matches))
 
     centres, spreads = profiles.agg(F.array(*map(F.avg, means)), F.array(*map(F.stddev_pop, means))).first()
-    if None in centres:
+    if not any(spreads):
         return profiles.withColumn("style_id", F.lit(0))
     standardized = [
         (F.col(name) - centre) / spread if spread else F.lit(0.0) for name, centre, spread in zip(means, centres, spreads)

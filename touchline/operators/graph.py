@@ -1,10 +1,13 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import lookup
-from touchline.session import materialize
+from touchline.session import hot_key_rows, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,32 +17,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node moves to the neighbour, itself included, with the least hash, and the edges
     are renamed accordingly. That shrinks the graph by a constant factor, so even a long chain needs only
-    logarithmically many passes. A hub's neighbours meet in a partial aggregate, never in a list.
+    logarithmically many passes. A hub's neighbours meet in a partial aggregate, never in a list. The passes
+    stop once the edges that are left are counted to be too few to be worth a shuffle.
     """
     moves = []
-    links = materialize(_both_ways(edges))
-    while not moves or not links.isEmpty():
-        seed = len(moves)
-        nearest = F.expr(
-            f"min(least(struct(xxhash64({seed}, a) AS hash, a AS node), struct(xxhash64({seed}, b) AS hash, b AS node)))"
-        )
-        move = materialize(links.groupBy(F.col("a").alias("node")).agg(nearest["node"].alias("component")))
-        moves.append(move)
-        renamed = _follow(_follow(links.where("a < b"), "a", move), "b", move)
-        links = materialize(_both_ways(renamed.where("a != b")))
-
-    labels = moves.pop()
+    links = materialize(_undirected(edges))
+    while not moves or links.count() > hot_key_rows(edges.sparkSession):
+        moves.append(materialize(_least_neighbours(links, seed=len(moves))))
+        renamed = _follow(_follow(links, "a", moves[-1]), "b", moves[-1])
+        links = materialize(_undirected(renamed.where("a != b")))
+
+    labels = links.coalesce(1).mapInPandas(_label_remainder, moves[0].schema)
     for move in reversed(moves):
         labels = _follow(move, "component", labels)
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    once = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return once.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    lesser = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lesser"
+    offers = links.selectExpr("explode(array(a, b)) AS node", lesser)
+    return offers.groupBy("node").agg(F.expr(f"min_by(lesser, xxhash64({seed}, lesser)) AS component"))
 
 
 def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by where they moved; a node that did not take part stays."""
     moved = lookup(rows, move.toDF(column, "moved_to"), [column])
     return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+
+
+def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over the last few edges."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"], batch["b"]):
+            parent[root(a)] = root(b)
+    if parent:
+        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})

@@ -14,7 +14,6 @@ from touchline.plans.warehouse import Release, Warehouse
 from touchline.quality.audits import unreadable_values
 from touchline.quality.declared import quality_report
 from touchline.quality.freshness import FreshnessLimits, source_freshness
-from touchline.schemas import MART_SCHEMAS
 from touchline.session import run_together
 from touchline.sources.tables import read_table
 
@@ -73,7 +72,7 @@ def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, inserted:
     candidate, unreadable = run_together(
         warehouse.spark, lambda: build_candidate(warehouse, staged), lambda: unreadable_values(raw).count()
     )
-    report = quality_report({"stg_matches": staged} | {mart: candidate.read(mart) for mart in MART_SCHEMAS})
+    report = quality_report({"stg_matches": staged} | candidate.read_all())
     reports = warehouse.table("quality_reports")
     kept = reports.append(report.selectExpr(f"{run_no} AS run_no", "*"), reports.version())
     failed = kept.where("status = 'fail'").count()

@@ -1,13 +1,14 @@
 """The warehouse: one folder that holds the raw tables, the published marts and the jobs' own logs."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models.staging import stg_matches
 from touchline.schemas import MART_SCHEMAS, REQUIRED_COLUMNS, SCHEMAS
 from touchline.session import configure, run_together, scratch_folder
+from touchline.sources.fetch import SNAPSHOT_SCHEMA
 from touchline.sources.filesystem import FileSystem
 from touchline.sources.store import FULL, Table, Versions
 from touchline.sources.tables import table_path
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # The tables that the jobs keep besides the raw layer and the four marts of the results feed.
 OTHER_SCHEMAS = {
+    "landing": SNAPSHOT_SCHEMA,
     "xg_differential": (
         "match_id bigint, venue string, match_date date, team_id bigint, opponent_id bigint, shots bigint, "
         "xg_for double, xg_against double, xg_diff double, goal_diff int"
@@ -39,12 +41,15 @@ class LoadReport:
     inserted: int
     refused: int
 
+    def __str__(self) -> str:
+        return f"{self.table}: {self.inserted} rows inserted, {self.refused} files newly refused"
+
 
 @dataclass(frozen=True)
 class Release:
     """One build of the four marts, published or not."""
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     folder: str
 
     def path(self, mart: str) -> str:
@@ -53,6 +58,9 @@ class Release:
     def read(self, mart: str) -> DataFrame:
         return self.spark.read.schema(MART_SCHEMAS[mart]).parquet(self.path(mart))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        return {mart: self.read(mart) for mart in MART_SCHEMAS}
+
 
 class Warehouse:
     """The warehouse under `root`. All state is in that folder, so any later process can carry on.
@@ -89,7 +97,7 @@ class Warehouse:
             lambda: self.table("refused_files").insert_missing(refused, ["feed", "fetch_id"]).count(),
         )
         report = LoadReport(name, *counts)
-        log.info("%s: %d rows inserted, %d files newly refused", name, report.inserted, report.refused)
+        log.info("%s", report)
         return report
 
     def published(self) -> Release | None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.errors import ChecksFailed
 from touchline.functions.scoring import is_known_result
 from touchline.functions.text import parse_match_date, text_to_int
 from touchline.models.documents import stg_match_documents_query
@@ -22,6 +23,12 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     return found.where("bad_value IS NOT NULL")
 
 
+def require_readable(raw: DataFrame) -> None:
+    """Raise `ChecksFailed` if staging has to turn any cell into null for being unreadable."""
+    if count := unreadable_values(raw).count():
+        raise ChecksFailed(f"{count} dates or counts cannot be typed; the query unreadable_values lists them.")
+
+
 def score_consistency_audit(matches: DataFrame) -> DataFrame:
     """One row per match and rule that its numbers break. A comparison with a null breaks nothing."""
 

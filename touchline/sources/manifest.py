@@ -8,6 +8,8 @@ from touchline.schemas import ARRIVAL
 from touchline.sources.json_files import judge_match_files, listed_matches
 from touchline.sources.tables import read_table
 
+LIST_TABLES = ("division_list", "season_list", "competition_list")
+
 # Per feed: the table of its responses, where a file lies at the source, and the columns that fill that path.
 FEED_TABLES = {"results": "result_files", "matches": "match_files", "events": "event_files"}
 FEED_PATHS = {
@@ -72,7 +74,7 @@ def pending_matches(judged_lists: DataFrame, event_documents: DataFrame) -> Data
 
 def source_manifest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that the next poll must request."""
-    lists = [read_table(spark, data_dir, name) for name in ("division_list", "season_list", "competition_list")]
+    lists = [read_table(spark, data_dir, name) for name in LIST_TABLES]
     stored = [read_table(spark, data_dir, name) for name in ("raw_match_docs", "raw_event_docs")]
     return configured_requests(*lists).unionByName(event_requests(*stored))
 
