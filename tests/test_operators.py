@@ -13,9 +13,9 @@ from tests.compare import assert_same_table, final_plan
 from tests.made_up import frame
 from touchline.operators.checks import Check, evaluate_checks
 from touchline.operators.graph import connected_components
-from touchline.operators.keyed import lookup, repeat_rows, top_rows_per_key
+from touchline.operators.keyed import ascending, lookup, repeat_rows, top_rows_per_key
 from touchline.operators.linear import solve_linear
-from touchline.operators.ordered import ascending, slice_histories, with_lookback, with_row_numbers, with_running_total
+from touchline.operators.ordered import slice_histories, with_lookback, with_row_numbers, with_running_total
 from touchline.operators.sizing import hot_keys
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -111,15 +111,15 @@ def test_linear_systems_are_solved_alike_in_memory_and_by_joins(spark, settings)
     nodes, links, expected = [], [], {}
     for group, size in [("small", 4), ("also small", 6), ("large", 12)]:
         weights, base = generator.dirichlet(np.ones(size), size), generator.random(size)
-        nodes += [(group, 2**60 + node, base[node]) for node in range(size)]
+        nodes += [(group, 2**60 + node, base[node], 0.1) for node in range(size)]
         links += [(group, 2**60 + node, 2**60 + source, weight) for (node, source), weight in np.ndenumerate(weights)]
         solution = np.linalg.solve(np.eye(size) - 0.1 * weights, base)
         expected |= {(group, 2**60 + node): value for node, value in enumerate(solution)}
     solved = solve_linear(
-        frame(spark, "name string, node bigint, base double", [*nodes, ("unlinked", 1, 0.5)]),
+        frame(spark, "name string, node bigint, base double, scale double", [*nodes, ("unlinked", 1, 0.5, 0.1)]),
         frame(spark, "name string, node bigint, source bigint, weight double", links),
         "name",
-        damping=0.1,
+        rate=0.1,
     )
     values = {(row.name, row.node): row.value for row in solved.collect()}
     assert values == pytest.approx(expected | {("unlinked", 1): 0.5}, abs=1e-9)

@@ -51,6 +51,7 @@ def test_a_json_field_is_read_only_if_it_fits_its_column(spark):
         expected[f'{{"index": {misfit}, "period": 1}}'] = (None, 1)
     whole = '{"index": 3, "period": 1}'
     broken = ["", "null", "7", whole[:-1], whole + "x", whole + whole, whole + "]", whole + "}", whole + ",1"]
+    broken += [whole + ',{"checksum": 1}', whole + '],"items":[' + whole, whole + '],"other":[1']
     broken += [f"[{whole}]", whole.replace('"', "'"), whole.replace("3", "NaN"), whole.replace("3", "03")]
     expected |= dict.fromkeys(broken, (None, None))
     rows = stg_events(staged(spark, list(expected))).collect()

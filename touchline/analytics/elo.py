@@ -38,7 +38,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         "away_team",
         "CASE result WHEN 'H' THEN 1D WHEN 'D' THEN 0.5D ELSE 0D END AS home_score",
     ).where("day IS NOT NULL")
-    ratings = sizes.small_groups(games).groupBy("bundle").applyInPandas(_replay_in_memory, _RATINGS)
+    ratings = sizes.small_groups(games).applyInPandas(_replay_in_memory, _RATINGS)
     if sizes.oversized is None:
         return ratings
     return ratings.unionByName(_replay_date_by_date(sizes.large_groups(games)))

@@ -37,14 +37,19 @@ def pass_centrality(passes: DataFrame) -> DataFrame:
     A player who never passes spreads their value evenly, just as the random jump does. That only scales a
     team's values, so they are solved without it and then divided by their sum.
     """
-    counted = passes.groupBy(*LINK).agg(F.count("*").alias("passes"))
-    links = _with_share(counted, ["team_id", "passer_id"], "passes", "weight")
-    ends = links.selectExpr("team_id", "stack(2, passer_id, passes, 0L, recipient_id, 0L, passes) AS (node, out, in)")
+    links = materialize(
+        passes.groupBy("team_id", F.col("recipient_id").alias("node"), F.col("passer_id").alias("source"))
+        .agg(F.count("*").alias("weight"))
+    )
+    ends = links.selectExpr("team_id", "stack(2, source, weight, 0L, node, 0L, weight) AS (node, made, received)")
     players = ends.groupBy("team_id", "node").agg(
-        F.sum("out").alias("passes_made"), F.sum("in").alias("passes_received"), F.lit(1 - DAMPING).alias("base")
+        F.sum("made").alias("passes_made"), F.sum("received").alias("passes_received")
     )
-    flows = links.selectExpr("team_id", "recipient_id AS node", "passer_id AS source", "weight")
-    ranked = _with_share(solve_linear(players, flows, "team_id", DAMPING), ["team_id"], "value", "centrality")
+    # The unknown is a player's rank per pass made, so that pass counts serve as weights just as they are.
+    outflow = F.greatest("passes_made", F.lit(1))
+    equations = players.withColumns({"base": (1 - DAMPING) / outflow, "scale": DAMPING / outflow})
+    ranks = solve_linear(equations, links, "team_id", DAMPING).withColumn("rank", F.col("value") * outflow)
+    ranked = _with_share(ranks, ["team_id"], "rank", "centrality")
     return ranked.selectExpr("team_id", "node AS player_id", "passes_made", "passes_received", "centrality")
 
 

@@ -16,18 +16,18 @@ SCHEDULE_WEIGHT = 0.5
 
 def opponent_adjusted_ratings(matches: DataFrame) -> DataFrame:
     """Per season, each team's points per match averaged with the mean rating of its opponents."""
-    team = ["source_season", "node"]
     meetings = materialize(
         team_sides(matches.where(is_known_result()).where("home_team != away_team"))
         .groupBy("source_season", F.col("team").alias("node"), F.col("opponent").alias("source"))
-        .agg(F.count("*").alias("meetings"), F.sum("points").alias("points"))
+        .agg(F.count("*").alias("weight"), F.sum("points").alias("points"))
     )
-    records = meetings.groupBy(*team).agg(
-        F.sum("meetings").alias("matches"), F.expr("sum(points) / sum(meetings) AS points_per_match")
+    records = meetings.groupBy("source_season", "node").agg(
+        F.sum("weight").alias("matches"), F.expr("sum(points) / sum(weight) AS points_per_match")
     )
-    nodes = records.withColumn("base", (1 - SCHEDULE_WEIGHT) * F.col("points_per_match"))
-    links = lookup(meetings, records, team).selectExpr(*team, "source", "meetings / matches AS weight")
-    return solve_linear(nodes, links, "source_season", SCHEDULE_WEIGHT).selectExpr(
+    teams = records.withColumns(
+        {"base": (1 - SCHEDULE_WEIGHT) * F.col("points_per_match"), "scale": SCHEDULE_WEIGHT / F.col("matches")}
+    )
+    return solve_linear(teams, meetings.drop("points"), "source_season", SCHEDULE_WEIGHT).selectExpr(
         "source_season",
         "node AS team",
         "matches",

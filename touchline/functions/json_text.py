@@ -1,11 +1,23 @@
-"""Strict reading of schemaless JSON through Spark's variant type."""
+"""Strict reading of schemaless JSON.
+
+A text counts only if it is one whole JSON value. A field counts only if its JSON type fits the wanted SQL
+type, so "3" and 2.5 are no integers and 3 is no string. The last of repeated keys counts.
+
+Spark's parsers stop reading after the first value. Texts are therefore parsed inside an array, next to their
+own checksum: finding that in its place proves that the text was one value and no more.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import configure
 
-# For each SQL type, the test on a value's JSON type that keeps a cast from converting, say, "3" or 2.5 to 3.
+# Column names with their dotted path and SQL type. A path may end in an array index, as in `location[0]`.
+Fields = Mapping[str, tuple[str, str]]
+
+# For each SQL type, the test on the type of a variant that may be cast to it.
 _ADMITTED = {
     "string": "= 'STRING'",
     "boolean": "= 'BOOLEAN'",
@@ -14,29 +26,74 @@ _ADMITTED = {
     "double": "NOT IN ('STRING', 'BOOLEAN')",
 }
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add the variant column `document`: the parsed text, or null unless it is one whole JSON value."""
+
+def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
+    """Add a column per field of the JSON in `text`. A field that is absent or does not fit gives null.
+
+    A text is first read against the schema of the fields, which is several times faster than a variant. That
+    reader cannot be trusted after a misfit, so any text that it finds fault with is read again as a variant.
+    """
     configure(rows.sparkSession)
-    # Spark stops reading after the first value. Parsing `[text, checksum]` proves that nothing followed it.
-    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
+    schema = f"items array<{_struct_type([*fields.values(), ('checksum', 'bigint')])}>, fault string"
+    seal = f"""concat('{{"checksum":', xxhash64({text}), '}}')"""
+    parsed = f"""from_json(concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}'), '{schema}', {_STRICT})"""
+    intact = " AND ".join(f"get(parsed.items, {place}).checksum <=> xxhash64({text})" for place in (0, 2))
+    one_by_one = ", ".join(f"{_variant_field('document', *field)} AS {name}" for name, field in fields.items())
+    reread = f"transform({_document(text)}, document -> struct({one_by_one}))[0]"
+    readings = f"get(parsed.items, 1) AS typed, if(parsed.fault IS NULL AND {intact}, NULL, {reread}) AS reread"
+    columns = [f"if(reread IS NULL, {_struct_field('typed', *fields[name])}, reread.{name}) AS {name}" for name in fields]
     # Filters are not pushed below a generator, so each text is parsed once however many fields are tested.
-    document = F.expr(f"explode(array(CASE WHEN {intact} THEN variant_get(sealed, '$[0]') END))")
-    return rows.withColumn("sealed", sealed).withColumn("document", document).drop("sealed")
+    read = rows.selectExpr("*", f"inline(transform(array({parsed}), parsed -> struct({readings})))")
+    return read.selectExpr(*rows.columns, *columns)
 
 
-def json_field(path: str, sql_type: str) -> Column:
-    """A field of `document`; null if it is absent, of another JSON type or too large for `sql_type`."""
-    return F.expr(_field("document", path, sql_type))
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add the variant column `document`: all of the parsed text, or null if it is no valid JSON."""
+    configure(rows.sparkSession)
+    return rows.selectExpr("*", f"explode({_document(text)}) AS document")
 
 
-def json_field_of_elements(path: str, sql_type: str) -> Column:
-    """That field of every element of `document`, in order; null unless the document is an array."""
+def document_field(path: str, sql_type: str) -> Column:
+    """A field of `document`."""
+    return F.expr(_variant_field("document", path, sql_type))
+
+
+def element_fields(path: str, sql_type: str) -> Column:
+    """A field of every element of `document`, in order; null unless the document is an array."""
     elements = "try_variant_get(document, '$', 'array<variant>')"
-    return F.expr(f"transform({elements}, element -> {_field('element', path, sql_type)})")
+    return F.expr(f"transform({elements}, element -> {_variant_field('element', path, sql_type)})")
+
+
+def _document(text: str) -> str:
+    """SQL for an array whose only element is the text as a variant."""
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
+    return f"transform(array({sealed}), sealed -> CASE WHEN {intact} THEN variant_get(sealed, '$[0]') END)"
 
 
-def _field(variant: str, path: str, sql_type: str) -> str:
+def _variant_field(variant: str, path: str, sql_type: str) -> str:
     admitted = f"schema_of_variant(variant_get({variant}, '$.{path}')) {_ADMITTED[sql_type]}"
     return f"CASE WHEN {admitted} THEN try_variant_get({variant}, '$.{path}', '{sql_type}') END"
+
+
+def _struct_type(fields: list[tuple[str, str]]) -> str:
+    """The nested type that holds the paths. Strings stay variants, as any JSON value would pass for a string."""
+    types, nested = {}, {}
+    for path, sql_type in fields:
+        key, _, rest = path.partition(".")
+        if rest:
+            nested.setdefault(key, []).append((rest, sql_type))
+        else:
+            key, indexed, _ = key.partition("[")
+            leaf = "variant" if sql_type == "string" else sql_type
+            types[key] = f"array<{leaf}>" if indexed else leaf
+    types |= {key: _struct_type(members) for key, members in nested.items()}
+    return "struct<{}>".format(", ".join(f"`{key}`: {member}" for key, member in types.items()))
+
+
+def _struct_field(struct: str, path: str, sql_type: str) -> str:
+    keys, indexed, index = path.removesuffix("]").partition("[")
+    value = f"get({struct}.{keys}, {index})" if indexed else f"{struct}.{keys}"
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)" if sql_type == "string" else value

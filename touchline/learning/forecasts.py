@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scoring import RESULT_CODES, is_known_result
 from touchline.learning.fitting import fit_on_grid, probability_of
-from touchline.models.staging import named_sides, stg_matches_query
+from touchline.models.staging import placeable, stg_matches_query, team_sides
 from touchline.operators.keyed import lookup
 from touchline.session import materialize
 
@@ -38,13 +38,12 @@ def team_records(matches: DataFrame) -> DataFrame:
         "yield": F.when(is_known_result(), F.col("points")),
     }
     days = (
-        named_sides(matches)
+        placeable(team_sides(matches))
         .groupBy("team", "match_date")
         .agg(
             *[F.sum(value).alias(f"{name}_sum") for name, value in observed.items()],
             *[F.count(value).alias(f"{name}_count") for name, value in observed.items()],
         )
-        .where("match_date IS NOT NULL")
     )
     # With one row per day the window is bounded by the calendar. Weights that grow with the date turn a fading
     # sum into a running one; the limit on the exponent only concerns dates that are centuries off.
@@ -63,12 +62,12 @@ def team_records(matches: DataFrame) -> DataFrame:
 
 def with_team_records(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     """The keyed and dated fixtures with both sides' `team_records`, stored for training and scoring."""
-    records = team_records(matches)
-    fixtures = fixtures.dropna(subset=["match_id", "match_date"])
+    # There are more team days than matches, so they are never worth broadcasting.
+    records = team_records(matches).hint("merge")
     for side in ("home", "away"):
         record = records.toDF(f"{side}_team", "match_date", *[f"{side}_{name}" for name in TYPICAL_RATES])
         fixtures = lookup(fixtures, record, [f"{side}_team", "match_date"])
-    return materialize(fixtures)
+    return materialize(fixtures).dropna(subset=["match_id", "match_date"])
 
 
 def match_result_model(matches: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.json_text import json_field
 from touchline.learning.fitting import fit_on_grid, probability_of
 from touchline.models.documents import events_of_type
 from touchline.schemas import EVENT_KEY
@@ -26,9 +25,9 @@ def shot_circumstances(event_documents: DataFrame) -> DataFrame:
         event_documents,
         ["Shot"],
         "ingested_at",
-        json_field("shot.contact.name", "string").alias("contact"),
-        json_field("under_pressure", "boolean").alias("under_pressure"),
-        json_field("play_pattern.name", "string").alias("play_pattern"),
+        contact=("shot.contact.name", "string"),
+        under_pressure=("under_pressure", "boolean"),
+        play_pattern=("play_pattern.name", "string"),
     )
     depth = f"({PITCH_LENGTH} - least(greatest(x, 0), {PITCH_LENGTH}))"
     offset = f"(least(greatest(y, 0), {PITCH_WIDTH}) - {PITCH_WIDTH / 2})"

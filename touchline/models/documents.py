@@ -9,63 +9,66 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.json_text import json_field, with_document
+from touchline.functions.json_text import with_json_fields
 from touchline.functions.text import parse_iso_date
 from touchline.operators.sizing import spread_if_small
 from touchline.schemas import EVENT_KEY
 from touchline.sources.tables import read_table
 
+MATCH_FIELDS = {
+    "match_date": ("match_date", "string"),
+    "match_week": ("match_week", "int"),
+    "home_team_id": ("home_team.id", "bigint"),
+    "home_team": ("home_team.name", "string"),
+    "away_team_id": ("away_team.id", "bigint"),
+    "away_team": ("away_team.name", "string"),
+    "home_score": ("home_score", "int"),
+    "away_score": ("away_score", "int"),
+    "referee": ("referee.name", "string"),
+}
+
+EVENT_FIELDS = {
+    "event_index": ("index", "int"),
+    "period": ("period", "int"),
+    "match_minute": ("minute", "int"),
+    "match_second": ("second", "int"),
+    "event_type": ("type.name", "string"),
+    "possession": ("possession", "int"),
+    "possession_team_id": ("possession_team.id", "bigint"),
+    "team_id": ("team.id", "bigint"),
+    "player_id": ("player.id", "bigint"),
+    "player_name": ("player.name", "string"),
+    "x": ("location[0]", "double"),
+    "y": ("location[1]", "double"),
+}
+
+# Columns that only some types of event have: the SQL type, and the path for each of those types.
+EVENT_FIELDS_BY_TYPE = {
+    "end_x": ("double", {"Pass": "pass.end_location[0]", "Carry": "carry.end_location[0]"}),
+    "end_y": ("double", {"Pass": "pass.end_location[1]", "Carry": "carry.end_location[1]"}),
+    "recipient_id": ("bigint", {"Pass": "pass.recipient.id"}),
+    "outcome": ("string", {"Pass": "pass.outcome.name", "Shot": "shot.outcome.name"}),
+    "xg": ("double", {"Shot": "shot.xg"}),
+    "key_pass_id": ("string", {"Shot": "shot.key_pass_id"}),
+}
+
 
 def stg_match_documents(documents: DataFrame, *also: str) -> DataFrame:
     """One typed row per stored match document. `also` keeps raw columns."""
-    return with_document(documents, "match_json").select(
-        "match_id",
-        "competition_id",
-        "season_id",
-        parse_iso_date(json_field("match_date", "string")).alias("match_date"),
-        json_field("match_week", "int").alias("match_week"),
-        json_field("home_team.id", "bigint").alias("home_team_id"),
-        json_field("home_team.name", "string").alias("home_team"),
-        json_field("away_team.id", "bigint").alias("away_team_id"),
-        json_field("away_team.name", "string").alias("away_team"),
-        json_field("home_score", "int").alias("home_score"),
-        json_field("away_score", "int").alias("away_score"),
-        json_field("referee.name", "string").alias("referee"),
-        *also,
-    )
-
-
-def stg_events(documents: DataFrame, *also: Column | str) -> DataFrame:
-    """One typed, flat row per stored event. `also` adds raw columns or further `json_field`s."""
-
-    def by_type(sql_type: str, **paths: str) -> Column:
-        return F.coalesce(
-            *[F.when(F.expr(f"event_type = '{kind}'"), json_field(path, sql_type)) for kind, path in paths.items()]
-        )
-
-    parsed = with_document(spread_if_small(documents, EVENT_KEY), "event_json")
-    return parsed.withColumn("event_type", json_field("type.name", "string")).select(
-        *EVENT_KEY,
-        json_field("index", "int").alias("event_index"),
-        json_field("period", "int").alias("period"),
-        json_field("minute", "int").alias("match_minute"),
-        json_field("second", "int").alias("match_second"),
-        "event_type",
-        json_field("possession", "int").alias("possession"),
-        json_field("possession_team.id", "bigint").alias("possession_team_id"),
-        json_field("team.id", "bigint").alias("team_id"),
-        json_field("player.id", "bigint").alias("player_id"),
-        json_field("player.name", "string").alias("player_name"),
-        json_field("location[0]", "double").alias("x"),
-        json_field("location[1]", "double").alias("y"),
-        by_type("double", Pass="pass.end_location[0]", Carry="carry.end_location[0]").alias("end_x"),
-        by_type("double", Pass="pass.end_location[1]", Carry="carry.end_location[1]").alias("end_y"),
-        by_type("bigint", Pass="pass.recipient.id").alias("recipient_id"),
-        by_type("string", Pass="pass.outcome.name", Shot="shot.outcome.name").alias("outcome"),
-        by_type("double", Shot="shot.xg").alias("xg"),
-        by_type("string", Shot="shot.key_pass_id").alias("key_pass_id"),
-        *also,
-    )
+    typed = with_json_fields(documents, "match_json", MATCH_FIELDS)
+    dated = typed.withColumn("match_date", parse_iso_date(F.col("match_date")))
+    return dated.select("match_id", "competition_id", "season_id", *MATCH_FIELDS, *also)
+
+
+def stg_events(documents: DataFrame, *also: str, **more_fields: tuple[str, str]) -> DataFrame:
+    """One typed, flat row per stored event. `also` keeps raw columns, and `more_fields` reads further fields."""
+    fields, by_type = EVENT_FIELDS | more_fields, []
+    for name, (sql_type, paths) in EVENT_FIELDS_BY_TYPE.items():
+        fields |= {f"{kind}_{name}": (path, sql_type) for kind, path in paths.items()}
+        cases = " ".join(f"WHEN '{kind}' THEN {kind}_{name}" for kind in paths)
+        by_type.append(f"CASE event_type {cases} END AS {name}")
+    typed = with_json_fields(spread_if_small(documents, EVENT_KEY), "event_json", fields)
+    return typed.selectExpr(*EVENT_KEY, *EVENT_FIELDS, *by_type, *also, *more_fields)
 
 
 def may_be_of_type(types: Sequence[str]) -> Column:
@@ -77,9 +80,10 @@ def may_be_of_type(types: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"contains(event_json, r'{text}')" for text in (*types, r"\u00")))
 
 
-def events_of_type(documents: DataFrame, types: Sequence[str], *also: Column | str) -> DataFrame:
+def events_of_type(documents: DataFrame, types: Sequence[str], *also: str, **more_fields: tuple[str, str]) -> DataFrame:
     """The `stg_events` rows of the given types."""
-    return stg_events(documents.where(may_be_of_type(types)), *also).where(F.col("event_type").isin(*types))
+    candidates = stg_events(documents.where(may_be_of_type(types)), *also, **more_fields)
+    return candidates.where(F.col("event_type").isin(*types))
 
 
 def stg_match_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.scoring import avg_points_per_match, goal_diff, outcome_counts
 from touchline.functions.text import team_key
 from touchline.models.staging import stg_matches_query, team_sides
-from touchline.operators.ordered import ascending, with_lookback
+from touchline.operators.keyed import ascending
+from touchline.operators.ordered import with_lookback
 
 FORM_LENGTH = 5
 # A team's matches are taken by date. The other columns settle ties, so that row order never matters.

@@ -4,7 +4,7 @@ Each operator shrinks a key's rows inside the task that read them, or lets adapt
 key, so one very frequent key does not become one very long task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,30 +14,34 @@ from touchline.session import materialize
 _COPIES_PER_PIECE = 10_000
 
 
-def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row in ascending `order`."""
-    return _pick(rows, keys, order, F.min_by)
+def ascending(columns: Sequence[str]) -> list[Column]:
+    """The library's sort order: ascending, nulls last, text by code point."""
+    return [F.asc_nulls_last(name) for name in columns]
 
 
-def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's last row in ascending `order`."""
-    return _pick(rows, keys, order, F.max_by)
-
-
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    picked = rows.groupBy(*keys).agg(choose(F.expr(f"struct({others})"), F.struct(*order)).alias("picked"))
-    return picked.selectExpr(*[name if name in keys else f"picked.{name}" for name in rows.columns])
+def descending(columns: Sequence[str]) -> list[Column]:
+    """Exactly the reverse of `ascending`."""
+    return [F.desc_nulls_first(name) for name in columns]
 
 
 def top_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """Keep each key's first `count` rows in `order`, numbered from 1 in the new column `place`.
 
     Spark plans this as a partial group limit before the shuffle: a task sends on at most `count` rows
-    of a key.
+    of a key, however many it read.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    return rows.withColumn("place", place).where(f"place <= {count}")
+
+
+def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row in ascending `order`."""
+    return top_rows_per_key(rows, keys, ascending(order), 1).drop("place")
+
+
+def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's last row in ascending `order`."""
+    return top_rows_per_key(rows, keys, descending(order), 1).drop("place")
 
 
 def new_rows_by_key(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,16 +61,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str, hot: Column | None) -> DataFrame:
     """Add one plus the number of rows of the same key with higher `scores`, so that ties share a rank.
 
-    Only a key's distinct scores are put in order; its rows stay spread out and look their rank up.
+    `hot` tells the keys that are too large for one task, as `sizing.is_hot` finds them. Of those, only the
+    distinct scores are put in order; the rows stay spread out and look their rank up.
     """
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
+    if hot is None:
+        return rows.withColumn(name, F.rank().over(best_first).cast("bigint"))
     rows = materialize(rows)
-    higher = Window.partitionBy(*keys).orderBy(*map(F.desc, scores)).rowsBetween(Window.unboundedPreceding, -1)
-    levels = rows.groupBy(*keys, *scores).count()
-    ranks = levels.select(*keys, *scores, (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).alias(name))
-    return lookup(rows, ranks, [*keys, *scores])
+    levels = rows.where(hot).groupBy(*keys, *scores).count()
+    ranks = levels.select(*keys, *scores, (F.sum("count").over(best_first) - F.col("count") + 1).alias(name))
+    return with_rank(rows.where(~hot), keys, scores, name, None).union(lookup(rows.where(hot), ranks, [*keys, *scores]))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -12,19 +12,19 @@ from touchline.operators.sizing import measure_groups
 from touchline.session import materialize
 
 TOLERANCE = 1e-11
+_STEPS_PER_WRITE = 5
 
 
-def solve_linear(nodes: DataFrame, links: DataFrame, group: str, damping: float) -> DataFrame:
-    """Add to each node the `value` that equals `base + damping * sum(weight * value of source)`.
+def solve_linear(nodes: DataFrame, links: DataFrame, group: str, rate: float) -> DataFrame:
+    """Add to each node the `value` that equals `base + scale * sum(weight * value of source)`.
 
-    `nodes` has the columns `group`, `node` and `base`; `links` has `group`, `node`, `source` and `weight`.
-    The weights into each node, or else those out of each source, must add up to at most 1. Both inputs
-    are read several times, so they should be cheap to compute.
+    `nodes` has the columns `group`, `node`, `base` and `scale`; `links` has `group`, `node`, `source` and
+    `weight`, and is read twice. The system must be such that each step shrinks the error to `rate` or less.
 
     Groups that are measured to fit in memory are iterated with numpy, many to a task, at the price of a
     single shuffle. Larger groups take the same steps as joins, with no limit on their size.
     """
-    steps = math.ceil(math.log(TOLERANCE) / math.log(damping))
+    steps = math.ceil(math.log(TOLERANCE) / math.log(rate))
     sizes = measure_groups(links, group)
 
     def solve_bundle(bundle_nodes: pd.DataFrame, bundle_links: pd.DataFrame) -> pd.DataFrame:
@@ -32,28 +32,30 @@ def solve_linear(nodes: DataFrame, links: DataFrame, group: str, damping: float)
         target, source = (
             index.get_indexer(pd.MultiIndex.from_frame(bundle_links[[group, end]])) for end in ("node", "source")
         )
-        weight = damping * bundle_links["weight"].to_numpy(float)
+        weight, scale = bundle_links["weight"].to_numpy(float), bundle_nodes["scale"].to_numpy(float)
         value = base = bundle_nodes["base"].to_numpy(float)
         for _ in range(steps):
-            value = base + np.bincount(target, weight * value[source], len(base))
+            value = base + scale * np.bincount(target, weight * value[source], len(base))
         return bundle_nodes.drop(columns="bundle").assign(value=value)
 
     # Naming the columns anew tells Spark that they are not those of `nodes`, which often has the same origin.
-    small_links = sizes.small_groups(links.toDF(*links.columns))
-    bundles = sizes.small_groups(nodes).groupBy("bundle").cogroup(small_links.groupBy("bundle"))
+    bundles = sizes.small_groups(nodes).cogroup(sizes.small_groups(links.toDF(*links.columns)))
     solved = bundles.applyInPandas(solve_bundle, nodes.withColumn("value", F.lit(None).cast("double")).schema)
     if sizes.oversized is None:
         return solved
     large_nodes, large_links = (materialize(sizes.large_groups(rows)) for rows in (nodes, links))
-    return solved.unionByName(_solve_by_joins(large_nodes, large_links, group, damping, steps))
+    return solved.unionByName(_solve_by_joins(large_nodes, large_links, group, steps))
 
 
-def _solve_by_joins(nodes: DataFrame, links: DataFrame, group: str, damping: float, steps: int) -> DataFrame:
-    bases = values = nodes.select(group, "node", F.col("base").cast("double").alias("value"))
+def _solve_by_joins(nodes: DataFrame, links: DataFrame, group: str, steps: int) -> DataFrame:
+    solved = nodes.withColumn("value", F.col("base").cast("double"))
     for step in range(1, steps + 1):
-        sourced = lookup(links, values.withColumnRenamed("node", "source"), [group, "source"])
-        inflow = sourced.select(group, "node", (damping * F.col("weight") * F.col("value")).alias("value"))
-        values = bases.unionByName(inflow).groupBy(group, "node").agg(F.sum("value").alias("value"))
-        if step % 8 == 0:
-            values = materialize(values)
-    return lookup(nodes, values, [group, "node"])
+        sourced = lookup(links, solved.selectExpr(group, "node AS source", "value"), [group, "source"])
+        inflows = sourced.groupBy(group, "node").agg(F.expr("sum(weight * value) AS inflow"))
+        solved = nodes.join(inflows, [group, "node"], "left").selectExpr(
+            *nodes.columns, "base + scale * coalesce(inflow, 0) AS value"
+        )
+        # The steps between two writes form one query, within which the links are shuffled only once.
+        if step % _STEPS_PER_WRITE == 0:
+            solved = materialize(solved)
+    return solved

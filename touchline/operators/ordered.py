@@ -10,20 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.sizing import hot_keys
+from touchline.operators.keyed import ascending
+from touchline.operators.sizing import is_hot
 from touchline.session import hot_key_rows, scratch_folder, shuffle_partitions
 
 
-def ascending(columns: Sequence[str]) -> list[Column]:
-    """The library's sort order: ascending, nulls last, text by code point."""
-    return [F.asc_nulls_last(name) for name in columns]
-
-
-def descending(columns: Sequence[str]) -> list[Column]:
-    """Exactly the reverse of `ascending`."""
-    return [F.desc_nulls_first(name) for name in columns]
-
-
 def with_row_numbers(rows: DataFrame, order: Sequence[str], folder: str | None = None) -> DataFrame:
     """Add `row_no`, running from 1 without gaps in ascending `order`.
 
@@ -50,18 +41,16 @@ def slice_histories(
     """
     spark = rows.sparkSession
     whole = {"row_no": F.lit(0), "slice_no": F.lit(0), "borrowed": F.lit(False)}
-    hot = hot_keys(rows, key)
-    if not hot:
+    hot = is_hot(rows, key)
+    if hot is None:
         return rows.withColumns(whole), Window.partitionBy(key).orderBy(*ascending(order))
 
-    named = [value for value in hot if value is not None]
-    is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(named))
-    numbered, count = _number(rows.where(is_hot), [key, *order])
+    numbered, count = _number(rows.where(hot), [key, *order])
     size = max(hot_key_rows(spark) // 4, count // (4 * shuffle_partitions(spark)), 1)
     slices = F.expr(f"explode(sequence(row_no div {size}, (row_no + {overlap}) div {size}))")
     sliced = numbered.withColumn("slice_no", slices).withColumn("borrowed", F.expr(f"slice_no > row_no div {size}"))
     window = Window.partitionBy(key, "slice_no").orderBy(*ascending([*order, "row_no"]))
-    return rows.where(~is_hot).withColumns(whole).unionByName(sliced), window
+    return rows.where(~hot).withColumns(whole).unionByName(sliced), window
 
 
 def with_lookback(

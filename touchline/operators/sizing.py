@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import lookup
@@ -39,6 +39,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value for value, size in largest if size > fair_share]
 
 
+def is_hot(rows: DataFrame, key: str) -> Column | None:
+    """The condition that `key` is one of these rows' `hot_keys`, or None if there are none."""
+    hot = hot_keys(rows, key)
+    named = [value for value in hot if value is not None]
+    return F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(named)) if hot else None
+
+
 @dataclass(frozen=True)
 class GroupSizes:
     """Which groups fit in a task's memory, and into how many bundles those are packed."""
@@ -47,11 +54,12 @@ class GroupSizes:
     bundles: int
     oversized: DataFrame | None
 
-    def small_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that fit, with the number of their `bundle`."""
+    def small_groups(self, rows: DataFrame) -> GroupedData:
+        """The rows of the groups that fit, grouped by the new column `bundle`, with a task for each bundle."""
         if self.oversized is not None:
             rows = lookup(rows, self.oversized, [self.key], "left_anti")
-        return rows.withColumn("bundle", F.pmod(F.xxhash64(self.key), F.lit(self.bundles)))
+        bundled = rows.withColumn("bundle", F.pmod(F.hash(self.key), F.lit(self.bundles)))
+        return bundled.repartitionById(self.bundles, "bundle").groupBy("bundle")
 
     def large_groups(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.oversized, [self.key], "left_semi")

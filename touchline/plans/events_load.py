@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.documents import stg_events, stg_match_documents
-from touchline.operators.keyed import first_row_per_key, lookup
+from touchline.operators.keyed import first_row_per_key, lookup, new_rows_by_key
 from touchline.plans.results_load import DRILL_STOP
 from touchline.plans.warehouse import LoadReport, Warehouse
 from touchline.schemas import ARRIVAL, EVENT_KEY
-from touchline.session import materialize
+from touchline.session import materialize, run_together
 from touchline.sources.json_files import (
     ELEMENT_ARRIVAL,
     judge_event_files,
@@ -38,14 +38,19 @@ def load_events(warehouse: Warehouse, match_files: DataFrame, event_files: DataF
     of progress, which is safe because a match's events are never committed in part.
     """
     lists = materialize(judge_match_files(match_files))
-    documents = _land_documents(warehouse, lists)
-    pending = materialize(pending_matches(lists, warehouse.table("raw_event_docs").read()).select("match_id"))
-    return [documents, _land_whole_matches(warehouse, event_files.join(pending, "match_id", "left_semi"))]
+
+    def judge_pending_files() -> DataFrame:
+        pending = pending_matches(lists, warehouse.table("raw_event_docs").read())
+        return materialize(judge_event_files(_files_of(pending, event_files)))
+
+    documents, judged = run_together(warehouse.spark, lambda: _land_documents(warehouse, lists), judge_pending_files)
+    return [documents, _land_whole_matches(warehouse, judged)]
 
 
 def load_event_files(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     """Land the events of every match that has none stored, whether or not a match list names it."""
-    return _land_whole_matches(warehouse, _files_of_new_matches(event_files, warehouse.table("raw_event_docs").read()))
+    files = _files_of_new_matches(event_files, warehouse.table("raw_event_docs").read())
+    return _land_whole_matches(warehouse, materialize(judge_event_files(files)))
 
 
 def repair_events(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
@@ -61,23 +66,24 @@ def _land_documents(warehouse: Warehouse, judged: DataFrame) -> LoadReport:
     return warehouse.land("raw_match_docs", documents, ["match_id"], refused_files(judged, "matches"))
 
 
-def _land_whole_matches(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
-    judged = materialize(judge_event_files(event_files))
+def _land_whole_matches(warehouse: Warehouse, judged: DataFrame) -> LoadReport:
     events = _first_events(_first_file_per_match(judged))
     return warehouse.land("raw_event_docs", events, ["match_id"], refused_files(judged, "events"))
 
 
+def _files_of(matches: DataFrame, event_files: DataFrame) -> DataFrame:
+    """The files of the given matches. The ids are settled first: if they are few, no body is shuffled."""
+    return event_files.join(materialize(matches.select("match_id")), "match_id", "left_semi")
+
+
 def _files_of_new_matches(event_files: DataFrame, stored_events: DataFrame) -> DataFrame:
-    """Drop the files of loaded matches. The ids are settled first, so that bodies are rarely shuffled."""
-    new_matches = event_files.select("match_id").distinct().join(loaded_match_ids(stored_events), "match_id", "anti")
-    return event_files.join(materialize(new_matches), "match_id", "left_semi")
+    fetched = event_files.select("match_id").distinct()
+    return _files_of(new_rows_by_key(fetched, stored_events, ["match_id"]), event_files)
 
 
-def _first_file_per_match(judged: DataFrame, *columns: str) -> DataFrame:
+def _first_file_per_match(judged: DataFrame) -> DataFrame:
     """Each match's first sound file with an event in it. A match without one stays pending."""
-    usable = judged.where("reason IS NULL AND size(ids) > 0")
-    narrowed = usable.selectExpr("match_id", *ARRIVAL, *columns) if columns else usable
-    return first_row_per_key(narrowed, ["match_id"], ARRIVAL)
+    return first_row_per_key(judged.where("reason IS NULL AND size(ids) > 0"), ["match_id"], ARRIVAL)
 
 
 def _first_events(judged: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def _first_events(judged: DataFrame) -> DataFrame:
 def event_load_summary(match_files: DataFrame, event_files: DataFrame, stored_events: DataFrame) -> DataFrame:
     """What `load_events` would do, per requested competition and season."""
     judged = judge_event_files(_files_of_new_matches(event_files, stored_events))
-    landing = _first_file_per_match(judged, "size(array_distinct(ids)) AS events")
+    landing = _first_file_per_match(judged.withColumn("events", F.expr("size(array_distinct(ids))")))
     fates = (
         loaded_match_ids(stored_events)
         .selectExpr("match_id", "true AS loaded", "cast(NULL AS int) AS events")

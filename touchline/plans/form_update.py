@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.marts import FORM_INPUTS, FORM_LENGTH, FORM_ORDER, form_inputs, team_form, with_rolling_form
 from touchline.models.staging import stg_matches
-from touchline.operators.keyed import lookup, repeat_rows, top_rows_per_key
-from touchline.operators.ordered import descending
+from touchline.operators.keyed import descending, lookup, repeat_rows, top_rows_per_key
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import MART_SCHEMAS
@@ -49,12 +48,12 @@ def update_form(warehouse: Warehouse) -> DataFrame:
 
 def _recompute(stored: DataFrame, arrived: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The affected teams' rows from the day of their earliest new match on: as stored, and as they should be."""
-    history = lookup(stored, affected, ["team"], "inner")
-    outdated = history.where(f"{_DAY} >= since").drop("since")
-    lead_in = top_rows_per_key(history.where(f"{_DAY} < since"), ["team"], descending(FORM_ORDER), FORM_LENGTH - 1)
-    wanted = outdated.select(*FORM_INPUTS).union(arrived).selectExpr("*", "true AS wanted")
-    sides = materialize(wanted.union(lead_in.selectExpr(*FORM_INPUTS, "false")))
-    return outdated, materialize(with_rolling_form(sides).where("wanted").drop("wanted"))
+    history = lookup(stored, affected, ["team"], "inner").withColumn("lead_in", F.expr(f"{_DAY} < since")).drop("since")
+    lead_in = top_rows_per_key(history.where("lead_in"), ["team"], descending(FORM_ORDER), FORM_LENGTH - 1)
+    needed = materialize(history.where("NOT lead_in").unionByName(lead_in.drop("place")))
+    sides = needed.select(*FORM_INPUTS, "lead_in").union(arrived.selectExpr("*", "false"))
+    outdated, recomputed = (rows.where("NOT lead_in").drop("lead_in") for rows in (needed, with_rolling_form(sides)))
+    return outdated, materialize(recomputed)
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:

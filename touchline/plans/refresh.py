@@ -85,7 +85,9 @@ def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, inserted:
 
 def _log_entry(warehouse: Warehouse, run_no: int, now: datetime, result: Refresh) -> DataFrame:
     published = warehouse.published()
-    matches, teams = (published.read(mart).count() if published else 0 for mart in ("fct_matches", "dim_teams"))
+    matches = teams = 0
+    if published:
+        matches, teams = run_together(warehouse.spark, published.read("fct_matches").count, published.read("dim_teams").count)
     return warehouse.spark.sql(
         """
         SELECT :run_no AS run_no, :now AS checked_at, bigint(:inserted) AS rows_inserted, :freshness AS freshness,

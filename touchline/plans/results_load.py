@@ -1,7 +1,6 @@
 """Load fetched result files into the raw match table. The first delivery of a fixture wins."""
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,18 +71,26 @@ def resume_results_load_query(spark: SparkSession, data_dir: str, stop: datetime
     """A recovery drill: a load stops midway and is restarted twice. One row of counts per attempt."""
     files = read_table(spark, data_dir, "result_files")
     root = Warehouse.scratch(spark).root
-    attempts = []
-    for attempt, given in enumerate([files.where(F.col("fetched_at") < stop), files, files], start=1):
+    attempts = [files.where(F.col("fetched_at") < stop), files, files]
+    for given in attempts:
         restarted = Warehouse(spark, root, history=data_dir)
-        inserted = load_results(restarted, given).inserted
-        attempts.append(
-            restarted.table("raw_matches")
-            .read()
-            .selectExpr(
-                f"{attempt} AS attempt",
-                f"{inserted}L AS rows_inserted",
-                "count(*) AS rows_stored",
-                f"count(DISTINCT {', '.join(FIXTURE_KEY)}) AS fixture_keys",
-            )
+        load_results(restarted, given)
+    # Each attempt commits one version of the table, so a row's version is the attempt that landed it.
+    numbers = range(1, len(attempts) + 1)
+    fixtures = (
+        restarted.table("raw_matches")
+        .read_with_versions()
+        .groupBy(*FIXTURE_KEY)
+        .agg(*[F.expr(f"count_if(version <= {number}) AS after_{number}") for number in (0, *numbers)])
+    )
+    whole_key = f"concat({', '.join(FIXTURE_KEY)}) IS NOT NULL"
+    counts = [
+        F.struct(
+            F.lit(number).alias("attempt"),
+            F.expr(f"coalesce(sum(after_{number} - after_{number - 1}), 0)").alias("rows_inserted"),
+            F.expr(f"coalesce(sum(after_{number}), 0)").alias("rows_stored"),
+            F.expr(f"count_if(after_{number} > 0 AND {whole_key})").alias("fixture_keys"),
         )
-    return reduce(DataFrame.union, attempts)
+        for number in numbers
+    ]
+    return fixtures.agg(F.array(*counts).alias("attempts")).select(F.inline("attempts"))

@@ -1,5 +1,8 @@
 """Audits of the stored results and events, for faults that no declared test looks at."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,9 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     """One row per date or count that staging cannot type. Nulls and blank counts are not faults."""
     readable = {"date_raw": parse_match_date("date_raw").isNotNull()}
     readable |= {name: F.expr(f"{name} = ''") | text_to_int(name).isNotNull() for name in COUNTS.values()}
-    cells = F.array(*[F.when(~fine, F.expr(f"struct('{name}' AS name, {name} AS text)")) for name, fine in readable.items()])
-    found = raw.select(*FIXTURE_KEY, "source_season", F.inline(cells).alias("column_name", "bad_value"))
+    faulty = raw.where(~reduce(operator.and_, readable.values()))
+    cells = [F.when(~fine, F.expr(f"struct('{name}' AS name, {name} AS text)")) for name, fine in readable.items()]
+    found = faulty.select(*FIXTURE_KEY, "source_season", F.inline(F.array(*cells)).alias("column_name", "bad_value"))
     return found.where("bad_value IS NOT NULL")
 
 

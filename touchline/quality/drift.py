@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.csv_text import csv_cells, without_byte_order_mark
-from touchline.functions.json_text import json_field, with_document
+from touchline.functions.json_text import document_field, with_document
 from touchline.operators.keyed import first_row_per_key, lookup
 from touchline.operators.ordered import with_lookback
 from touchline.operators.sizing import spread_if_small
@@ -71,7 +71,7 @@ def event_payload_profile(event_documents: DataFrame) -> DataFrame:
     """
     shapes = (
         with_document(spread_if_small(event_documents, EVENT_KEY), "event_json")
-        .groupBy(json_field("type.name", "string").alias("event_type"), F.schema_of_variant("document").alias("shape"))
+        .groupBy(document_field("type.name", "string").alias("event_type"), F.schema_of_variant("document").alias("shape"))
         .agg(
             F.count("*").alias("event_count"),
             F.min("ingested_at").alias("first_seen"),

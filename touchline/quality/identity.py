@@ -13,7 +13,7 @@ from touchline.models.staging import DIVISION_SEASON, named_sides, stg_matches_q
 from touchline.operators.graph import connected_components
 from touchline.operators.keyed import lookup
 from touchline.quality.names import preferred_name
-from touchline.session import materialize
+from touchline.session import materialize, run_together
 
 _ENTRY = [*DIVISION_SEASON, "spelling"]
 
@@ -37,13 +37,16 @@ def team_identity_resolution(matches: DataFrame) -> DataFrame:
     names = materialize(names.agg(F.count("*").alias("appearances")).withColumn("spelling", fold_name("team_name")))
     entries = names.groupBy(*_ENTRY).agg(F.sum("appearances").alias("appearances"))
     seats = materialize(_league_seats(entries))
+    shared = materialize(seats.groupBy("spelling", "source_season").count().where("count > 1").select("spelling").distinct())
+    corrections, namesakes = run_together(
+        matches.sparkSession, lambda: materialize(_corrections(entries, seats)), lambda: _namesakes(seats, shared)
+    )
 
-    corrected = lookup(names, _corrections(entries, seats), _ENTRY).withColumn("spelling", F.coalesce("meant", "spelling"))
+    corrected = lookup(names, corrections, _ENTRY).withColumn("spelling", F.coalesce("meant", "spelling"))
     club_names = names.groupBy("spelling", "team_name").agg(F.sum("appearances").alias("appearances"))
     club_names = club_names.groupBy("spelling").agg(preferred_name().alias("club_name"))
-    shared = seats.groupBy("spelling", "source_season").count().where("count > 1").select("spelling").distinct()
     clubs = lookup(club_names, shared.withColumn("shared", F.lit(True)), ["spelling"])
-    resolved = lookup(lookup(corrected, clubs, ["spelling"]), _namesakes(seats, shared), _ENTRY)
+    resolved = lookup(lookup(corrected, clubs, ["spelling"]), namesakes, _ENTRY)
     return resolved.selectExpr(
         *DIVISION_SEASON,
         "team_name",
@@ -76,14 +79,15 @@ def _corrections(entries: DataFrame, seats: DataFrame) -> DataFrame:
     similar names are usually different clubs, so only a dropped character or an abbreviation does.
     """
     long_enough = F.length("spelling") >= SHORTEST_CORRECTABLE
-    strays = lookup(entries.where(long_enough), seats.select("spelling").distinct(), ["spelling"], "left_anti")
-    seats = seats.where(long_enough)
+    seated = seats.where(long_enough).select("spelling").distinct()
+    strays = materialize(lookup(entries.where(long_enough), seated, ["spelling"], "left_anti"))
+    neighbours = lookup(seats.where(long_enough), strays.select(*DIVISION_SEASON).distinct(), DIVISION_SEASON, "left_semi")
     here = f"to_json(array({', '.join(DIVISION_SEASON)})) AS scope"
     near = f"explode(array_append({_ONE_CHARACTER_DROPPED}, spelling)) AS key"
     shortened = f"{_ONE_CHARACTER_DROPPED} || {_ABBREVIATIONS}"
 
-    offers = seats.selectExpr("spelling", here, f"explode({shortened} || {_LEADING_WORDS}) AS key").union(
-        seats.select("spelling").distinct().selectExpr("spelling", "'anywhere'", f"explode({shortened})")
+    offers = neighbours.selectExpr("spelling", here, f"explode({shortened} || {_LEADING_WORDS}) AS key").union(
+        seated.selectExpr("spelling", "'anywhere'", f"explode({shortened})")
     )
     owners = offers.groupBy("scope", "key").agg(F.min("spelling").alias("least"), F.max("spelling").alias("greatest"))
     probes = strays.selectExpr(*_ENTRY, here, near).union(strays.selectExpr(*_ENTRY, "'anywhere'", "spelling"))

@@ -7,7 +7,7 @@ without its id is enough to refuse it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.json_text import json_field_of_elements, with_document
+from touchline.functions.json_text import element_fields, with_document
 from touchline.operators.sizing import spread_if_small
 from touchline.schemas import ARRIVAL
 from touchline.sources.result_files import was_fetched
@@ -30,7 +30,7 @@ def _judge(files: DataFrame, id_field: str, id_type: str) -> DataFrame:
     """Add the elements' `ids`, and the `reason` for refusing the file, which is null if it is sound."""
     parsed = with_document(spread_if_small(files, ["fetch_id"]), "body")
     # As a generator, the list is worked out once per file even when later steps filter on it.
-    listed = parsed.withColumn("ids", F.explode(F.array(json_field_of_elements(id_field, id_type))))
+    listed = parsed.withColumn("ids", F.explode(F.array(element_fields(id_field, id_type))))
     reason = (
         F.when(~was_fetched(), "fetch_failed")
         .when(F.isnull("document"), "invalid_json")
