@@ -39,6 +39,8 @@ SECOND_SEASON = (
     "E0,16/09/2023,15:00,Birch,Cedar,H,,\r\n"
 )
 
+_ODD_KEYS = {"": {"": True}, "a`b": 1.5, "x: OBJECT<y>": {"ARRAY": [[{"z": None}], []], "9": 1e300}}
+
 
 def march(day: float) -> datetime:
     """That day of March 2026, UTC; a fraction is a time of day."""
@@ -186,7 +188,7 @@ def _event(chance: random.Random, number: int) -> dict:
         "period": 1,
         "minute": number // 9,
         "second": chance.randint(0, 59),
-        "type": {"name": chance.choice(["Pass", "Pass", "Pass", "Carry", "Shot", "Shot", "shot", "Foul"])},
+        "type": {"name": chance.choice(["Pass", "Pass", "Pass", "Carry", "Shot", "Shot", "shot", "Half End"])},
         "possession": number // 6,
         "possession_team": someone(2),
         "team": someone(3),
@@ -199,7 +201,7 @@ def _event(chance: random.Random, number: int) -> dict:
             "outcome": {"name": chance.choice(["Goal", "Saved", "Wide", "goal"])},
             "key_pass_id": f"e{number - chance.randint(0, 3)}",
         },
-    } | _mostly(chance, {}, [{"type.name": "dotted"}, {"Type": {"a": {"b": {"c": [{"d": 1}]}}}}, {"": {"": True}}])
+    } | _mostly(chance, {}, [{"type.name": "dotted"}, {"Type": {"a": {"b": {"c": [{"d": 1}]}}}}, _ODD_KEYS])
 
 
 def _payload(chance: random.Random, document: dict) -> str:

@@ -44,6 +44,11 @@ def test_poll_refresh_and_browse(run, tmp_path):
     assert run("freshness", "--now", "2026-03-10")[0] == 0
     assert run("refresh", "--now", "2026-03-14")[0] == 1
 
+    for match_id in (7, 8):
+        (mirror / f"events/{match_id}.json").write_text(json.dumps([{"id": "a"}, {"id": "b"}, {"id": "c"}]))
+    assert run("poll", "--lists", str(lists), "--documents-base", str(mirror), "--refetch-incomplete")[0] == 0
+    assert "raw_event_docs: 4 rows inserted" in run("repair-events")[1]
+
 
 def test_commands_over_an_existing_history(run, awkward_dir):
     status, printed = run("test", "--history", awkward_dir)

@@ -11,7 +11,14 @@ from tests.compare import assert_same_table
 from tests.made_up import frame, march
 from touchline.errors import FetchFailed
 from touchline.sources.database import Database
-from touchline.sources.fetch import FetchPolicy, escape_path, feed_responses, fetch_file, fetch_sources, require_complete
+from touchline.sources.fetch import (
+    FetchPolicy,
+    escape_path,
+    feed_responses,
+    fetch_file,
+    fetch_sources,
+    require_complete,
+)
 from touchline.sources.manifest import configured_requests, requests_for
 
 
@@ -81,7 +88,12 @@ def test_connection_settings_come_from_the_environment():
     environment = {"PGHOST": "db.invalid", "PGDATABASE": "marts", "PGUSER": "loader", "PGPASSWORD": "made-up"}
     database = Database.from_environment(environment)
     assert database.url == "jdbc:postgresql://db.invalid:5432/marts"
-    assert database.properties == {"user": "loader", "password": "made-up", "sslmode": "prefer"}
+    assert database.properties == {
+        "user": "loader",
+        "password": "made-up",
+        "sslmode": "prefer",
+        "driver": "org.postgresql.Driver",
+    }
     assert "made-up" not in repr(database)
     assert Database.from_environment(environment | {"TOUCHLINE_JDBC_URL": "jdbc:other"}).url == "jdbc:other"
     assert Database.from_environment({}) is None

@@ -65,7 +65,7 @@ def test_namesakes_are_told_apart_and_followed_through_a_promotion(entries):
 
 def test_every_name_in_every_division_and_season_gets_one_row(spark, awkward_dir):
     raw = spark.read.parquet(f"{awkward_dir}/raw_matches.parquet")
-    names = raw.selectExpr("div_raw", "source_season", "explode(array(hometeam, awayteam)) AS name").dropna(subset="name")
-    expected = names.groupBy(*names.columns).count().collect()
+    names = raw.selectExpr("div_raw", "source_season", "explode(array(hometeam, awayteam)) AS name")
+    expected = names.dropna(subset="name").groupBy(*names.columns).count().collect()
     resolved = [row[:4] for row in team_identity_resolution_query(spark, awkward_dir).collect()]
     assert sorted(resolved, key=repr) == sorted(map(tuple, expected), key=repr)

@@ -62,7 +62,8 @@ def test_of_two_overlapping_writers_the_later_is_refused(spark, warehouse):
 
 
 def test_a_merge_corrects_cells_once_and_survives_a_crash(spark, warehouse):
-    load_results(warehouse, result_files(spark, results_csv("E0,1/1/2024,Ash,Birch,1,0,H", "E0,2/1/2024,Elm,Fir,0,0,D")))
+    earlier = result_files(spark, results_csv("E0,1/1/2024,Ash,Birch,1,0,H", "E0,2/1/2024,Elm,Fir,0,0,D"))
+    load_results(warehouse, earlier)
     later = result_files(spark, results_csv("E0,1/1/2024,Ash,Birch,2,,H", "E0,3/1/2024,Oak,Yew,0,1,A"), day=9)
     with pytest.raises(PySparkException):
         upsert_results(warehouse, later.withColumn("season", F.lit(None).cast("string")))

@@ -77,7 +77,8 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 5 = 0, id % 1000, NULL) AS key", "xxhash64(id) AS n")
+    numbers = spark.range(100_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 5 = 0, id % 1000, NULL) AS key", "xxhash64(id) AS n")
     joined = lookup(rows, rows.groupBy("key").agg(F.max("n").alias("most")), ["key"])
     assert joined.toArrow()["most"].null_count == 0
     assert "skew=true" in final_plan(joined)

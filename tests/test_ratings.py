@@ -53,8 +53,8 @@ def test_elo(spark, folder):
 
 
 def test_elo_of_divisions_too_large_for_one_task(spark, settings, awkward_dir):
-    settings({"spark.touchline.inMemoryRows": 10})
-    matches = stg_matches_query(spark, awkward_dir).where("match_date < '2025-08-05' OR division = 'e0' AND result = 'A'")
+    settings({"spark.touchline.inMemoryRows": 100})
+    matches = stg_matches_query(spark, awkward_dir)
     assert_close(elo_ratings(matches), play_through(matches.collect()), key_length=2)
 
 
@@ -89,7 +89,8 @@ def test_connected_groups(spark, folder):
 def test_pass_centrality(spark, folder):
     links, expected = run_definition("pass_network", folder).to_pylist(), {}
     for team in {link["team_id"] for link in links}:
-        weights = {(link["passer_id"], link["recipient_id"]): link["passes"] for link in links if link["team_id"] == team}
+        network = [link for link in links if link["team_id"] == team]
+        weights = {(link["passer_id"], link["recipient_id"]): link["passes"] for link in network}
         players = sorted({player for pair in weights for player in pair})
         passes = np.array([[weights.get((passer, recipient), 0) for recipient in players] for passer in players])
         flow = np.array([row / row.sum() if row.any() else np.full(len(players), 1 / len(players)) for row in passes])

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,14 +40,15 @@ def run_with_a_crash(monkeypatch, table, rows, job):
 @pytest.mark.parametrize(("job", "batch"), [(follow_splits, "home_away_splits"), (follow_latest_form, "latest_form")])
 def test_team_records_count_every_row_once(spark, warehouse, awkward_dir, tmp_path, monkeypatch, job, batch):
     rows = read_table(spark, awkward_dir, "raw_matches")
-    result = run_with_a_crash(monkeypatch, warehouse.table("raw_matches"), rows, lambda raw: job(raw, f"{tmp_path}/job"))
+    follow = partial(job, folder=f"{tmp_path}/job")
+    result = run_with_a_crash(monkeypatch, warehouse.table("raw_matches"), rows, follow)
     assert_same_table(result, run_definition(batch, awkward_dir))
 
 
 def test_the_scoreboard_adds_up_matches_that_span_increments(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     events, documents = (read_table(spark, awkward_dir, name) for name in ("raw_event_docs", "raw_match_docs"))
-    table = warehouse.table("raw_event_docs")
-    result = run_with_a_crash(monkeypatch, table, events, lambda raw: follow_scoreboard(raw, documents, f"{tmp_path}/job"))
+    follow = partial(follow_scoreboard, match_documents=documents, folder=f"{tmp_path}/job")
+    result = run_with_a_crash(monkeypatch, warehouse.table("raw_event_docs"), events, follow)
     assert_same_table(result, run_definition("match_scoreboard", awkward_dir))
 
 

@@ -4,49 +4,56 @@ A date's matches are all judged by the ratings from before that date, and a team
 surprise, so the matches of one date are independent and only the dates are sequential.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.scoring import is_known_result
 from touchline.models.staging import stg_matches_query
 from touchline.operators.keyed import lookup
 from touchline.operators.sizing import measure_groups
-from touchline.session import materialize, scratch_folder
+from touchline.session import materialize
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 # A lead of this many rating points means odds of ten to one.
 RATING_SCALE = 400.0
 
+TOLERANCE = 1e-9
+
 _RATINGS = "division string, team string, matches bigint, rating double, peak_rating double"
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's final and highest rating in each division that it has played in.
 
-    Divisions that are measured to fit in memory are replayed with numpy, many to a task. A larger one is
-    replayed with one distributed step per date, which is slow but puts no limit on its size.
+    Divisions that are measured to fit in memory are replayed with numpy, many to a task. Larger ones are
+    spread over the whole cluster and solved by sweeps.
     """
-    rateable = matches.where(is_known_result()).where("division IS NOT NULL AND home_team != away_team")
     sizes = measure_groups(matches, "division")
-    games = rateable.selectExpr(
-        "division",
-        "unix_date(match_date) AS day",
-        "home_team",
-        "away_team",
-        "CASE result WHEN 'H' THEN 1D WHEN 'D' THEN 0.5D ELSE 0D END AS home_score",
-    ).where("day IS NOT NULL")
+    games = (
+        matches.where(is_known_result() & (F.col("home_team") != F.col("away_team")))
+        .selectExpr(
+            "division",
+            "unix_date(match_date) AS day",
+            "home_team",
+            "away_team",
+            "CASE result WHEN 'H' THEN 1D WHEN 'D' THEN 0.5D ELSE 0D END AS home_score",
+        )
+        .dropna(subset=["division", "day"])
+    )
     ratings = sizes.small_groups(games).applyInPandas(_replay_in_memory, _RATINGS)
     if sizes.oversized is None:
         return ratings
-    return ratings.unionByName(_replay_date_by_date(sizes.large_groups(games)))
+    return ratings.unionByName(_solve_by_sweeps(sizes.large_groups(games)))
 
 
-def _home_surprise(home_score, home_rating, away_rating):
-    """The home side's score minus its expectation, for arrays or columns. The away side's is its negative."""
-    return home_score - 1 / (1 + 10 ** ((away_rating - home_rating) / RATING_SCALE))
+def _expectation(rating, opposing_rating):
+    """The score that a side is expected to get, for arrays and columns alike."""
+    return 1 / (1 + 10 ** ((opposing_rating - rating) / RATING_SCALE))
 
 
 def _replay_in_memory(games: pd.DataFrame) -> pd.DataFrame:
@@ -61,7 +68,7 @@ def _replay_in_memory(games: pd.DataFrame) -> pd.DataFrame:
     peak = rating.copy()
     dates = zip(np.split(team_no.reshape(2, -1), new_date, axis=1), np.split(games["home_score"].to_numpy(), new_date))
     for sides, home_score in dates:
-        surprise = _home_surprise(home_score, *rating[sides])
+        surprise = home_score - _expectation(*rating[sides])
         playing, slot = np.unique(sides.ravel(), return_inverse=True)
         rating[playing] += K_FACTOR * np.bincount(slot, np.concatenate([surprise, -surprise])) / np.bincount(slot)
         peak[playing] = np.maximum(peak[playing], rating[playing])
@@ -70,30 +77,64 @@ def _replay_in_memory(games: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(identity | {"matches": np.bincount(team_no), "rating": rating, "peak_rating": peak})
 
 
-def _replay_date_by_date(games: DataFrame) -> DataFrame:
-    """Replay divisions of any size. The games are filed by date first, so each step reads only its own."""
-    spark = games.sparkSession
-    folder = f"{scratch_folder(spark, 'elo')}/games"
-    games.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-    teams = games.select("division", F.explode(F.array("home_team", "away_team")).alias("team"))
-    start = {"rating": F.lit(INITIAL_RATING), "peak_rating": F.lit(INITIAL_RATING)}
-    ratings = materialize(teams.groupBy("division", "team").agg(F.count("*").alias("matches")).withColumns(start))
+def _solve_by_sweeps(games: DataFrame) -> DataFrame:
+    """Rate divisions of any size by waveform relaxation, which works on all dates at once.
 
-    for (day,) in sorted(games.select("day").distinct().collect()):
-        today = spark.read.schema(games.drop("day").schema).parquet(f"{folder}/day={day}")
+    A sweep replays every team's own history against the ratings that the sweep before gave its opponents.
+    The true ratings are the only ones that a sweep leaves unchanged. An opponent's error reaches a team only
+    thirtyfold weakened per match, so a few dozen sweeps do what would take one job per date in sequence.
+    """
+    pairings = games.groupBy("division", "day", "home_team", "away_team").agg(
+        F.count("*").alias("matches"), F.avg("home_score").alias("home_score")
+    )
+    pairings = materialize(pairings)
+    rated = pairings.withColumns(dict.fromkeys(["home_rating", "away_rating"], F.lit(INITIAL_RATING)))
+    while True:
+        team_days = materialize(_sweep(rated))
+        if team_days.where(F.col("revision") > TOLERANCE).isEmpty():
+            break
+        rated = pairings
         for side in ("home", "away"):
-            known = ratings.selectExpr("division", f"team AS {side}_team", f"rating AS {side}_rating")
-            today = lookup(today, known, ["division", f"{side}_team"])
-        moves = (
-            today.withColumn("surprise", _home_surprise(*map(F.col, ("home_score", "home_rating", "away_rating"))))
-            .selectExpr("division", "stack(2, home_team, surprise, away_team, -surprise) AS (team, surprise)")
-            .groupBy("division", "team")
-            .agg((K_FACTOR * F.avg("surprise")).alias("move"))
-        )
-        moved = F.expr("rating + coalesce(move, 0)")
-        updates = {"rating": moved, "peak_rating": F.greatest("peak_rating", moved)}
-        ratings = materialize(ratings.join(moves, ["division", "team"], "left").withColumns(updates).drop("move"))
-    return ratings
+            going_in = team_days.selectExpr("division", f"team AS {side}_team", "day", f"before AS {side}_rating")
+            rated = lookup(rated, going_in.hint("merge"), ["division", f"{side}_team", "day"])
+    return team_days.groupBy("division", "team").agg(
+        F.sum("matches").alias("matches"),
+        F.max_by("after", "day").alias("rating"),
+        F.greatest(F.max("after"), F.lit(INITIAL_RATING)).alias("peak_rating"),
+    )
+
+
+def _sweep(rated: DataFrame) -> DataFrame:
+    """Per team and playing day, its rating `before` and `after`, and the `revision` of the assumed one."""
+    sides = rated.withColumn("expected", _expectation(F.col("home_rating"), F.col("away_rating"))).selectExpr(
+        "*",
+        """stack(2, home_team, home_rating, home_score - expected, away_team, away_rating, expected - home_score)
+            AS (team, assumed, surprise)""",
+    )
+    # `move` is the day's change at the assumed rating; `pull` is how much less it is per point above that.
+    steepness = K_FACTOR * math.log(10) / RATING_SCALE
+    days = sides.groupBy("division", "team", "day").agg(
+        F.sum("matches").alias("matches"),
+        F.max("assumed").alias("assumed"),
+        F.expr(f"{K_FACTOR} * sum(matches * surprise) / sum(matches) AS move"),
+        F.expr(f"{steepness} * sum(matches * expected * (1 - expected)) / sum(matches) AS pull"),
+    )
+    # With one row per day the window is bounded by the calendar. Adding up the moves ignores the pull; the
+    # correction for it, which fades by the pull of each later day, is a running sum scaled by a running product.
+    history = Window.partitionBy("division", "team").orderBy("day")
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    running = days.withColumns(
+        {
+            "added_up": INITIAL_RATING + F.sum("move").over(so_far),
+            "fading": F.exp(F.greatest(F.sum(F.log1p(-F.col("pull"))).over(so_far), F.lit(-600))),
+        }
+    )
+    correction = F.col("fading") * F.sum(F.expr("pull * (added_up - move - assumed) / fading")).over(so_far)
+    return (
+        running.withColumn("after", F.col("added_up") - correction)
+        .withColumn("before", F.lag("after", default=INITIAL_RATING).over(history))
+        .selectExpr("division", "team", "day", "matches", "before", "after", "abs(before - assumed) AS revision")
+    )
 
 
 def elo_ratings_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ def player_season_stats(events: DataFrame, match_documents: DataFrame) -> DataFr
         "event_type <=> 'Shot' AND outcome <=> 'Goal' AS goal",
         "stack(2, event_id, true, key_pass_id, false) AS (filed_under, own)",
     ).where("filed_under IS NOT NULL")
+    action = ["player_id", "pass", "completed", "shot", "goal", "xg"]
     actions = filed.groupBy("match_id", "filed_under").agg(
-        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in ("player_id", "pass", "completed", "shot", "goal", "xg")],
+        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in action],
         F.expr("count_if(NOT own AND goal) AS goals_set_up"),
         F.expr("sum(if(own, NULL, xg)) AS xg_set_up"),
     )
@@ -50,12 +51,13 @@ def player_season_stats(events: DataFrame, match_documents: DataFrame) -> DataFr
 def possession_chains(events: DataFrame) -> DataFrame:
     """Every spell of possession: whose it was, how long it lasted, how far it went and what it produced."""
     spell = ["match_id", "possession", "possession_team_id"]
+    in_order = "(event_index IS NULL, event_index, event_id)"
     marked = events.dropna(subset=spell).selectExpr(
         *spell,
         "60L * match_minute + match_second AS clock",
         "team_id = possession_team_id AND event_type = 'Pass' AS own_pass",
         "team_id = possession_team_id AND event_type = 'Shot' AS own_shot",
-        "if(team_id = possession_team_id AND x IS NOT NULL, (event_index IS NULL, event_index, event_id), NULL) AS turn",
+        f"if(team_id = possession_team_id AND x IS NOT NULL, {in_order}, NULL) AS turn",
         *["x", "xg", "outcome"],
     )
     return marked.groupBy(*spell).agg(

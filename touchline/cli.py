@@ -19,10 +19,11 @@ from touchline.plans.form_update import update_form
 from touchline.plans.poll import poll
 from touchline.plans.refresh import refresh
 from touchline.plans.results_load import load_results
-from touchline.plans.warehouse import Warehouse
+from touchline.plans.warehouse import OTHER_SCHEMAS, Warehouse
 from touchline.quality.audits import require_readable
 from touchline.quality.declared import quality_report, require_passing, unstored_models
 from touchline.quality.freshness import FreshnessLimits, require_fresh
+from touchline.schemas import REQUIRED_COLUMNS
 from touchline.session import build_session, materialize
 from touchline.sources.database import Database
 from touchline.sources.fetch import FetchPolicy, feed_responses, fetch_report, require_complete
@@ -55,7 +56,8 @@ class Commands:
         bases = {"results": options.results_base, "matches": options.documents_base, "events": options.documents_base}
         requests = configured_requests(*[read_table(self.spark, options.lists, name) for name in LIST_TABLES])
         given = {feed: base for feed, base in bases.items() if base}
-        responses = poll(self.warehouse, requests, given, options.now, FetchPolicy(connections=options.connections))
+        policy = FetchPolicy(connections=options.connections)
+        responses = poll(self.warehouse, requests, given, options.now, policy, options.refetch_incomplete)
         fetch_report(responses).groupBy("status").count().show()
         require_complete(responses)
 
@@ -135,8 +137,9 @@ class Commands:
             database.replace(rows, name)
 
     def sql(self) -> None:
-        """Run an SQL statement over the raw tables, the staging view and the published marts."""
-        self.warehouse.register()
+        """Run an SQL statement over the raw tables, the staging view, the published marts and the logs."""
+        self.warehouse.register_views(*REQUIRED_COLUMNS, *OTHER_SCHEMAS)
+        self.warehouse.register_marts()
         self.spark.catalog.setCurrentDatabase(self.warehouse.database)
         self._deliver(self.spark.sql(self.options.statement))
 
@@ -200,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     polling.add_argument("--results-base", help="address or mirror folder of the result files")
     polling.add_argument("--documents-base", help="address or mirror folder of the match lists and event files")
     polling.add_argument("--connections", type=int, help="most requests at a time; by default one per core")
+    polling.add_argument("--refetch-incomplete", action="store_true", help="also matches whose events stop short")
     for loader in (Commands.load_results, Commands.load_events, Commands.repair_events, Commands.merge_corrections):
         add(loader, warehouse, files)
     add(Commands.freshness, warehouse, clock, limits)

@@ -26,6 +26,10 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD))
 
 
+def first_csv_record(text: Column) -> Column:
+    return F.regexp_extract(text, _RECORD, 1)
+
+
 def csv_cells(record: Column, needed: Column | None = None) -> Column:
     """The unquoted, untrimmed cells of a record. Those after the first `needed` may be left unsplit."""
     plain = F.split(record, ",", -1 if needed is None else needed + 1)

@@ -43,7 +43,10 @@ def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     one_by_one = ", ".join(f"{_variant_field('document', *field)} AS {name}" for name, field in fields.items())
     reread = f"transform({_document(text)}, document -> struct({one_by_one}))[0]"
     readings = f"get(parsed.items, 1) AS typed, if(parsed.fault IS NULL AND {intact}, NULL, {reread}) AS reread"
-    columns = [f"if(reread IS NULL, {_struct_field('typed', *fields[name])}, reread.{name}) AS {name}" for name in fields]
+    columns = [
+        f"if(reread IS NULL, {_struct_field('typed', *field)}, reread.{name}) AS {name}"
+        for name, field in fields.items()
+    ]
     # Filters are not pushed below a generator, so each text is parsed once however many fields are tested.
     read = rows.selectExpr("*", f"inline(transform(array({parsed}), parsed -> struct({readings})))")
     return read.selectExpr(*rows.columns, *columns)

@@ -48,8 +48,8 @@ def team_records(matches: DataFrame) -> DataFrame:
     # With one row per day the window is bounded by the calendar. Weights that grow with the date turn a fading
     # sum into a running one; the limit on the exponent only concerns dates that are centuries off.
     earlier = Window.partitionBy("team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
-    weighted = days.withColumn("weight", F.expr(f"exp(least(greatest(unix_date(match_date) / {MEMORY_DAYS}, -300), 300))"))
-    faded = weighted.withColumns(
+    weight = F.expr(f"exp(least(greatest(unix_date(match_date) / {MEMORY_DAYS}, -300), 300))")
+    faded = days.withColumn("weight", weight).withColumns(
         {
             name: F.coalesce(F.sum(F.col(name) * F.col("weight")).over(earlier), F.lit(0)) / F.col("weight")
             for name in days.columns[2:]

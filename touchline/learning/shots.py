@@ -48,7 +48,8 @@ def shot_xg_model(event_documents: DataFrame, hold_out_from: datetime = HOLD_OUT
 
     The feed's own rating is never read, so the two can be compared on the held-out shots.
     """
-    shots = materialize(shot_circumstances(event_documents)).withColumn("held_out", F.col("ingested_at") >= hold_out_from)
+    shots = materialize(shot_circumstances(event_documents))
+    shots = shots.withColumn("held_out", F.col("ingested_at") >= hold_out_from)
     model = fit_on_grid(
         LogisticRegression(regParam=5e-3, tol=1e-5),
         shots.where("NOT held_out").withColumn("label", F.col("is_goal")),

@@ -20,16 +20,17 @@ def team_style_clusters(matches: DataFrame, styles: int = 4, least_matches: int
     K-means can settle in a poor optimum, so several seeded starts run side by side and the best is kept.
     """
     sides = named_sides(matches).select("team", *[own(name).alias(name) for name in STYLE_MEASURES]).dropna()
-    means = {f"avg_{name}": F.avg(name) for name in STYLE_MEASURES}
-    profiles = sides.groupBy("team").agg(F.count("*").alias("matches"), *[mean.alias(name) for name, mean in means.items()])
+    means = [F.avg(name).alias(f"avg_{name}") for name in STYLE_MEASURES]
+    profiles = sides.groupBy("team").agg(F.count("*").alias("matches"), *means)
     profiles = materialize(profiles.where(F.col("matches") >= least_matches))
 
-    centres, spreads = profiles.agg(F.array(*map(F.avg, means)), F.array(*map(F.stddev_pop, means))).first()
-    if not any(spreads):
+    # A measure in which all teams are equal cannot tell them apart, and is left out.
+    scale = "if(min(avg_{0}) < max(avg_{0}), struct(avg(avg_{0}) AS centre, stddev_pop(avg_{0}) AS spread), NULL)"
+    scales = zip(STYLE_MEASURES, profiles.selectExpr(*map(scale.format, STYLE_MEASURES)).first())
+    standardized = [(F.col(f"avg_{name}") - scale.centre) / scale.spread for name, scale in scales if scale]
+    if not standardized:
         return profiles.withColumn("style_id", F.lit(0))
-    standardized = [
-        (F.col(name) - centre) / spread if spread else F.lit(0.0) for name, centre, spread in zip(means, centres, spreads)
-    ]
+
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     attempts = [KMeans(k=styles, seed=seed, maxIter=100, tol=5e-3, predictionCol="style_id") for seed in range(starts)]
     models = run_together(matches.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from touchline.models.expected_goals import xg_differential
 from touchline.models.marts import dim_teams, fct_matches, home_away_splits, team_form
-from touchline.models.staging import stg_matches
 from touchline.plans.warehouse import Release, Warehouse
 from touchline.session import run_together
 
@@ -45,14 +44,16 @@ def build_warehouse(warehouse: Warehouse) -> Release:
     They are published together, so a build that stops between tables changes nothing and is just run again.
     """
     version = warehouse.releases.latest()
-    return warehouse.publish(build_candidate(warehouse, stg_matches(warehouse.table("raw_matches").read())), version)
+    warehouse.register_views()
+    return warehouse.publish(build_candidate(warehouse, warehouse.spark.table("stg_matches")), version)
 
 
 def build_expected_goals(warehouse: Warehouse) -> DataFrame:
     """Replace the `xg_differential` mart with one built from the stored documents, and return it."""
     mart = warehouse.table("xg_differential")
     version = mart.version()
-    mart.replace(xg_differential(*[warehouse.table(name).read() for name in ("raw_match_docs", "raw_event_docs")]), version)
+    matches, events = (warehouse.table(name).read() for name in ("raw_match_docs", "raw_event_docs"))
+    mart.replace(xg_differential(matches, events), version)
     return mart.read()
 
 

@@ -44,7 +44,8 @@ def merge_results(stored: DataFrame, files: DataFrame) -> DataFrame:
     latest = materialize(as_raw_rows(last_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL)))
     offers = latest.selectExpr(*FIXTURE_KEY, *[f"{name} AS new_{name}" for name in (*FIXTURE_DETAILS, "ingested_at")])
     changed = F.expr(" OR ".join(_corrects(name, f"new_{name}") for name in FIXTURE_DETAILS))
-    cells = [name if name in FIXTURE_KEY else f"if(new_{name} != '', new_{name}, {name}) AS {name}" for name in CSV_COLUMNS]
+    merged = "if(new_{0} != '', new_{0}, {0}) AS {0}"
+    cells = [name if name in FIXTURE_KEY else merged.format(name) for name in CSV_COLUMNS]
     existing = (
         stored.join(offers, FIXTURE_KEY, "left")
         .withColumn("changed", changed)

@@ -6,10 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.models.documents import stg_events
 from touchline.plans.warehouse import Warehouse
+from touchline.quality.gaps import incomplete_matches
 from touchline.sources.fetch import FetchPolicy, feed_responses, fetch_sources
 from touchline.sources.json_files import judge_match_files, listed_matches
-from touchline.sources.manifest import event_requests
+from touchline.sources.manifest import event_requests, requests_for
 
 
 def poll(
@@ -18,11 +20,13 @@ def poll(
     bases: Mapping[str, str],
     now: datetime,
     policy: FetchPolicy = FetchPolicy(),
+    refetch_incomplete: bool = False,
 ) -> DataFrame:
     """Fetch into the warehouse's `landing` table and return this poll's responses.
 
     `requests` are the configured result files and match lists; a feed without a base is skipped. Event
-    files are requested afterwards, so that matches first listed in this very poll are included.
+    files are requested afterwards, so that matches first listed in this very poll are included. With
+    `refetch_incomplete`, so are the matches whose stored events stop short, ready for `repair_events`.
     """
     landing = warehouse.table("landing")
     snapshot = fetch_sources(landing, requests.where(F.col("feed").isin(*bases)), bases, now, policy)
@@ -30,5 +34,8 @@ def poll(
         return snapshot
     listed = listed_matches(judge_match_files(feed_responses(snapshot, "matches"))).select("match_id")
     known = warehouse.table("raw_match_docs").read().select("match_id").union(listed).distinct()
-    pending = event_requests(known, warehouse.table("raw_event_docs").read())
+    stored_events = warehouse.table("raw_event_docs").read()
+    pending = event_requests(known, stored_events)
+    if refetch_incomplete:
+        pending = pending.union(requests_for("events", incomplete_matches(stg_events(stored_events))))
     return snapshot.union(fetch_sources(landing, pending, bases, now, policy))

@@ -87,7 +87,8 @@ def _log_entry(warehouse: Warehouse, run_no: int, now: datetime, result: Refresh
     published = warehouse.published()
     matches = teams = 0
     if published:
-        matches, teams = run_together(warehouse.spark, published.read("fct_matches").count, published.read("dim_teams").count)
+        fact, dimension = published.read("fct_matches"), published.read("dim_teams")
+        matches, teams = run_together(warehouse.spark, fact.count, dimension.count)
     return warehouse.spark.sql(
         """
         SELECT :run_no AS run_no, :now AS checked_at, bigint(:inserted) AS rows_inserted, :freshness AS freshness,

@@ -10,7 +10,7 @@ from touchline.operators.ordered import with_running_total
 from touchline.plans.warehouse import LoadReport, Warehouse
 from touchline.schemas import ARRIVAL, CSV_COLUMNS, FIXTURE_KEY
 from touchline.session import materialize
-from touchline.sources.result_files import ROW_ARRIVAL, scan_match_csv, was_fetched
+from touchline.sources.result_files import ROW_ARRIVAL, judge_result_files, scan_match_csv
 from touchline.sources.tables import read_table
 
 # The recovery drills cut their first attempt short at this time.
@@ -22,12 +22,13 @@ def as_raw_rows(delivered: DataFrame) -> DataFrame:
     return delivered.selectExpr(*CSV_COLUMNS, "source_season", "fetched_at AS ingested_at")
 
 
-def failed_fetches(files: DataFrame) -> DataFrame:
-    """The responses that delivered no file, as rows of the `refused_files` log."""
-    return files.where(~was_fetched()).selectExpr(
+def refused_result_files(files: DataFrame) -> DataFrame:
+    """The responses that delivered no result file, as rows of the `refused_files` log."""
+    refused = judge_result_files(files).where("reason IS NOT NULL")
+    return refused.selectExpr(
         "'results' AS feed",
         "fetch_id",
-        "'fetch_failed' AS reason",
+        "reason",
         "cast(NULL AS int) AS bad_elements",
         "cast(NULL AS int) AS first_bad_position",
     )
@@ -40,7 +41,7 @@ def load_results(warehouse: Warehouse, files: DataFrame) -> LoadReport:
     The rows of one call appear together or not at all, so an interrupted load is simply run again.
     """
     first_delivered = first_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL)
-    return warehouse.land("raw_matches", as_raw_rows(first_delivered), FIXTURE_KEY, failed_fetches(files))
+    return warehouse.land("raw_matches", as_raw_rows(first_delivered), FIXTURE_KEY, refused_result_files(files))
 
 
 def load_summary(files: DataFrame, stored: DataFrame) -> DataFrame:

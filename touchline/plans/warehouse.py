@@ -109,24 +109,29 @@ class Warehouse:
         """Replace all four marts at once, provided release `based_on` is still the latest."""
         release = Release(self.spark, self.releases.commit(candidate.folder, FULL, based_on + 1))
         if self.database:
-            self.register()
+            self.register_marts()
         return release
 
-    def register(self) -> None:
-        """Make the warehouse readable by name: raw tables and staging as session views, marts as tables."""
-        for name in REQUIRED_COLUMNS:
+    def register_views(self, *tables: str) -> None:
+        """Make the raw match table, its staging view and any further tables readable by name in this session."""
+        for name in {"raw_matches", *tables}:
             self.table(name).read().createOrReplaceTempView(name)
         stg_matches(self.spark.table("raw_matches")).createOrReplaceTempView("stg_matches")
 
+    def register_marts(self) -> None:
+        """Point the catalog tables `<database>.<mart>` at the published release, creating them if absent."""
+
         def run(statement: str, name: str, folder: str) -> None:
-            location = self.releases.files.qualified(folder)
-            self.spark.sql(statement, {"name": name, "location": location})
+            self.spark.sql(statement, {"name": name, "location": self.releases.files.qualified(folder)})
 
         run("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", self.database, f"{self.root}/other")
         release = self.published()
-        for mart, schema in MART_SCHEMAS.items() if release else ():
-            for statement in (
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet LOCATION :location",
-                "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-            ):
-                run(statement, f"{self.database}.{mart}", release.path(mart))
+        if release is None:
+            return
+        for mart, schema in MART_SCHEMAS.items():
+            name = f"{self.database}.{mart}"
+            if self.spark.catalog.tableExists(name):
+                statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location"
+            else:
+                statement = f"CREATE TABLE IDENTIFIER(:name) ({schema}) USING parquet LOCATION :location"
+            run(statement, name, release.path(mart))

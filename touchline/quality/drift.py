@@ -1,9 +1,9 @@
 """How the feeds change over time: header layouts, revised fixtures and payload fields."""
 
-import json
+import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.csv_text import csv_cells, without_byte_order_mark
@@ -16,7 +16,8 @@ from touchline.session import materialize
 from touchline.sources.result_files import KEPT_HEADERS_SQL, scan_match_csv, was_fetched
 from touchline.sources.tables import read_table
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+_SHAPE_PART = re.compile(r"(?:(?:`((?:[^`]|``)*)`|(\w+)): )?([A-Z]+)(<?)|(>)")
 
 
 def csv_header_drift(files: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def csv_header_drift(files: DataFrame) -> DataFrame:
     layouts = (
         files.where(was_fetched())
         .groupBy(first_line.alias("header"))
-        .agg(F.count("*").alias("files"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .agg(F.count("*").alias("files"), *_seen_between("fetched_at", "fetched_at"))
     )
     return layouts.withColumn("names", csv_cells(F.col("header"))).selectExpr(
         *layouts.columns,
@@ -67,46 +68,45 @@ def snapshot_changes(files: DataFrame) -> DataFrame:
 def event_payload_profile(event_documents: DataFrame) -> DataFrame:
     """Per event type, every field at any depth of nested objects, with its JSON type and how common it is.
 
-    Payloads are first grouped by their inferred schema, so only one example of each shape is walked.
+    Payloads are first counted by their inferred schema, so that each distinct shape is taken apart only once.
     """
+    event_type = document_field("type.name", "string").alias("event_type")
     shapes = (
         with_document(spread_if_small(event_documents, EVENT_KEY), "event_json")
-        .groupBy(document_field("type.name", "string").alias("event_type"), F.schema_of_variant("document").alias("shape"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.min("ingested_at").alias("first_seen"),
-            F.max("ingested_at").alias("last_seen"),
-            F.expr("any_value(if(document IS NULL, 'null', event_json)) AS example"),
-        )
+        .groupBy(event_type, F.schema_of_variant("document").alias("shape"))
+        .agg(F.count("*").alias("event_count"), *_seen_between("ingested_at", "ingested_at"))
     )
 
     @F.pandas_udf("array<array<string>>")
-    def fields(examples: pd.Series) -> pd.Series:
-        return examples.map(_typed_fields)
+    def fields(shape: pd.Series) -> pd.Series:
+        return shape.fillna("").map(_fields_of_shape)
 
     return (
-        shapes.withColumn("field", F.explode(fields("example")))
+        shapes.withColumn("field", F.explode(fields("shape")))
         .groupBy("event_type", F.expr("field[0] AS field_path"), F.expr("field[1] AS json_type"))
-        .agg(
-            F.sum("event_count").alias("event_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(F.sum("event_count").alias("event_count"), *_seen_between("first_seen", "last_seen"))
     )
 
 
-def _typed_fields(payload: str) -> list[tuple[str, str]]:
-    """The distinct dotted paths of a JSON object with their types. Arrays are not entered."""
+def _seen_between(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
+
+
+def _fields_of_shape(shape: str) -> list[tuple[str, str]]:
+    """The distinct dotted paths and JSON types in a schema like `OBJECT<a: OBJECT<b: STRING>>`, outside arrays."""
     found = set()
-    unvisited = [("", json.loads(payload, parse_int=float))]
-    while unvisited:
-        prefix, value = unvisited.pop()
-        if isinstance(value, dict):
-            for key, member in value.items():
-                found.add((prefix + key, _JSON_TYPES[type(member)]))
-                unvisited.append((f"{prefix}{key}.", member))
-    # An escape such as \ud800 spells half a character, which UTF-8 cannot hold.
-    return [(path.encode(errors="replace").decode(), json_type) for path, json_type in found]
+    # The path of every bracket that is open, ending in a dot; None from an array inwards.
+    parents = ["" if shape.startswith("OBJECT") else None]
+    for quoted_key, plain_key, kind, opens, closes in _SHAPE_PART.findall(shape)[1:]:
+        if closes:
+            parents.pop()
+            continue
+        path = None if parents[-1] is None else parents[-1] + (plain_key or quoted_key.replace("``", "`"))
+        if path is not None:
+            found.add((path, _JSON_TYPES.get(kind, "number")))
+        if opens:
+            parents.append(f"{path}." if path is not None and kind == "OBJECT" else None)
+    return list(found)
 
 
 def csv_header_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:

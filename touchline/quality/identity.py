@@ -37,7 +37,8 @@ def team_identity_resolution(matches: DataFrame) -> DataFrame:
     names = materialize(names.agg(F.count("*").alias("appearances")).withColumn("spelling", fold_name("team_name")))
     entries = names.groupBy(*_ENTRY).agg(F.sum("appearances").alias("appearances"))
     seats = materialize(_league_seats(entries))
-    shared = materialize(seats.groupBy("spelling", "source_season").count().where("count > 1").select("spelling").distinct())
+    doubly_seated = seats.groupBy("spelling", "source_season").count().where("count > 1")
+    shared = materialize(doubly_seated.select("spelling").distinct())
     corrections, namesakes = run_together(
         matches.sparkSession, lambda: materialize(_corrections(entries, seats)), lambda: _namesakes(seats, shared)
     )
@@ -64,7 +65,9 @@ def team_identity_resolution(matches: DataFrame) -> DataFrame:
 
 def _league_seats(entries: DataFrame) -> DataFrame:
     """The entries that are regular members of a league, where a typical team meets a good part of the field."""
-    seasons = entries.groupBy(*DIVISION_SEASON).agg(F.count("*").alias("field"), F.median("appearances").alias("typical"))
+    seasons = entries.groupBy(*DIVISION_SEASON).agg(
+        F.count("*").alias("field"), F.median("appearances").alias("typical")
+    )
     leagues = seasons.where("typical >= 3 AND 4 * typical >= field").select("division").distinct()
     in_leagues = lookup(entries, lookup(seasons, leagues, ["division"], "left_semi"), DIVISION_SEASON, "inner")
     return in_leagues.where("appearances >= 2 AND 3 * appearances >= typical").select(*_ENTRY)
@@ -81,7 +84,8 @@ def _corrections(entries: DataFrame, seats: DataFrame) -> DataFrame:
     long_enough = F.length("spelling") >= SHORTEST_CORRECTABLE
     seated = seats.where(long_enough).select("spelling").distinct()
     strays = materialize(lookup(entries.where(long_enough), seated, ["spelling"], "left_anti"))
-    neighbours = lookup(seats.where(long_enough), strays.select(*DIVISION_SEASON).distinct(), DIVISION_SEASON, "left_semi")
+    with_strays = strays.select(*DIVISION_SEASON).distinct()
+    neighbours = lookup(seats.where(long_enough), with_strays, DIVISION_SEASON, "left_semi")
     here = f"to_json(array({', '.join(DIVISION_SEASON)})) AS scope"
     near = f"explode(array_append({_ONE_CHARACTER_DROPPED}, spelling)) AS key"
     shortened = f"{_ONE_CHARACTER_DROPPED} || {_ABBREVIATIONS}"

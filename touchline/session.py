@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(2**20),
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def build_session(app_name: str = "touchline") -> SparkSession:
     """Start a session for the command line; master and resources come from `spark-submit`."""
@@ -31,7 +33,11 @@ def build_session(app_name: str = "touchline") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    # Streaming state has a row per team or match and no expiry, so on a cluster it belongs on disk.
+    if not is_single_process(spark) and spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return spark
 
 
 def configure(spark: SparkSession) -> SparkSession:

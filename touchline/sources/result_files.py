@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.csv_text import csv_cells, csv_records, without_byte_order_mark
+from touchline.functions.csv_text import csv_cells, csv_records, first_csv_record, without_byte_order_mark
 from touchline.operators.sizing import spread_if_small
 from touchline.schemas import ARRIVAL, CSV_COLUMNS, KEPT_HEADERS
 from touchline.sources.tables import read_table
@@ -18,6 +18,12 @@ def was_fetched() -> Column:
     return F.expr("http_status <=> 200 AND body IS NOT NULL")
 
 
+def judge_result_files(files: DataFrame) -> DataFrame:
+    """Add the `reason` why a response cannot give a record, or null. An error page can come with status 200."""
+    lacks_division = ~F.array_contains(csv_cells(first_csv_record(without_byte_order_mark(F.col("body")))), "Div")
+    return files.withColumn("reason", F.when(~was_fetched(), "fetch_failed").when(lacks_division, "no_div_header"))
+
+
 def scan_match_csv(files: DataFrame) -> DataFrame:
     """One row per record with a division, as the 24 kept text columns and their lineage.
 

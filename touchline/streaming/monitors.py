@@ -27,7 +27,9 @@ def follow_daily_loads(raw_matches: DataFrame, folder: str) -> DataFrame:
     return keep_current(counts, ["load_date", "source_season"], folder)
 
 
-def follow_delivery_spells(raw_matches: DataFrame, folder: str, limits: FreshnessLimits = FreshnessLimits()) -> DataFrame:
+def follow_delivery_spells(
+    raw_matches: DataFrame, folder: str, limits: FreshnessLimits = FreshnessLimits()
+) -> DataFrame:
     """Each division's spells of regular deliveries. Between two spells the division was stale.
 
     A late row can join two spells into one, so every increment stores all spells and not just changed ones.
