@@ -61,6 +61,15 @@ def test_of_two_overlapping_writers_the_later_is_refused(spark, warehouse):
     assert stored(warehouse).count() == 1
 
 
+def test_a_history_is_remembered_and_cannot_be_added_later(spark, warehouse, awkward_dir, tmp_path):
+    adopted = Warehouse(spark, str(tmp_path / "adopting"), history=awkward_dir)
+    assert stored(adopted).count() == spark.read.parquet(f"{awkward_dir}/raw_matches.parquet").count()
+    load_results(warehouse, result_files(spark, FIRST_SEASON))
+    for root, history in [(warehouse.root, awkward_dir), (adopted.root, str(tmp_path))]:
+        with pytest.raises(ValueError, match="history"):
+            Warehouse(spark, root, history)
+
+
 def test_a_merge_corrects_cells_once_and_survives_a_crash(spark, warehouse):
     earlier = result_files(spark, results_csv("E0,1/1/2024,Ash,Birch,1,0,H", "E0,2/1/2024,Elm,Fir,0,0,D"))
     load_results(warehouse, earlier)

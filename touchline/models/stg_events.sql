@@ -1,5 +1,4 @@
--- The way through VARIANT keeps the last of repeated keys.
-WITH parsed AS (SELECT *, try_cast(event_json AS JSON)::VARIANT::JSON AS doc FROM raw_event_docs)
+-- uses: parsed_events
 SELECT match_id, event_id,
     try_cast(regexp_extract(json_extract(doc, '$.index'), '^-?[0-9]+$') AS INTEGER) AS event_index,
     try_cast(regexp_extract(json_extract(doc, '$.period'), '^-?[0-9]+$') AS INTEGER) AS period,
@@ -32,4 +31,4 @@ SELECT match_id, event_id,
     CASE event_type
         WHEN 'Shot' THEN CASE WHEN json_type(doc, '$.shot.key_pass_id') = 'VARCHAR' THEN doc ->> '$.shot.key_pass_id' END
     END AS key_pass_id
-FROM parsed
+FROM parsed_events

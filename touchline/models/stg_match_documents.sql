@@ -1,5 +1,11 @@
+-- DuckDB would forgive a trailing comma, NaN and Infinity, so those are looked for outside the strings first.
 -- The way through VARIANT keeps the last of repeated keys.
-WITH parsed AS (SELECT *, try_cast(match_json AS JSON)::VARIANT::JSON AS doc FROM raw_match_docs)
+WITH parsed AS (
+    SELECT *,
+        CASE WHEN NOT regexp_matches(regexp_replace(match_json, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+            THEN try_cast(match_json AS JSON)::VARIANT::JSON END AS doc
+    FROM raw_match_docs
+)
 SELECT match_id, competition_id, season_id,
     CASE WHEN regexp_full_match(doc ->> '$.match_date', '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND (doc ->> '$.match_date') >= '0001'
         THEN try_cast(doc ->> '$.match_date' AS DATE) END AS match_date,

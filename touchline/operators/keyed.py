@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import materialize
+from touchline.session import materialize, shuffle_partitions
 
 _COPIES_PER_PIECE = 10_000
 
@@ -80,5 +80,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its positive `times` column says, sharing large counts among tasks."""
     starts = F.expr(f"explode(sequence(0, {times} - 1, {_COPIES_PER_PIECE}))")
     copies = F.expr(f"explode(sequence(1, least({times} - piece_start, {_COPIES_PER_PIECE})))")
-    pieces = rows.withColumn("piece_start", starts).repartition(*rows.columns, "piece_start")
+    # The pieces are small until they are unrolled, so adaptive execution must not merge their partitions.
+    tasks = shuffle_partitions(rows.sparkSession)
+    pieces = rows.withColumn("piece_start", starts).repartition(tasks, *rows.columns, "piece_start")
     return pieces.withColumn("copy_no", copies).drop(times, "piece_start", "copy_no")

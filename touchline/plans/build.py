@@ -26,7 +26,7 @@ def build_candidate(warehouse: Warehouse, staged: DataFrame) -> Release:
 
     The fact comes first, so that the text is typed only once; the other three are built from it together.
     """
-    candidate = Release(warehouse.spark, warehouse.releases.stage())
+    candidate = warehouse.new_candidate()
     fct_matches(staged).write.parquet(candidate.path("fct_matches"))
     fact = candidate.read("fct_matches")
     run_together(

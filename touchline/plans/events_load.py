@@ -159,9 +159,9 @@ def repair_event_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_events_load_query(spark: SparkSession, data_dir: str, stop: datetime = DRILL_STOP) -> DataFrame:
     """A recovery drill: an event load stops midway and is restarted. Says which attempt loaded each match."""
     match_files, event_files = (read_table(spark, data_dir, name) for name in ("match_files", "event_files"))
-    root = Warehouse.scratch(spark).root
+    root = Warehouse.scratch(spark, history=data_dir).root
     for given in (event_files.where(F.col("fetched_at") < stop), event_files):
-        restarted = Warehouse(spark, root, history=data_dir)
+        restarted = Warehouse(spark, root)
         load_events(restarted, match_files, given)
     # Each attempt commits one version of the table, so a row's version is the attempt that landed it.
     stored = restarted.table("raw_event_docs").read_with_versions()

@@ -10,7 +10,7 @@ from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import MART_SCHEMAS
 from touchline.session import materialize
-from touchline.sources.store import PartitionedTable
+from touchline.sources.store import FULL, PartitionedTable
 from touchline.sources.tables import read_table
 
 # A row's place in time. Rows without a date come after all others in a team's history.
@@ -33,7 +33,7 @@ def update_form(warehouse: Warehouse) -> DataFrame:
     stored = form.read()
     if reflected == latest:
         return changed_rows(stored.limit(0), stored.limit(0))
-    if reflected < raw.versions.latest_full():
+    if reflected < raw.versions.latest(FULL):
         form.write(team_form(stg_matches(raw.read(as_of=latest))), latest + 1, whole=True)
         return changed_rows(stored, form.read())
 

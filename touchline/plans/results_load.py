@@ -71,10 +71,10 @@ def load_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_results_load_query(spark: SparkSession, data_dir: str, stop: datetime = DRILL_STOP) -> DataFrame:
     """A recovery drill: a load stops midway and is restarted twice. One row of counts per attempt."""
     files = read_table(spark, data_dir, "result_files")
-    root = Warehouse.scratch(spark).root
+    root = Warehouse.scratch(spark, history=data_dir).root
     attempts = [files.where(F.col("fetched_at") < stop), files, files]
     for given in attempts:
-        restarted = Warehouse(spark, root, history=data_dir)
+        restarted = Warehouse(spark, root)
         load_results(restarted, given)
     # Each attempt commits one version of the table, so a row's version is the attempt that landed it.
     numbers = range(1, len(attempts) + 1)

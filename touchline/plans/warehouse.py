@@ -65,16 +65,27 @@ class Release:
 class Warehouse:
     """The warehouse under `root`. All state is in that folder, so any later process can carry on.
 
-    `history` is a data folder whose raw tables, as far as it has them, are this warehouse's first rows.
+    `history` is a data folder whose raw tables, as far as it has them, are this warehouse's first rows. It is
+    given when the warehouse is new and remembered from then on.
     With a `database`, the published marts are kept registered in the session's catalog under that name.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: str | None = None, database: str | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self.history = history
         self.database = database
         self.releases = Versions(spark, f"{self.root}/marts")
+        self.history = self._remember_history(history and FileSystem(spark, str(history)).qualified(str(history)))
+
+    def _remember_history(self, history: str | None) -> str | None:
+        files, note = self.releases.files, f"{self.root}/history.txt"
+        recorded = files.read_note(note) if files.exists(note) else None
+        if history in (None, recorded):
+            return recorded
+        if recorded or files.matching(f"{self.root}/raw_*/[0-9]*"):
+            raise ValueError(f"{self.root} was started without the history {history}, whose rows it may repeat.")
+        files.write_note(note, history)
+        return history
 
     @classmethod
     def scratch(cls, spark: SparkSession, history: str | None = None, database: str | None = None) -> "Warehouse":
@@ -97,7 +108,7 @@ class Warehouse:
             lambda: self.table("refused_files").insert_missing(refused, ["feed", "fetch_id"]).count(),
         )
         report = LoadReport(name, *counts)
-        log.info("%s", report)
+        log.log(logging.WARNING if report.refused else logging.INFO, "%s", report)
         return report
 
     def published(self) -> Release | None:
@@ -105,9 +116,13 @@ class Warehouse:
         folders = self.releases.current()
         return Release(self.spark, folders[-1]) if folders else None
 
+    def new_candidate(self) -> Release:
+        """An empty release that no reader sees."""
+        return Release(self.spark, self.releases.stage(FULL))
+
     def publish(self, candidate: Release, based_on: int) -> Release:
         """Replace all four marts at once, provided release `based_on` is still the latest."""
-        release = Release(self.spark, self.releases.commit(candidate.folder, FULL, based_on + 1))
+        release = Release(self.spark, self.releases.commit(candidate.folder, based_on + 1))
         if self.database:
             self.register_marts()
         return release

@@ -1,7 +1,7 @@
--- uses: stg_events
+-- uses: stg_events, parsed_events
 WITH RECURSIVE members AS (
-    SELECT match_id, event_id, NULL::VARCHAR AS field_path, try_cast(event_json AS JSON)::VARIANT::JSON AS member
-    FROM raw_event_docs
+    SELECT match_id, event_id, NULL::VARCHAR AS field_path, doc AS member
+    FROM parsed_events
     UNION ALL
     SELECT match_id, event_id, concat(field_path || '.', unnest(json_keys(member))), unnest(json_extract(member, '$.*'))
     FROM members

@@ -20,9 +20,10 @@ _ENTRY = [*DIVISION_SEASON, "spelling"]
 # In a shorter name a single slip already makes another plausible name.
 SHORTEST_CORRECTABLE = 6
 
-_ONE_CHARACTER_DROPPED = "transform(sequence(1, length(spelling)), i -> overlay(spelling, '', i, 1))"
-_ABBREVIATIONS = "transform(sequence(length(spelling) div 2, length(spelling) - 1), n -> left(spelling, n) || '.')"
-_LEADING_WORDS = "transform(split(spelling, ' '), (word, i) -> substring_index(spelling, ' ', i + 1))"
+# The variants of a spelling, as hashes so that a long name's list stays short.
+_ONE_CHARACTER_DROPPED = "transform(sequence(1, len(spelling)), i -> xxhash64(overlay(spelling, '', i, 1)))"
+_ABBREVIATIONS = "transform(sequence(len(spelling) div 2, len(spelling)), n -> xxhash64(left(spelling, n) || '.'))"
+_LEADING_WORDS = "transform(split(spelling, ' '), (word, i) -> xxhash64(substring_index(spelling, ' ', i + 1)))"
 
 
 def team_identity_resolution(matches: DataFrame) -> DataFrame:
@@ -87,14 +88,16 @@ def _corrections(entries: DataFrame, seats: DataFrame) -> DataFrame:
     with_strays = strays.select(*DIVISION_SEASON).distinct()
     neighbours = lookup(seats.where(long_enough), with_strays, DIVISION_SEASON, "left_semi")
     here = f"to_json(array({', '.join(DIVISION_SEASON)})) AS scope"
-    near = f"explode(array_append({_ONE_CHARACTER_DROPPED}, spelling)) AS key"
+    near = f"explode(array_append({_ONE_CHARACTER_DROPPED}, xxhash64(spelling))) AS key"
     shortened = f"{_ONE_CHARACTER_DROPPED} || {_ABBREVIATIONS}"
 
     offers = neighbours.selectExpr("spelling", here, f"explode({shortened} || {_LEADING_WORDS}) AS key").union(
         seated.selectExpr("spelling", "'anywhere'", f"explode({shortened})")
     )
     owners = offers.groupBy("scope", "key").agg(F.min("spelling").alias("least"), F.max("spelling").alias("greatest"))
-    probes = strays.selectExpr(*_ENTRY, here, near).union(strays.selectExpr(*_ENTRY, "'anywhere'", "spelling"))
+    probes = strays.selectExpr(*_ENTRY, here, near).union(
+        strays.selectExpr(*_ENTRY, "'anywhere'", "xxhash64(spelling)")
+    )
     found = (
         lookup(probes, owners, ["scope", "key"], "inner")
         .groupBy(*_ENTRY, F.expr("scope = 'anywhere' AS elsewhere"))

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # The feeds compress about fifteenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(2**20),
+    # A fetched file is one cell of up to a few megabytes, and a batch of cells must stay below two gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -44,7 +46,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. The readers call this themselves."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_single_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

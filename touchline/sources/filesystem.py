@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system holds a path."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -13,11 +15,18 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob."""
+        return [entry.getPath().toString() for entry in self._hadoop.globStatus(self._path(pattern)) or ()]
+
+    def write_note(self, path: str, text: str) -> None:
+        """Store a short text in a new file."""
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_note(self, path: str) -> str:
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
 
     def qualified(self, path: str) -> str:
         """The path with its scheme and from the root."""

@@ -1,4 +1,10 @@
-WITH parsed AS (SELECT *, try_cast(body AS JSON) AS doc FROM event_files),
+-- DuckDB would forgive a trailing comma, NaN and Infinity, so those are looked for outside the strings first.
+WITH parsed AS (
+    SELECT *,
+        CASE WHEN NOT regexp_matches(regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+            THEN try_cast(body AS JSON) END AS doc
+    FROM event_files
+),
 split AS (
     SELECT *, list_transform(json_extract(doc, '$[*]'), lambda element: element::VARIANT::JSON) AS elements FROM parsed
 )

@@ -16,12 +16,10 @@ from touchline.operators.checks import enforce_required
 from touchline.operators.keyed import new_rows_by_key
 from touchline.sources.filesystem import FileSystem
 
-# A folder of the first kind adds to those before it; one of the second kind supersedes them.
+# A version holds one subfolder, whose name says if it adds to the versions before it or supersedes them.
 ADDED = "added"
 FULL = "full"
 
-_VERSION_NAME = re.compile(rf"(\d+)-({ADDED}|{FULL})")
-
 
 class Versions:
     """The numbered subfolders of one folder."""
@@ -30,13 +28,9 @@ class Versions:
         self.folder = str(folder).rstrip("/")
         self.files = FileSystem(spark, self.folder)
 
-    def latest(self) -> int:
-        """The highest version; 0 before the first write."""
-        return max((number for number, _ in self._listing()), default=0)
-
-    def latest_full(self) -> int:
-        """The highest version that superseded all before it; 0 if none did."""
-        return max((number for number, kind in self._listing() if kind == FULL), default=0)
+    def latest(self, kind: str = "*") -> int:
+        """The highest version, or the highest of one kind; 0 if there is none."""
+        return max((number for number, _ in self._listing(kind)), default=0)
 
     def current(self, after: int = 0, as_of: int | None = None) -> list[str]:
         """The folders that make up version `as_of` or the latest, oldest first, without those up to `after`."""
@@ -47,26 +41,31 @@ class Versions:
             if kind == FULL:
                 folders.clear()
             if number > after:
-                folders.append(self._path(number, kind))
+                folders.append(f"{self._numbered(number)}/{kind}")
         return folders
 
-    def stage(self) -> str:
-        """A new path to write to. Spark's readers skip it because of the leading underscore."""
-        return f"{self.folder}/_staged-{uuid.uuid4().hex}"
+    def pattern(self, kind: str) -> str:
+        """A glob for the committed folders of one kind."""
+        return f"{self.folder}/[0-9]*/{kind}"
+
+    def stage(self, kind: str) -> str:
+        """A new path to write to, which no reader of the table sees."""
+        return f"{self.folder}/_staged-{uuid.uuid4().hex}/{kind}"
 
-    def commit(self, staged: str, kind: str, number: int) -> str:
-        """Make a staged folder version `number`, unless another writer has got that far meanwhile."""
+    def commit(self, staged: str, number: int) -> str:
+        """Make a staged path version `number` and return where it now is, unless another writer got there first."""
         if self.latest() >= number:
             raise FileExistsError(f"{self.folder} changed while this job was writing to it; run the job again")
-        self.files.move_folder(staged, self._path(number, kind))
-        return self._path(number, kind)
+        hidden, kind = staged.rsplit("/", 1)
+        self.files.move_folder(hidden, self._numbered(number))
+        return f"{self._numbered(number)}/{kind}"
 
-    def _listing(self) -> list[tuple[int, str]]:
-        names = map(_VERSION_NAME.fullmatch, self.files.names_in(self.folder))
-        return sorted((int(name[1]), name[2]) for name in names if name)
+    def _listing(self, kind: str = "*") -> list[tuple[int, str]]:
+        found = (path.split("/")[-2:] for path in self.files.matching(self.pattern(kind)))
+        return sorted((int(number), name) for number, name in found if name in (ADDED, FULL))
 
-    def _path(self, number: int, kind: str) -> str:
-        return f"{self.folder}/{number:08d}-{kind}"
+    def _numbered(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}"
 
 
 class Table:
@@ -102,7 +101,7 @@ class Table:
     def read_with_versions(self) -> DataFrame:
         """The rows with the `version` that wrote each; 0 for those of the history."""
         name = re.escape(self.versions.folder.rsplit("/", 1)[-1])
-        number = F.regexp_extract("_metadata.file_path", rf"/{name}/{_VERSION_NAME.pattern}/[^/]+$", 1)
+        number = F.regexp_extract("_metadata.file_path", rf"/{name}/(\d+)/(?:{ADDED}|{FULL})/[^/]+$", 1)
         return self.read().select("*", F.concat(F.lit("0"), number).cast("int").alias("version"))
 
     def read_added(self, after: int, as_of: int) -> DataFrame:
@@ -110,8 +109,8 @@ class Table:
         return self._scan(self.versions.current(after, as_of))
 
     def read_stream(self) -> DataFrame:
-        """Appended rows as a stream, once each. A replacement is not replayed."""
-        appended = self.spark.readStream.schema(self.schema).parquet(f"{self.versions.folder}/*-{ADDED}")
+        """The history and the appended rows as a stream, once each. A replacement is not replayed."""
+        appended = self.spark.readStream.schema(self.schema).parquet(self.versions.pattern(ADDED))
         if not self.history:
             return appended
         # A file stream accepts a single file only as a pattern.
@@ -120,21 +119,21 @@ class Table:
 
     def append(self, rows: DataFrame, based_on: int) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
-        return self._scan([self.versions.commit(self._stage(rows), ADDED, based_on + 1)])
+        return self._scan([self._write(rows, ADDED, based_on)])
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key is not stored yet, and return those."""
         version = self.version()
-        return self.append(new_rows_by_key(rows, self.read(), keys).select(*rows.columns), version)
+        return self.append(new_rows_by_key(rows, self.read(), keys).selectExpr(*rows.columns), version)
 
     def replace(self, rows: DataFrame, based_on: int) -> None:
         """Swap in new contents. Until that has succeeded, readers see the old ones."""
-        self.versions.commit(self._stage(rows), FULL, based_on + 1)
+        self._write(rows, FULL, based_on)
 
-    def _stage(self, rows: DataFrame) -> str:
-        staged = self.versions.stage()
+    def _write(self, rows: DataFrame, kind: str, based_on: int) -> str:
+        staged = self.versions.stage(kind)
         enforce_required(rows, self.required).write.parquet(staged)
-        return staged
+        return self.versions.commit(staged, based_on + 1)
 
     def _scan(self, folders: list[str], schema: str | None = None) -> DataFrame:
         return self.spark.read.schema(schema or self.schema).parquet(*folders)
@@ -152,16 +151,15 @@ class PartitionedTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         newest = {
-            int(name.removeprefix("part=")): f"{folder}/{name}"
+            int(path.rsplit("=", 1)[-1]): path
             for folder in self.versions.current()
-            for name in self.versions.files.names_in(folder)
-            if name.startswith("part=")
+            for path in self.versions.files.matching(f"{folder}/part=*")
         }
         paths = [path for part, path in newest.items() if partitions is None or part in partitions]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, rows: DataFrame, number: int, whole: bool) -> None:
         """Commit version `number`: the `whole` table, or else just the partitions that have a row here."""
-        staged = self.versions.stage()
+        staged = self.versions.stage(FULL if whole else ADDED)
         rows.withColumn("part", self.partition).write.partitionBy("part").parquet(staged)
-        self.versions.commit(staged, FULL if whole else ADDED, number)
+        self.versions.commit(staged, number)
