@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from tests.made_up import FIRST_SEASON, SECOND_SEASON, write_table
+from tests.made_up import FIRST_SEASON, SECOND_SEASON, frame, raw_match, write_table
 from touchline.cli import main
+from touchline.sources.database import Database
 
 
 @pytest.fixture
@@ -57,6 +58,21 @@ def test_commands_over_an_existing_history(run, awkward_dir):
     assert status == 0 and "2026-03-02" in printed
 
 
+def test_from_one_database_table_to_published_marts(spark, run, monkeypatch):
+    database = Database.in_process(spark)
+    monkeypatch.setenv("TOUCHLINE_JDBC_URL", database.url)
+    rows = [raw_match("1/1/2024", "Ash", "Birch"), raw_match("2/1/2024", "Cedar", "Ash", "2-2")]
+    database.replace(frame(spark, "raw_matches", rows).withColumnRenamed("as_raw", "as"), "earlier")
+
+    importing = ["import-db", "raw_matches", "--source", "earlier", "--split-by", 'LENGTH("hometeam")']
+    assert "2 rows imported" in run(*importing)[1]
+    with pytest.raises(ValueError, match="in use"):
+        run(*importing)
+    assert [run(*command)[0] for command in (["build"], ["test", "--published"], ["publish-db"])] == [0, 0, 0]
+    splits = database.read(spark, "home_away_splits", '"points"').select("team", "venue", "points").collect()
+    assert sorted(splits) == [("Ash", "away", 1), ("Ash", "home", 3), ("Birch", "away", 0), ("Cedar", "home", 1)]
+
+
 def test_a_query_can_be_written_out(spark, awkward_dir, tmp_path):
     assert main(["query", "preview_splits", "--data", awkward_dir, "--output", str(tmp_path / "out")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10

@@ -21,8 +21,8 @@ def test_an_age_exactly_at_a_limit_is_within_it(spark):
     raw = frame(spark, "raw_matches", [raw_match("1/1/2024", "Ash", "Birch", ingested_at=march(2))])
     tick = timedelta(microseconds=1)
     clocks = [march(2) - tick, march(6), march(6) + tick, march(10), march(10) + tick]
-    verdicts = [row[2:] for row in source_freshness(raw, clocks).orderBy("checked_at").collect()]
-    assert verdicts == [(-1, "pass"), (345600, "pass"), (345600, "warn"), (691200, "warn"), (691200, "error")]
+    findings = [row[2:] for row in source_freshness(raw, clocks).orderBy("checked_at").collect()]
+    assert findings == [(-1, "pass"), (345600, "pass"), (345600, "warn"), (691200, "warn"), (691200, "error")]
 
 
 def test_only_an_error_fails_the_freshness_check(spark):
@@ -93,14 +93,14 @@ def test_the_refresh_drill_agrees_with_a_replay_in_plain_sql(spark, data_root, t
         raw = run_definition("ingest_match_results", tmp_path)
         pq.write_table(raw, tmp_path / "raw_matches.parquet")
         age = (now - pc.max(raw["ingested_at"]).as_py()) / timedelta(days=1)
-        verdict = ("error", None, None, "stale")
+        finding = ("error", None, None, "stale")
         if age <= 8:
             statuses = run_definition("quality_report", tmp_path)["status"].to_pylist()
             faults = (run_definition("unreadable_values", tmp_path).num_rows, statuses.count("fail"))
-            verdict = ("warn" if age > 4 else "pass", *faults, "rejected" if any(faults) else "published")
+            finding = ("warn" if age > 4 else "pass", *faults, "rejected" if any(faults) else "published")
             if not any(faults):
                 published = (raw.num_rows, run_definition("dim_teams", tmp_path).num_rows)
-        expected.append((run_no, raw.num_rows - size, *verdict, *published))
+        expected.append((run_no, raw.num_rows - size, *finding, *published))
         size = raw.num_rows
 
     assert [run[5] for run in expected] == ["published", "rejected", "stale"]

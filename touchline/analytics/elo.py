@@ -1,6 +1,6 @@
 """Elo ratings: each division's history played through in date order.
 
-A date's matches are all judged by the ratings from before that date, and a team then moves by its mean
+A date's matches are all weighed by the ratings from before that date, and a team then moves by its mean
 surprise, so the matches of one date are independent and only the dates are sequential.
 """
 

@@ -1,6 +1,7 @@
 -- uses: team_sides
 SELECT team,
-    CASE result_ht WHEN 'D' THEN 'level' WHEN if(at_home, 'H', 'A') THEN 'leading' ELSE 'trailing' END AS half_time_state,
+    CASE result_ht WHEN 'D' THEN 'level' WHEN if(at_home, 'H', 'A')
+        THEN 'leading' ELSE 'trailing' END AS half_time_state,
     count(*) AS matches, sum(win)::BIGINT AS wins, sum(draw)::BIGINT AS draws, sum(loss)::BIGINT AS losses,
     avg(points) AS points_per_match
 FROM team_sides

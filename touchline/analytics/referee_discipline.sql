@@ -1,6 +1,7 @@
 -- uses: stg_matches
 WITH carded AS (
-    SELECT referee, home_yellow_cards::BIGINT + home_red_cards AS home, away_yellow_cards::BIGINT + away_red_cards AS away,
+    SELECT referee, home_yellow_cards::BIGINT + home_red_cards AS home,
+        away_yellow_cards::BIGINT + away_red_cards AS away,
         avg(home + away) OVER (PARTITION BY division, source_season) AS norm
     FROM stg_matches
     WHERE COLUMNS('_cards$') >= 0

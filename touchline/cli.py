@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.catalog import all_queries
 from touchline.errors import DataError
 from touchline.models.staging import stg_matches
+from touchline.plans.adopt import import_raw_table
 from touchline.plans.build import build_expected_goals, build_warehouse
 from touchline.plans.corrections import upsert_results
 from touchline.plans.events_load import load_events, repair_events
@@ -33,12 +34,7 @@ from touchline.streaming.landing import follow_event_files, follow_result_files
 from touchline.streaming.monitors import follow_daily_loads, follow_delivery_spells
 from touchline.streaming.records import follow_latest_form, follow_scoreboard, follow_splits
 
-RAW_MATCH_FOLLOWERS = {
-    "splits": follow_splits,
-    "form": follow_latest_form,
-    "daily-loads": follow_daily_loads,
-    "delivery-spells": follow_delivery_spells,
-}
+RAW_MATCH_FOLLOWERS = {"splits": follow_splits, "form": follow_latest_form, "daily-loads": follow_daily_loads}
 
 
 class Commands:
@@ -88,7 +84,8 @@ class Commands:
     def test(self) -> None:
         """Run the declared data tests on the stored results, and fail on unreadable cells too."""
         raw = self.warehouse.table("raw_matches").read()
-        report = materialize(quality_report(unstored_models(stg_matches(raw))))
+        models = unstored_models(stg_matches(raw)) | (self._published() if self.options.published else {})
+        report = materialize(quality_report(models))
         report.orderBy("status", "model", "column_name").show(truncate=False)
         require_passing(report)
         require_readable(raw)
@@ -121,6 +118,8 @@ class Commands:
             print(*follow_event_files(self.warehouse, arriving), sep="\n")
         elif job == "scoreboard":
             follow_scoreboard(table("raw_event_docs").read_stream(), table("raw_match_docs").read(), folder).show()
+        elif job == "delivery-spells":
+            follow_delivery_spells(table("raw_matches").read_stream(), folder, self._limits()).show()
         else:
             RAW_MATCH_FOLLOWERS[job](table("raw_matches").read_stream(), folder).show()
 
@@ -130,11 +129,14 @@ class Commands:
 
     def publish_db(self) -> None:
         """Copy the published marts to the database named by TOUCHLINE_JDBC_URL or the PG* variables."""
-        database = Database.from_environment()
-        if database is None:
-            sys.exit("Name a database with TOUCHLINE_JDBC_URL or the PG* variables.")
         for name, rows in self._published().items():
-            database.replace(rows, name)
+            self._database().replace(rows, name)
+
+    def import_db(self) -> None:
+        """Start a raw table from one in the database named by TOUCHLINE_JDBC_URL or the PG* variables."""
+        options = self.options
+        rows = import_raw_table(self.warehouse, options.table, self._database(), options.source, options.split_by)
+        print(f"{options.table}: {rows.count()} rows imported")
 
     def sql(self) -> None:
         """Run an SQL statement over the raw tables, the staging view, the published marts and the logs."""
@@ -152,6 +154,9 @@ class Commands:
             return read_table(self.spark, self.options.files, FEED_TABLES[feed])
         return feed_responses(self.warehouse.table("landing").read(), feed)
 
+    def _database(self) -> Database:
+        return Database.from_environment() or sys.exit("Name a database with TOUCHLINE_JDBC_URL or the PG* variables.")
+
     def _limits(self) -> FreshnessLimits:
         return FreshnessLimits(self.options.warn_days, self.options.error_days)
 
@@ -208,9 +213,15 @@ def build_parser() -> argparse.ArgumentParser:
         add(loader, warehouse, files)
     add(Commands.freshness, warehouse, clock, limits)
     add(Commands.refresh, warehouse, files, clock, limits)
-    for job in (Commands.build, Commands.test, Commands.update_form, Commands.build_xg, Commands.publish_db):
+    for job in (Commands.build, Commands.update_form, Commands.build_xg, Commands.publish_db):
         add(job, warehouse)
-    streams = ["results", "events", "scoreboard", *RAW_MATCH_FOLLOWERS]
+    testing = add(Commands.test, warehouse)
+    testing.add_argument("--published", action="store_true", help="test the marts as published, not as they would be")
+    importing = add(Commands.import_db, warehouse)
+    importing.add_argument("table", choices=REQUIRED_COLUMNS)
+    importing.add_argument("--source", required=True, help="the database table, with the same columns in order")
+    importing.add_argument("--split-by", required=True, help="an integer SQL expression that shares out its rows")
+    streams = ["results", "events", "scoreboard", "delivery-spells", *RAW_MATCH_FOLLOWERS]
     add(Commands.follow, warehouse, limits).add_argument("job", choices=streams)
     add(Commands.export, warehouse).add_argument("--to", required=True, help="a new folder")
     add(Commands.sql, warehouse, output).add_argument("statement")

@@ -24,11 +24,14 @@ SELECT match_id, event_id,
         WHEN 'Pass' THEN try_cast(regexp_extract(json_extract(doc, '$.pass.recipient.id'), '^-?[0-9]+$') AS BIGINT)
     END AS recipient_id,
     CASE event_type
-        WHEN 'Pass' THEN CASE WHEN json_type(doc, '$.pass.outcome.name') = 'VARCHAR' THEN doc ->> '$.pass.outcome.name' END
-        WHEN 'Shot' THEN CASE WHEN json_type(doc, '$.shot.outcome.name') = 'VARCHAR' THEN doc ->> '$.shot.outcome.name' END
+        WHEN 'Pass' THEN CASE WHEN json_type(doc, '$.pass.outcome.name') = 'VARCHAR'
+            THEN doc ->> '$.pass.outcome.name' END
+        WHEN 'Shot' THEN CASE WHEN json_type(doc, '$.shot.outcome.name') = 'VARCHAR'
+            THEN doc ->> '$.shot.outcome.name' END
     END AS outcome,
     CASE event_type WHEN 'Shot' THEN try_cast(json_extract(doc, '$.shot.xg') || '' AS DOUBLE) END AS xg,
     CASE event_type
-        WHEN 'Shot' THEN CASE WHEN json_type(doc, '$.shot.key_pass_id') = 'VARCHAR' THEN doc ->> '$.shot.key_pass_id' END
+        WHEN 'Shot' THEN CASE WHEN json_type(doc, '$.shot.key_pass_id') = 'VARCHAR'
+            THEN doc ->> '$.shot.key_pass_id' END
     END AS key_pass_id
 FROM parsed_events

@@ -1,7 +1,8 @@
 WITH counted AS (
     SELECT div_raw, date_raw, hometeam, awayteam, ftr, htr, referee, source_season,
         try_cast(
-            regexp_extract(COLUMNS('^(fthg|ftag|hthg|htag|hs|as_raw|hst|ast|hc|ac|hy|ay|hr|ar)$'), '^ *([+-]?[0-9]+) *$', 1)
+            regexp_extract(COLUMNS('^(fthg|ftag|hthg|htag|hs|as_raw|hst|ast|hc|ac|hy|ay|hr|ar)$'),
+                '^ *([+-]?[0-9]+) *$', 1)
             AS INTEGER
         ) AS '\1'
     FROM raw_matches

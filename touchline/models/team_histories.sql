@@ -4,4 +4,5 @@ SELECT match_id, match_date, team, opponent, goals_for, goals_against, points, g
     sum(goal_diff) OVER recent::BIGINT AS goal_diff_last_5,
     row_number() OVER recent AS match_no
 FROM team_sides
-WINDOW recent AS (PARTITION BY team ORDER BY match_date, match_id, opponent, goals_for, goals_against, points ROWS 4 PRECEDING)
+WINDOW recent AS (PARTITION BY team ORDER BY match_date, match_id, opponent, goals_for, goals_against, points
+    ROWS 4 PRECEDING)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from touchline.operators.keyed import lookup
 from touchline.session import hot_key_rows, in_memory_rows, materialize, shuffle_partitions
 
-_SMALL_INPUT_BYTES_PER_CORE = 4 * 2**20
+# As Spark estimates them, which is after decompression.
+_SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

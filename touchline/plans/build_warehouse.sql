@@ -6,4 +6,5 @@ FROM team_sides
 UNION ALL
 SELECT 'dim_teams', 'table', count(*), count(DISTINCT team_name), 0 FROM dim_teams
 UNION ALL
-SELECT 'home_away_splits', 'table', count(*), count(DISTINCT team), coalesce(sum(goals_for), 0)::BIGINT FROM home_away_splits
+SELECT 'home_away_splits', 'table', count(*), count(DISTINCT team), coalesce(sum(goals_for), 0)::BIGINT
+FROM home_away_splits

@@ -7,6 +7,7 @@ WITH listed AS (
 )
 SELECT competition_id, season_id, count(match_id) AS matches_listed,
     count(*) FILTER (loaded) AS already_loaded, count(*) FILTER (NOT loaded) AS new_matches,
-    coalesce(sum(inserted), 0)::BIGINT AS events_inserted, count(*) FILTER (NOT loaded AND inserted = 0) AS still_pending
+    coalesce(sum(inserted), 0)::BIGINT AS events_inserted,
+    count(*) FILTER (NOT loaded AND inserted = 0) AS still_pending
 FROM (SELECT DISTINCT competition_id, season_id FROM match_files) LEFT JOIN listed USING (competition_id, season_id)
 GROUP BY ALL

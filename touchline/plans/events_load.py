@@ -13,12 +13,12 @@ from touchline.schemas import ARRIVAL, EVENT_KEY
 from touchline.session import materialize, run_together
 from touchline.sources.json_files import (
     ELEMENT_ARRIVAL,
-    judge_event_files,
-    judge_match_files,
     listed_matches,
     refused_files,
     scan_event_json,
     scan_match_json,
+    vet_event_files,
+    vet_match_files,
 )
 from touchline.sources.manifest import loaded_match_ids, pending_matches
 from touchline.sources.tables import read_table
@@ -28,7 +28,7 @@ COMPETITION_SEASON = ["competition_id", "season_id"]
 
 def load_match_documents(warehouse: Warehouse, match_files: DataFrame) -> LoadReport:
     """Insert the first listed document of every match that has none stored."""
-    return _land_documents(warehouse, materialize(judge_match_files(match_files)))
+    return _land_documents(warehouse, materialize(vet_match_files(match_files)))
 
 
 def load_events(warehouse: Warehouse, match_files: DataFrame, event_files: DataFrame) -> list[LoadReport]:
@@ -37,38 +37,38 @@ def load_events(warehouse: Warehouse, match_files: DataFrame, event_files: DataF
     The files of other matches are dropped before they are parsed. The stored events are the only record
     of progress, which is safe because a match's events are never committed in part.
     """
-    lists = materialize(judge_match_files(match_files))
+    lists = materialize(vet_match_files(match_files))
 
-    def judge_pending_files() -> DataFrame:
+    def vet_pending_files() -> DataFrame:
         pending = pending_matches(lists, warehouse.table("raw_event_docs").read())
-        return materialize(judge_event_files(_files_of(pending, event_files)))
+        return materialize(vet_event_files(_files_of(pending, event_files)))
 
-    documents, judged = run_together(warehouse.spark, lambda: _land_documents(warehouse, lists), judge_pending_files)
-    return [documents, _land_whole_matches(warehouse, judged)]
+    documents, vetted = run_together(warehouse.spark, lambda: _land_documents(warehouse, lists), vet_pending_files)
+    return [documents, _land_whole_matches(warehouse, vetted)]
 
 
 def load_event_files(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     """Land the events of every match that has none stored, whether or not a match list names it."""
     files = _files_of_new_matches(event_files, warehouse.table("raw_event_docs").read())
-    return _land_whole_matches(warehouse, materialize(judge_event_files(files)))
+    return _land_whole_matches(warehouse, materialize(vet_event_files(files)))
 
 
 def repair_events(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     """Add every fetched event that is not stored, even to matches that count as loaded."""
-    judged = materialize(judge_event_files(event_files))
-    return warehouse.land("raw_event_docs", _first_events(judged), EVENT_KEY, refused_files(judged, "events"))
+    vetted = materialize(vet_event_files(event_files))
+    return warehouse.land("raw_event_docs", _first_events(vetted), EVENT_KEY, refused_files(vetted, "events"))
 
 
-def _land_documents(warehouse: Warehouse, judged: DataFrame) -> LoadReport:
-    documents = first_row_per_key(scan_match_json(judged), ["match_id"], ELEMENT_ARRIVAL).selectExpr(
+def _land_documents(warehouse: Warehouse, vetted: DataFrame) -> LoadReport:
+    documents = first_row_per_key(scan_match_json(vetted), ["match_id"], ELEMENT_ARRIVAL).selectExpr(
         "match_id", *COMPETITION_SEASON, "match_json", "fetched_at AS ingested_at"
     )
-    return warehouse.land("raw_match_docs", documents, ["match_id"], refused_files(judged, "matches"))
+    return warehouse.land("raw_match_docs", documents, ["match_id"], refused_files(vetted, "matches"))
 
 
-def _land_whole_matches(warehouse: Warehouse, judged: DataFrame) -> LoadReport:
-    events = _first_events(_first_file_per_match(judged))
-    return warehouse.land("raw_event_docs", events, ["match_id"], refused_files(judged, "events"))
+def _land_whole_matches(warehouse: Warehouse, vetted: DataFrame) -> LoadReport:
+    events = _first_events(_first_file_per_match(vetted))
+    return warehouse.land("raw_event_docs", events, ["match_id"], refused_files(vetted, "events"))
 
 
 def _files_of(matches: DataFrame, event_files: DataFrame) -> DataFrame:
@@ -81,26 +81,26 @@ def _files_of_new_matches(event_files: DataFrame, stored_events: DataFrame) -> D
     return _files_of(new_rows_by_key(fetched, stored_events, ["match_id"]), event_files)
 
 
-def _first_file_per_match(judged: DataFrame) -> DataFrame:
+def _first_file_per_match(vetted: DataFrame) -> DataFrame:
     """Each match's first sound file with an event in it. A match without one stays pending."""
-    return first_row_per_key(judged.where("reason IS NULL AND size(ids) > 0"), ["match_id"], ARRIVAL)
+    return first_row_per_key(vetted.where("reason IS NULL AND size(ids) > 0"), ["match_id"], ARRIVAL)
 
 
-def _first_events(judged: DataFrame) -> DataFrame:
-    events = first_row_per_key(scan_event_json(judged), EVENT_KEY, ELEMENT_ARRIVAL)
+def _first_events(vetted: DataFrame) -> DataFrame:
+    events = first_row_per_key(scan_event_json(vetted), EVENT_KEY, ELEMENT_ARRIVAL)
     return events.selectExpr(*EVENT_KEY, "event_json", "fetched_at AS ingested_at")
 
 
 def event_load_summary(match_files: DataFrame, event_files: DataFrame, stored_events: DataFrame) -> DataFrame:
     """What `load_events` would do, per requested competition and season."""
-    judged = judge_event_files(_files_of_new_matches(event_files, stored_events))
-    landing = _first_file_per_match(judged.withColumn("events", F.expr("size(array_distinct(ids))")))
+    vetted = vet_event_files(_files_of_new_matches(event_files, stored_events))
+    landing = _first_file_per_match(vetted.withColumn("events", F.expr("size(array_distinct(ids))")))
     fates = (
         loaded_match_ids(stored_events)
         .selectExpr("match_id", "true AS loaded", "cast(NULL AS int) AS events")
         .union(landing.selectExpr("match_id", "false", "events"))
     )
-    listings = judge_match_files(match_files).selectExpr(
+    listings = vet_match_files(match_files).selectExpr(
         *COMPETITION_SEASON, "explode_outer(if(reason IS NULL, ids, NULL)) AS match_id"
     )
     return (
@@ -166,5 +166,5 @@ def resume_events_load_query(spark: SparkSession, data_dir: str, stop: datetime
     # Each attempt commits one version of the table, so a row's version is the attempt that landed it.
     stored = restarted.table("raw_event_docs").read_with_versions()
     loaded = stored.groupBy("match_id").agg(F.min("version").alias("loaded_in"), F.count("*").alias("events_stored"))
-    listed = listed_matches(judge_match_files(match_files)).select("match_id").distinct()
+    listed = listed_matches(vet_match_files(match_files)).select("match_id").distinct()
     return listed.join(loaded, "match_id", "left").fillna({"events_stored": 0})

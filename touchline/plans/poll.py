@@ -10,7 +10,7 @@ from touchline.models.documents import stg_events
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.gaps import incomplete_matches
 from touchline.sources.fetch import FetchPolicy, feed_responses, fetch_sources
-from touchline.sources.json_files import judge_match_files, listed_matches
+from touchline.sources.json_files import listed_matches, vet_match_files
 from touchline.sources.manifest import event_requests, requests_for
 
 
@@ -32,7 +32,7 @@ def poll(
     snapshot = fetch_sources(landing, requests.where(F.col("feed").isin(*bases)), bases, now, policy)
     if "events" not in bases:
         return snapshot
-    listed = listed_matches(judge_match_files(feed_responses(snapshot, "matches"))).select("match_id")
+    listed = listed_matches(vet_match_files(feed_responses(snapshot, "matches"))).select("match_id")
     known = warehouse.table("raw_match_docs").read().select("match_id").union(listed).distinct()
     stored_events = warehouse.table("raw_event_docs").read()
     pending = event_requests(known, stored_events)

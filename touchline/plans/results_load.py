@@ -10,7 +10,7 @@ from touchline.operators.ordered import with_running_total
 from touchline.plans.warehouse import LoadReport, Warehouse
 from touchline.schemas import ARRIVAL, CSV_COLUMNS, FIXTURE_KEY
 from touchline.session import materialize
-from touchline.sources.result_files import ROW_ARRIVAL, judge_result_files, scan_match_csv
+from touchline.sources.result_files import ROW_ARRIVAL, scan_match_csv, vet_result_files
 from touchline.sources.tables import read_table
 
 # The recovery drills cut their first attempt short at this time.
@@ -24,7 +24,7 @@ def as_raw_rows(delivered: DataFrame) -> DataFrame:
 
 def refused_result_files(files: DataFrame) -> DataFrame:
     """The responses that delivered no result file, as rows of the `refused_files` log."""
-    refused = judge_result_files(files).where("reason IS NOT NULL")
+    refused = vet_result_files(files).where("reason IS NOT NULL")
     return refused.selectExpr(
         "'results' AS feed",
         "fetch_id",

@@ -8,7 +8,8 @@ WITH stored AS (
 SELECT attempt,
     count(*) FILTER (added_in = attempt) AS rows_inserted,
     count(added_in) AS rows_stored,
-    count(DISTINCT (div_raw, date_raw, hometeam, awayteam)) FILTER (div_raw || date_raw || hometeam || awayteam IS NOT NULL)
+    count(DISTINCT (div_raw, date_raw, hometeam, awayteam))
+        FILTER (div_raw || date_raw || hometeam || awayteam IS NOT NULL)
         AS fixture_keys
 FROM (VALUES (1), (2), (3)) attempts(attempt) LEFT JOIN stored ON added_in <= attempt
 GROUP BY attempt

@@ -16,7 +16,8 @@ WITH merged AS (
     FROM raw_matches s LEFT JOIN latest_results l USING (div_raw, date_raw, hometeam, awayteam)
 ),
 compared AS (
-    SELECT *, stored_row IS DISTINCT FROM struct_pack(*COLUMNS(* EXCLUDE (stored_row, fetched_at))) AS changed FROM merged
+    SELECT *, stored_row IS DISTINCT FROM struct_pack(*COLUMNS(* EXCLUDE (stored_row, fetched_at))) AS changed
+    FROM merged
 )
 SELECT * EXCLUDE (stored_row, fetched_at, changed) REPLACE (if(changed, fetched_at, ingested_at) AS ingested_at),
     if(changed, 'updated', 'kept') AS merge_action

@@ -9,7 +9,8 @@ WITH cells AS (
     SELECT 'dim_teams', unnest(['team_id', 'team_name']), NULL, NULL, team_name, NULL, unnest([team_id, team_name])
     FROM dim_teams
     UNION ALL
-    SELECT 'fct_matches', unnest(['match_id', 'home_team_id', 'away_team_id']), match_id, match_date, home_team, away_team,
+    SELECT 'fct_matches', unnest(['match_id', 'home_team_id', 'away_team_id']), match_id, match_date, home_team,
+        away_team,
         unnest([match_id, home_team_id, away_team_id])
     FROM fct_matches
     UNION ALL

@@ -16,6 +16,7 @@ named AS (
     FROM layouts
 )
 SELECT header, files, first_seen, last_seen,
-    coalesce(array_to_string(list_filter(kept, lambda name: NOT list_contains(names, name)), ','), '') AS missing_columns,
+    coalesce(array_to_string(list_filter(kept, lambda name: NOT list_contains(names, name)), ','), '')
+        AS missing_columns,
     list_unique(list_filter(names, lambda name: name != '' AND NOT list_contains(kept, name)))::INTEGER AS extra_columns
 FROM named

@@ -1,16 +1,17 @@
--- uses: judged_match_files, judged_event_files
+-- uses: vetted_match_files, vetted_event_files
 WITH responses AS (
     SELECT 'results' AS feed, season || '/' || division || '.csv' AS path, fetched_at, fetch_id,
         CASE
             WHEN http_status IS DISTINCT FROM 200 OR body IS NULL THEN 'fetch_failed'
-            WHEN NOT regexp_matches(split_part(body, chr(10), 1), '(^\x{FEFF}?|,)(Div|"Div")(,|\r?$)') THEN 'no_div_header'
+            WHEN NOT regexp_matches(split_part(body, chr(10), 1), '(^\x{FEFF}?|,)(Div|"Div")(,|\r?$)')
+                THEN 'no_div_header'
         END AS reason
     FROM result_files
     UNION ALL
     SELECT 'matches', 'matches/' || competition_id || '/' || season_id || '.json', fetched_at, fetch_id, reason
-    FROM judged_match_files
+    FROM vetted_match_files
     UNION ALL
-    SELECT 'events', 'events/' || match_id || '.json', fetched_at, fetch_id, reason FROM judged_event_files
+    SELECT 'events', 'events/' || match_id || '.json', fetched_at, fetch_id, reason FROM vetted_event_files
 ),
 marked AS (
     SELECT *, bool_and(reason IS NOT NULL) OVER (PARTITION BY path ORDER BY fetched_at DESC, fetch_id DESC) AS failing

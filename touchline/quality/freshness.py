@@ -59,13 +59,13 @@ def source_freshness(
 
 def require_fresh(raw: DataFrame, now: datetime, limits: FreshnessLimits = FreshnessLimits()) -> str:
     """Return the table's status, raising `StaleSource` on 'error'. A warning is only logged."""
-    verdict = source_freshness(raw, [now], limits).first()
-    finding = "is empty" if verdict.age_seconds is None else f"got its last row {timedelta(0, verdict.age_seconds)} ago"
-    if verdict.status == "error":
+    check = source_freshness(raw, [now], limits).first()
+    finding = "is empty" if check.age_seconds is None else f"got its last row {timedelta(0, check.age_seconds)} ago"
+    if check.status == "error":
         raise StaleSource(f"The raw table {finding}.")
-    if verdict.status == "warn":
+    if check.status == "warn":
         log.warning("The raw table %s.", finding)
-    return verdict.status
+    return check.status
 
 
 def division_freshness(raw: DataFrame, now: datetime, limits: FreshnessLimits = FreshnessLimits()) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from touchline.models.documents import stg_events_query
 from touchline.operators.keyed import lookup
 from touchline.session import materialize
-from touchline.sources.json_files import judge_event_files, judge_match_files
+from touchline.sources.json_files import vet_event_files, vet_match_files
 from touchline.sources.manifest import FEED_TABLES, source_path
-from touchline.sources.result_files import judge_result_files
+from touchline.sources.result_files import vet_result_files
 from touchline.sources.tables import read_table
 
 PERIODS_PER_MATCH = 2
@@ -21,16 +21,16 @@ def failing_sources(result_files: DataFrame, match_files: DataFrame, event_files
 
     A load skips such a response and carries on, so without this report a broken path goes unnoticed.
     """
-    judged = {
-        "results": judge_result_files(result_files),
-        "matches": judge_match_files(match_files),
-        "events": judge_event_files(event_files),
+    vetted = {
+        "results": vet_result_files(result_files),
+        "matches": vet_match_files(match_files),
+        "events": vet_event_files(event_files),
     }
     arrival = F.expr("struct(fetched_at, fetch_id) AS arrival")
-    verdicts = [
-        files.select(F.lit(feed).alias("feed"), source_path(feed), arrival, "reason") for feed, files in judged.items()
+    findings = [
+        files.select(F.lit(feed).alias("feed"), source_path(feed), arrival, "reason") for feed, files in vetted.items()
     ]
-    responses = materialize(reduce(DataFrame.union, verdicts))
+    responses = materialize(reduce(DataFrame.union, findings))
     last_usable = responses.where("reason IS NULL").groupBy("path").agg(F.max("arrival").alias("last_usable"))
     return (
         lookup(responses.where("reason IS NOT NULL"), last_usable, ["path"])

@@ -1,7 +1,8 @@
 -- uses: stg_matches
 WITH rules AS (
     SELECT match_id, division, match_date, home_team, away_team,
-        m.result IN ('H', 'D', 'A') AND m.result != ['A', 'D', 'H'][sign(home_goals::BIGINT - away_goals) + 2] AS result,
+        m.result IN ('H', 'D', 'A') AND m.result != ['A', 'D', 'H'][sign(home_goals::BIGINT - away_goals) + 2]
+            AS result,
         m.result_ht IN ('H', 'D', 'A')
             AND m.result_ht != ['A', 'D', 'H'][sign(home_goals_ht::BIGINT - away_goals_ht) + 2] AS result_ht,
         home_goals_ht > home_goals OR away_goals_ht > away_goals AS half_time_goals,

@@ -19,7 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge session windows inside each task first, so that a busy key sends on a few windows and not its rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # The feeds compress about fifteenfold, so even a small file is worth several tasks.
+    # The feeds compress about fifteenfold. So a file's size says too little about what is safe to broadcast,
+    # and even a small file is worth several tasks.
+    "spark.sql.sources.fileCompressionFactor": "15",
     "spark.sql.files.openCostInBytes": str(2**20),
     # A fetched file is one cell of up to a few megabytes, and a batch of cells must stay below two gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",

@@ -1,6 +1,6 @@
 """Read fetched match lists and event files: one JSON array of objects each.
 
-Files are first judged, and only sound ones are split into rows. A file is all or nothing: one element
+Files are first vetted, and only sound ones are split into rows. A file is all or nothing: one element
 without its id is enough to refuse it.
 """
 
@@ -16,17 +16,17 @@ from touchline.sources.tables import read_table
 ELEMENT_ARRIVAL = [*ARRIVAL, "element_no"]
 
 
-def judge_match_files(files: DataFrame) -> DataFrame:
-    """Judge match lists, whose every element must be an object with an integer `match_id`."""
-    return _judge(files, "match_id", "bigint")
+def vet_match_files(files: DataFrame) -> DataFrame:
+    """Vet match lists, whose every element must be an object with an integer `match_id`."""
+    return _vet(files, "match_id", "bigint")
 
 
-def judge_event_files(files: DataFrame) -> DataFrame:
-    """Judge event files, whose every element must be an object with a string `id`."""
-    return _judge(files, "id", "string")
+def vet_event_files(files: DataFrame) -> DataFrame:
+    """Vet event files, whose every element must be an object with a string `id`."""
+    return _vet(files, "id", "string")
 
 
-def _judge(files: DataFrame, id_field: str, id_type: str) -> DataFrame:
+def _vet(files: DataFrame, id_field: str, id_type: str) -> DataFrame:
     """Add the elements' `ids`, and the `reason` for refusing the file, which is null if it is sound."""
     parsed = with_document(spread_if_small(files, ["fetch_id"]), "body")
     # As a generator, the list is worked out once per file even when later steps filter on it.
@@ -40,18 +40,18 @@ def _judge(files: DataFrame, id_field: str, id_type: str) -> DataFrame:
     return listed.withColumn("reason", reason).drop("document")
 
 
-def scan_match_json(judged: DataFrame) -> DataFrame:
+def scan_match_json(vetted: DataFrame) -> DataFrame:
     """One row per match of every sound list. Competition and season are those that were requested."""
-    return _split(judged, ["competition_id", "season_id"], "match_id", "match_json")
+    return _split(vetted, ["competition_id", "season_id"], "match_id", "match_json")
 
 
-def scan_event_json(judged: DataFrame) -> DataFrame:
+def scan_event_json(vetted: DataFrame) -> DataFrame:
     """One row per event of every sound file. The match is the one that was requested."""
-    return _split(judged, ["match_id"], "event_id", "event_json")
+    return _split(vetted, ["match_id"], "event_id", "event_json")
 
 
-def _split(judged: DataFrame, request: list[str], id_column: str, payload_column: str) -> DataFrame:
-    elements = judged.where("reason IS NULL").selectExpr(
+def _split(vetted: DataFrame, request: list[str], id_column: str, payload_column: str) -> DataFrame:
+    elements = vetted.where("reason IS NULL").selectExpr(
         "*", "posexplode(arrays_zip(ids, from_json(body, 'array<string>'))) AS (index, element)"
     )
     return elements.selectExpr(
@@ -64,17 +64,17 @@ def _split(judged: DataFrame, request: list[str], id_column: str, payload_column
     )
 
 
-def listed_matches(judged: DataFrame) -> DataFrame:
+def listed_matches(vetted: DataFrame) -> DataFrame:
     """Every listing of a match in a sound list, without the payloads."""
-    sound = judged.where("reason IS NULL")
+    sound = vetted.where("reason IS NULL")
     return sound.select(F.explode("ids").alias("match_id"), "competition_id", "season_id", *ARRIVAL)
 
 
-def refused_files(judged: DataFrame, feed: str) -> DataFrame:
+def refused_files(vetted: DataFrame, feed: str) -> DataFrame:
     """Why each unsound file was refused and, if ids are missing, how many and where the first is."""
     lacking = "CASE WHEN reason = 'missing_key' THEN transform(ids, id -> id IS NULL) END AS lacking"
     return (
-        judged.where("reason IS NOT NULL")
+        vetted.where("reason IS NOT NULL")
         .selectExpr("fetch_id", "reason", lacking)
         .selectExpr(
             f"'{feed}' AS feed",
@@ -88,16 +88,16 @@ def refused_files(judged: DataFrame, feed: str) -> DataFrame:
 
 def scan_match_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match objects of every sound match list, whole."""
-    return scan_match_json(judge_match_files(read_table(spark, data_dir, "match_files")))
+    return scan_match_json(vet_match_files(read_table(spark, data_dir, "match_files")))
 
 
 def scan_event_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event objects of every sound event file, whole."""
-    return scan_event_json(judge_event_files(read_table(spark, data_dir, "event_files")))
+    return scan_event_json(vet_event_files(read_table(spark, data_dir, "event_files")))
 
 
 def enforce_required_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON files that would put a null into a required raw column, with the reason for each."""
-    matches = refused_files(judge_match_files(read_table(spark, data_dir, "match_files")), "matches")
-    events = refused_files(judge_event_files(read_table(spark, data_dir, "event_files")), "events")
+    matches = refused_files(vet_match_files(read_table(spark, data_dir, "match_files")), "matches")
+    events = refused_files(vet_event_files(read_table(spark, data_dir, "event_files")), "events")
     return matches.unionByName(events)

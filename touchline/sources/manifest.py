@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.keyed import first_row_per_key, new_rows_by_key
 from touchline.schemas import ARRIVAL
-from touchline.sources.json_files import judge_match_files, listed_matches
+from touchline.sources.json_files import listed_matches, vet_match_files
 from touchline.sources.tables import read_table
 
 LIST_TABLES = ("division_list", "season_list", "competition_list")
@@ -64,9 +64,9 @@ def loaded_match_ids(event_documents: DataFrame) -> DataFrame:
     return event_documents.select("match_id").distinct()
 
 
-def pending_matches(judged_lists: DataFrame, event_documents: DataFrame) -> DataFrame:
+def pending_matches(vetted_lists: DataFrame, event_documents: DataFrame) -> DataFrame:
     """The listed matches without a stored event, each as it was first listed."""
-    first_listed = first_row_per_key(listed_matches(judged_lists), ["match_id"], ARRIVAL)
+    first_listed = first_row_per_key(listed_matches(vetted_lists), ["match_id"], ARRIVAL)
     return new_rows_by_key(first_listed, event_documents, ["match_id"]).select(
         "match_id", "competition_id", "season_id", F.col("fetched_at").alias("first_listed_at"), source_path("events")
     )
@@ -81,5 +81,5 @@ def source_manifest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed matches whose events must still be fetched."""
-    judged = judge_match_files(read_table(spark, data_dir, "match_files"))
-    return pending_matches(judged, read_table(spark, data_dir, "raw_event_docs"))
+    vetted = vet_match_files(read_table(spark, data_dir, "match_files"))
+    return pending_matches(vetted, read_table(spark, data_dir, "raw_event_docs"))

@@ -18,7 +18,7 @@ def was_fetched() -> Column:
     return F.expr("http_status <=> 200 AND body IS NOT NULL")
 
 
-def judge_result_files(files: DataFrame) -> DataFrame:
+def vet_result_files(files: DataFrame) -> DataFrame:
     """Add the `reason` why a response cannot give a record, or null. An error page can come with status 200."""
     lacks_division = ~F.array_contains(csv_cells(first_csv_record(without_byte_order_mark(F.col("body")))), "Div")
     return files.withColumn("reason", F.when(~was_fetched(), "fetch_failed").when(lacks_division, "no_div_header"))

@@ -16,7 +16,8 @@ lines AS (
 ),
 named_cells AS (
     SELECT fetch_id, season, fetched_at, line_no, name, arg_max(coalesce(text, ''), position) AS text
-    FROM (SELECT * EXCLUDE (header, texts), unnest(header) AS name, unnest(texts) AS text, unnest(range(len(header))) AS position FROM lines)
+    FROM (SELECT * EXCLUDE (header, texts), unnest(header) AS name, unnest(texts) AS text,
+        unnest(range(len(header))) AS position FROM lines)
     WHERE name IS NOT NULL
     GROUP BY ALL
 ),
@@ -28,7 +29,8 @@ bound AS (
         cell['HS'] AS hs, cell['AS'] AS as_raw, cell['HST'] AS hst, cell['AST'] AS ast,
         cell['HF'] AS hf, cell['AF'] AS af, cell['HC'] AS hc, cell['AC'] AS ac,
         cell['HY'] AS hy, cell['AY'] AS ay, cell['HR'] AS hr, cell['AR'] AS ar
-    FROM (SELECT fetch_id, season, fetched_at, line_no, map(list(name), list(text)) AS cell FROM named_cells GROUP BY ALL)
+    FROM (SELECT fetch_id, season, fetched_at, line_no, map(list(name), list(text)) AS cell FROM named_cells
+        GROUP BY ALL)
 )
 SELECT fetch_id, row_number() OVER (PARTITION BY fetch_id ORDER BY line_no)::INTEGER AS row_no,
     coalesce(COLUMNS(* EXCLUDE (fetch_id, line_no, season, fetched_at)), ''), season AS source_season, fetched_at

@@ -20,7 +20,7 @@ def follow_result_files(
     """Refresh the warehouse once for each increment of a stream of result files, then end.
 
     The models are rebuilt and tested every time, so a late match takes its place by date. Freshness is
-    judged at the newest fetch so far rather than by the wall clock, so a backlog can be caught up on.
+    assessed at the newest fetch so far rather than by the wall clock, so a backlog can be caught up on.
     """
     refreshes = []
 
