@@ -15,7 +15,7 @@ from touchline.sources.fetch import (
     FetchPolicy,
     escape_path,
     feed_responses,
-    fetch_file,
+    fetch_files,
     fetch_sources,
     require_complete,
 )
@@ -67,7 +67,8 @@ def test_only_passing_failures_are_retried(monkeypatch, answers, status, content
         return urllib.request.addinfourl(io.BytesIO(b"body"), {}, url, reply)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    response = fetch_file("https://source.invalid/data/", "2526/E 0.csv", FetchPolicy(retry_delay_seconds=0))
+    request, bases = {"feed": "results", "path": "2526/E 0.csv"}, {"results": "https://source.invalid/data/"}
+    (response,) = fetch_files([request], bases, FetchPolicy(retry_delay_seconds=0))
     assert (response["http_status"], response.get("content")) == (status, content)
     assert asked == [("https://source.invalid/data/2526/E%200.csv", 30)] * len(answers)
 

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_definition
 from tests.made_up import frame, raw_match
 from touchline.learning.forecasts import TRAIN_BEFORE, match_goals_model, match_result_model
 from touchline.learning.shots import HOLD_OUT_FROM, shot_xg_model
-from touchline.learning.styles import team_style_clusters
+from touchline.learning.styles import STYLE_MEASURES, team_style_clusters
 from touchline.models.staging import stg_matches, stg_matches_query
 from touchline.sources.tables import read_table
 
@@ -64,6 +64,22 @@ def test_forecasts_stay_usable_with_little_to_learn_from(spark, training):
     assert goals.shape == (2, 2) and (goals > 0).all() and np.isfinite(goals).all()
 
 
+@pytest.mark.parametrize(
+    ("model", "usable", "outputs"),
+    [
+        (match_result_model, "result IN ('H', 'D', 'A')", 3),
+        (match_goals_model, "home_goals >= 0 AND away_goals >= 0", 2),
+    ],
+)
+def test_every_later_awkward_row_gets_a_forecast(spark, awkward_dir, model, usable, outputs):
+    staged = stg_matches_query(spark, awkward_dir)
+    later = staged.where(usable).where((F.col("match_date") >= TRAIN_BEFORE) & F.isnotnull("match_id"))
+    forecasts = model(staged)
+    copied = forecasts.columns[:-outputs]
+    assert_same_table(forecasts.select(copied), later.select(copied))
+    assert (forecasts.drop(*copied).toPandas().to_numpy() > 0).all()
+
+
 def test_shot_ratings_beat_the_goal_rate_without_the_feeds_rating_or_held_out_outcomes(spark, data_root):
     events = read_table(spark, str(data_root / "sf0.01"), "raw_event_docs")
     rated = shot_xg_model(events)
@@ -109,6 +125,17 @@ def test_styles_are_a_good_k_means_solution(matches):
     assert found[np.arange(len(points)), teams.style_id].sum() <= 1.1 * best
 
 
+def test_style_profiles_of_awkward_rows(spark, awkward_dir):
+    counts = {}
+    for side in run_definition("team_sides", awkward_dir).to_pylist():
+        own = [side[f"{side['venue']}_{measure}"] for measure in STYLE_MEASURES]
+        if None not in (side["team"], *own):
+            counts.setdefault(side["team"], []).append(own)
+    expected = {team: (len(rows), *np.mean(rows, axis=0)) for team, rows in counts.items() if len(rows) >= 10}
+    teams = team_style_clusters(stg_matches_query(spark, awkward_dir)).collect()
+    assert {row.team: pytest.approx(row[1:-1]) for row in teams} == expected
+
+
 def test_styles_of_too_few_or_identical_teams(spark):
     counts = dict(zip(["hs", "as_raw", "hst", "ast", "hc", "ac", "hy", "ay"], itertools.repeat("3")))
     rows = [raw_match("1/1/2024", "Ash", "Birch", **counts)] * 10

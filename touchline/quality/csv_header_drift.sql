@@ -11,8 +11,10 @@ named AS (
             regexp_extract_all(',' || header, ',("(?:[^"]|"")*"|[^,]*)', 1),
             lambda text: if(starts_with(text, '"'), replace(text[2:-2], '""', '"'), text)
         ) AS names,
-        split('Div Date Time HomeTeam AwayTeam FTHG FTAG FTR HTHG HTAG HTR Referee HS AS HST AST HF AF HC AC HY AY HR AR', ' ')
-            AS kept
+        split(
+            'Div Date Time HomeTeam AwayTeam FTHG FTAG FTR HTHG HTAG HTR Referee HS AS HST AST HF AF HC AC HY AY HR AR',
+            ' '
+        ) AS kept
     FROM layouts
 )
 SELECT header, files, first_seen, last_seen,

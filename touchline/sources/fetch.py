@@ -68,9 +68,9 @@ def fetch_sources(
             answer = [("http_status", pa.int32()), ("error", pa.string()), ("content", pa.binary())]
             schema = pa.schema([*batch.schema, *answer])
             rows, size = [], 0
-            for request in batch.to_pylist():
-                rows.append(request | fetch_file(bases[request["feed"]], request["path"], policy))
-                size += len(rows[-1].get("content", b""))
+            for response in fetch_files(batch.to_pylist(), bases, policy):
+                rows.append(response)
+                size += len(response.get("content", b""))
                 if size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -79,22 +79,31 @@ def fetch_sources(
     return landing.append(requests.mapInArrow(fetch_all, SNAPSHOT_SCHEMA), version)
 
 
-def fetch_file(base: str, path: str, policy: FetchPolicy) -> dict:
-    """Get one file, asking again after failures that may pass. A request without an answer has no status."""
-    for attempt in range(policy.retries + 1):
-        if attempt:
+def fetch_files(requests: list[dict], bases: Mapping[str, str], policy: FetchPolicy) -> Iterator[dict]:
+    """Each request with its answer. Failures that may pass are asked for again together, after one pause."""
+    for retries_left in range(policy.retries, -1, -1):
+        postponed = []
+        for request in requests:
+            answer = _ask(bases[request["feed"]], request["path"], policy.timeout_seconds)
+            status = answer["http_status"]
+            if retries_left and (status is None or status >= 500 or status in _TRANSIENT_STATUSES):
+                postponed.append(request)
+            else:
+                yield request | answer
+        if postponed:
             time.sleep(policy.retry_delay_seconds)
-        try:
-            return {"http_status": 200, "content": _read(base, escape_path(path), policy.timeout_seconds)}
-        except urllib.error.HTTPError as refusal:
-            failure = {"http_status": refusal.code, "error": str(refusal)}
-            if refusal.code < 500 and refusal.code not in _TRANSIENT_STATUSES:
-                break
-        except FileNotFoundError:
-            return {"http_status": 404, "error": "no such file"}
-        except (OSError, http.client.HTTPException) as fault:
-            failure = {"http_status": None, "error": repr(fault)}
-    return failure
+        requests = postponed
+
+
+def _ask(base: str, path: str, timeout_seconds: float) -> dict:
+    try:
+        return {"http_status": 200, "content": _read(base, escape_path(path), timeout_seconds)}
+    except urllib.error.HTTPError as refusal:
+        return {"http_status": refusal.code, "error": str(refusal)}
+    except FileNotFoundError:
+        return {"http_status": 404, "error": "no such file"}
+    except (OSError, http.client.HTTPException) as fault:
+        return {"http_status": None, "error": repr(fault)}
 
 
 def escape_path(path: str) -> str:
