@@ -74,4 +74,5 @@ def test_nested_fields_fail_one_by_one(spark):
 def test_skipping_other_types_unparsed_misses_no_spelling_of_the_type(spark):
     shots = ['{"type": {"name": "Shot"}}', r'{"type": {"name": "Sh\u006ft"}}']
     others = ['{"type": {"name": "Pass"}, "note": "Shot"}', '{"type": "Shot"}']
-    assert {row.event_id for row in events_of_type(staged(spark, shots + others), ["Shot"]).collect()} == set(shots)
+    found = events_of_type(staged(spark, shots + others), "Shot", "event_id")
+    assert {row.event_id for row in found.collect()} == set(shots)

@@ -7,7 +7,7 @@ surprise, so the matches of one date are independent and only the dates are sequ
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +45,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         )
         .dropna(subset=["division", "day"])
     )
-    ratings = sizes.small_groups(games).applyInPandas(_replay_in_memory, _RATINGS)
+    ratings = sizes.small_groups(games).applyInArrow(_replay_in_memory, _RATINGS)
     if sizes.oversized is None:
         return ratings
     return ratings.unionByName(_solve_by_sweeps(sizes.large_groups(games)))
@@ -56,12 +56,14 @@ def _expectation(rating, opposing_rating):
     return 1 / (1 + 10 ** ((opposing_rating - rating) / RATING_SCALE))
 
 
-def _replay_in_memory(games: pd.DataFrame) -> pd.DataFrame:
+def _replay_in_memory(games: pa.Table) -> pa.Table:
     """Replay a bundle of divisions side by side, one vector step per date."""
-    games = games.sort_values("day")
-    division_no, divisions = pd.factorize(games["division"])
-    name_no, names = pd.factorize(pd.concat([games["home_team"], games["away_team"]]))
-    team_no, teams = pd.factorize(np.tile(division_no, 2) * len(names) + name_no)
+    games = games.sort_by("day")
+    both_sides = pa.chunked_array(games["home_team"].chunks + games["away_team"].chunks)
+    divisions, names = (texts.dictionary_encode().combine_chunks() for texts in (games["division"], both_sides))
+    shape = (len(divisions.dictionary), len(names.dictionary))
+    codes = np.ravel_multi_index((np.tile(divisions.indices, 2), names.indices), shape)
+    teams, team_no = np.unique(codes, return_inverse=True)
     new_date = np.flatnonzero(np.diff(games["day"])) + 1
 
     rating = np.full(len(teams), INITIAL_RATING)
@@ -73,8 +75,9 @@ def _replay_in_memory(games: pd.DataFrame) -> pd.DataFrame:
         rating[playing] += K_FACTOR * np.bincount(slot, np.concatenate([surprise, -surprise])) / np.bincount(slot)
         peak[playing] = np.maximum(peak[playing], rating[playing])
 
-    identity = {"division": divisions[teams // len(names)], "team": names[teams % len(names)]}
-    return pd.DataFrame(identity | {"matches": np.bincount(team_no), "rating": rating, "peak_rating": peak})
+    division_no, name_no = np.unravel_index(teams, shape)
+    identity = {"division": divisions.dictionary.take(division_no), "team": names.dictionary.take(name_no)}
+    return pa.table(identity | {"matches": np.bincount(team_no), "rating": rating, "peak_rating": peak})
 
 
 def _solve_by_sweeps(games: DataFrame) -> DataFrame:

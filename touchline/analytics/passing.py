@@ -15,7 +15,8 @@ DAMPING = 0.85
 
 def completed_passes(event_documents: DataFrame) -> DataFrame:
     """The passes that one known player of a known team completed to another."""
-    passes = events_of_type(event_documents, ["Pass"]).withColumnRenamed("player_id", "passer_id")
+    columns = ["match_id", "team_id", "player_id", "recipient_id", "outcome", "x", "y"]
+    passes = events_of_type(event_documents, "Pass", *columns).withColumnRenamed("player_id", "passer_id")
     return passes.where("outcome IS NULL AND team_id IS NOT NULL AND passer_id != recipient_id")
 
 

@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.documents import stg_events_query
+from touchline.models.documents import event_columns
+from touchline.sources.tables import read_table
 
 # The 120 by 80 pitch in squares of 10.
 ZONE_SIZE = 10
@@ -68,4 +69,5 @@ def _scoring_chances(counts: np.ndarray) -> np.ndarray:
 
 def expected_threat_grid_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of having the ball in each zone of the pitch."""
-    return expected_threat_grid(stg_events_query(spark, data_dir))
+    documents = read_table(spark, data_dir, "raw_event_docs")
+    return expected_threat_grid(event_columns(documents, "event_type", "outcome", "x", "y", "end_x", "end_y"))

@@ -23,8 +23,8 @@ def shot_circumstances(event_documents: DataFrame) -> DataFrame:
     """Every located shot with an outcome, described by what was known as it was struck."""
     shots = events_of_type(
         event_documents,
-        ["Shot"],
-        "ingested_at",
+        "Shot",
+        *[*EVENT_KEY, "ingested_at", "x", "y", "outcome"],
         contact=("shot.contact.name", "string"),
         under_pressure=("under_pressure", "boolean"),
         play_pattern=("play_pattern.name", "string"),

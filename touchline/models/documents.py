@@ -4,8 +4,6 @@ A field that is absent, null or of the wrong JSON type gives null and leaves the
 column and its payload both give an id, the column counts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,30 +58,39 @@ def stg_match_documents(documents: DataFrame, *also: str) -> DataFrame:
     return dated.select("match_id", "competition_id", "season_id", *MATCH_FIELDS, *also)
 
 
-def stg_events(documents: DataFrame, *also: str, **more_fields: tuple[str, str]) -> DataFrame:
-    """One typed, flat row per stored event. `also` keeps raw columns, and `more_fields` reads further fields."""
-    fields, by_type = EVENT_FIELDS | more_fields, []
+def stg_events(documents: DataFrame) -> DataFrame:
+    """One typed, flat row per stored event."""
+    return event_columns(documents, *EVENT_KEY, *EVENT_FIELDS, *EVENT_FIELDS_BY_TYPE)
+
+
+def event_columns(documents: DataFrame, *columns: str, **more_fields: tuple[str, str]) -> DataFrame:
+    """The named columns of `stg_events` or of the raw table, followed by any further fields.
+
+    Spark cannot prune what the JSON reader extracts, so this is faster than selecting from `stg_events`.
+    """
+    fields = {name: field for name, field in EVENT_FIELDS.items() if name in (*columns, "event_type")} | more_fields
+    selection = {name: name for name in (*columns, *more_fields)}
     for name, (sql_type, paths) in EVENT_FIELDS_BY_TYPE.items():
-        fields |= {f"{kind}_{name}": (path, sql_type) for kind, path in paths.items()}
-        cases = " ".join(f"WHEN '{kind}' THEN {kind}_{name}" for kind in paths)
-        by_type.append(f"CASE event_type {cases} END AS {name}")
-    typed = with_json_fields(spread_if_small(documents, EVENT_KEY), "event_json", fields)
-    return typed.selectExpr(*EVENT_KEY, *EVENT_FIELDS, *by_type, *also, *more_fields)
+        if name in columns:
+            fields |= {f"{kind}_{name}": (path, sql_type) for kind, path in paths.items()}
+            cases = " ".join(f"WHEN '{kind}' THEN {kind}_{name}" for kind in paths)
+            selection[name] = f"CASE event_type {cases} END AS {name}"
+    return with_json_fields(spread_if_small(documents, EVENT_KEY), "event_json", fields).selectExpr(*selection.values())
 
 
-def may_be_of_type(types: Sequence[str]) -> Column:
-    """A cheap test on the unparsed payload that every event of the given types passes.
+def may_be_of_type(event_type: str) -> Column:
+    """A cheap test on the unparsed payload that every event of the given type passes.
 
-    A JSON string spells a word either out or with Unicode escapes, so a payload with neither is of
-    another type and need not be parsed.
+    A JSON string either spells a word out or uses escapes, so a payload that does neither is of another type
+    and need not be parsed.
     """
-    return F.expr(" OR ".join(f"contains(event_json, r'{text}')" for text in (*types, r"\u00")))
+    return F.col("event_json").contains(event_type) | F.col("event_json").contains("\\")
 
 
-def events_of_type(documents: DataFrame, types: Sequence[str], *also: str, **more_fields: tuple[str, str]) -> DataFrame:
-    """The `stg_events` rows of the given types."""
-    candidates = stg_events(documents.where(may_be_of_type(types)), *also, **more_fields)
-    return candidates.where(F.col("event_type").isin(*types))
+def events_of_type(documents: DataFrame, event_type: str, *columns: str, **more_fields: tuple[str, str]) -> DataFrame:
+    """The `event_columns` of the events of one type."""
+    candidates = event_columns(documents.where(may_be_of_type(event_type)), "event_type", *columns, **more_fields)
+    return candidates.where(F.col("event_type") == event_type)
 
 
 def stg_match_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.scoring import goal_diff, opposing, own
-from touchline.models.documents import may_be_of_type, stg_events, stg_match_documents
+from touchline.models.documents import event_columns, may_be_of_type, stg_match_documents
 from touchline.models.marts import FORM_LENGTH
 from touchline.models.staging import with_venues
 from touchline.operators.keyed import lookup
@@ -22,9 +22,9 @@ def team_event_totals(event_documents: DataFrame) -> DataFrame:
     most of the others are counted under a null team.
     """
     shot = F.col("event_type") == "Shot"
-    shots_only = event_documents.withColumn("event_json", F.when(may_be_of_type(["Shot"]), F.col("event_json")))
+    shots_only = event_documents.withColumn("event_json", F.when(may_be_of_type("Shot"), F.col("event_json")))
     return (
-        stg_events(shots_only)
+        event_columns(shots_only, "match_id", "team_id", "event_type", "outcome", "xg")
         .groupBy("match_id", "team_id")
         .agg(
             F.count("*").alias("event_count"),

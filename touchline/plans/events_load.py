@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.documents import stg_events, stg_match_documents
+from touchline.models.documents import event_columns, stg_match_documents
 from touchline.operators.keyed import first_row_per_key, lookup, new_rows_by_key
 from touchline.plans.results_load import DRILL_STOP
 from touchline.plans.warehouse import LoadReport, Warehouse
@@ -129,9 +129,8 @@ def ingest_match_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events after running the whole JSON loader on a scratch copy of the raw tables."""
     warehouse = Warehouse.scratch(spark, history=data_dir)
     load_events(warehouse, read_table(spark, data_dir, "match_files"), read_table(spark, data_dir, "event_files"))
-    return stg_events(warehouse.table("raw_event_docs").read(), "ingested_at").select(
-        *EVENT_KEY, "event_index", "period", "event_type", "ingested_at"
-    )
+    stored = warehouse.table("raw_event_docs").read()
+    return event_columns(stored, *EVENT_KEY, "event_index", "period", "event_type", "ingested_at")
 
 
 def event_load_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

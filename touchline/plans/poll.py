@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.documents import stg_events
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.gaps import incomplete_matches
 from touchline.sources.fetch import FetchPolicy, feed_responses, fetch_sources
@@ -37,5 +36,5 @@ def poll(
     stored_events = warehouse.table("raw_event_docs").read()
     pending = event_requests(known, stored_events)
     if refetch_incomplete:
-        pending = pending.union(requests_for("events", incomplete_matches(stg_events(stored_events))))
+        pending = pending.union(requests_for("events", incomplete_matches(stored_events)))
     return snapshot.union(fetch_sources(landing, pending, bases, now, policy))

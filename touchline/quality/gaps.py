@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.documents import stg_events_query
+from touchline.models.documents import event_columns
 from touchline.operators.keyed import lookup
 from touchline.session import materialize
 from touchline.sources.json_files import vet_event_files, vet_match_files
@@ -45,12 +45,13 @@ def failing_sources(result_files: DataFrame, match_files: DataFrame, event_files
     )
 
 
-def incomplete_matches(events: DataFrame) -> DataFrame:
+def incomplete_matches(event_documents: DataFrame) -> DataFrame:
     """The matches that count as loaded although a half never ends in their events, or events are missing.
 
     The ordinary load never looks at such a match again; fetching it anew and repairing the load does.
     Indexes count from 1 and may tie, so only a last index beyond the number of events proves a gap.
     """
+    events = event_columns(event_documents, "match_id", "event_type", "period", "match_minute", "event_index")
     ended = "event_type = 'Half End' AND period = {}"
     halves = " + ".join(f"int(count_if({ended.format(period + 1)}) > 0)" for period in range(PERIODS_PER_MATCH))
     matches = events.groupBy("match_id").agg(
@@ -69,4 +70,4 @@ def failing_sources_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded matches whose events stop short and should be fetched again."""
-    return incomplete_matches(stg_events_query(spark, data_dir))
+    return incomplete_matches(read_table(spark, data_dir, "raw_event_docs"))

@@ -94,10 +94,11 @@ def _corrections(entries: DataFrame, seats: DataFrame) -> DataFrame:
     offers = neighbours.selectExpr("spelling", here, f"explode({shortened} || {_LEADING_WORDS}) AS key").union(
         seated.selectExpr("spelling", "'anywhere'", f"explode({shortened})")
     )
-    owners = offers.groupBy("scope", "key").agg(F.min("spelling").alias("least"), F.max("spelling").alias("greatest"))
     probes = strays.selectExpr(*_ENTRY, here, near).union(
         strays.selectExpr(*_ENTRY, "'anywhere'", "xxhash64(spelling)")
     )
+    wanted = lookup(offers, probes.select("scope", "key").distinct(), ["scope", "key"], "left_semi")
+    owners = wanted.groupBy("scope", "key").agg(F.expr("min(spelling) AS least"), F.expr("max(spelling) AS greatest"))
     found = (
         lookup(probes, owners, ["scope", "key"], "inner")
         .groupBy(*_ENTRY, F.expr("scope = 'anywhere' AS elsewhere"))
