@@ -40,7 +40,7 @@ def test_poll_refresh_and_browse(run, tmp_path):
     assert "raw_event_docs: 2 rows inserted, 1 files newly refused" in run("load-events")[1]
     assert run("export", "--to", str(tmp_path / "too early"))[0] == 1
     status, printed = run("follow", "results")
-    assert status == 0 and "rows_inserted=7" in printed
+    assert status == 0 and "published: 7 rows inserted" in printed
     assert "|14 " in run("sql", "SELECT count(*) FROM team_form JOIN stg_matches USING (match_id)")[1]
     assert run("freshness", "--now", "2026-03-10")[0] == 0
     assert run("refresh", "--now", "2026-03-14")[0] == 1

@@ -10,7 +10,7 @@ from tests.compare import run_definition
 from tests.made_up import FIRST_SEASON, SECOND_SEASON, frame, march, raw_match, result_files, results_csv, write_table
 from touchline.errors import ChecksFailed, StaleSource
 from touchline.plans import build
-from touchline.plans.refresh import DRILL_CLOCKS, gated_refresh_query, refresh
+from touchline.plans.refresh import DRILL_CLOCKS, RefreshPolicy, gated_refresh_query, refresh
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.freshness import FreshnessLimits, require_fresh, source_freshness
@@ -56,6 +56,14 @@ def test_bad_data_stays_raw_and_leaves_the_published_marts_alone(spark, warehous
     assert [(row.column_name, row.check_name) for row in report if row.status == "fail"] == failing
 
 
+def test_with_quarantine_the_sound_rows_are_published_whatever_the_others_hold(spark, awkward_dir):
+    warehouse = Warehouse.scratch(spark, history=awkward_dir)
+    result = refresh(warehouse, result_files(spark), march(3), RefreshPolicy(quarantine=True))
+    assert result.outcome == "published"
+    stored, held_back = (run_definition(name, awkward_dir).num_rows for name in ("stg_matches", "quarantined_matches"))
+    assert warehouse.published().read("fct_matches").count() == stored - held_back > 0
+
+
 def test_a_stale_source_stops_the_refresh_before_the_build(spark, warehouse):
     result = refresh(warehouse, result_files(spark, FIRST_SEASON), march(20))
     assert (result.outcome, result.rows_inserted, result.marts, warehouse.published()) == ("stale", 3, None, None)

@@ -18,7 +18,7 @@ from touchline.plans.events_load import load_events, repair_events
 from touchline.plans.export import export_ordered
 from touchline.plans.form_update import update_form
 from touchline.plans.poll import poll
-from touchline.plans.refresh import refresh
+from touchline.plans.refresh import RefreshPolicy, refresh
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import OTHER_SCHEMAS, Warehouse
 from touchline.quality.audits import require_readable
@@ -92,7 +92,7 @@ class Commands:
 
     def refresh(self) -> None:
         """Load results, check freshness, build and test the marts, and publish them if all is well."""
-        result = refresh(self.warehouse, self._files("results"), self.options.now, self._limits())
+        result = refresh(self.warehouse, self._files("results"), self.options.now, self._policy())
         print(result)
         result.require_published()
 
@@ -110,7 +110,7 @@ class Commands:
         folder = f"{self.warehouse.root}/streams/{job}"
         if job == "results":
             arriving = feed_responses(table("landing").read_stream(), "results")
-            for result in follow_result_files(self.warehouse, arriving, self._limits())[-1:]:
+            for result in follow_result_files(self.warehouse, arriving, self._policy())[-1:]:
                 print(result)
                 result.require_published()
         elif job == "events":
@@ -160,6 +160,9 @@ class Commands:
     def _limits(self) -> FreshnessLimits:
         return FreshnessLimits(self.options.warn_days, self.options.error_days)
 
+    def _policy(self) -> RefreshPolicy:
+        return RefreshPolicy(self._limits(), self.options.quarantine)
+
     def _published(self) -> dict[str, DataFrame]:
         release = self.warehouse.published()
         if release is None:
@@ -183,7 +186,7 @@ def _days(text: str) -> timedelta:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    warehouse, files, clock, limits, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, files, clock, limits, gate, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder, shared by all executors")
     warehouse.add_argument("--history", help="a data folder whose raw tables are the warehouse's first rows")
     warehouse.add_argument("--database", default="touchline", help="the catalog database of the published marts")
@@ -191,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     clock.add_argument("--now", type=_instant, default=datetime.now(UTC), help="ISO time; UTC unless it has a zone")
     limits.add_argument("--warn-days", type=_days, default=FreshnessLimits().warn_after)
     limits.add_argument("--error-days", type=_days, default=FreshnessLimits().error_after)
+    gate.add_argument("--quarantine", action="store_true", help="leave faulty rows out of the marts instead of failing")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, help="otherwise, how many rows to print")
 
@@ -212,7 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     for loader in (Commands.load_results, Commands.load_events, Commands.repair_events, Commands.merge_corrections):
         add(loader, warehouse, files)
     add(Commands.freshness, warehouse, clock, limits)
-    add(Commands.refresh, warehouse, files, clock, limits)
+    add(Commands.refresh, warehouse, files, clock, limits, gate)
     for job in (Commands.build, Commands.update_form, Commands.build_xg, Commands.publish_db):
         add(job, warehouse)
     testing = add(Commands.test, warehouse)
@@ -222,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     importing.add_argument("--source", required=True, help="the database table, with the same columns in order")
     importing.add_argument("--split-by", required=True, help="an integer SQL expression that shares out its rows")
     streams = ["results", "events", "scoreboard", "delivery-spells", *RAW_MATCH_FOLLOWERS]
-    add(Commands.follow, warehouse, limits).add_argument("job", choices=streams)
+    add(Commands.follow, warehouse, limits, gate).add_argument("job", choices=streams)
     add(Commands.export, warehouse).add_argument("--to", required=True, help="a new folder")
     add(Commands.sql, warehouse, output).add_argument("statement")
     querying = add(Commands.query, output)

@@ -29,6 +29,11 @@ def text_to_int(column: str) -> Column:
     return F.expr(f"CASE WHEN {plausible} THEN try_cast({column} AS int) END")
 
 
+def is_unreadable_count(column: str) -> Column:
+    """Whether a cell holds something that `text_to_int` cannot read. A blank is a missing count, not a fault."""
+    return F.expr(f"{column} != ''") & F.isnull(text_to_int(column))
+
+
 def parse_match_date(column: str) -> Column:
     """A real date written day/month/year, with a four-digit year and nothing around it."""
     well_formed = F.col(column).rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z")

@@ -1,6 +1,6 @@
 """The whole refresh: land files, check freshness, build and test the models, and publish if all is well."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,64 +10,81 @@ from touchline.errors import ChecksFailed, StaleSource
 from touchline.models.staging import stg_matches
 from touchline.plans.build import build_candidate
 from touchline.plans.results_load import load_results
-from touchline.plans.warehouse import Release, Warehouse
+from touchline.plans.warehouse import OTHER_SCHEMAS, Release, Warehouse
 from touchline.quality.audits import unreadable_values
 from touchline.quality.declared import quality_report
 from touchline.quality.freshness import FreshnessLimits, source_freshness
+from touchline.quality.quarantine import without_quarantined
 from touchline.session import run_together
 from touchline.sources.tables import read_table
 
+# The times at which the refresh drill runs.
 DRILL_CLOCKS = tuple(datetime(2026, 3, day, tzinfo=UTC) for day in (10, 21, 26))
 
 
+@dataclass(frozen=True)
+class RefreshPolicy:
+    """How strict a refresh is.
+
+    With `quarantine`, faulty raw rows are left out of the marts instead of failing the run. With
+    `build_when_stale`, a stale source still has its models built and tested, though never published.
+    """
+
+    limits: FreshnessLimits = FreshnessLimits()
+    quarantine: bool = False
+    build_when_stale: bool = False
+
+
 @dataclass(frozen=True)
 class Refresh:
-    """What one refresh did: 'published', 'rejected' or 'stale'. `marts` is what it built, if anything."""
+    """What one refresh did. `marts` is what it built, if it got that far, whether published or not."""
 
-    outcome: str
     rows_inserted: int
     freshness: str
     unreadable_cells: int | None = None
     failed_checks: int | None = None
     marts: Release | None = None
 
+    @property
+    def outcome(self) -> str:
+        if self.freshness == "error":
+            return "stale"
+        return "rejected" if self.unreadable_cells or self.failed_checks else "published"
+
     def require_published(self) -> None:
         if self.outcome == "stale":
-            raise StaleSource("The raw match table is stale, so nothing was built.")
+            raise StaleSource("The raw match table is stale, so nothing was published.")
         if self.outcome == "rejected":
             raise ChecksFailed(
                 f"{self.failed_checks} checks failed and {self.unreadable_cells} cells are unreadable; "
                 f"the unpublished marts are in {self.marts.folder}."
             )
 
+    def __str__(self) -> str:
+        return f"{self.outcome}: {self.rows_inserted} rows inserted, freshness {self.freshness}"
 
-def refresh(
-    warehouse: Warehouse,
-    files: DataFrame,
-    now: datetime,
-    limits: FreshnessLimits = FreshnessLimits(),
-    build_when_stale: bool = False,
-) -> Refresh:
+
+def refresh(warehouse: Warehouse, files: DataFrame, now: datetime, policy: RefreshPolicy = RefreshPolicy()) -> Refresh:
     """Run one refresh and note it in the `refresh_runs` log.
 
     New raw rows stay whatever the outcome. The published marts change only if the source is fresh, every
-    cell can be typed and every declared test passes. By default a stale source stops the run before the build.
+    cell can be typed and every declared test passes.
     """
     runs = warehouse.table("refresh_runs")
-    run_no = runs.version() + 1
+    run_no, release_no = runs.version() + 1, warehouse.releases.latest()
     inserted = load_results(warehouse, files).inserted
     raw = warehouse.table("raw_matches").read()
-    freshness = source_freshness(raw, [now], limits).first().status
-    if freshness == "error" and not build_when_stale:
-        result = Refresh("stale", inserted, freshness)
-    else:
-        result = _build_and_test(warehouse, raw, run_no, inserted, freshness)
+    result = Refresh(inserted, source_freshness(raw, [now], policy.limits).first().status)
+    if result.outcome != "stale" or policy.build_when_stale:
+        result = _build_and_test(warehouse, without_quarantined(raw) if policy.quarantine else raw, run_no, result)
+    if result.outcome == "published":
+        result = replace(result, marts=warehouse.publish(result.marts, release_no))
     runs.append(_log_entry(warehouse, run_no, now, result), run_no - 1)
     return result
 
 
-def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, inserted: int, freshness: str) -> Refresh:
-    version = warehouse.releases.latest()
+def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, so_far: Refresh) -> Refresh:
+    """Build candidate marts, test them, and keep the report in `quality_reports`."""
     staged = stg_matches(raw)
     candidate, unreadable = run_together(
         warehouse.spark, lambda: build_candidate(warehouse, staged), lambda: unreadable_values(raw).count()
@@ -76,37 +93,27 @@ def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, inserted:
     reports = warehouse.table("quality_reports")
     kept = reports.append(report.selectExpr(f"{run_no} AS run_no", "*"), reports.version())
     failed = kept.where("status = 'fail'").count()
-    if freshness == "error":
-        return Refresh("stale", inserted, freshness, unreadable, failed, candidate)
-    if unreadable or failed:
-        return Refresh("rejected", inserted, freshness, unreadable, failed, candidate)
-    return Refresh("published", inserted, freshness, 0, 0, warehouse.publish(candidate, version))
+    return replace(so_far, unreadable_cells=unreadable, failed_checks=failed, marts=candidate)
 
 
 def _log_entry(warehouse: Warehouse, run_no: int, now: datetime, result: Refresh) -> DataFrame:
-    published = warehouse.published()
     matches = teams = 0
-    if published:
+    if published := warehouse.published():
         fact, dimension = published.read("fct_matches"), published.read("dim_teams")
         matches, teams = run_together(warehouse.spark, fact.count, dimension.count)
-    return warehouse.spark.sql(
-        """
-        SELECT :run_no AS run_no, :now AS checked_at, bigint(:inserted) AS rows_inserted, :freshness AS freshness,
-            bigint(:unreadable) AS unreadable_cells, bigint(:failed) AS failed_checks, :outcome AS outcome,
-            bigint(:matches) AS published_matches, bigint(:teams) AS published_teams
-        """,
-        {
-            "run_no": run_no,
-            "now": now,
-            "inserted": result.rows_inserted,
-            "freshness": result.freshness,
-            "unreadable": result.unreadable_cells,
-            "failed": result.failed_checks,
-            "outcome": result.outcome,
-            "matches": matches,
-            "teams": teams,
-        },
-    )
+    entry = {
+        "run_no": run_no,
+        "checked_at": now,
+        "rows_inserted": result.rows_inserted,
+        "freshness": result.freshness,
+        "unreadable_cells": result.unreadable_cells,
+        "failed_checks": result.failed_checks,
+        "outcome": result.outcome,
+        "published_matches": matches,
+        "published_teams": teams,
+    }
+    columns = (column.split() for column in OTHER_SCHEMAS["refresh_runs"].split(","))
+    return warehouse.spark.sql("SELECT " + ", ".join(f"{kind}(:{name}) AS {name}" for name, kind in columns), entry)
 
 
 def gated_refresh_query(spark: SparkSession, data_dir: str, clocks: tuple[datetime, ...] = DRILL_CLOCKS) -> DataFrame:

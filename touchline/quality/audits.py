@@ -1,14 +1,11 @@
 """Audits of the stored results and events, for faults that no declared test looks at."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import ChecksFailed
 from touchline.functions.scoring import is_known_result
-from touchline.functions.text import parse_match_date, text_to_int
+from touchline.functions.text import is_unreadable_count, parse_match_date
 from touchline.models.documents import stg_match_documents_query
 from touchline.models.expected_goals import side_totals, team_event_totals
 from touchline.models.staging import COUNTS, DIVISION_SEASON, stg_matches_query
@@ -19,10 +16,10 @@ from touchline.sources.tables import read_table
 
 def unreadable_values(raw: DataFrame) -> DataFrame:
     """One row per date or count that staging cannot type. Nulls and blank counts are not faults."""
-    readable = {"date_raw": parse_match_date("date_raw").isNotNull()}
-    readable |= {name: F.expr(f"{name} = ''") | text_to_int(name).isNotNull() for name in COUNTS.values()}
-    faulty = raw.where(~reduce(operator.and_, readable.values()))
-    cells = [F.when(~fine, F.expr(f"struct('{name}' AS name, {name} AS text)")) for name, fine in readable.items()]
+    tests = {"date_raw": F.isnotnull("date_raw") & F.isnull(parse_match_date("date_raw"))}
+    tests |= {name: is_unreadable_count(name) for name in COUNTS.values()}
+    faulty = raw.where(F.greatest(*tests.values()))
+    cells = [F.when(fails, F.expr(f"struct('{name}' AS name, {name} AS text)")) for name, fails in tests.items()]
     found = faulty.select(*FIXTURE_KEY, "source_season", F.inline(F.array(*cells)).alias("column_name", "bad_value"))
     return found.where("bad_value IS NOT NULL")
 

@@ -1,21 +1,21 @@
 """Land fetched files as they arrive. The loads are idempotent, so a replayed increment adds nothing."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.plans.events_load import load_event_files
-from touchline.plans.refresh import Refresh, refresh
+from touchline.plans.refresh import Refresh, RefreshPolicy, refresh
 from touchline.plans.warehouse import LoadReport, Warehouse
-from touchline.quality.freshness import FreshnessLimits
 from touchline.streaming.sinks import drain
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def follow_result_files(
-    warehouse: Warehouse, files: DataFrame, limits: FreshnessLimits = FreshnessLimits()
+    warehouse: Warehouse, files: DataFrame, policy: RefreshPolicy = RefreshPolicy()
 ) -> list[Refresh]:
     """Refresh the warehouse once for each increment of a stream of result files, then end.
 
@@ -29,7 +29,7 @@ def follow_result_files(
         (newest,) = clocks.agg(F.unix_micros(F.max("checked_at"))).first()
         if newest is not None:
             now = _EPOCH + timedelta(microseconds=newest)
-            refreshes.append(refresh(warehouse, arrived, now, limits, build_when_stale=True))
+            refreshes.append(refresh(warehouse, arrived, now, replace(policy, build_when_stale=True)))
 
     drain(files, f"{warehouse.root}/streams/result_files", handle)
     return refreshes
