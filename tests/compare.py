@@ -22,7 +22,7 @@ def run_definition(name: str, data_dir: Path | str, files: Mapping[str, Path] |
         return database.sql(definition_sql(name, files or sql_files())).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same column names, types and rows. Doubles may differ in their last digits."""
     tables = [_normalized(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected)]
     got_schema, wanted_schema = ([(field.name, str(field.type)) for field in table.schema] for table in tables)

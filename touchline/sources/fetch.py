@@ -5,11 +5,12 @@ millions of small files.
 """
 
 import http.client
+import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -52,6 +53,7 @@ def fetch_sources(
     A failed request is a row with an `error` and no `content`; `require_complete` turns it into a failure.
     """
     spark = manifest.sparkSession
+    bases = {feed: base if ":" in base else os.path.abspath(base) for feed, base in bases.items()}
     version = landing.version()
     tasks = min(policy.connections or spark.sparkContext.defaultParallelism, 2**_TASK_BITS)
     requests = (
@@ -81,10 +83,11 @@ def fetch_sources(
 
 def fetch_files(requests: list[dict], bases: Mapping[str, str], policy: FetchPolicy) -> Iterator[dict]:
     """Each request with its answer. Failures that may pass are asked for again together, after one pause."""
+    readers = {feed: _reader(base, policy.timeout_seconds) for feed, base in bases.items()}
     for retries_left in range(policy.retries, -1, -1):
         postponed = []
         for request in requests:
-            answer = _ask(bases[request["feed"]], request["path"], policy.timeout_seconds)
+            answer = _ask(readers[request["feed"]], request["path"])
             status = answer["http_status"]
             if retries_left and (status is None or status >= 500 or status in _TRANSIENT_STATUSES):
                 postponed.append(request)
@@ -95,9 +98,9 @@ def fetch_files(requests: list[dict], bases: Mapping[str, str], policy: FetchPol
         requests = postponed
 
 
-def _ask(base: str, path: str, timeout_seconds: float) -> dict:
+def _ask(read: Callable[[str], bytes], path: str) -> dict:
     try:
-        return {"http_status": 200, "content": _read(base, escape_path(path), timeout_seconds)}
+        return {"http_status": 200, "content": read(escape_path(path))}
     except urllib.error.HTTPError as refusal:
         return {"http_status": refusal.code, "error": str(refusal)}
     except FileNotFoundError:
@@ -112,15 +115,24 @@ def escape_path(path: str) -> str:
     return "/".join(part if part.strip(".") else part.replace(".", "%2E") for part in parts)
 
 
-def _read(base: str, path: str, timeout_seconds: float) -> bytes:
-    if not base.startswith(("http://", "https://")):
-        mirror, folder = pyarrow.fs.FileSystem.from_uri(base)
+def _reader(base: str, timeout_seconds: float) -> Callable[[str], bytes]:
+    """A function that reads an escaped path under the base."""
+
+    def download(path: str) -> bytes:
+        with urllib.request.urlopen(f"{base.rstrip('/')}/{path}", timeout=timeout_seconds) as response:
+            if response.status != 200:
+                raise urllib.error.HTTPError(response.url, response.status, "not a whole file", response.headers, None)
+            return response.read()
+
+    if base.startswith(("http://", "https://")):
+        return download
+    mirror, folder = pyarrow.fs.FileSystem.from_uri(base)
+
+    def copy(path: str) -> bytes:
         with mirror.open_input_stream(f"{folder}/{path}", compression=None) as stream:
             return stream.read()
-    with urllib.request.urlopen(f"{base.rstrip('/')}/{path}", timeout=timeout_seconds) as response:
-        if response.status != 200:
-            raise urllib.error.HTTPError(response.url, response.status, "not a whole file", response.headers, None)
-        return response.read()
+
+    return copy
 
 
 def fetch_report(snapshot: DataFrame) -> DataFrame:
