@@ -1,6 +1,7 @@
 """Loads add each key once, appear whole or not at all, and can simply be run again."""
 
 import json
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,11 +11,14 @@ from tests.compare import assert_same_table
 from tests.made_up import FIRST_SEASON, SECOND_SEASON, frame, march, raw_match, result_files, results_csv
 from touchline.models.marts import team_form
 from touchline.models.staging import stg_matches
+from touchline.operators.keyed import new_rows_by_key
 from touchline.plans.corrections import upsert_results
 from touchline.plans.events_load import load_events, repair_events
 from touchline.plans.form_update import form_table, update_form
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import LoadReport, Warehouse
+from touchline.session import run_together
+from touchline.sources import store
 
 
 def stored(warehouse: Warehouse, table: str = "raw_matches"):
@@ -61,6 +65,12 @@ def test_of_two_overlapping_writers_the_later_is_refused(spark, warehouse):
     assert stored(warehouse).count() == 1
 
 
+def test_overlapping_loads_store_each_fixture_once(spark, warehouse):
+    batches = [result_files(spark, FIRST_SEASON), result_files(spark, FIRST_SEASON, SECOND_SEASON)]
+    reports = run_together(spark, *[partial(load_results, warehouse, files) for files in batches])
+    assert sum(report.inserted for report in reports) == stored(warehouse).count() == 7
+
+
 def test_a_history_is_remembered_and_cannot_be_added_later(spark, warehouse, awkward_dir, tmp_path):
     adopted = Warehouse(spark, str(tmp_path / "adopting"), history=awkward_dir)
     assert stored(adopted).count() == spark.read.parquet(f"{awkward_dir}/raw_matches.parquet").count()
@@ -68,6 +78,23 @@ def test_a_history_is_remembered_and_cannot_be_added_later(spark, warehouse, awk
     for root, history in [(warehouse.root, awkward_dir), (adopted.root, str(tmp_path))]:
         with pytest.raises(ValueError, match="history"):
             Warehouse(spark, root, history)
+    with pytest.raises(FileNotFoundError):
+        Warehouse.scratch(spark, history=str(tmp_path / "mistyped"))
+
+
+def test_a_small_load_into_a_large_table_looks_only_at_the_stored_keys_of_its_dates(spark, data_root, monkeypatch):
+    warehouse = Warehouse.scratch(spark, history=str(data_root / "sf0.01"))
+    known = stored(warehouse).where("hometeam || awayteam RLIKE '^[A-Za-z ]+$' AND date_raw LIKE '%/2020'").first()
+    lines = [f"{known.div_raw},{known.date_raw},{known.hometeam},{away},9,9,D" for away in (known.awayteam, "Newcomer")]
+    compared = {}
+
+    def recording(batch, stored_keys, keys):
+        compared[keys[0]] = stored_keys
+        return new_rows_by_key(batch, stored_keys, keys)
+
+    monkeypatch.setattr(store, "new_rows_by_key", recording)
+    assert load_results(warehouse, result_files(spark, results_csv(*lines))).inserted == 1
+    assert {row.date_raw for row in compared["div_raw"].collect()} == {known.date_raw}
 
 
 def test_a_merge_corrects_cells_once_and_survives_a_crash(spark, warehouse):

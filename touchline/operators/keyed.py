@@ -50,7 +50,7 @@ def new_rows_by_key(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has each key at most once. Null keys match each other.
+    """Join rows to a table that has each key once, or only a few times. Null keys match each other.
 
     Spark broadcasts the table only if it finds it small enough. Otherwise the null-safe condition makes
     both sides shuffle afresh, even a table just grouped by these keys, and that is the one plan shape

@@ -14,6 +14,11 @@ from touchline.session import hot_key_rows, in_memory_rows, materialize, shuffle
 _SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a result's size, which costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Share an input among all cores if it is too small for its scan to occupy them.
 
@@ -23,8 +28,7 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

@@ -56,7 +56,8 @@ def load_event_files(warehouse: Warehouse, event_files: DataFrame) -> LoadReport
 def repair_events(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     """Add every fetched event that is not stored, even to matches that count as loaded."""
     vetted = materialize(vet_event_files(event_files))
-    return warehouse.land("raw_event_docs", _first_events(vetted), EVENT_KEY, refused_files(vetted, "events"))
+    refused = refused_files(vetted, "events")
+    return warehouse.land("raw_event_docs", _first_events(vetted), EVENT_KEY, refused, narrow_by="match_id")
 
 
 def _land_documents(warehouse: Warehouse, vetted: DataFrame) -> LoadReport:

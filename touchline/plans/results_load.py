@@ -40,8 +40,8 @@ def load_results(warehouse: Warehouse, files: DataFrame) -> LoadReport:
     Stored rows never change, so corrections are ignored and loading the same files again adds nothing.
     The rows of one call appear together or not at all, so an interrupted load is simply run again.
     """
-    first_delivered = first_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL)
-    return warehouse.land("raw_matches", as_raw_rows(first_delivered), FIXTURE_KEY, refused_result_files(files))
+    rows = as_raw_rows(first_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL))
+    return warehouse.land("raw_matches", rows, FIXTURE_KEY, refused_result_files(files), narrow_by="date_raw")
 
 
 def load_summary(files: DataFrame, stored: DataFrame) -> DataFrame:

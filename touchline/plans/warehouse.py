@@ -75,11 +75,17 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.database = database
         self.releases = Versions(spark, f"{self.root}/marts")
-        self.history = self._remember_history(history and FileSystem(spark, str(history)).qualified(str(history)))
+        self.history = self._remember_history(history)
 
     def _remember_history(self, history: str | None) -> str | None:
+        """The history that this warehouse was started with, noting the given one if it is new."""
         files, note = self.releases.files, f"{self.root}/history.txt"
         recorded = files.read_note(note) if files.exists(note) else None
+        if history is not None:
+            source = FileSystem(self.spark, str(history))
+            history = source.qualified(str(history))
+            if not source.exists(history):
+                raise FileNotFoundError(history)
         if history in (None, recorded):
             return recorded
         if recorded or files.matching(f"{self.root}/raw_*/[0-9]*"):
@@ -100,11 +106,13 @@ class Warehouse:
         schema = (SCHEMAS | OTHER_SCHEMAS)[name]
         return Table(self.spark, f"{self.root}/{name}", schema, REQUIRED_COLUMNS.get(name, ()), history)
 
-    def land(self, name: str, rows: DataFrame, keys: list[str], refused: DataFrame) -> LoadReport:
+    def land(
+        self, name: str, rows: DataFrame, keys: list[str], refused: DataFrame, narrow_by: str | None = None
+    ) -> LoadReport:
         """Add to a raw table the rows whose key it lacks, all or nothing, and log the refused files."""
         counts = run_together(
             self.spark,
-            lambda: self.table(name).insert_missing(rows, keys).count(),
+            lambda: self.table(name).insert_missing(rows, keys, narrow_by).count(),
             lambda: self.table("refused_files").insert_missing(refused, ["feed", "fetch_id"]).count(),
         )
         report = LoadReport(name, *counts)

@@ -130,7 +130,7 @@ def _namesakes(seats: DataFrame, shared: DataFrame) -> DataFrame:
     arrivals = stints.where("arrives").selectExpr("spelling", "begins AS summer", "division AS target", "stint AS b")
     sure_moves = lookup(departures, shared, ["spelling"], "left_anti").join(arrivals, ["spelling", "summer"])
     routes = sure_moves.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
-    moves = lookup(departures, shared, ["spelling"], "left_semi").join(routes, "source")
+    moves = lookup(lookup(departures, shared, ["spelling"], "left_semi"), routes, ["source"], "inner")
     moves = moves.join(arrivals, ["spelling", "summer", "target"]).withColumns(
         {f"{end}_options": F.count("*").over(Window.partitionBy(end)) for end in ("a", "b")}
     )

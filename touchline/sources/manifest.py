@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import first_row_per_key, new_rows_by_key
+from touchline.operators.keyed import first_row_per_key, lookup, new_rows_by_key
 from touchline.schemas import ARRIVAL
 from touchline.sources.json_files import listed_matches, vet_match_files
 from touchline.sources.tables import read_table
@@ -49,7 +49,7 @@ def configured_requests(divisions: DataFrame, seasons: DataFrame, competitions:
     packs = seasons.count() // _SEASONS_PER_PACK + 1
     packed = seasons.groupBy(F.expr(f"pmod(hash(season), {packs}) AS pack")).agg(F.collect_set("season").alias("all"))
     wanted = divisions.select("division").distinct().withColumn("pack", F.expr(f"explode(sequence(0, {packs - 1}))"))
-    results = wanted.join(packed, "pack").select("division", F.explode("all").alias("season"))
+    results = lookup(wanted, packed, ["pack"], "inner").select("division", F.explode("all").alias("season"))
     lists = competitions.select("competition_id", "season_id").distinct()
     return requests_for("results", results).unionByName(requests_for("matches", lists))
 

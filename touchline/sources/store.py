@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from touchline.operators.checks import enforce_required
 from touchline.operators.keyed import new_rows_by_key
+from touchline.operators.sizing import estimated_bytes
+from touchline.session import materialize
 from touchline.sources.filesystem import FileSystem
 
 # A version holds one subfolder, whose name says if it adds to the versions before it or supersedes them.
 ADDED = "added"
 FULL = "full"
 
+_INSERT_ATTEMPTS = 3
+
 
 class Versions:
     """The numbered subfolders of one folder."""
@@ -121,10 +125,25 @@ class Table:
         """Add all of the rows or none, and return them as stored."""
         return self._scan([self._write(rows, ADDED, based_on)])
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose key is not stored yet, and return those."""
-        version = self.version()
-        return self.append(new_rows_by_key(rows, self.read(), keys).selectExpr(*rows.columns), version)
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], narrow_by: str | None = None) -> DataFrame:
+        """Append the rows whose key is not stored yet, and return those.
+
+        If another writer commits meanwhile, the rows are compared again with what it added.
+
+        `narrow_by` is a key column of which a batch has few values. When the stored keys outweigh the whole
+        batch, only those with such a value are shuffled, so a small load costs little more than a scan of them.
+        """
+        for attempts_left in reversed(range(_INSERT_ATTEMPTS)):
+            version = self.version()
+            stored = self.read().select(*keys)
+            if narrow_by and estimated_bytes(stored) > estimated_bytes(rows):
+                rows = materialize(rows)
+                stored = stored.join(materialize(rows.select(narrow_by).distinct()), narrow_by, "left_semi")
+            try:
+                return self.append(new_rows_by_key(rows, stored, keys).selectExpr(*rows.columns), version)
+            except FileExistsError:
+                if not attempts_left:
+                    raise
 
     def replace(self, rows: DataFrame, based_on: int) -> None:
         """Swap in new contents. Until that has succeeded, readers see the old ones."""
