@@ -48,14 +48,26 @@ def test_poll_refresh_and_browse(run, tmp_path):
     for match_id in (7, 8):
         (mirror / f"events/{match_id}.json").write_text(json.dumps([{"id": "a"}, {"id": "b"}, {"id": "c"}]))
     assert run("poll", "--lists", str(lists), "--documents-base", str(mirror), "--refetch-incomplete")[0] == 0
-    assert "raw_event_docs: 4 rows inserted" in run("repair-events")[1]
+    assert "raw_event_docs: 3 rows inserted" in run("follow", "events")[1]
+    assert "raw_event_docs: 1 rows inserted" in run("repair-events")[1]
 
 
-def test_commands_over_an_existing_history(run, awkward_dir):
+def test_commands_over_an_existing_history(run, awkward_dir, tmp_path):
     status, printed = run("test", "--history", awkward_dir)
     assert status == 1 and "stg_matches.result accepted_values" in printed
-    status, printed = run("follow", "daily-loads", "--history", awkward_dir)
-    assert status == 0 and "2026-03-02" in printed
+    for command, expected in [
+        (["load-results", "--files", awkward_dir], "raw_matches: "),
+        (["follow", "daily-loads"], "2026-03-02"),
+        (["follow", "delivery-spells", "--error-days", "30"], "first_loaded_at"),
+        (["follow", "scoreboard"], "home_xg"),
+        (["update-form"], "added"),
+        (["merge-corrections", "--files", awkward_dir], "updated"),
+        (["build"], "published"),
+        (["build-xg"], "xg_differential: "),
+        (["export", "--to", str(tmp_path / "export")], "home_away_splits"),
+    ]:
+        status, printed = run(*command)
+        assert status == 0 and expected in printed, command
 
 
 def test_from_one_database_table_to_published_marts(spark, run, monkeypatch):
