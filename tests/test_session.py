@@ -3,6 +3,7 @@
 import pytest
 
 from touchline import session
+from touchline.sources.filesystem import FileSystem
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -11,6 +12,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert f"{shared.removeprefix('file:').rstrip('/')}/touchline-step-" in file
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = session.LoopState()
+    first = state.advance(spark.range(3, numPartitions=1))
+    (first_file,) = first.inputFiles()
+    second = state.advance(first.selectExpr("id + 10 AS id"))
+    assert [row.id for row in second.collect()] == [10, 11, 12]
+    assert not FileSystem(spark, first_file).exists(first_file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

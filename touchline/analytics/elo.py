@@ -15,7 +15,7 @@ from touchline.functions.scoring import is_known_result
 from touchline.models.staging import stg_matches_query
 from touchline.operators.keyed import lookup
 from touchline.operators.sizing import measure_groups
-from touchline.session import materialize
+from touchline.session import LoopState, materialize
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
@@ -92,8 +92,9 @@ def _solve_by_sweeps(games: DataFrame) -> DataFrame:
     )
     pairings = materialize(pairings)
     rated = pairings.withColumns(dict.fromkeys(["home_rating", "away_rating"], F.lit(INITIAL_RATING)))
+    state = LoopState()
     while True:
-        team_days = materialize(_sweep(rated))
+        team_days = state.advance(_sweep(rated))
         if team_days.where(F.col("revision") > TOLERANCE).isEmpty():
             break
         rated = pairings

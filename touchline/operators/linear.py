@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.keyed import lookup
 from touchline.operators.sizing import measure_groups
-from touchline.session import materialize
+from touchline.session import LoopState, materialize
 
 TOLERANCE = 1e-11
 _STEPS_PER_WRITE = 5
@@ -49,6 +49,7 @@ def solve_linear(nodes: DataFrame, links: DataFrame, group: str, rate: float) ->
 
 def _solve_by_joins(nodes: DataFrame, links: DataFrame, group: str, steps: int) -> DataFrame:
     solved = nodes.withColumn("value", F.col("base").cast("double"))
+    state = LoopState()
     for step in range(1, steps + 1):
         sourced = lookup(links, solved.selectExpr(group, "node AS source", "value"), [group, "source"])
         inflows = sourced.groupBy(group, "node").agg(F.expr("sum(weight * value) AS inflow"))
@@ -57,5 +58,5 @@ def _solve_by_joins(nodes: DataFrame, links: DataFrame, group: str, steps: int)
         )
         # The steps between two writes form one query, within which the links are shuffled only once.
         if step % _STEPS_PER_WRITE == 0:
-            solved = materialize(solved)
+            solved = state.advance(solved)
     return solved

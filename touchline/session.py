@@ -1,14 +1,13 @@
 """Session settings, the shared scratch folder, and running independent Spark jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.filesystem import FileSystem
+from touchline.sources.filesystem import TemporaryFolder
 
 # Results depend on these. The JSON feeds repeat a key now and then, and the last one counts.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -76,33 +75,50 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach and that lasts as long as the application.
-
-    It lies under `spark.checkpoint.dir`. Only a single-process session may leave that unset.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a single-process session may leave that unset."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_single_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-        shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/touchline-{purpose}-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not is_single_process(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that every executor can reach and that lasts as long as the application."""
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back.
+    """Write rows to a scratch folder and read them back.
 
     Use it for a result that is read more than once. It cuts the lineage in a way that survives lost
     executors, and gives Spark the true size, by which it decides whether a join may broadcast.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class LoopState:
+    """The state of an iterative method, materialized step by step in the room of two steps."""
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state and return it. The state before it can no longer be read."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, shared_folder(spark), "loop")
+        stored = _write_and_read(rows, self._folder.path)
+        if previous:
+            previous.remove_now()
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -1,5 +1,6 @@
 """Folder operations on whichever Hadoop file system holds a path."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,6 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that must not exist yet, and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self.make_folder(folder)
-        self._hadoop.deleteOnExit(self._path(folder))
-
     def move_folder(self, source: str, target: str) -> None:
         """Rename a folder to a name that must still be free."""
         # If the target appears after the check, Hadoop moves the source inside it and reports success.
@@ -49,3 +43,16 @@ class FileSystem:
         moved = not self.exists(target) and self._hadoop.rename(self._path(source), self._path(target))
         if not moved or self.exists(nested):
             raise FileExistsError(f"{target} could not be claimed; another job may have written it first")
+
+
+class TemporaryFolder(FileSystem):
+    """A new folder with a random name, removed when the application ends. The library removes nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/touchline-{purpose}-{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+        self._hadoop.deleteOnExit(self._path(self.path))
+
+    def remove_now(self) -> None:
+        self._hadoop.delete(self._path(self.path), True)
