@@ -1,4 +1,4 @@
-"""Find the library's ready-made queries: the functions `<name>_query(spark, data_dir)`."""
+"""Find the warehouse's ready-made queries: the functions `<name>_query(spark, data_dir)`."""
 
 import importlib
 import pkgutil
@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import touchline
+from touchline import analytics, learning, models, plans, quality, sources
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,8 +14,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries() -> dict[str, Query]:
     """Every query by name, in alphabetical order."""
     found = {}
-    for module in pkgutil.walk_packages(touchline.__path__, "touchline."):
-        for name, value in vars(importlib.import_module(module.name)).items():
-            if name.endswith("_query") and not name.startswith("_"):
-                found[name.removesuffix("_query")] = value
+    for package in (sources, models, plans, quality, analytics, learning):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, value in vars(importlib.import_module(module.name)).items():
+                if name.endswith("_query") and not name.startswith("_"):
+                    found[name.removesuffix("_query")] = value
     return dict(sorted(found.items()))

@@ -1,8 +1,10 @@
 """Session settings, the shared scratch folder, and running independent Spark jobs side by side."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ DEFAULT_SETTINGS = {
 }
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def build_session(app_name: str = "touchline") -> SparkSession:
@@ -82,13 +87,37 @@ def shared_folder(spark: SparkSession) -> str:
         return shared
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "session").path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach and that lasts as long as the application."""
-    return TemporaryFolder(spark, shared_folder(spark), purpose).path
+    """Make a new folder that every executor can reach. It lasts until its `scratch_scope` or the application ends."""
+    return _new_folder(spark, purpose).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block, or a function decorated with this, made when it ends."""
+    folders = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove_now()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -100,6 +129,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a computation of several steps returns, and free all that its steps stored."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        return _write_and_read(compute(), folder)
+
+
 class LoopState:
     """The state of an iterative method, materialized step by step in the room of two steps."""
 
@@ -109,13 +145,19 @@ class LoopState:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state and return it. The state before it can no longer be read."""
         spark, previous = rows.sparkSession, self._folder
-        self._folder = TemporaryFolder(spark, shared_folder(spark), "loop")
+        self._folder = _new_folder(spark, "loop")
         stored = _write_and_read(rows, self._folder.path)
         if previous:
             previous.remove_now()
         return stored
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -124,5 +166,5 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs; return their results or raise the first error."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
