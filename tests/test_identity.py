@@ -10,6 +10,7 @@ from touchline.models.staging import stg_matches
 from touchline.quality.identity import team_identity_resolution, team_identity_resolution_query
 
 NORTH = ["Ashford Town", "Ashford Down", "Birchwood Rovers", "Cedarville"]
+WEST = ["Leeds United", "Stoke City", "Derby", "Wolverhampton Wanderers", "Manchester United", "Manchester City"]
 LEAGUES = {
     ("N1", "2324"): [*NORTH, "Elmstead"],
     ("N2", "2324"): ["Millers", "Firbank", "Gorsehill", "Hazelmere"],
@@ -17,10 +18,15 @@ LEAGUES = {
     ("N2", "2425"): ["Elmstead", "Firbank", "Gorsehill", "Hazelmere"],
     ("S1", "2324"): ["Millers", "Oakridge", "Pinefield", "Rowanton"],
     ("S1", "2425"): ["Millers", "Oakridge", "Pinefield", "Rowanton"],
+    ("W1", "2324"): [*WEST, "Thornbury Rovers", "Larchmont", "Alder City"],
+    ("W1", "2425"): [*WEST, "Thornbury Rov.", "Larchmont", "Aspen Celtic"],
+    ("W1", "2526"): [*WEST, "Thornbury Rov.", "Larhcmont", "Aspen Celtic"],
 }
 STRAYS = {
     ("N1", "2324"): ["BIRCHWOOD  ROVERS ", "Birchwood Rove.", "Cedarvile", "Cedraville", "Ashford Gown", "Birchwood"],
     ("S1", "2425"): ["Milllers"],
+    ("W1", "2324"): ["Leeds", "Stoke", "Derbby", "Wolverh.", "Man United", "Manchester Utd", "Manchester", "Luton", ""],
+    ("W1", "2425"): ["Thornbury"],
     ("CUP", "2425"): ["Millers", "Oakridge", "Pinefeld", "Rowanten", "Yewtree Amateurs"],
 }
 
@@ -44,8 +50,20 @@ def entries(spark) -> dict:
         (("CUP", "2425", "Pinefeld"), "Pinefield", "mistyped"),
         (("CUP", "2425", "Oakridge"), "Oakridge", "exactly"),
         (("N1", "2324", "Ashford Down"), "Ashford Down", "exactly"),
-        (("N1", "2324", "Ashford Gown"), "Ashford Gown", "exactly"),
+        (("N1", "2324", "Ashford Gown"), "Ashford Gown", "unresolved"),
         (("CUP", "2425", "Rowanten"), "Rowanten", "exactly"),
+        (("W1", "2324", "Leeds"), "Leeds United", "shortened"),
+        (("W1", "2324", "Stoke"), "Stoke City", "shortened"),
+        (("W1", "2324", "Derbby"), "Derby", "mistyped"),
+        (("W1", "2324", "Wolverh."), "Wolverhampton Wanderers", "shortened"),
+        (("W1", "2324", "Man United"), "Manchester United", "shortened"),
+        (("W1", "2324", "Manchester Utd"), "Manchester United", "shortened"),
+        (("W1", "2324", "Manchester"), "Manchester", "unresolved"),
+        (("W1", "2324", "Luton"), "Luton", "unresolved"),
+        (("W1", "2425", "Thornbury Rov."), "Thornbury Rovers", "shortened"),
+        (("W1", "2425", "Thornbury"), "Thornbury Rovers", "shortened"),
+        (("W1", "2526", "Larhcmont"), "Larchmont", "mistyped"),
+        (("W1", "2425", "Aspen Celtic"), "Aspen Celtic", "exactly"),
     ],
 )
 def test_a_slip_is_corrected_only_if_one_club_can_be_meant(entries, entry, club_name, spelled):
@@ -58,9 +76,9 @@ def test_namesakes_are_told_apart_and_followed_through_a_promotion(entries):
     northern = {entries[key].club_id for key in [("N2", "2324", "Millers"), ("N1", "2425", "Millers")]}
     southern = {row.club_id for row in entries.values() if row.division == "S1" and row.club_name == "Millers"}
     assert len(northern) == len(southern) == 1
-    assert len(northern | southern | {None}) == 3
+    assert len(northern | southern | {entries["CUP", "2425", "Millers"].club_id, None}) == 4
     assert entries["S1", "2425", "Milllers"].name_use == "shared"
-    assert entries["CUP", "2425", "Millers"][4:] == (None, "Millers", "exactly", "ambiguous")
+    assert entries["CUP", "2425", "Millers"][5:] == ("Millers", "exactly", "ambiguous")
 
 
 def test_every_name_in_every_division_and_season_gets_one_row(spark, awkward_dir):

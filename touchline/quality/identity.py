@@ -1,8 +1,9 @@
 """Give each real club one identity, although the results feed has names and no ids.
 
 The evidence is the shape of a league: a club fills one seat in one league division per season, and plays
-about as often as the others there. So a spelling that never fills a seat but is one slip away from one that
-does is a typo, and a spelling that fills two seats in the same season belongs to more than one club.
+about as often as the others there. So a spelling that never fills a seat but resembles just one that does is a
+slip or a short form; a seat that ends as a similarly spelled one begins is the same club; and a spelling that
+fills two seats in the same season belongs to more than one club.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,95 +18,163 @@ from touchline.session import materialize, run_together
 
 _ENTRY = [*DIVISION_SEASON, "spelling"]
 
-# In a shorter name a single slip already makes another plausible name.
-SHORTEST_CORRECTABLE = 6
-
-# The variants of a spelling, as hashes so that a long name's list stays short.
-_ONE_CHARACTER_DROPPED = "transform(sequence(1, len(spelling)), i -> xxhash64(overlay(spelling, '', i, 1)))"
-_ABBREVIATIONS = "transform(sequence(len(spelling) div 2, len(spelling)), n -> xxhash64(left(spelling, n) || '.'))"
-_LEADING_WORDS = "transform(split(spelling, ' '), (word, i) -> xxhash64(substring_index(spelling, ' ', i + 1)))"
+_ONE_CHARACTER_DROPPED = "transform(split(spelling, ''), (letter, i) -> xxhash64(overlay(spelling, '', i + 1, 1)))"
+_CUT_WITH_A_DOT = "transform(split(spelling, ''), (letter, i) -> xxhash64(left(spelling, i + 1) || '.'))"
+_INITIALS = "transform(split(spelling, ' '), word -> left(word, 1))"
+# Two spellings that resemble each other share one of these keys, so only those that do are ever compared. The keys
+# are hashes, so that a long name's list stays short.
+_LIKENESS_KEYS = f"""array_distinct(
+    array_append({_ONE_CHARACTER_DROPPED}, xxhash64(spelling))
+    || transform({_INITIALS}, (initial, i) -> xxhash64(slice({_INITIALS}, 1, i + 1)))
+)"""
 
 
 def team_identity_resolution(matches: DataFrame) -> DataFrame:
     """The club behind every name, per division and season; join it to matches on those three columns.
 
     `spelled` says how the name relates to `club_name`: 'exactly', 'case_or_spacing', 'shortened' or 'mistyped'.
-    `name_use` is 'own' if one club has that name, 'shared' if several do and this is one of them, and
-    'ambiguous' if nothing says which of them it is, as in a cup; only then is `club_id` null.
+    It is 'unresolved', and the name stays a club of its own, if it is no regular of its league or could stand
+    for several clubs. `name_use` is 'own' if one club has that name, 'shared' if several do and this is one of
+    them, and 'ambiguous' if nothing says which of them it is, as in a cup; that entrant gets an id of its own.
     A club with a name of its own keeps that name's `dim_teams` key as its id.
     """
     names = named_sides(matches).groupBy(*DIVISION_SEASON, F.col("team").alias("team_name"))
     names = materialize(names.agg(F.count("*").alias("appearances")).withColumn("spelling", fold_name("team_name")))
-    entries = names.groupBy(*_ENTRY).agg(F.sum("appearances").alias("appearances"))
-    seats = materialize(_league_seats(entries))
+    entries = materialize(_with_seats(names.groupBy(*_ENTRY).agg(F.sum("appearances").alias("appearances"))))
+    seats = entries.where("seated").select(*_ENTRY)
     doubly_seated = seats.groupBy("spelling", "source_season").count().where("count > 1")
     shared = materialize(doubly_seated.select("spelling").distinct())
-    corrections, namesakes = run_together(
-        matches.sparkSession, lambda: materialize(_corrections(entries, seats)), lambda: _namesakes(seats, shared)
+    corrections, respellings, namesakes = run_together(
+        matches.sparkSession,
+        lambda: materialize(_corrections(entries, seats)),
+        lambda: materialize(_respellings(lookup(seats, shared, ["spelling"], "left_anti"))),
+        lambda: _namesakes(seats, shared),
     )
 
-    corrected = lookup(names, corrections, _ENTRY).withColumn("spelling", F.coalesce("meant", "spelling"))
+    corrected = lookup(names, corrections, _ENTRY).withColumns(
+        {"written": F.col("spelling"), "spelling": F.coalesce("meant", "spelling")}
+    )
+    settled = lookup(corrected, respellings, ["spelling"]).withColumn("spelling", F.coalesce("usual", "spelling"))
     club_names = names.groupBy("spelling", "team_name").agg(F.sum("appearances").alias("appearances"))
     club_names = club_names.groupBy("spelling").agg(preferred_name().alias("club_name"))
     clubs = lookup(club_names, shared.withColumn("shared", F.lit(True)), ["spelling"])
-    resolved = lookup(lookup(corrected, clubs, ["spelling"]), namesakes, _ENTRY)
+    resolved = lookup(lookup(settled, clubs, ["spelling"]), namesakes, _ENTRY)
+    entrant = f"to_json(array({', '.join(DIVISION_SEASON)}))"
     return resolved.selectExpr(
         *DIVISION_SEASON,
         "team_name",
         "appearances",
-        "md5(if(shared, concat(club_name, ' ', origin), club_name)) AS club_id",
+        f"md5(if(shared, concat(club_name, ' ', coalesce(origin, {entrant})), club_name)) AS club_id",
         "club_name",
-        """CASE
-            WHEN meant IS NULL THEN if(team_name = club_name, 'exactly', 'case_or_spacing')
-            WHEN abbreviated THEN 'shortened'
+        f"""CASE
+            WHEN unresolved THEN 'unresolved'
+            WHEN written = spelling THEN if(team_name = club_name, 'exactly', 'case_or_spacing')
+            WHEN {_abbreviates("written", "spelling")} THEN 'shortened'
             ELSE 'mistyped'
         END AS spelled""",
         "CASE WHEN shared IS NULL THEN 'own' WHEN origin IS NULL THEN 'ambiguous' ELSE 'shared' END AS name_use",
     )
 
 
-def _league_seats(entries: DataFrame) -> DataFrame:
-    """The entries that are regular members of a league, where a typical team meets a good part of the field."""
+def _abbreviates(short: str, full: str) -> str:
+    """SQL for whether `short` is `full` with words cut or contracted, or its last words left out.
+
+    A short word has the initial of the full one and some of its other letters in order, as in 'man utd.'. A
+    single missing letter without a dot is a slip instead.
+    """
+    letters_in_order = """aggregate(split(rtrim('.', word), ''), 0, (at, letter) -> nullif(
+        if(at IS NULL, 0, locate(letter, whole, at + 1)), 0)) IS NOT NULL"""
+    fits = f"word IS NULL OR left(word, 1) <=> left(whole, 1) AND {letters_in_order}"
+    word_by_word = f"zip_with(split({short}, ' '), split({full}, ' '), (word, whole) -> {fits})"
+    is_shorter = f"len(replace({short}, '.')) + if(contains({short}, '.'), 0, 1) < len({full})"
+    return f"({is_shorter} AND array_min({word_by_word}))"
+
+
+def _one_slip_apart(one: str, other: str) -> str:
+    """SQL for whether a character was dropped, added, changed or moved."""
+    same_letters = f"sort_array(split({one}, '')) = sort_array(split({other}, ''))"
+    return f"(levenshtein({one}, {other}, 2) = if({same_letters}, 2, 1))"
+
+
+def _with_seats(entries: DataFrame) -> DataFrame:
+    """Add whether an entry is `in_league`, where a typical team meets a good part of the field, and `seated` there."""
     seasons = entries.groupBy(*DIVISION_SEASON).agg(
         F.count("*").alias("field"), F.median("appearances").alias("typical")
     )
     leagues = seasons.where("typical >= 3 AND 4 * typical >= field").select("division").distinct()
-    in_leagues = lookup(entries, lookup(seasons, leagues, ["division"], "left_semi"), DIVISION_SEASON, "inner")
-    return in_leagues.where("appearances >= 2 AND 3 * appearances >= typical").select(*_ENTRY)
+    return lookup(entries, lookup(seasons, leagues, ["division"], "left_semi"), DIVISION_SEASON).selectExpr(
+        *_ENTRY,
+        "typical IS NOT NULL AS in_league",
+        "(appearances >= 2 AND 3 * appearances >= typical) IS TRUE AS seated",
+    )
 
 
 def _corrections(entries: DataFrame, seats: DataFrame) -> DataFrame:
-    """For entries whose spelling has no seat anywhere, the one seated spelling that was `meant`, if any.
+    """For entries whose spelling has no seat anywhere, the one seated spelling that was `meant`, or `unresolved`.
 
-    Names are never compared in pairs. Both sides list keys, such as the name with one character dropped, and
-    each key is reduced to its least and greatest owner before the join; if those differ, it is ambiguous.
-    Within a division and season any single slip counts, and so do dropped last words. Elsewhere, as in a cup,
-    similar names are usually different clubs, so only a dropped character or an abbreviation does.
+    Within a division and season any single slip or short form counts. Elsewhere, as in a cup, similar names are
+    usually different clubs, so only a dropped character or a cut with a dot does. There each key is reduced to
+    its least and greatest owner before the join, since it may have very many; if those differ, it is ambiguous.
     """
-    long_enough = F.length("spelling") >= SHORTEST_CORRECTABLE
-    seated = seats.where(long_enough).select("spelling").distinct()
-    strays = materialize(lookup(entries.where(long_enough), seated, ["spelling"], "left_anti"))
-    with_strays = strays.select(*DIVISION_SEASON).distinct()
-    neighbours = lookup(seats.where(long_enough), with_strays, DIVISION_SEASON, "left_semi")
-    here = f"to_json(array({', '.join(DIVISION_SEASON)})) AS scope"
-    near = f"explode(array_append({_ONE_CHARACTER_DROPPED}, xxhash64(spelling))) AS key"
-    shortened = f"{_ONE_CHARACTER_DROPPED} || {_ABBREVIATIONS}"
-
-    offers = neighbours.selectExpr("spelling", here, f"explode({shortened} || {_LEADING_WORDS}) AS key").union(
-        seated.selectExpr("spelling", "'anywhere'", f"explode({shortened})")
-    )
-    probes = strays.selectExpr(*_ENTRY, here, near).union(
-        strays.selectExpr(*_ENTRY, "'anywhere'", "xxhash64(spelling)")
+    seated = seats.select("spelling").distinct()
+    strays = materialize(lookup(entries.where("spelling != ''"), seated, ["spelling"], "left_anti"))
+    neighbours = lookup(seats, strays.select(*DIVISION_SEASON).distinct(), DIVISION_SEASON, "left_semi")
+    here = _sharing_a_key(strays.select(*_ENTRY), neighbours, DIVISION_SEASON)
+    here = here.where(f"{_one_slip_apart('spelling', 'other')} OR {_abbreviates('spelling', 'other')}")
+
+    probes = strays.withColumn("key", F.xxhash64("spelling"))
+    offers = seated.selectExpr("spelling", f"explode({_ONE_CHARACTER_DROPPED} || {_CUT_WITH_A_DOT}) AS key")
+    owners = lookup(offers, probes.select("key").distinct(), ["key"], "left_semi").groupBy("key")
+    elsewhere = lookup(probes, owners.agg(F.expr("array(min(spelling), max(spelling)) AS owners")), ["key"], "inner")
+
+    candidates = here.selectExpr(*_ENTRY, "other", "false AS elsewhere").union(
+        elsewhere.selectExpr(*_ENTRY, "explode(owners)", "true")
     )
-    wanted = lookup(offers, probes.select("scope", "key").distinct(), ["scope", "key"], "left_semi")
-    owners = wanted.groupBy("scope", "key").agg(F.expr("min(spelling) AS least"), F.expr("max(spelling) AS greatest"))
-    found = (
-        lookup(probes, owners, ["scope", "key"], "inner")
-        .groupBy(*_ENTRY, F.expr("scope = 'anywhere' AS elsewhere"))
-        .agg(F.expr("if(min(least) = max(greatest), min(least), NULL) AS meant"))
+    the_only_one = F.expr("if(min(other) = max(other), min(other), NULL) AS meant")
+    found = candidates.groupBy(*_ENTRY, "elsewhere").agg(the_only_one)
+    nearest = found.groupBy(*_ENTRY).agg(F.min_by("meant", "elsewhere").alias("meant"), F.lit(True).alias("resembles"))
+    unresolved = "meant IS NULL AND (in_league OR resembles) AS unresolved"
+    return lookup(strays, nearest, _ENTRY).selectExpr(*_ENTRY, "meant", unresolved)
+
+
+def _sharing_a_key(ones: DataFrame, others: DataFrame, scope: list[str]) -> DataFrame:
+    """Each `spelling` with every `other` of its scope that has one of its likeness keys. A league bounds those."""
+    ones, others = (rows.withColumn("key", F.explode(F.expr(_LIKENESS_KEYS))) for rows in (ones, others))
+    return lookup(ones, others.withColumnRenamed("spelling", "other"), [*scope, "key"], "inner").drop("key").distinct()
+
+
+def _with_years(seats: DataFrame) -> DataFrame:
+    # A season code such as 1920 holds the years in which the season begins and ends.
+    return seats.withColumns({"begins": F.expr("left(source_season, 2)"), "ends": F.expr("right(source_season, 2)")})
+
+
+def _respellings(seats: DataFrame) -> DataFrame:
+    """The `usual` spelling of each seated spelling that stands for the same club as another.
+
+    One spelling continues another if it enters a division from nowhere in the summer in which that vanishes
+    from it, the two resemble each other, neither has a second such candidate, and they never play in one season.
+    """
+    seats = _with_years(seats)
+    leaving, entering = (seats.selectExpr("spelling", "division", f"{year} AS summer") for year in ("ends", "begins"))
+    vanished, appeared = (
+        lookup(these, those.drop("division"), ["spelling", "summer"], "left_anti")
+        for these, those in ((leaving, entering), (entering, leaving))
     )
-    nearest = found.groupBy(*_ENTRY).agg(F.min_by("meant", "elsewhere").alias("meant"))
-    return nearest.withColumn("abbreviated", F.expr("endswith(spelling, '.') OR startswith(meant, spelling || ' ')"))
+    shortened = f"CASE WHEN {_abbreviates('a', 'b')} THEN a WHEN {_abbreviates('b', 'a')} THEN b END AS shortened"
+    pairs = _sharing_a_key(vanished, appeared, ["division", "summer"])
+    pairs = pairs.selectExpr("summer", "spelling AS a", "other AS b").selectExpr("*", shortened)
+    alike = pairs.where(f"shortened IS NOT NULL OR {_one_slip_apart('a', 'b')}")
+    options = {f"{end}_options": F.count("*").over(Window.partitionBy("summer", end)) for end in ("a", "b")}
+    sole = materialize(alike.withColumns(options).where("a_options = 1 AND b_options = 1"))
+    seasons_of_a, seasons_of_b = (seats.selectExpr(f"spelling AS {end}", "source_season") for end in ("a", "b"))
+    side_by_side = sole.join(seasons_of_a, "a").join(seasons_of_b, ["b", "source_season"]).select("a", "b")
+    links = materialize(sole.join(side_by_side, ["a", "b"], "left_anti"))
+
+    short_forms = links.selectExpr("shortened AS spelling", "true AS is_short").distinct()
+    members = connected_components(links.select("a", "b")).toDF("spelling", "club")
+    members = members.join(seats.groupBy("spelling").count(), "spelling").join(short_forms, "spelling", "left")
+    best_first = Window.partitionBy("club").orderBy(F.asc_nulls_first("is_short"), F.desc("count"), "spelling")
+    return members.select("spelling", F.first("spelling").over(best_first).alias("usual"))
 
 
 def _namesakes(seats: DataFrame, shared: DataFrame) -> DataFrame:
@@ -114,10 +183,8 @@ def _namesakes(seats: DataFrame, shared: DataFrame) -> DataFrame:
     Consecutive seasons in a division are one stint of one club. A stint continues another if it begins as that
     ends, other clubs have moved between the two divisions, and neither stint has a second such candidate.
     """
-    # A season code such as 1920 holds the years in which the season begins and ends.
     by_season = Window.partitionBy("spelling", "division").orderBy("source_season")
-    seats = seats.withColumns({"begins": F.expr("left(source_season, 2)"), "ends": F.expr("right(source_season, 2)")})
-    marked = seats.withColumns(
+    marked = _with_years(seats).withColumns(
         {
             "arrives": ~F.lag("ends").over(by_season).eqNullSafe(F.col("begins")),
             "leaves": ~F.lead("begins").over(by_season).eqNullSafe(F.col("ends")),
