@@ -4,11 +4,13 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, run_definition
 from tests.made_up import frame, raw_match
-from touchline.learning.forecasts import TRAIN_BEFORE, match_goals_model, match_result_model
+from touchline.learning.fitting import fit_linear
+from touchline.learning.forecasts import TRAIN_BEFORE, match_goals_model, match_result_model, team_records
 from touchline.learning.shots import HOLD_OUT_FROM, shot_xg_model
 from touchline.learning.styles import STYLE_MEASURES, team_style_clusters
 from touchline.models.staging import stg_matches, stg_matches_query
@@ -42,6 +44,20 @@ def test_goal_forecasts_beat_the_training_means(matches):
     assert ((goals - predicted) ** 2).mean() < 0.97 * ((goals - means) ** 2).mean()
 
 
+def test_a_freak_score_counts_in_full(spark):
+    rows = [raw_match("1/1/2024", "Ash", "Birch", "31-0"), raw_match("2/1/2024", "Ash", "Birch")]
+    record = team_records(stg_matches(frame(spark, "raw_matches", rows))).where("team = 'Ash' AND day(match_date) = 2")
+    weight = np.exp(-1 / 500)
+    assert record.first().attack == pytest.approx((31 * weight + 8 * 1.35) / (weight + 8))
+
+
+def test_a_fit_sees_tiny_differences_and_every_category_apart(spark):
+    columns = ["id % 7 * 1e-4 AS x", "string(id % 300) AS kind", "id % 7 + id % 300 AS label"]
+    examples = spark.range(1200).selectExpr(*columns)
+    model = fit_linear(LinearRegression(solver="normal"), examples, ["x"], [0], categories=["kind"])
+    assert model.transform(examples).selectExpr("max(abs(prediction - label))").first()[0] < 1e-3
+
+
 @pytest.mark.parametrize("model", [match_result_model, match_goals_model])
 def test_forecasts_ignore_results_from_the_match_day_on(spark, data_root, model):
     original = stg_matches_query(spark, str(data_root / "sf0.001"))

@@ -1,52 +1,46 @@
-"""Fit a linear MLlib model to any number of examples with a single pass over them."""
+"""Fit a linear MLlib model to all examples, on exactly the values that it will score."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import materialize
-
-_CATEGORY_SLOTS = 128
 _PRIOR_WEIGHT = 0.5
 _LEAST_PROBABILITY = 1e-6
 
 
-def fit_on_grid(
+def fit_linear(
     estimator: Estimator,
     examples: DataFrame,
-    steps: Mapping[str, float],
+    numbers: Sequence[str],
     prior_labels: Sequence[int],
     categories: Sequence[str] = (),
 ) -> PipelineModel:
-    """Fit `label` to the numeric columns in `steps` and the text columns in `categories`.
+    """Fit `label` to the numeric columns in `numbers` and the text columns in `categories`.
 
-    Each number is snapped to a multiple of its step and equal examples become one weighted row, so the
-    optimizer's many passes read a table whose size depends on the grid and not on the data. Half an example
+    Each value of a category is a feature of its own; one never seen, or a null, adds nothing. Half an example
     of each prior label is added, so that a model exists even if some label, or every label, is missing.
+    The optimizer makes several passes, so the examples should be cheap to read.
     """
-    snapped = examples.select(
-        *[F.expr(f"rint({name} / {step}) * {step} AS {name}") for name, step in steps.items()],
-        *categories,
-        F.col("label").cast("double"),
-        F.lit(1.0).alias("weight"),
-    )
+    observed = examples.select(*numbers, *categories, F.col("label").cast("double"), F.lit(1.0).alias("weight"))
     prior = examples.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(0.0).alias(name) for name in steps],
+        *[F.lit(0.0).alias(name) for name in numbers],
+        *[F.lit("").alias(name) for name in categories],
         F.explode(F.lit([float(label) for label in prior_labels])).alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    cells = snapped.unionByName(prior, allowMissingColumns=True).groupBy(*steps, *categories, "label")
-    grid = materialize(cells.agg(F.sum("weight").alias("weight")))
-
-    encoders = [VectorAssembler(inputCols=[*steps, *(["hashed"] if categories else [])], outputCol="features")]
-    if categories:
-        encoders.insert(0, FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=_CATEGORY_SLOTS))
-    model = estimator.fit(PipelineModel(encoders).transform(grid), {estimator.weightCol: "weight"})
-    return PipelineModel([*encoders, model])
+    stages = []
+    for name in categories:
+        # MLlib names a feature by its value, and refuses an empty name.
+        stages.append(SQLTransformer(statement=f"SELECT *, '=' || {name} AS {name}_named FROM __THIS__"))
+        stages.append(StringIndexer(inputCol=f"{name}_named", outputCol=f"{name}_no", handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"{name}_no", outputCol=f"{name}_flags"))
+    inputs = [*numbers, *(f"{name}_flags" for name in categories)]
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), estimator.copy({estimator.weightCol: "weight"})]
+    return Pipeline(stages=stages).fit(observed.unionByName(prior))
 
 
 def probability_of(label: int, labels: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.scoring import RESULT_CODES, is_known_result
-from touchline.learning.fitting import fit_on_grid, probability_of
+from touchline.learning.fitting import fit_linear, probability_of
 from touchline.models.staging import placeable, stg_matches_query, team_sides
 from touchline.operators.keyed import lookup
 from touchline.session import materialize
@@ -20,8 +20,8 @@ MEMORY_DAYS = 500
 # Every record starts as if the team had played this many matches at the typical rates below.
 PRIOR_MATCHES = 8
 TYPICAL_RATES = {"attack": 1.35, "leak": 1.35, "yield": 1.37}
-# A freak or mistyped score counts as no more goals than this.
-MOST_GOALS = 10
+# A forecast's logarithm bends smoothly towards this bound, so it stays finite whatever scores were recorded.
+_LOG_GOALS_BOUND = 100
 
 _FIXTURE = ["match_id", "match_date", "home_team", "away_team"]
 
@@ -33,8 +33,8 @@ def team_records(matches: DataFrame) -> DataFrame:
     """
     scored = F.expr("goals_for >= 0 AND goals_against >= 0")
     observed = {
-        "attack": F.when(scored, F.least("goals_for", F.lit(MOST_GOALS))),
-        "leak": F.when(scored, F.least("goals_against", F.lit(MOST_GOALS))),
+        "attack": F.when(scored, F.col("goals_for")),
+        "leak": F.when(scored, F.col("goals_against")),
         "yield": F.when(is_known_result(), F.col("points")),
     }
     days = (
@@ -84,10 +84,10 @@ def match_result_model(matches: DataFrame, train_before: date = TRAIN_BEFORE) ->
         }
     )
     earlier = F.col("match_date") < train_before
-    model = fit_on_grid(
+    model = fit_linear(
         LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-5),
         examples.where(earlier),
-        steps={"goal_edge": 0.05, "points_edge": 0.1, "openness": 0.05},
+        numbers=["goal_edge", "points_edge", "openness"],
         prior_labels=range(len(RESULT_CODES)),
     )
     chances = [probability_of(label, 3).alias(name) for label, name in enumerate(("p_home", "p_draw", "p_away"))]
@@ -108,22 +108,23 @@ def match_goals_model(matches: DataFrame, train_before: date = TRAIN_BEFORE) ->
                 "at_home": F.lit(float(side == "home")),
                 "threat": F.expr(f"ln({side}_attack * {other}_leak)"),
                 "counter_threat": F.expr(f"ln({other}_attack * {side}_leak)"),
-                "label": F.expr(f"least({side}_goals, {MOST_GOALS})"),
+                "label": F.col(f"{side}_goals"),
             }
         )
 
     earlier = F.col("match_date") < train_before
     training = fixtures.where(earlier)
-    model = fit_on_grid(
-        GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3),
+    model = fit_linear(
+        GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3, linkPredictionCol="log_goals"),
         seen_from(training, "home", "away").union(seen_from(training, "away", "home")),
-        steps={"at_home": 1, "threat": 0.05, "counter_threat": 0.05},
+        numbers=["at_home", "threat", "counter_threat"],
         prior_labels=(1, 2),
     )
     forecasts = fixtures.where(~earlier)
+    goals = F.exp(_LOG_GOALS_BOUND * F.tanh(F.col("log_goals") / _LOG_GOALS_BOUND))
     for side, other in (("home", "away"), ("away", "home")):
         predicted = model.transform(seen_from(forecasts, side, other))
-        forecasts = predicted.select(*forecasts.columns, F.col("prediction").alias(f"predicted_{side}_goals"))
+        forecasts = predicted.select(*forecasts.columns, goals.alias(f"predicted_{side}_goals"))
     return forecasts.select(*scored.columns, "predicted_home_goals", "predicted_away_goals")
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.learning.fitting import fit_on_grid, probability_of
+from touchline.learning.fitting import fit_linear, probability_of
 from touchline.models.documents import events_of_type
 from touchline.schemas import EVENT_KEY
 from touchline.session import materialize
@@ -50,10 +50,10 @@ def shot_xg_model(event_documents: DataFrame, hold_out_from: datetime = HOLD_OUT
     """
     shots = materialize(shot_circumstances(event_documents))
     shots = shots.withColumn("held_out", F.col("ingested_at") >= hold_out_from)
-    model = fit_on_grid(
+    model = fit_linear(
         LogisticRegression(regParam=5e-3, tol=1e-5),
         shots.where("NOT held_out").withColumn("label", F.col("is_goal")),
-        steps={"distance": 0.5, "goal_angle": 0.02, "header": 1, "pressed": 1},
+        numbers=["distance", "goal_angle", "header", "pressed"],
         prior_labels=(0, 1),
         categories=["play_pattern"],
     )
