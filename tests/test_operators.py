@@ -4,13 +4,17 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, final_plan
 from tests.made_up import frame
+from touchline.errors import NotConverged
+from touchline.operators.blocks import map_blocks
 from touchline.operators.checks import Check, evaluate_checks
 from touchline.operators.graph import connected_components
 from touchline.operators.keyed import ascending, lookup, repeat_rows, top_rows_per_key
@@ -106,8 +110,29 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, settings, few_edges)
     assert sorted(nodes for _, nodes in groups.collect()) == [[*range(400)], [*range(1000, 1200)], [2000], [3000, 3001]]
 
 
-def test_linear_systems_are_solved_alike_in_memory_and_by_joins(spark, settings):
-    settings({"spark.touchline.inMemoryRows": 50})
+def test_a_task_holds_whole_blocks_and_few_more_rows_than_one_block_may_have(spark, settings):
+    def describe(rows: pa.Table) -> pa.Table:
+        blocks = rows.group_by("key").aggregate([("id", "count")])
+        return blocks.append_column("held", pa.repeat(len(rows), len(blocks)))
+
+    settings({"spark.touchline.blockRows": 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 37})
+    rows = spark.range(80**2).selectExpr("id", "floor(sqrt(id)) AS key")
+    found = sorted(map_blocks(rows, ["key"], describe, "key bigint, id_count bigint, held bigint").collect())
+    assert [row[:2] for row in found] == [(key, 2 * key + 1) for key in range(80)]
+    assert max(row.held for row in found) < 100 + 159
+
+
+@pytest.mark.parametrize(("block_rows", "failure"), [(100, PythonException), (1, NotConverged)])
+def test_a_linear_system_that_does_not_settle_has_no_result(spark, settings, block_rows, failure):
+    settings({"spark.touchline.blockRows": block_rows, "spark.sql.shuffle.partitions": 1})
+    nodes = frame(spark, "name string, node bigint, base double, scale double", [("a", 1, 1, 2), ("a", 2, 1, 2)])
+    links = frame(spark, "name string, node bigint, source bigint, weight double", [("a", 1, 2, 1), ("a", 2, 1, 1)])
+    with pytest.raises(failure, match="still moved"):
+        solve_linear(nodes, links, "name", rate=1e-20).collect()
+
+
+def test_linear_systems_are_solved_alike_in_one_block_and_in_several(spark, settings):
+    settings({"spark.touchline.blockRows": 50})
     generator = np.random.default_rng(5)
     nodes, links, expected = [], [], {}
     for group, size in [("small", 4), ("also small", 6), ("large", 12)]:

@@ -1,18 +1,21 @@
 """The iterative ratings against small, direct implementations of their definitions."""
 
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import run_definition
-from tests.made_up import frame
+from tests.made_up import frame, raw_match
+from touchline.analytics import elo
 from touchline.analytics.elo import elo_ratings
 from touchline.analytics.passing import pass_centrality_query
 from touchline.analytics.strength import connected_team_groups_query, opponent_adjusted_ratings_query
 from touchline.analytics.threat import expected_threat_grid, expected_threat_grid_query
-from touchline.models.staging import stg_matches_query
+from touchline.models.staging import stg_matches, stg_matches_query
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -52,12 +55,28 @@ def test_elo(spark, folder):
     assert_close(elo_ratings(matches), play_through(matches.collect()), key_length=2)
 
 
-def test_elo_of_divisions_too_large_for_one_task(spark, settings, awkward_dir):
-    settings({"spark.touchline.inMemoryRows": 100})
-    matches = stg_matches_query(spark, awkward_dir)
+def test_elo_cuts_a_hot_division_a_hot_date_and_a_repeated_row_into_bounded_blocks(spark, settings, monkeypatch):
+    def bounded(games: pa.Table) -> pa.Table:
+        if len(games) > 3 * 150:
+            raise OverflowError("a task held too many rows")
+        return replay(games)
+
+    replay, chance = elo._replay, random.Random(4)
+    monkeypatch.setattr(elo, "_replay", bounded)
+    settings({"spark.touchline.blockRows": 150})
+    days = [*chance.choices(range(1, 29), k=500), *[14] * 1000]
+    teams = [*map(str, range(60)), *["Hub"] * 30]
+    rows = [raw_match(f"{day}/2/2024", *chance.sample(teams, 2), ftr=chance.choice("HDA")) for day in days]
+    rows += rows[:1] * 800 + [row | {"div_raw": f"D{number % 20}"} for number, row in enumerate(rows)]
+    matches = stg_matches(frame(spark, "raw_matches", rows))
     assert_close(elo_ratings(matches), play_through(matches.collect()), key_length=2)
 
 
+def test_opponent_adjusted_ratings_of_seasons_cut_into_blocks(spark, settings, awkward_dir):
+    settings({"spark.touchline.blockRows": 200})
+    test_opponent_adjusted_ratings(spark, awkward_dir)
+
+
 def test_opponent_adjusted_ratings(spark, folder):
     sides = [
         ((side["source_season"], side["team"]), (side["source_season"], side["opponent"]), side["points"])

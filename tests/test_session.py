@@ -21,6 +21,17 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not FileSystem(spark, first_file).exists(first_file)
 
 
+def test_a_computation_keeps_its_result_and_frees_its_steps_in_every_thread(spark):
+    def compute():
+        steps.extend(session.run_together(spark, lambda: session.materialize(spark.range(3, numPartitions=1))))
+        return steps[0]
+
+    steps = []
+    assert session.materialize_result(spark, compute).count() == 3
+    (file,) = steps[0].inputFiles()
+    assert not FileSystem(spark, file).exists(file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

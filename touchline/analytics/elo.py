@@ -4,7 +4,7 @@ A date's matches are all weighed by the ratings from before that date, and a tea
 surprise, so the matches of one date are independent and only the dates are sequential.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,27 +13,26 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scoring import is_known_result
 from touchline.models.staging import stg_matches_query
+from touchline.operators.blocks import groups_to_cut, map_blocks, number_tuples, stacked
 from touchline.operators.keyed import lookup
-from touchline.operators.sizing import measure_groups
-from touchline.session import LoopState, materialize
+from touchline.session import LoopState, block_rows, materialize, scratch_folder
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 # A lead of this many rating points means odds of ten to one.
 RATING_SCALE = 400.0
 
-TOLERANCE = 1e-9
-
-_RATINGS = "division string, team string, matches bigint, rating double, peak_rating double"
+_TEAM = ["division", "team"]
+_RATINGS = "division string, team string, matches bigint, rating double, earlier_peak double"
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's final and highest rating in each division that it has played in.
 
-    Divisions that are measured to fit in memory are replayed with numpy, many to a task. Larger ones are
-    spread over the whole cluster and solved by sweeps.
+    A division's dates are cut into as many stages of bounded size as it needs, and a date that is too large by
+    itself into pieces. Stage after stage, all divisions and pieces are replayed side by side, from the ratings
+    that the stage before left. That is exact at every size, and there are never more stages than dates.
     """
-    sizes = measure_groups(matches, "division")
     games = (
         matches.where(is_known_result() & (F.col("home_team") != F.col("away_team")))
         .selectExpr(
@@ -41,104 +40,86 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
             "unix_date(match_date) AS day",
             "home_team",
             "away_team",
+            "1L AS matches",
             "CASE result WHEN 'H' THEN 1D WHEN 'D' THEN 0.5D ELSE 0D END AS home_score",
         )
         .dropna(subset=["division", "day"])
     )
-    ratings = sizes.small_groups(games).applyInArrow(_replay_in_memory, _RATINGS)
-    if sizes.oversized is None:
-        return ratings
-    return ratings.unionByName(_solve_by_sweeps(sizes.large_groups(games)))
-
-
-def _expectation(rating, opposing_rating):
-    """The score that a side is expected to get, for arrays and columns alike."""
-    return 1 / (1 + 10 ** ((opposing_rating - rating) / RATING_SCALE))
+    long = groups_to_cut(matches, "division")
+    in_one_stage = games if long is None else lookup(games, long, ["division"], "left_anti")
+    ratings = _play(in_one_stage.withColumn("piece", F.lit(0)), None)
+    if long is not None:
+        so_far, state = None, LoopState()
+        for stage in _stages(lookup(games, long, ["division"], "left_semi")):
+            so_far = state.advance(_merge(_play(stage, so_far), so_far))
+        ratings = ratings if so_far is None else ratings.unionByName(so_far)
+    return ratings.selectExpr(*_TEAM, "matches", "rating", "greatest(rating, earlier_peak) AS peak_rating")
+
+
+def _stages(games: DataFrame) -> Iterator[DataFrame]:
+    """The games, reduced to weighted pairings and each with its `piece`, one stage after the other."""
+    spark, limit = games.sparkSession, block_rows(games.sparkSession)
+    pairings = games.groupBy("division", "day", "home_team", "away_team")
+    pairings = materialize(pairings.agg(F.count("*").alias("matches"), F.avg("home_score").alias("home_score")))
+    # With one row per day these windows are bounded by the calendar.
+    division = Window.partitionBy("division")
+    before = F.sum("count").over(division.orderBy("day")) - F.col("count")
+    days = pairings.groupBy("division", "day").count()
+    days = days.withColumns({"blocks_before": F.floor(before / limit), "pieces": F.ceil(F.col("count") / limit)})
+    stage = F.dense_rank().over(division.orderBy("blocks_before", "pieces"))
+    schedule = materialize(days.select("division", "day", "pieces", stage.alias("stage")))
+
+    folder = f"{scratch_folder(spark, 'stages')}/rows"
+    piece = F.expr("pmod(hash(home_team, away_team), pieces)")
+    scheduled = lookup(pairings, schedule, ["division", "day"], "inner").withColumn("piece", piece).drop("pieces")
+    scheduled.write.partitionBy("stage").parquet(folder)
+    for number in range(schedule.agg(F.max("stage")).first()[0] or 0):
+        yield spark.read.schema(scheduled.drop("stage").schema).parquet(f"{folder}/stage={number + 1}")
+
+
+def _play(games: DataFrame, so_far: DataFrame | None) -> DataFrame:
+    """One stage's outcome for each team, once for each piece in which it played."""
+    for side in ("home", "away"):
+        if so_far is None:
+            games = games.withColumn(f"{side}_rating", F.lit(INITIAL_RATING))
+        else:
+            going_in = so_far.selectExpr("division", f"team AS {side}_team", f"rating AS {side}_rating")
+            games = lookup(games, going_in, ["division", f"{side}_team"]).fillna(INITIAL_RATING, f"{side}_rating")
+    return map_blocks(games, ["division", "piece"], _replay, _RATINGS)
+
+
+def _merge(played: DataFrame, so_far: DataFrame | None) -> DataFrame:
+    """A team moves by a mean over its matches of a date, and so by the weighted mean of its moves in the pieces."""
+    reports = played.withColumn("weight", F.col("matches"))
+    reports = reports if so_far is None else reports.unionByName(so_far, allowMissingColumns=True)
+    return reports.groupBy(*_TEAM).agg(
+        F.expr("sum(matches) AS matches"),
+        F.expr("coalesce(sum(weight * rating) / sum(weight), max(rating)) AS rating"),
+        F.expr("max(earlier_peak) AS earlier_peak"),
+    )
 
 
-def _replay_in_memory(games: pa.Table) -> pa.Table:
-    """Replay a bundle of divisions side by side, one vector step per date."""
+def _replay(games: pa.Table) -> pa.Table:
+    """Replay some blocks side by side, one vector step per date."""
     games = games.sort_by("day")
-    both_sides = pa.chunked_array(games["home_team"].chunks + games["away_team"].chunks)
-    divisions, names = (texts.dictionary_encode().combine_chunks() for texts in (games["division"], both_sides))
-    shape = (len(divisions.dictionary), len(names.dictionary))
-    codes = np.ravel_multi_index((np.tile(divisions.indices, 2), names.indices), shape)
-    teams, team_no = np.unique(codes, return_inverse=True)
-    new_date = np.flatnonzero(np.diff(games["day"])) + 1
+    divisions, names = stacked(games, "division", "division"), stacked(games, "home_team", "away_team")
+    team_no, examples = number_tuples(divisions, names)
+    rating = stacked(games, "home_rating", "away_rating").to_numpy()[examples]
+    peak, matches = rating.copy(), np.tile(games["matches"].to_numpy(), (2, 1))
 
-    rating = np.full(len(teams), INITIAL_RATING)
-    peak = rating.copy()
-    dates = zip(np.split(team_no.reshape(2, -1), new_date, axis=1), np.split(games["home_score"].to_numpy(), new_date))
-    for sides, home_score in dates:
-        surprise = home_score - _expectation(*rating[sides])
+    new_date = np.flatnonzero(np.diff(games["day"])) + 1
+    columns = (team_no.reshape(2, -1), matches, games["home_score"].to_numpy())
+    for sides, weights, home_score in zip(*(np.split(column, new_date, axis=-1) for column in columns)):
+        home, away = rating[sides]
+        surprise = home_score - 1 / (1 + 10 ** ((away - home) / RATING_SCALE))
         playing, slot = np.unique(sides.ravel(), return_inverse=True)
-        rating[playing] += K_FACTOR * np.bincount(slot, np.concatenate([surprise, -surprise])) / np.bincount(slot)
         peak[playing] = np.maximum(peak[playing], rating[playing])
+        surprises = np.bincount(slot, (weights * [surprise, -surprise]).ravel())
+        rating[playing] += K_FACTOR * surprises / np.bincount(slot, weights.ravel())
 
-    division_no, name_no = np.unravel_index(teams, shape)
-    identity = {"division": divisions.dictionary.take(division_no), "team": names.dictionary.take(name_no)}
-    return pa.table(identity | {"matches": np.bincount(team_no), "rating": rating, "peak_rating": peak})
-
-
-def _solve_by_sweeps(games: DataFrame) -> DataFrame:
-    """Rate divisions of any size by waveform relaxation, which works on all dates at once.
-
-    A sweep replays every team's own history against the ratings that the sweep before gave its opponents.
-    The true ratings are the only ones that a sweep leaves unchanged. An opponent's error reaches a team only
-    thirtyfold weakened per match, so a few dozen sweeps do what would take one job per date in sequence.
-    """
-    pairings = games.groupBy("division", "day", "home_team", "away_team").agg(
-        F.count("*").alias("matches"), F.avg("home_score").alias("home_score")
-    )
-    pairings = materialize(pairings)
-    rated = pairings.withColumns(dict.fromkeys(["home_rating", "away_rating"], F.lit(INITIAL_RATING)))
-    state = LoopState()
-    while True:
-        team_days = state.advance(_sweep(rated))
-        if team_days.where(F.col("revision") > TOLERANCE).isEmpty():
-            break
-        rated = pairings
-        for side in ("home", "away"):
-            going_in = team_days.selectExpr("division", f"team AS {side}_team", "day", f"before AS {side}_rating")
-            rated = lookup(rated, going_in.hint("merge"), ["division", f"{side}_team", "day"])
-    return team_days.groupBy("division", "team").agg(
-        F.sum("matches").alias("matches"),
-        F.max_by("after", "day").alias("rating"),
-        F.greatest(F.max("after"), F.lit(INITIAL_RATING)).alias("peak_rating"),
-    )
-
-
-def _sweep(rated: DataFrame) -> DataFrame:
-    """Per team and playing day, its rating `before` and `after`, and the `revision` of the assumed one."""
-    sides = rated.withColumn("expected", _expectation(F.col("home_rating"), F.col("away_rating"))).selectExpr(
-        "*",
-        """stack(2, home_team, home_rating, home_score - expected, away_team, away_rating, expected - home_score)
-            AS (team, assumed, surprise)""",
-    )
-    # `move` is the day's change at the assumed rating; `pull` is how much less it is per point above that.
-    steepness = K_FACTOR * math.log(10) / RATING_SCALE
-    days = sides.groupBy("division", "team", "day").agg(
-        F.sum("matches").alias("matches"),
-        F.max("assumed").alias("assumed"),
-        F.expr(f"{K_FACTOR} * sum(matches * surprise) / sum(matches) AS move"),
-        F.expr(f"{steepness} * sum(matches * expected * (1 - expected)) / sum(matches) AS pull"),
-    )
-    # With one row per day the window is bounded by the calendar. Adding up the moves ignores the pull; the
-    # correction for it, which fades by the pull of each later day, is a running sum scaled by a running product.
-    history = Window.partitionBy("division", "team").orderBy("day")
-    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
-    running = days.withColumns(
-        {
-            "added_up": INITIAL_RATING + F.sum("move").over(so_far),
-            "fading": F.exp(F.greatest(F.sum(F.log1p(-F.col("pull"))).over(so_far), F.lit(-600))),
-        }
-    )
-    correction = F.col("fading") * F.sum(F.expr("pull * (added_up - move - assumed) / fading")).over(so_far)
-    return (
-        running.withColumn("after", F.col("added_up") - correction)
-        .withColumn("before", F.lag("after", default=INITIAL_RATING).over(history))
-        .selectExpr("division", "team", "day", "matches", "before", "after", "abs(before - assumed) AS revision")
-    )
+    played = np.bincount(team_no, matches.ravel()).astype(np.int64)
+    identity = {"division": divisions.take(examples), "team": names.take(examples)}
+    return pa.table(identity | {"matches": played, "rating": rating, "earlier_peak": peak})
 
 
 def elo_ratings_query(spark: SparkSession, data_dir: str) -> DataFrame:

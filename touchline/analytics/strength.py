@@ -19,15 +19,19 @@ def opponent_adjusted_ratings(matches: DataFrame) -> DataFrame:
     meetings = materialize(
         team_sides(matches.where(is_known_result()).where("home_team != away_team"))
         .groupBy("source_season", F.col("team").alias("node"), F.col("opponent").alias("source"))
-        .agg(F.count("*").alias("weight"), F.sum("points").alias("points"))
+        .agg(F.count("*").alias("weight"), F.sum("points").alias("points"), F.min(F.hash("division")).alias("circle"))
     )
     records = meetings.groupBy("source_season", "node").agg(
-        F.sum("weight").alias("matches"), F.expr("sum(points) / sum(weight) AS points_per_match")
+        F.sum("weight").alias("matches"),
+        F.expr("sum(points) / sum(weight) AS points_per_match"),
+        # The division in which a team meets its most frequent opponent is where most of its links are.
+        F.max_by("circle", "weight").alias("circle"),
     )
     teams = records.withColumns(
         {"base": (1 - SCHEDULE_WEIGHT) * F.col("points_per_match"), "scale": SCHEDULE_WEIGHT / F.col("matches")}
     )
-    return solve_linear(teams, meetings.drop("points"), "source_season", SCHEDULE_WEIGHT).selectExpr(
+    links = meetings.drop("points", "circle")
+    return solve_linear(teams, links, "source_season", SCHEDULE_WEIGHT, near="circle").selectExpr(
         "source_season",
         "node AS team",
         "matches",

@@ -15,3 +15,7 @@ class StaleSource(DataError):
 
 class ChecksFailed(DataError):
     """A declared test failed, or raw cells cannot be typed."""
+
+
+class NotConverged(DataError):
+    """An iterative method did not settle, so it has no result."""

@@ -1,62 +1,88 @@
-"""Solve many sparse systems of the form `value = base + weighted sum of other values` at once."""
+"""Solve many sparse systems of the form `value = base + weighted sum of other values` at once, by block Jacobi."""
 
 import math
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.errors import NotConverged
+from touchline.operators.blocks import groups_to_cut, map_blocks, number_tuples, stacked
 from touchline.operators.keyed import lookup
-from touchline.operators.sizing import measure_groups
-from touchline.session import LoopState, materialize
+from touchline.operators.ordered import with_running_total
+from touchline.session import LoopState, block_rows, materialize
 
-TOLERANCE = 1e-11
-_STEPS_PER_WRITE = 5
+TOLERANCE = 1e-10
 
 
-def solve_linear(nodes: DataFrame, links: DataFrame, group: str, rate: float) -> DataFrame:
+def solve_linear(nodes: DataFrame, links: DataFrame, group: str, rate: float, near: str | None = None) -> DataFrame:
     """Add to each node the `value` that equals `base + scale * sum(weight * value of source)`.
 
     `nodes` has the columns `group`, `node`, `base` and `scale`; `links` has `group`, `node`, `source` and
-    `weight`, and is read twice. The system must be such that each step shrinks the error to `rate` or less.
+    `weight`, and is read twice. Each plain step must shrink the error to `rate` or less, or `NotConverged`
+    is raised.
 
-    Groups that are measured to fit in memory are iterated with numpy, many to a task, at the price of a
-    single shuffle. Larger groups take the same steps as joins, with no limit on their size.
+    A group is cut into as many blocks of bounded size as it needs. Every block is solved with numpy, taking
+    what flows in over its border as given; then the border values are exchanged, until no value moves. Nodes
+    with the same value in the column `near` are kept together, so that few links cross a border.
     """
-    steps = math.ceil(math.log(TOLERANCE) / math.log(rate))
-    sizes = measure_groups(links, group)
-
-    def solve_bundle(bundle_nodes: pd.DataFrame, bundle_links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.MultiIndex.from_frame(bundle_nodes[[group, "node"]])
-        target, source = (
-            index.get_indexer(pd.MultiIndex.from_frame(bundle_links[[group, end]])) for end in ("node", "source")
-        )
-        weight, scale = bundle_links["weight"].to_numpy(float), bundle_nodes["scale"].to_numpy(float)
-        value = base = bundle_nodes["base"].to_numpy(float)
-        for _ in range(steps):
-            value = base + scale * np.bincount(target, weight * value[source], len(base))
-        return bundle_nodes.drop(columns="bundle").assign(value=value)
-
-    # Naming the columns anew tells Spark that they are not those of `nodes`, which often has the same origin.
-    bundles = sizes.small_groups(nodes).cogroup(sizes.small_groups(links.toDF(*links.columns)))
-    solved = bundles.applyInPandas(solve_bundle, nodes.withColumn("value", F.lit(None).cast("double")).schema)
-    if sizes.oversized is None:
-        return solved
-    large_nodes, large_links = (materialize(sizes.large_groups(rows)) for rows in (nodes, links))
-    return solved.unionByName(_solve_by_joins(large_nodes, large_links, group, steps))
-
-
-def _solve_by_joins(nodes: DataFrame, links: DataFrame, group: str, steps: int) -> DataFrame:
-    solved = nodes.withColumn("value", F.col("base").cast("double"))
-    state = LoopState()
-    for step in range(1, steps + 1):
-        sourced = lookup(links, solved.selectExpr(group, "node AS source", "value"), [group, "source"])
-        inflows = sourced.groupBy(group, "node").agg(F.expr("sum(weight * value) AS inflow"))
-        solved = nodes.join(inflows, [group, "node"], "left").selectExpr(
-            *nodes.columns, "base + scale * coalesce(inflow, 0) AS value"
-        )
-        # The steps between two writes form one query, within which the links are shuffled only once.
-        if step % _STEPS_PER_WRITE == 0:
+    steps = 10 + 2 * math.ceil(math.log(TOLERANCE) / math.log(rate))
+    placed, inner, crossing = _cut(nodes, links, group, near)
+    equations = placed.withColumns({"value": F.col("base").cast("double"), "inflow": F.lit(0.0), "change": F.lit(0.0)})
+    solve, schema, state = partial(_solve_blocks, group, steps), equations.schema.toNullable(), LoopState()
+    for exchanges in range(steps):
+        solved = map_blocks(equations.unionByName(inner, allowMissingColumns=True), [group, "piece"], solve, schema)
+        if crossing is not None:
             solved = state.advance(solved)
-    return solved
+        if crossing is None or exchanges and solved.where(F.col("change") > TOLERANCE).isEmpty():
+            return solved.select(*nodes.columns, "value")
+        sourced = lookup(crossing, solved.selectExpr(group, "node AS source", "value"), [group, "source"], "inner")
+        inflows = sourced.groupBy(group, "node").agg(F.expr("sum(weight * value) AS inflow"))
+        equations = lookup(solved.drop("inflow"), inflows, [group, "node"]).fillna(0, "inflow").select(schema.names)
+    raise NotConverged(f"The values still moved after {steps} exchanges.")
+
+
+def _cut(
+    nodes: DataFrame, links: DataFrame, group: str, near: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The nodes with their `piece` of their group, the links inside a piece, and those that cross, if any.
+
+    A hub with more links than a block has room for ends its piece. Nearly all of its links then cross, and
+    those are summed up by a partial aggregate.
+    """
+    large = groups_to_cut(links, group)
+    if large is None:
+        return nodes.withColumn("piece", F.lit(0)), links.withColumn("piece", F.lit(0)), None
+
+    order = [group, near, "node"] if near else [group, "node"]
+    degrees = lookup(links, large, [group], "left_semi").groupBy(group, "node").count()
+    weighed = lookup(lookup(nodes.select(order), large, [group], "left_semi"), degrees, [group, "node"])
+    weighed = materialize(weighed.selectExpr(*order, "coalesce(count, 0) + 1 AS load"))
+    piece = f"(so_far - load) div {block_rows(nodes.sparkSession)} AS piece"
+    pieces = materialize(with_running_total(weighed, order, "load", "so_far").selectExpr(group, "node", piece))
+
+    ends = lookup(lookup(links, pieces, [group, "node"]), pieces.toDF(group, "source", "origin"), [group, "source"])
+    ends = materialize(ends.fillna(0, ["piece", "origin"]))
+    placed = lookup(nodes, pieces, [group, "node"]).fillna(0, "piece")
+    return placed, ends.where("piece = origin").drop("origin"), ends.where("piece != origin").select(links.columns)
+
+
+def _solve_blocks(group: str, steps: int, rows: pa.Table) -> pa.Table:
+    """Iterate some blocks side by side from their present values. Rows with a `weight` are links, the others nodes."""
+    is_link = rows["weight"].is_valid().to_numpy()
+    nodes, weight = rows.filter(~is_link), rows["weight"].drop_null().to_numpy()
+    numbers, examples = number_tuples(stacked(rows, group, group), stacked(rows, "node", "source"))
+    numbers, place = numbers.reshape(2, -1), np.zeros(len(examples), np.int64)
+    place[numbers[0, ~is_link]] = np.arange(len(nodes))
+    target, source = place[numbers[:, is_link]]
+
+    base, scale, inflow, start = (nodes[name].to_numpy().astype(float) for name in ("base", "scale", "inflow", "value"))
+    value = start
+    for _ in range(steps):
+        before, value = value, base + scale * (inflow + np.bincount(target, weight * value[source], len(base)))
+        if np.abs(value - before).max() <= TOLERANCE / 100:
+            solved = {name: nodes[name] for name in nodes.drop_columns(["source", "weight"]).column_names}
+            return pa.table(solved | {"value": value, "change": np.abs(value - start)})
+    raise NotConverged(f"The values of a block still moved after {steps} steps.")

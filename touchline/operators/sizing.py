@@ -1,14 +1,11 @@
 """Measure inputs and groups, so that work is shared out by its real size."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import lookup
-from touchline.session import hot_key_rows, in_memory_rows, materialize, shuffle_partitions
+from touchline.session import hot_key_rows, shuffle_partitions
 
 # As Spark estimates them, which is after decompression.
 _SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
@@ -49,34 +46,3 @@ def is_hot(rows: DataFrame, key: str) -> Column | None:
     hot = hot_keys(rows, key)
     named = [value for value in hot if value is not None]
     return F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(named)) if hot else None
-
-
-@dataclass(frozen=True)
-class GroupSizes:
-    """Which groups fit in a task's memory, and into how many bundles those are packed."""
-
-    key: str
-    bundles: int
-    oversized: DataFrame | None
-
-    def small_groups(self, rows: DataFrame) -> GroupedData:
-        """The rows of the groups that fit, grouped by the new column `bundle`, with a task for each bundle."""
-        if self.oversized is not None:
-            rows = lookup(rows, self.oversized, [self.key], "left_anti")
-        bundled = rows.withColumn("bundle", F.pmod(F.hash(self.key), F.lit(self.bundles)))
-        return bundled.repartitionById(self.bundles, "bundle").groupBy("bundle")
-
-    def large_groups(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.oversized, [self.key], "left_semi")
-
-
-def measure_groups(rows: DataFrame, key: str) -> GroupSizes:
-    """Count the rows of each group and set aside those above `spark.touchline.inMemoryRows`."""
-    spark = rows.sparkSession
-    limit = in_memory_rows(spark)
-    sizes = rows.groupBy(key).count()
-    fits = F.col("count") <= limit
-    small_rows, large_groups = sizes.agg(F.sum(F.when(fits, F.col("count"))), F.count_if(~fits)).first()
-    # Bundles are a quarter full on average, which leaves room for an unlucky hash.
-    bundles = max(spark.sparkContext.defaultParallelism, math.ceil(4 * (small_rows or 0) / limit))
-    return GroupSizes(key, bundles, materialize(sizes.where(~fits).select(key)) if large_groups else None)

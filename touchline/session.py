@@ -18,8 +18,6 @@ REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_SETTINGS = {
     # Split a join's hot partition even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Merge session windows inside each task first, so that a busy key sends on a few windows and not its rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # The feeds compress about fifteenfold. So a file's size says too little about what is safe to broadcast,
     # and even a small file is worth several tasks.
     "spark.sql.sources.fileCompressionFactor": "15",
@@ -66,9 +64,14 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.touchline.hotKeyRows", "50000"))
 
 
-def in_memory_rows(spark: SparkSession) -> int:
-    """The largest group that an iterative method solves inside one task rather than by shuffles."""
-    return int(spark.conf.get("spark.touchline.inMemoryRows", "5000000"))
+def block_rows(spark: SparkSession) -> int:
+    """The size of the blocks into which an iterative method cuts its rows, and so about what a task holds."""
+    return int(spark.conf.get("spark.touchline.blockRows", "500000"))
+
+
+def files_per_commit(spark: SparkSession) -> int:
+    """A load of more fetched files than this commits them in pieces."""
+    return int(spark.conf.get("spark.touchline.filesPerCommit", "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
