@@ -1,9 +1,11 @@
 """Random and randomly corrupted payloads, all made up, read as Python's own JSON parser reads them."""
 
 import json
+import math
 import random
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -13,6 +15,7 @@ from touchline.quality.drift import event_payload_profile
 from touchline.sources.json_files import scan_event_json, vet_event_files
 
 SCALARS = ["0", "7", "-3", "2147483648", "9223372036854775808", "1" + "0" * 45, "0.001", "2.5", "4.0", "1e2", "-1E-7"]
+SCALARS += ["0.12345678901234567890123", "12345678901234567890.5", "1e-400", "1e400", "-1e999"]
 SCALARS += ["true", "null", '""', '"7"', '"Pass"', '"NaN"', r'"a\"\\\n"', '"\N{GOAT}"']
 KEYS = ["id", "Id", "name", "index", "type", "team", "player", "location", "checksum", "a.b", "", "`", "\N{GOAT}"]
 KEYS += ["\N{FULLWIDTH LATIN CAPITAL LETTER A}"]
@@ -49,7 +52,7 @@ def documents(spark, payloads):
 
 def parse(text: str):
     try:
-        return json.loads(text)
+        return json.loads(text, parse_float=Decimal)
     except ValueError:
         return None
 
@@ -59,7 +62,7 @@ def field_of(value, path: str, sql_type: str):
         members = dict(enumerate(value)) if isinstance(value, list) else value if isinstance(value, dict) else {}
         value = members.get(int(step) if step.isdigit() else step)
     if sql_type == "double":
-        return float(value) if type(value) in (int, float) else None
+        return float(value) if type(value) in (int, Decimal) and math.isfinite(value) else None
     if sql_type == "string":
         return value if isinstance(value, str) else None
     limit = 2**31 if sql_type == "int" else 2**63
@@ -95,4 +98,4 @@ def test_files_are_split_whole_or_refused(spark, payloads):
         for place, element in enumerate(elements, start=1)
     }
     split = scan_event_json(vet_event_files(files)).collect()
-    assert {(row.fetch_id, row.element_no): json.loads(row.event_json) for row in split} == expected
+    assert {(row.fetch_id, row.element_no): parse(row.event_json) for row in split} == expected

@@ -1,7 +1,7 @@
 """Strict reading of schemaless JSON.
 
 A text counts only if it is one whole JSON value. A field counts only if its JSON type fits the wanted SQL
-type, so "3" and 2.5 are no integers and 3 is no string. The last of repeated keys counts.
+type, so "3" and 2.5 are no integers, 3 is no string and 1e400 no double. The last of repeated keys counts.
 
 Spark's parsers stop reading after the first value. Texts are therefore parsed inside an array, next to their
 own checksum: finding that in its place proves that the text was one value and no more.
@@ -28,6 +28,12 @@ _ADMITTED = {
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
+# The JSON parser refuses documents that nest deeper than this.
+_DEEPEST_NESTING = 1000
+# Inside an object, whatever is not a nested object: strings, and what lies between them.
+_FLAT = r'[^"{}]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_OBJECT = "|".join([rf"\{{(?:{_FLAT}"] * _DEEPEST_NESTING) + r")*+\}" * _DEEPEST_NESTING
+
 
 def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     """Add a column per field of the JSON in `text`. A field that is absent or does not fit gives null.
@@ -43,13 +49,13 @@ def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     one_by_one = ", ".join(f"{_variant_field('document', *field)} AS {name}" for name, field in fields.items())
     reread = f"transform({_document(text)}, document -> struct({one_by_one}))[0]"
     readings = f"get(parsed.items, 1) AS typed, if(parsed.fault IS NULL AND {intact}, NULL, {reread}) AS reread"
-    columns = [
-        f"if(reread IS NULL, {_struct_field('typed', *field)}, reread.{name}) AS {name}"
-        for name, field in fields.items()
-    ]
+    values = {
+        name: _finite(f"if(reread IS NULL, {_struct_field('typed', path, sql_type)}, reread.{name})", sql_type)
+        for name, (path, sql_type) in fields.items()
+    }
     # Filters are not pushed below a generator, so each text is parsed once however many fields are tested.
     read = rows.selectExpr("*", f"inline(transform(array({parsed}), parsed -> struct({readings})))")
-    return read.selectExpr(*rows.columns, *columns)
+    return read.selectExpr(*rows.columns, *(f"{value} AS {name}" for name, value in values.items()))
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
@@ -69,6 +75,18 @@ def element_fields(path: str, sql_type: str) -> Column:
     return F.expr(f"transform({elements}, element -> {_variant_field('element', path, sql_type)})")
 
 
+def object_texts(text: str) -> Column:
+    """Of a valid JSON array of objects, each object's own text, character for character.
+
+    Spark's JSON functions would write the objects out again, with every fraction rounded to a double.
+    """
+    return F.regexp_extract_all(text, F.lit(_OBJECT), 0)
+
+
+def _finite(value: str, sql_type: str) -> str:
+    return f"if(abs({value}) < double('inf'), {value}, NULL)" if sql_type == "double" else value
+
+
 def _document(text: str) -> str:
     """SQL for an array whose only element is the text as a variant."""
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"

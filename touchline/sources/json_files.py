@@ -4,10 +4,10 @@ Files are first vetted, and only sound ones are split into rows. A file is all o
 without its id is enough to refuse it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.json_text import element_fields, with_document
+from touchline.functions.json_text import element_fields, object_texts, with_document
 from touchline.operators.sizing import spread_if_small
 from touchline.schemas import ARRIVAL
 from touchline.sources.result_files import was_fetched
@@ -50,18 +50,30 @@ def scan_event_json(vetted: DataFrame) -> DataFrame:
     return _split(vetted, ["match_id"], "event_id", "event_json")
 
 
-def _split(vetted: DataFrame, request: list[str], id_column: str, payload_column: str) -> DataFrame:
-    elements = vetted.where("reason IS NULL").selectExpr(
-        "*", "posexplode(arrays_zip(ids, from_json(body, 'array<string>'))) AS (index, element)"
-    )
-    return elements.selectExpr(
-        "fetch_id",
-        "index + 1 AS element_no",
-        *request,
-        f"element.ids AS {id_column}",
-        f"element.`1` AS {payload_column}",
-        "fetched_at",
-    )
+def distinct_events(vetted: DataFrame) -> DataFrame:
+    """Like `scan_event_json`, but with only the first element of each id in a file, which needs no shuffle."""
+    first_places = """transform(
+        filter(sorted, (listing, at) -> NOT listing.id <=> get(sorted, at - 1).id), listing -> listing.place
+    )"""
+    listings = "sort_array(transform(ids, (id, place) -> struct(id, place)))"
+    places = F.expr(f"transform(array({listings}), sorted -> {first_places})[0]")
+    return _split(vetted, ["match_id"], "event_id", "event_json", F.sort_array(places))
+
+
+def _split(
+    vetted: DataFrame, request: list[str], id_column: str, payload_column: str, places: Column | None = None
+) -> DataFrame:
+    """One row for each of a sound file's elements, or for those at the given `places`, counted from 0."""
+    places = F.expr("transform(ids, (id, place) -> place)") if places is None else places
+
+    def elements(payloads: Column) -> Column:
+        return F.transform(places, lambda at: F.struct(at + 1, F.col("ids")[at], payloads[at]))
+
+    # As the argument of a lambda, the body is cut up once and not once for each place.
+    listed = F.transform(F.array(object_texts("body")), elements)[0]
+    cut = F.inline(listed).alias("element_no", id_column, payload_column)
+    rows = vetted.where("reason IS NULL").select("fetch_id", *request, "fetched_at", cut)
+    return rows.select("fetch_id", "element_no", *request, id_column, payload_column, "fetched_at")
 
 
 def listed_matches(vetted: DataFrame) -> DataFrame:
