@@ -1,15 +1,20 @@
 """Fetching from sources and publishing to a database. No test opens a port."""
 
 import io
+import re
 import urllib.error
 import urllib.request
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table
-from tests.made_up import frame, march
+from tests.compare import assert_same_table, final_plan
+from tests.made_up import frame, march, results_csv
 from touchline.errors import FetchFailed
+from touchline.plans.events_load import load_match_documents
+from touchline.plans.poll import poll
+from touchline.plans.results_load import load_results
 from touchline.sources.database import Database
 from touchline.sources.fetch import (
     FetchPolicy,
@@ -19,7 +24,8 @@ from touchline.sources.fetch import (
     fetch_sources,
     require_complete,
 )
-from touchline.sources.manifest import configured_requests, requests_for
+from touchline.sources.manifest import LIST_TABLES, configured_requests, requests_for
+from touchline.sources.tables import read_table
 
 
 def test_snapshots_keep_the_exact_bytes_of_each_poll(spark, warehouse, tmp_path):
@@ -78,12 +84,39 @@ def test_a_list_entry_cannot_lead_out_of_the_base():
 
 
 def test_a_long_season_list_still_gives_every_request_once(spark):
-    divisions = spark.range(3).selectExpr("string(id) AS division")
-    seasons = spark.range(5000).selectExpr("string(id div 2) AS season")
+    divisions = spark.range(3).selectExpr("id AS entry_id", "string(id) AS division")
+    seasons = spark.range(5000).selectExpr("id AS entry_id", "string(id div 2) AS season")
     requests = configured_requests(divisions, seasons, frame(spark, "competition_list", []))
     assert tuple(requests.agg(F.count("*"), F.countDistinct("path")).first()) == (7500, 7500)
 
 
+def test_a_short_season_list_needs_no_join(spark, awkward_dir):
+    requests = configured_requests(*[read_table(spark, awkward_dir, name) for name in LIST_TABLES])
+    assert not re.search("Join|Cartesian", final_plan(requests))
+
+
+@pytest.mark.parametrize("connections", [1, 4, 7])
+def test_the_first_list_entry_wins_however_many_connections_fetch(spark, warehouse, tmp_path, connections):
+    served = {f"matches/{match}/{season}.json": f'[{{"match_id": {match}}}]' for match in range(8) for season in (1, 2)}
+    for goals, path in enumerate(["2425/E1.csv", "2324/E1.csv", "2425/E0.csv", "2324/E0.csv"]):
+        served[path] = results_csv(*(f"E0,{day + 1}/1/2024,Ash,Birch,{goals},9,A" for day in range(goals + 1)))
+    for path, text in served.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(text)
+    pairs = [(match, season) for season in (2, 1, 2) for match in range(8)]
+    requests = configured_requests(
+        frame(spark, "division_list", [(3, "E1"), (2, "E0"), (1, "E1")]),
+        frame(spark, "season_list", [(2, "2324"), (1, "2425")]),
+        frame(spark, "competition_list", [(entry, *pair) for entry, pair in enumerate(pairs)]),
+    )
+    bases = dict.fromkeys(["results", "matches"], str(tmp_path))
+    snapshot = poll(warehouse, requests, bases, march(5), FetchPolicy(connections=connections))
+    load_results(warehouse, feed_responses(snapshot, "results"))
+    load_match_documents(warehouse, feed_responses(snapshot, "matches"))
+    assert [row.fthg for row in warehouse.table("raw_matches").read().orderBy("date_raw").collect()] == list("0123")
+    assert [row.season_id for row in warehouse.table("raw_match_docs").read().collect()] == [2] * 8
+
+
 def test_connection_settings_come_from_the_environment():
     # The credentials are made up for this test.
     environment = {"PGHOST": "db.invalid", "PGDATABASE": "marts", "PGUSER": "loader", "PGPASSWORD": "made-up"}
@@ -118,3 +151,11 @@ def test_a_replaced_database_table_has_each_row_once_even_after_a_retried_task(s
     database.replace(rows, "published")
     assert doubled
     assert_same_table(database.read(spark, "published", split_by='"score"'), rows)
+
+
+def test_several_database_tables_are_replaced_together_or_not_at_all(spark):
+    database = Database.in_process(spark)
+    database.replace_all({"one": spark.range(1), "other": spark.range(1)})
+    with pytest.raises(Py4JJavaError, match="unknown"):
+        database.replace_all({"one": spark.range(5), "other": spark.range(5).toDF("unknown")})
+    assert [database.read(spark, table, '"id"').count() for table in ("one", "other")] == [1, 1]

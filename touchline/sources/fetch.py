@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import FetchFailed
+from touchline.operators.ordered import with_row_numbers
+from touchline.session import materialize, scratch_scope
 from touchline.sources.manifest import FEED_PATHS, PARAMETERS
 from touchline.sources.store import Table
 
@@ -30,8 +32,8 @@ SNAPSHOT_SCHEMA = f"{_REQUEST}, fetch_id bigint, fetched_at timestamp, {_RESPONS
 # Statuses, besides those from 500 up, after which asking again can help: request timeout and rate limit.
 _TRANSIENT_STATUSES = {408, 429}
 _BYTES_PER_BATCH = 32 * 2**20
-# A fetch id is the snapshot's number above Spark's row id, which has 33 bits plus those of the task number.
-_TASK_BITS = 12
+# A fetch id is the snapshot's number, followed by this many bits for the request's place in it.
+_REQUEST_BITS = 45
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,7 @@ class FetchPolicy:
     connections: int | None = None
 
 
+@scratch_scope()
 def fetch_sources(
     landing: Table, manifest: DataFrame, bases: Mapping[str, str], now: datetime, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
@@ -51,18 +54,18 @@ def fetch_sources(
 
     A base is an http(s) address or a mirror folder (a path, or a URI such as file://, hdfs:// or s3://).
     A failed request is a row with an `error` and no `content`; `require_complete` turns it into a failure.
+    Fetch ids follow the manifest's `list_order`, so which delivery is first never depends on the cluster.
     """
     spark = manifest.sparkSession
     bases = {feed: base if ":" in base else os.path.abspath(base) for feed, base in bases.items()}
     version = landing.version()
-    tasks = min(policy.connections or spark.sparkContext.defaultParallelism, 2**_TASK_BITS)
+    listed = materialize(manifest.select("feed", "path", *PARAMETERS, "list_order"))
     requests = (
-        manifest.select("feed", "path", *PARAMETERS)
-        # The seasons of a division stay together and in order, so a fixture listed under two goes to the earlier.
-        .repartition(tasks, F.coalesce("division", "path"))
-        .sortWithinPartitions("path")
-        .withColumn("fetch_id", F.monotonically_increasing_id() + ((version + 1) << (33 + _TASK_BITS)))
-        .withColumn("fetched_at", F.lit(now))
+        with_row_numbers(listed, ["feed", "list_order", "path"])
+        .withColumns({"fetch_id": F.col("row_no") + ((version + 1) << _REQUEST_BITS), "fetched_at": F.lit(now)})
+        .drop("list_order", "row_no")
+        .repartition(policy.connections or spark.sparkContext.defaultParallelism, "fetch_id")
+        .sortWithinPartitions("fetch_id")
     )
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from touchline.operators.keyed import first_row_per_key, lookup, new_rows_by_key
+from touchline.operators.keyed import first_row_per_key, new_rows_by_key
 from touchline.schemas import ARRIVAL
 from touchline.sources.json_files import listed_matches, vet_match_files
 from touchline.sources.tables import read_table
@@ -26,32 +27,46 @@ PARAMETERS = {
     "match_id": "bigint",
 }
 
-_SEASONS_PER_PACK = 1000
+_MOST_SEASONS_TO_SEND = 1000
 
 
 def source_path(feed: str) -> Column:
     return F.format_string(*FEED_PATHS[feed]).alias("path")
 
 
-def requests_for(feed: str, parameters: DataFrame) -> DataFrame:
-    """Manifest rows for one feed's parameters; those that the feed does not have are null."""
+def requests_for(feed: str, parameters: DataFrame, *entry_columns: str) -> DataFrame:
+    """Manifest rows for one feed's parameters; those that the feed does not have are null.
+
+    `list_order` holds the numbers in `entry_columns`, by which the requests count as having been made.
+    """
     used = FEED_PATHS[feed][1:]
     return parameters.select(
         F.lit(feed).alias("feed"),
         source_path(feed),
         *[name if name in used else F.expr(f"cast(NULL AS {kind}) AS {name}") for name, kind in PARAMETERS.items()],
+        F.array(*entry_columns).cast("array<bigint>").alias("list_order"),
     )
 
 
 def configured_requests(divisions: DataFrame, seasons: DataFrame, competitions: DataFrame) -> DataFrame:
-    """A result file for every division in every season, and a match list for every listed competition."""
-    # Seasons travel as arrays of bounded length, which each division looks up and unrolls.
-    packs = seasons.count() // _SEASONS_PER_PACK + 1
-    packed = seasons.groupBy(F.expr(f"pmod(hash(season), {packs}) AS pack")).agg(F.collect_set("season").alias("all"))
-    wanted = divisions.select("division").distinct().withColumn("pack", F.expr(f"explode(sequence(0, {packs - 1}))"))
-    results = lookup(wanted, packed, ["pack"], "inner").select("division", F.explode("all").alias("season"))
-    lists = competitions.select("competition_id", "season_id").distinct()
-    return requests_for("results", results).unionByName(requests_for("matches", lists))
+    """A result file for every division in every season, and a match list for every listed competition.
+
+    The order is that of the lists, division by division. An entry that is listed twice keeps its first place.
+    """
+    divisions = divisions.groupBy("division").agg(F.min("entry_id").alias("division_entry"))
+    seasons = seasons.groupBy("season").agg(F.min("entry_id").alias("season_entry"))
+    lists = competitions.groupBy("competition_id", "season_id").agg(F.min("entry_id").alias("entry"))
+    results = requests_for("results", _in_every_season(divisions, seasons), "division_entry", "season_entry")
+    return results.unionByName(requests_for("matches", lists, "entry"))
+
+
+def _in_every_season(divisions: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The divisions stay where they are. Seasons that are counted to be few go to them as a constant."""
+    few = seasons.select(F.to_json(F.struct("*"))).limit(_MOST_SEASONS_TO_SEND + 1).collect()
+    if len(few) > _MOST_SEASONS_TO_SEND:
+        return divisions.crossJoin(seasons)
+    listed = F.from_json(F.lit(f"[{','.join(text for (text,) in few)}]"), ArrayType(seasons.schema))
+    return divisions.select("*", F.inline(listed))
 
 
 def event_requests(match_documents: DataFrame, event_documents: DataFrame) -> DataFrame:
@@ -76,7 +91,7 @@ def source_manifest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that the next poll must request."""
     lists = [read_table(spark, data_dir, name) for name in LIST_TABLES]
     stored = [read_table(spark, data_dir, name) for name in ("raw_match_docs", "raw_event_docs")]
-    return configured_requests(*lists).unionByName(event_requests(*stored))
+    return configured_requests(*lists).unionByName(event_requests(*stored)).drop("list_order")
 
 
 def pending_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:
