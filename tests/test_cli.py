@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from tests.made_up import FIRST_SEASON, SECOND_SEASON, frame, raw_match, write_table
+from tests.made_up import FIRST_SEASON, SECOND_SEASON, frame, march, raw_match, write_table
 from touchline.cli import main
+from touchline.plans import events_load, results_load
+from touchline.plans.warehouse import Warehouse
 from touchline.sources.database import Database
 
 
@@ -52,6 +54,41 @@ def test_poll_refresh_and_browse(run, tmp_path):
     assert "raw_event_docs: 1 rows inserted" in run("repair-events")[1]
 
 
+def test_later_runs_parse_no_old_body_but_land_events_that_came_before_their_listing(spark, run, tmp_path, monkeypatch):
+    def snapshot(*responses: dict) -> None:
+        numbered = enumerate(responses, start=100 * landing.version())
+        rows = [response | {"fetch_id": n, "fetched_at": march(5), "http_status": 200} for n, response in numbered]
+        landing.append(spark.createDataFrame(rows, landing.schema), landing.version())
+
+    def recording(parse):
+        return lambda files: parsed.extend(row.fetch_id for row in files.collect()) or parse(files)
+
+    def parsed_by(*command: str) -> list[int]:
+        parsed.clear()
+        assert run(*command)[0] == 0
+        return sorted(parsed)
+
+    landing, parsed = Warehouse(spark, str(tmp_path / "warehouse")).table("landing"), []
+    parsers = {"scan_match_csv": results_load, "vet_match_files": events_load, "vet_event_files": events_load}
+    for name, module in parsers.items():
+        monkeypatch.setattr(module, name, recording(getattr(module, name)))
+    listing = {"feed": "matches", "competition_id": 1, "season_id": 1}
+    snapshot(
+        {"feed": "results", "season": "2223", "content": FIRST_SEASON.encode()},
+        listing | {"content": b'[{"match_id": 7}]'},
+        {"feed": "events", "match_id": 7, "content": b"[{}]"},
+        {"feed": "events", "match_id": 8, "content": b'[{"id": "early"}]'},
+    )
+    assert (parsed_by("refresh", "--now", "2026-03-06"), parsed_by("load-events")) == ([0], [1, 2])
+    assert (parsed_by("refresh", "--now", "2026-03-06"), parsed_by("load-events")) == ([], [])
+    snapshot(
+        {"feed": "results", "season": "2324", "content": SECOND_SEASON.encode()},
+        listing | {"content": b'[{"match_id": 8}]'},
+    )
+    assert (parsed_by("load-results"), parsed_by("load-events")) == ([100], [3, 101])
+    assert "early" in run("sql", "SELECT event_id FROM raw_event_docs")[1]
+
+
 def test_commands_over_an_existing_history(run, awkward_dir, tmp_path):
     status, printed = run("test", "--history", awkward_dir)
     assert status == 1 and "stg_matches.result accepted_values" in printed

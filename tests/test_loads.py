@@ -1,15 +1,18 @@
 """Loads add each key once, appear whole or not at all, and can simply be run again."""
 
 import json
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table
-from tests.made_up import FIRST_SEASON, SECOND_SEASON, frame, march, raw_match, result_files, results_csv
-from touchline.models.marts import team_form
+from tests.compare import assert_same_table, final_plan, run_definition
+from tests.made_up import FIRST_SEASON, SECOND_SEASON, frame, march, raw_match, result_files, results_csv, write_table
+from touchline.catalog import all_queries
+from touchline.models.documents import stg_events
+from touchline.models.marts import home_away_splits, team_form
 from touchline.models.staging import stg_matches
 from touchline.operators.keyed import new_rows_by_key
 from touchline.plans.corrections import upsert_results
@@ -19,6 +22,7 @@ from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import LoadReport, Warehouse
 from touchline.session import run_together
 from touchline.sources import store
+from touchline.streaming.records import follow_splits
 
 
 def stored(warehouse: Warehouse, table: str = "raw_matches"):
@@ -95,6 +99,27 @@ def test_a_small_load_into_a_large_table_looks_only_at_the_stored_keys_of_its_da
     monkeypatch.setattr(store, "new_rows_by_key", recording)
     assert load_results(warehouse, result_files(spark, results_csv(*lines))).inserted == 1
     assert {row.date_raw for row in compared["div_raw"].collect()} == {known.date_raw}
+    assert re.search(r"PushedFilters: .*EqualTo\(date_raw", final_plan(compared["div_raw"]))
+
+
+def test_a_load_that_crashes_keeps_its_committed_pieces_and_ends_like_any_other(spark, warehouse, settings):
+    files = result_files(spark, FIRST_SEASON, SECOND_SEASON, SECOND_SEASON.replace("15:00", "late"), results_csv())
+    files = files.union(result_files(spark, results_csv("E0,1/1/2024,Elm,Fir,1,0,H"), day=9))
+    uninterrupted = Warehouse.scratch(spark)
+    assert load_results(uninterrupted, files).inserted == 8
+
+    settings({"spark.touchline.filesPerCommit": 2})
+    with pytest.raises(PySparkException, match="required column"):
+        load_results(warehouse, files.withColumn("season", F.when(F.col("fetch_id") < 900, F.col("season"))))
+    assert stored(warehouse).count() == 7
+    assert load_results(warehouse, files).inserted == 1
+    assert_same_table(stored(warehouse), stored(uninterrupted))
+
+
+def test_events_loaded_in_pieces_are_those_of_one_load(spark, settings, awkward_dir):
+    settings({"spark.touchline.filesPerCommit": 35})
+    for name in ("ingest_match_events", "resume_events_load"):
+        assert_same_table(all_queries()[name](spark, awkward_dir), run_definition(name, awkward_dir))
 
 
 def test_a_merge_corrects_cells_once_and_survives_a_crash(spark, warehouse):
@@ -114,6 +139,38 @@ def test_a_merge_corrects_cells_once_and_survives_a_crash(spark, warehouse):
     assert_same_table(upsert_results(warehouse, later), merged.withColumn("merge_action", F.lit("kept")))
 
 
+@pytest.mark.parametrize("most_revisions", [64, 1])
+def test_a_merge_rewrites_only_corrected_dates_and_streams_follow_it(spark, tmp_path, monkeypatch, most_revisions):
+    def merge(day: int, *lines: str) -> list[str]:
+        upsert_results(warehouse, result_files(spark, results_csv(*lines), day=day))
+        followed = follow_splits(table.read_stream(), f"{tmp_path}/job")
+        assert_same_table(followed, home_away_splits(stg_matches(stored(warehouse))))
+        return sorted(row.hometeam for row in table.read_with_versions().collect() if row.version == table.version())
+
+    monkeypatch.setattr(store, "_MOST_REVISIONS", most_revisions)
+    history = [("1/1/2024", "Ash", "Birch"), ("2/1/2024", "Elm", "Fir"), (None, "Lime", "Ash")]
+    write_table(tmp_path / "history" / "raw_matches.parquet", "raw_matches", [raw_match(*row) for row in history])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path / "history"))
+    table = warehouse.table("raw_matches")
+    assert merge(5, "E0,1/1/2024,Cedar,Ash,0,0,D") == ["Cedar"] and table.edition() == 0
+    assert merge(6, "E0,1/1/2024,Ash,Birch,0,4,A", "E0,2/1/2024,Oak,Yew,1,1,D") == ["Ash", "Cedar", "Oak"]
+    assert merge(7, "E0,1/1/2024,Pine,Ash,2,1,H") == ["Pine"] and table.edition() == 2
+    everything = ["Ash", "Cedar", "Elm", "Lime", "Oak", "Pine", "Teak"]
+    last = merge(8, "E0,2/1/2024,Oak,Yew,3,1,H", "E0,3/1/2024,Teak,Yew,3,1,H")
+    assert last == (everything if most_revisions == 1 else ["Elm", "Oak", "Teak"])
+    assert sorted(stored(warehouse).select("hometeam", "ftr").collect()) == list(zip(everything, "ADHHHHH"))
+
+
+def test_numbers_that_no_double_holds_are_stored_as_delivered(spark, warehouse):
+    numbers = '"type": {"name": 1e999}, "location": [1e400, 1e-400, 0.12345678901234567890123, 12345678901234567890.5]'
+    match, event = f'{{"match_id": 1, {numbers}}}', f'{{"id": "a", {numbers}}}'
+    lists = frame(spark, "match_files", [(1, 1, 1, march(5), 200, f"[{match}]")])
+    load_events(warehouse, lists, frame(spark, "event_files", [(1, 1, march(5), 200, f"[{event}]")]))
+    assert stored(warehouse, "raw_match_docs").first().match_json == match
+    assert stored(warehouse, "raw_event_docs").first().event_json == event
+    assert stg_events(stored(warehouse, "raw_event_docs")).select("event_type", "x", "y").collect() == [(None, None, 0)]
+
+
 def test_events_land_once_per_match_and_repair_adds_the_rest(spark, warehouse):
     lists = json_files(spark, "match_files", {1: [{"match_id": match, "unknown": [1.5]} for match in (1, 2, 3, 4)]})
     first = {"id": "a", "unknown": {"text": 'a "quoted"\n\N{GOAT}', "number": 2**70}}

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import final_plan
+from tests.made_up import FIRST_SEASON, march, result_files
 from touchline.catalog import all_queries
+from touchline.plans.refresh import refresh
 
 QUERIES = all_queries()
 
@@ -36,3 +39,32 @@ def test_one_narrow_scan(spark, settings, awkward_dir, name, columns, shuffles):
 @pytest.mark.parametrize("name", ["possession_chains", "player_season_stats", "incomplete_matches"])
 def test_filters_do_not_repeat_the_parsing_of_payloads(spark, settings, awkward_dir, name):
     assert plan_of(spark, settings, awkward_dir, name).count("from_json(") == 1
+
+
+@pytest.fixture
+def written_plans(settings, monkeypatch) -> dict[str, str]:
+    """The plan behind each Parquet folder that is written during a test."""
+    settings({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = final_plan(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_a_refresh_types_the_raw_rows_once(spark, warehouse, written_plans):
+    refresh(warehouse, result_files(spark, FIRST_SEASON), march(6)).require_published()
+    (typing,) = (plan for plan in written_plans.values() if "/raw_matches/" in plan)
+    assert (typing.count("FileScan"), typing.count("RLIKE(date_raw"), typing.count("Exchange")) == (1, 1, 0)
+    (report,) = (plan for path, plan in written_plans.items() if "/quality_reports/" in path)
+    assert (report.count("FileScan"), report.count("Exchange")) == (4, 2)
+
+
+def test_events_go_from_their_file_to_the_table_without_a_shuffle(spark, awkward_dir, written_plans):
+    QUERIES["ingest_match_events"](spark, awkward_dir)
+    (landing,) = (plan for path, plan in written_plans.items() if "/raw_event_docs/" in path)
+    after_the_split, _ = landing.split("Generate")
+    assert "Exchange" not in after_the_split and not re.search("from_json|parse_?json", landing, re.IGNORECASE)

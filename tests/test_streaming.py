@@ -64,6 +64,9 @@ def test_a_gap_of_exactly_eight_days_continues_a_spell_and_a_late_row_joins_two(
     assert spells_after(march(25), march(33), march(41) + timedelta(microseconds=1)) == [2, 1]
     assert spells_after(march(17), march(100)) == [3, 1, 1]
     assert spells_after(march(35)) == [5, 1]
+    assert spells_after(march(100), march(108)) == [5, 3]
+    written = spark.read.parquet(f"{tmp_path}/job/rows/*/added")
+    assert [row.row_count for row in written.where("increment = 3").collect()] == [3]
 
 
 def test_daily_loads_are_counted_by_utc_date(spark, warehouse, tmp_path):

@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from touchline.models.staging import stg_matches
 from touchline.plans.adopt import import_raw_table
 from touchline.plans.build import build_expected_goals, build_warehouse
 from touchline.plans.corrections import upsert_results
-from touchline.plans.events_load import load_events, repair_events
+from touchline.plans.events_load import load_events, load_polled_events, repair_events
 from touchline.plans.export import export_ordered
 from touchline.plans.form_update import update_form
+from touchline.plans.intake import unseen_files
 from touchline.plans.poll import poll
 from touchline.plans.refresh import RefreshPolicy, refresh
 from touchline.plans.results_load import load_results
@@ -25,7 +27,7 @@ from touchline.quality.audits import require_readable
 from touchline.quality.declared import quality_report, require_passing, unstored_models
 from touchline.quality.freshness import FreshnessLimits, require_fresh
 from touchline.schemas import REQUIRED_COLUMNS
-from touchline.session import build_session, materialize
+from touchline.session import build_session, materialize, scratch_scope
 from touchline.sources.database import Database
 from touchline.sources.fetch import FetchPolicy, feed_responses, fetch_report, require_complete
 from touchline.sources.manifest import FEED_TABLES, LIST_TABLES, configured_requests
@@ -59,19 +61,25 @@ class Commands:
 
     def load_results(self) -> None:
         """Add the fetched fixtures that are not stored yet."""
-        print(load_results(self.warehouse, self._files("results")))
+        with self._files("results", "load") as files:
+            print(load_results(self.warehouse, files))
 
     def load_events(self) -> None:
         """Add new match documents, then the events of listed matches that have none."""
-        print(*load_events(self.warehouse, self._files("matches"), self._files("events")), sep="\n")
+        if self.options.files:
+            print(*load_events(self.warehouse, self._recorded("matches"), self._recorded("events")), sep="\n")
+        else:
+            print(*load_polled_events(self.warehouse), sep="\n")
 
     def repair_events(self) -> None:
         """Add every fetched event that is not stored, even to matches that count as loaded."""
-        print(repair_events(self.warehouse, self._files("events")))
+        with self._files("events", "repair") as files:
+            print(repair_events(self.warehouse, files))
 
     def merge_corrections(self) -> None:
-        """Rewrite the raw match table with the latest delivery of every fixture merged in."""
-        upsert_results(self.warehouse, self._files("results")).groupBy("merge_action").count().show()
+        """Merge the latest delivery of every fixture into the raw match table."""
+        with self._files("results", "merge") as files:
+            upsert_results(self.warehouse, files).groupBy("merge_action").count().show()
 
     def freshness(self) -> None:
         """Fail if the raw match table has had no new row for too long."""
@@ -92,7 +100,8 @@ class Commands:
 
     def refresh(self) -> None:
         """Load results, check freshness, build and test the marts, and publish them if all is well."""
-        result = refresh(self.warehouse, self._files("results"), self.options.now, self._policy())
+        with self._files("results", "load") as files:
+            result = refresh(self.warehouse, files, self.options.now, self._policy())
         print(result)
         result.require_published()
 
@@ -129,8 +138,7 @@ class Commands:
 
     def publish_db(self) -> None:
         """Copy the published marts to the database named by TOUCHLINE_JDBC_URL or the PG* variables."""
-        for name, rows in self._published().items():
-            self._database().replace(rows, name)
+        self._database().replace_all(self._published())
 
     def import_db(self) -> None:
         """Start a raw table from one in the database named by TOUCHLINE_JDBC_URL or the PG* variables."""
@@ -149,10 +157,11 @@ class Commands:
         """Run one of the ready-made queries over a data folder."""
         self._deliver(all_queries()[self.options.name](self.spark, self.options.data))
 
-    def _files(self, feed: str) -> DataFrame:
-        if self.options.files:
-            return read_table(self.spark, self.options.files, FEED_TABLES[feed])
-        return feed_responses(self.warehouse.table("landing").read(), feed)
+    def _files(self, feed: str, job: str) -> AbstractContextManager[DataFrame]:
+        return nullcontext(self._recorded(feed)) if self.options.files else unseen_files(self.warehouse, feed, job)
+
+    def _recorded(self, feed: str) -> DataFrame:
+        return read_table(self.spark, self.options.files, FEED_TABLES[feed])
 
     def _database(self) -> Database:
         return Database.from_environment() or sys.exit("Name a database with TOUCHLINE_JDBC_URL or the PG* variables.")
@@ -235,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

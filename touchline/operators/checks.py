@@ -4,8 +4,9 @@ Each `check_*` function returns what fails one test, so an empty result is a pas
 counts the failures of many tests together.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -73,9 +74,16 @@ def evaluate_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     """One row per check, passing or not, with the number of rows that its `check_*` function returns.
 
     Every model is scanned once and reports the values that its checks care about. One aggregation over
-    (check, value) then settles all checks, with repeats of a value counted before the shuffle.
+    (check, value) then settles all checks, with repeats of a value counted before the shuffle. If one
+    DataFrame stands for two models, what both ask of it is settled once.
     """
     spark = next(iter(models.values())).sparkSession
+    names = {id(rows): name for name, rows in models.items()}
+    asking = defaultdict(list)
+    for check in checks:
+        parent = check.parent and (names[id(models[check.parent[0]])], check.parent[1])
+        asking[replace(check, model=names[id(models[check.model])], parent=parent)].append(check)
+    checks = list(asking)
     # A neutral report per check keeps a check in the result even when no row concerns it.
     neutral = spark.range(len(checks), numPartitions=1).selectExpr(
         "cast(id AS int) AS check_no", "cast(NULL AS string) AS value", "true AS in_parent"
@@ -92,8 +100,9 @@ def evaluate_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     )
     rules = " ".join(f"WHEN {number} THEN {_FAILURES_PER_VALUE[check.name]}" for number, check in enumerate(checks))
     totals = values.groupBy("check_no").agg(F.expr(f"sum(CASE check_no {rules} END) AS failures"))
-    labels = ", ".join(f"array('{check.model}', '{check.column}', '{check.name}')" for check in checks)
-    return totals.selectExpr(f"array({labels})[check_no] AS label", "failures").selectExpr(
+    label = "array('{0.model}', '{0.column}', '{0.name}')".format
+    labels = ", ".join(f"array({', '.join(map(label, alike))})" for alike in asking.values())
+    return totals.selectExpr(f"explode(array({labels})[check_no]) AS label", "failures").selectExpr(
         "label[0] AS model",
         "label[1] AS column_name",
         "label[2] AS check_name",

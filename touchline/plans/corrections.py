@@ -1,13 +1,15 @@
 """Corrections: later deliveries of a stored fixture, which the ordinary load ignores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import last_row_per_key, new_rows_by_key
 from touchline.plans.results_load import as_raw_rows
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import CSV_COLUMNS, FIXTURE_DETAILS, FIXTURE_KEY
-from touchline.session import materialize
+from touchline.session import materialize, scratch_scope
 from touchline.sources.result_files import ROW_ARRIVAL, scan_match_csv
 from touchline.sources.tables import read_table
 
@@ -39,36 +41,42 @@ def ignored_corrections(files: DataFrame, stored: DataFrame) -> DataFrame:
     return differing.where(_corrects("kept_value", "delivered_value"))
 
 
-def merge_results(stored: DataFrame, files: DataFrame) -> DataFrame:
-    """The raw table with each fixture's latest delivery merged in, and each row's `merge_action`."""
+@scratch_scope()
+def upsert_results(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Merge each fixture's latest delivery into the raw match table; return that with each row's `merge_action`.
+
+    Only the match dates that hold a corrected row are rewritten, and new fixtures are appended as by any load.
+    Both appear at once, and until then the earlier table stays readable. A second merge changes no raw column.
+    """
+    table = warehouse.table("raw_matches")
+    version = table.version()
     latest = materialize(as_raw_rows(last_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL)))
+    stored = table.read(as_of=version).where(table.is_in(table.partitions_of(latest)))
     offers = latest.selectExpr(*FIXTURE_KEY, *[f"{name} AS new_{name}" for name in (*FIXTURE_DETAILS, "ingested_at")])
-    changed = F.expr(" OR ".join(_corrects(name, f"new_{name}") for name in FIXTURE_DETAILS))
+    corrections = materialize(stored.join(offers, FIXTURE_KEY).where(_changed()).select(offers.columns).distinct())
+    inserted = new_rows_by_key(latest, stored, FIXTURE_KEY).selectExpr(*latest.columns, "'inserted' AS merge_action")
+    table.revise(table.partitions_of(corrections), partial(_corrected, corrections), inserted, version)
+
+    merged = table.read_with_versions(f"{table.schema}, merge_action string", as_of=version + 1)
+    return merged.withColumn("merge_action", F.expr(f"if(version > {version}, merge_action, 'kept')")).drop("version")
+
+
+def _changed() -> Column:
+    return F.expr(" OR ".join(_corrects(name, f"new_{name}") for name in FIXTURE_DETAILS))
+
+
+def _corrected(corrections: DataFrame, stored: DataFrame) -> DataFrame:
     merged = "if(new_{0} != '', new_{0}, {0}) AS {0}"
-    cells = [name if name in FIXTURE_KEY else merged.format(name) for name in CSV_COLUMNS]
-    existing = (
-        stored.join(offers, FIXTURE_KEY, "left")
-        .withColumn("changed", changed)
+    return (
+        stored.join(corrections, FIXTURE_KEY, "left")
+        .withColumn("changed", _changed())
         .selectExpr(
-            *cells,
+            *[name if name in FIXTURE_KEY else merged.format(name) for name in CSV_COLUMNS],
             "source_season",
             "if(changed, new_ingested_at, ingested_at) AS ingested_at",
             "if(changed, 'updated', 'kept') AS merge_action",
         )
     )
-    inserted = new_rows_by_key(latest, stored, FIXTURE_KEY).withColumn("merge_action", F.lit("inserted"))
-    return existing.unionByName(inserted)
-
-
-def upsert_results(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Rewrite the raw match table with corrections applied and new fixtures added; return it as stored.
-
-    The earlier table stays readable until the new one is complete. A second merge changes no raw column.
-    """
-    table = warehouse.table("raw_matches")
-    version = table.version()
-    table.replace(merge_results(table.read(), files), version)
-    return table.read(f"{table.schema}, merge_action string")
 
 
 def ignored_corrections_query(spark: SparkSession, data_dir: str) -> DataFrame:

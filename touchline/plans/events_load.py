@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from touchline.models.documents import event_columns, stg_match_documents
 from touchline.operators.keyed import first_row_per_key, lookup, new_rows_by_key
+from touchline.plans.intake import awaited_event_files, in_pieces, unseen_files
 from touchline.plans.results_load import DRILL_STOP
 from touchline.plans.warehouse import LoadReport, Warehouse
 from touchline.schemas import ARRIVAL, EVENT_KEY
-from touchline.session import materialize, run_together
+from touchline.session import materialize, run_together, scratch_scope
 from touchline.sources.json_files import (
     ELEMENT_ARRIVAL,
+    distinct_events,
     listed_matches,
     refused_files,
     scan_event_json,
@@ -20,44 +22,60 @@ from touchline.sources.json_files import (
     vet_event_files,
     vet_match_files,
 )
-from touchline.sources.manifest import loaded_match_ids, pending_matches
+from touchline.sources.manifest import loaded_match_ids
 from touchline.sources.tables import read_table
 
 COMPETITION_SEASON = ["competition_id", "season_id"]
 
+# A match takes its first sound file with an event in it. Without one, it stays pending.
+_USABLE = "reason IS NULL AND size(ids) > 0"
+_RAW_EVENT = [*EVENT_KEY, "event_json", "fetched_at AS ingested_at"]
 
+
+@scratch_scope()
 def load_match_documents(warehouse: Warehouse, match_files: DataFrame) -> LoadReport:
     """Insert the first listed document of every match that has none stored."""
     return _land_documents(warehouse, materialize(vet_match_files(match_files)))
 
 
+@scratch_scope()
 def load_events(warehouse: Warehouse, match_files: DataFrame, event_files: DataFrame) -> list[LoadReport]:
     """Land the match documents, then the events of every listed match that has none stored.
 
-    The files of other matches are dropped before they are parsed. The stored events are the only record
-    of progress, which is safe because a match's events are never committed in part.
+    The files of other matches are dropped before they are parsed, and the rest is committed `in_pieces`. The
+    stored events are the only record of progress, which is safe because a match is never committed in part.
     """
     lists = materialize(vet_match_files(match_files))
 
-    def vet_pending_files() -> DataFrame:
-        pending = pending_matches(lists, warehouse.table("raw_event_docs").read())
-        return materialize(vet_event_files(_files_of(pending, event_files)))
+    def pending_files() -> list[DataFrame]:
+        listed = listed_matches(lists).select("match_id")
+        pending = materialize(new_rows_by_key(listed, warehouse.table("raw_event_docs").read(), ["match_id"]))
+        return [piece.join(pending, "match_id", "left_semi") for piece in in_pieces(event_files)]
+
+    documents, pieces = run_together(warehouse.spark, lambda: _land_documents(warehouse, lists), pending_files)
+    return [documents, LoadReport.total(_land_whole_matches(warehouse, piece) for piece in pieces)]
+
 
-    documents, vetted = run_together(warehouse.spark, lambda: _land_documents(warehouse, lists), vet_pending_files)
-    return [documents, _land_whole_matches(warehouse, vetted)]
+@scratch_scope()
+def load_polled_events(warehouse: Warehouse) -> list[LoadReport]:
+    """Do as `load_events` does with the polled snapshots, but parse no file that an earlier run has handled."""
+    with unseen_files(warehouse, "matches", "load") as lists:
+        documents = load_match_documents(warehouse, lists)
+    pieces = in_pieces(awaited_event_files(warehouse))
+    return [documents, LoadReport.total(_land_whole_matches(warehouse, piece) for piece in pieces)]
 
 
+@scratch_scope()
 def load_event_files(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     """Land the events of every match that has none stored, whether or not a match list names it."""
     files = _files_of_new_matches(event_files, warehouse.table("raw_event_docs").read())
-    return _land_whole_matches(warehouse, materialize(vet_event_files(files)))
+    return LoadReport.total(_land_whole_matches(warehouse, piece) for piece in in_pieces(files))
 
 
+@scratch_scope()
 def repair_events(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     """Add every fetched event that is not stored, even to matches that count as loaded."""
-    vetted = materialize(vet_event_files(event_files))
-    refused = refused_files(vetted, "events")
-    return warehouse.land("raw_event_docs", _first_events(vetted), EVENT_KEY, refused, narrow_by="match_id")
+    return LoadReport.total(_land_single_events(warehouse, piece) for piece in in_pieces(event_files))
 
 
 def _land_documents(warehouse: Warehouse, vetted: DataFrame) -> LoadReport:
@@ -67,35 +85,41 @@ def _land_documents(warehouse: Warehouse, vetted: DataFrame) -> LoadReport:
     return warehouse.land("raw_match_docs", documents, ["match_id"], refused_files(vetted, "matches"))
 
 
-def _land_whole_matches(warehouse: Warehouse, vetted: DataFrame) -> LoadReport:
-    events = _first_events(_first_file_per_match(vetted))
-    return warehouse.land("raw_event_docs", events, ["match_id"], refused_files(vetted, "events"))
+@scratch_scope()
+def _land_whole_matches(warehouse: Warehouse, files: DataFrame) -> LoadReport:
+    """All choices are made about files, and on their narrow columns, so no event is ever shuffled."""
+    vetted = materialize(vet_event_files(files).withColumn("usable", F.expr(_USABLE)))
+    usable = vetted.where("usable")
+    arrivals = usable.select("match_id", *ARRIVAL)
+    firsts = arrivals.groupBy("match_id").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+    # Few matches have a second usable file, so Spark can send these ids to the bodies.
+    later = lookup(arrivals, firsts, ["match_id"], "inner").where("fetch_id != first.fetch_id")
+    landing = usable.join(materialize(later.select("fetch_id")), "fetch_id", "left_anti")
+    return warehouse.land("raw_event_docs", landing, ["match_id"], refused_files(vetted, "events"), _events_of)
 
 
-def _files_of(matches: DataFrame, event_files: DataFrame) -> DataFrame:
-    """The files of the given matches. The ids are settled first: if they are few, no body is shuffled."""
-    return event_files.join(materialize(matches.select("match_id")), "match_id", "left_semi")
+@scratch_scope()
+def _land_single_events(warehouse: Warehouse, files: DataFrame) -> LoadReport:
+    vetted = materialize(vet_event_files(files))
+    events = first_row_per_key(scan_event_json(vetted), EVENT_KEY, ELEMENT_ARRIVAL).selectExpr(*_RAW_EVENT)
+    return warehouse.land("raw_event_docs", events, EVENT_KEY, refused_files(vetted, "events"))
 
 
 def _files_of_new_matches(event_files: DataFrame, stored_events: DataFrame) -> DataFrame:
-    fetched = event_files.select("match_id").distinct()
-    return _files_of(new_rows_by_key(fetched, stored_events, ["match_id"]), event_files)
-
-
-def _first_file_per_match(vetted: DataFrame) -> DataFrame:
-    """Each match's first sound file with an event in it. A match without one stays pending."""
-    return first_row_per_key(vetted.where("reason IS NULL AND size(ids) > 0"), ["match_id"], ARRIVAL)
+    """The ids are settled first: if they are few, no body is shuffled."""
+    new = new_rows_by_key(event_files.select("match_id").distinct(), stored_events, ["match_id"])
+    return event_files.join(materialize(new), "match_id", "left_semi")
 
 
-def _first_events(vetted: DataFrame) -> DataFrame:
-    events = first_row_per_key(scan_event_json(vetted), EVENT_KEY, ELEMENT_ARRIVAL)
-    return events.selectExpr(*EVENT_KEY, "event_json", "fetched_at AS ingested_at")
+def _events_of(vetted: DataFrame) -> DataFrame:
+    return distinct_events(vetted).selectExpr(*_RAW_EVENT)
 
 
 def event_load_summary(match_files: DataFrame, event_files: DataFrame, stored_events: DataFrame) -> DataFrame:
     """What `load_events` would do, per requested competition and season."""
     vetted = vet_event_files(_files_of_new_matches(event_files, stored_events))
-    landing = _first_file_per_match(vetted.withColumn("events", F.expr("size(array_distinct(ids))")))
+    usable = vetted.where(_USABLE).withColumn("events", F.expr("size(array_distinct(ids))"))
+    landing = first_row_per_key(usable, ["match_id"], ARRIVAL)
     fates = (
         loaded_match_ids(stored_events)
         .selectExpr("match_id", "true AS loaded", "cast(NULL AS int) AS events")
@@ -160,11 +184,12 @@ def resume_events_load_query(spark: SparkSession, data_dir: str, stop: datetime
     """A recovery drill: an event load stops midway and is restarted. Says which attempt loaded each match."""
     match_files, event_files = (read_table(spark, data_dir, name) for name in ("match_files", "event_files"))
     root = Warehouse.scratch(spark, history=data_dir).root
+    attempt = F.lit(0)
     for given in (event_files.where(F.col("fetched_at") < stop), event_files):
         restarted = Warehouse(spark, root)
+        attempt += (F.col("version") > restarted.table("raw_event_docs").version()).cast("int")
         load_events(restarted, match_files, given)
-    # Each attempt commits one version of the table, so a row's version is the attempt that landed it.
     stored = restarted.table("raw_event_docs").read_with_versions()
-    loaded = stored.groupBy("match_id").agg(F.min("version").alias("loaded_in"), F.count("*").alias("events_stored"))
+    loaded = stored.groupBy("match_id").agg(F.min(attempt).alias("loaded_in"), F.count("*").alias("events_stored"))
     listed = listed_matches(vet_match_files(match_files)).select("match_id").distinct()
     return listed.join(loaded, "match_id", "left").fillna({"events_stored": 0})

@@ -10,7 +10,7 @@ from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import MART_SCHEMAS
 from touchline.session import materialize
-from touchline.sources.store import FULL, PartitionedTable
+from touchline.sources.store import PartitionedTable
 from touchline.sources.tables import read_table
 
 # A row's place in time. Rows without a date come after all others in a team's history.
@@ -26,14 +26,14 @@ def form_table(warehouse: Warehouse) -> PartitionedTable:
 def update_form(warehouse: Warehouse) -> DataFrame:
     """Bring the stored form up to date with the raw match table, and return the rows that changed.
 
-    The first run builds the table in full, and so does the first after the raw table was rewritten.
+    The first run builds the table in full, and so does the first after stored raw rows were changed.
     """
     raw, form = warehouse.table("raw_matches"), form_table(warehouse)
     reflected, latest = form.versions.latest() - 1, raw.version()
     stored = form.read()
     if reflected == latest:
         return changed_rows(stored.limit(0), stored.limit(0))
-    if reflected < raw.versions.latest(FULL):
+    if reflected < raw.edition():
         form.write(team_form(stg_matches(raw.read(as_of=latest))), latest + 1, whole=True)
         return changed_rows(stored, form.read())
 

@@ -3,19 +3,18 @@
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import ChecksFailed, StaleSource
-from touchline.models.staging import stg_matches
 from touchline.plans.build import build_candidate
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import OTHER_SCHEMAS, Release, Warehouse
-from touchline.quality.audits import unreadable_values
+from touchline.quality.audits import with_unreadable_cells
 from touchline.quality.declared import quality_report
 from touchline.quality.freshness import FreshnessLimits, source_freshness
 from touchline.quality.quarantine import without_quarantined
-from touchline.session import run_together
+from touchline.session import run_together, scratch_scope
 from touchline.sources.tables import read_table
 
 # The times at which the refresh drill runs.
@@ -64,6 +63,7 @@ class Refresh:
         return f"{self.outcome}: {self.rows_inserted} rows inserted, freshness {self.freshness}"
 
 
+@scratch_scope()
 def refresh(warehouse: Warehouse, files: DataFrame, now: datetime, policy: RefreshPolicy = RefreshPolicy()) -> Refresh:
     """Run one refresh and note it in the `refresh_runs` log.
 
@@ -84,15 +84,20 @@ def refresh(warehouse: Warehouse, files: DataFrame, now: datetime, policy: Refre
 
 
 def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, so_far: Refresh) -> Refresh:
-    """Build candidate marts, test them, and keep the report in `quality_reports`."""
-    staged = stg_matches(raw)
-    candidate, unreadable = run_together(
-        warehouse.spark, lambda: build_candidate(warehouse, staged), lambda: unreadable_values(raw).count()
-    )
-    report = quality_report({"stg_matches": staged} | candidate.read_all())
+    """Build candidate marts, test them, and keep the report in `quality_reports`.
+
+    The raw rows are read and typed once. Unreadable cells are counted on their way into the fact, and the fact
+    stands in for the staging view, whose rows and tested columns it has.
+    """
+    typing = Observation()
+    staged = with_unreadable_cells(raw).observe(typing, F.sum("unreadable_cells").alias("unreadable_cells"))
+    candidate = build_candidate(warehouse, staged)
+    models = candidate.read_all()
+    report = quality_report({"stg_matches": models["fct_matches"]} | models)
     reports = warehouse.table("quality_reports")
     kept = reports.append(report.selectExpr(f"{run_no} AS run_no", "*"), reports.version())
-    failed = kept.where("status = 'fail'").count()
+    failed = len(kept.where("status = 'fail'").collect())
+    unreadable = typing.get.get("unreadable_cells") or 0
     return replace(so_far, unreadable_cells=unreadable, failed_checks=failed, marts=candidate)
 
 

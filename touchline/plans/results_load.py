@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from touchline.operators.keyed import first_row_per_key, new_rows_by_key
 from touchline.operators.ordered import with_running_total
+from touchline.plans.intake import in_pieces
 from touchline.plans.warehouse import LoadReport, Warehouse
 from touchline.schemas import ARRIVAL, CSV_COLUMNS, FIXTURE_KEY
-from touchline.session import materialize
+from touchline.session import materialize, scratch_scope
 from touchline.sources.result_files import ROW_ARRIVAL, scan_match_csv, vet_result_files
 from touchline.sources.tables import read_table
 
@@ -34,14 +35,20 @@ def refused_result_files(files: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_results(warehouse: Warehouse, files: DataFrame) -> LoadReport:
     """Insert the first delivered row of every fixture that is not stored yet.
 
     Stored rows never change, so corrections are ignored and loading the same files again adds nothing.
-    The rows of one call appear together or not at all, so an interrupted load is simply run again.
+    The files are committed `in_pieces`, each whole or not at all, so an interrupted load is simply run again.
     """
+    return LoadReport.total(_land_results(warehouse, piece) for piece in in_pieces(files))
+
+
+@scratch_scope()
+def _land_results(warehouse: Warehouse, files: DataFrame) -> LoadReport:
     rows = as_raw_rows(first_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL))
-    return warehouse.land("raw_matches", rows, FIXTURE_KEY, refused_result_files(files), narrow_by="date_raw")
+    return warehouse.land("raw_matches", rows, FIXTURE_KEY, refused_result_files(files))
 
 
 def load_summary(files: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,17 +79,17 @@ def resume_results_load_query(spark: SparkSession, data_dir: str, stop: datetime
     """A recovery drill: a load stops midway and is restarted twice. One row of counts per attempt."""
     files = read_table(spark, data_dir, "result_files")
     root = Warehouse.scratch(spark, history=data_dir).root
-    attempts = [files.where(F.col("fetched_at") < stop), files, files]
-    for given in attempts:
+    versions = [0]
+    for given in (files.where(F.col("fetched_at") < stop), files, files):
         restarted = Warehouse(spark, root)
         load_results(restarted, given)
-    # Each attempt commits one version of the table, so a row's version is the attempt that landed it.
-    numbers = range(1, len(attempts) + 1)
+        versions.append(restarted.table("raw_matches").version())
+    numbers = range(1, len(versions))
     fixtures = (
         restarted.table("raw_matches")
         .read_with_versions()
         .groupBy(*FIXTURE_KEY)
-        .agg(*[F.expr(f"count_if(version <= {number}) AS after_{number}") for number in (0, *numbers)])
+        .agg(*[F.expr(f"count_if(version <= {last}) AS after_{number}") for number, last in enumerate(versions)])
     )
     whole_key = f"concat({', '.join(FIXTURE_KEY)}) IS NOT NULL"
     counts = [

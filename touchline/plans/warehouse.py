@@ -1,12 +1,13 @@
 """The warehouse: one folder that holds the raw tables, the published marts and the jobs' own logs."""
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models.staging import stg_matches
-from touchline.schemas import MART_SCHEMAS, REQUIRED_COLUMNS, SCHEMAS
+from touchline.schemas import MART_SCHEMAS, PARTITION_COLUMNS, REQUIRED_COLUMNS, SCHEMAS
 from touchline.session import configure, run_together, scratch_folder
 from touchline.sources.fetch import SNAPSHOT_SCHEMA
 from touchline.sources.filesystem import FileSystem
@@ -41,6 +42,11 @@ class LoadReport:
     inserted: int
     refused: int
 
+    @classmethod
+    def total(cls, pieces: Iterable["LoadReport"]) -> "LoadReport":
+        pieces = list(pieces)
+        return cls(pieces[0].table, sum(piece.inserted for piece in pieces), sum(piece.refused for piece in pieces))
+
     def __str__(self) -> str:
         return f"{self.table}: {self.inserted} rows inserted, {self.refused} files newly refused"
 
@@ -103,16 +109,21 @@ class Warehouse:
         history = table_path(self.history, name) if self.history and name in SCHEMAS else None
         if history and not FileSystem(self.spark, history).exists(history):
             history = None
-        schema = (SCHEMAS | OTHER_SCHEMAS)[name]
-        return Table(self.spark, f"{self.root}/{name}", schema, REQUIRED_COLUMNS.get(name, ()), history)
+        schema, required = (SCHEMAS | OTHER_SCHEMAS)[name], REQUIRED_COLUMNS.get(name, ())
+        return Table(self.spark, f"{self.root}/{name}", schema, required, history, PARTITION_COLUMNS.get(name))
 
     def land(
-        self, name: str, rows: DataFrame, keys: list[str], refused: DataFrame, narrow_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: list[str],
+        refused: DataFrame,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
     ) -> LoadReport:
         """Add to a raw table the rows whose key it lacks, all or nothing, and log the refused files."""
         counts = run_together(
             self.spark,
-            lambda: self.table(name).insert_missing(rows, keys, narrow_by).count(),
+            lambda: self.table(name).insert_missing(rows, keys, expand).count(),
             lambda: self.table("refused_files").insert_missing(refused, ["feed", "fetch_id"]).count(),
         )
         report = LoadReport(name, *counts)

@@ -8,7 +8,7 @@ from touchline.functions.scoring import is_known_result
 from touchline.functions.text import is_unreadable_count, parse_match_date
 from touchline.models.documents import stg_match_documents_query
 from touchline.models.expected_goals import side_totals, team_event_totals
-from touchline.models.staging import COUNTS, DIVISION_SEASON, stg_matches_query
+from touchline.models.staging import COUNTS, DIVISION_SEASON, stg_matches, stg_matches_query
 from touchline.operators.keyed import lookup
 from touchline.schemas import FIXTURE_KEY
 from touchline.sources.tables import read_table
@@ -24,6 +24,14 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     return found.where("bad_value IS NOT NULL")
 
 
+def with_unreadable_cells(raw: DataFrame) -> DataFrame:
+    """The staged rows, each with its number of `unreadable_values`. No cell is typed a second time for that."""
+    lost = [f"{name} IS NULL AND {source} != ''" for name, source in COUNTS.items()]
+    count = " + ".join(f"if({test}, 1, 0)" for test in ["match_date IS NULL AND date_raw IS NOT NULL", *lost])
+    sources = ["date_raw", *COUNTS.values()]
+    return stg_matches(raw, *sources).withColumn("unreadable_cells", F.expr(count)).drop(*sources)
+
+
 def require_readable(raw: DataFrame) -> None:
     """Raise `ChecksFailed` if staging has to turn any cell into null for being unreadable."""
     if count := unreadable_values(raw).count():

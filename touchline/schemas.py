@@ -41,6 +41,9 @@ REQUIRED_COLUMNS = {
     "raw_event_docs": ["match_id", "event_id", "event_json", "ingested_at"],
 }
 
+# The part of its key by which a raw table is pruned and revised. A fixture's season is no part of its key.
+PARTITION_COLUMNS = {"raw_matches": "date_raw", "raw_event_docs": "match_id"}
+
 MART_SCHEMAS = {
     "dim_teams": "team_id string, team_name string",
     "fct_matches": (

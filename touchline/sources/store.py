@@ -5,9 +5,9 @@ then turns into the table's next numbered folder. Stored files are never changed
 reader is never disturbed. Like Structured Streaming's checkpoints, this needs an atomic rename.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,27 @@ from pyspark.sql import functions as F
 from touchline.operators.checks import enforce_required
 from touchline.operators.keyed import new_rows_by_key
 from touchline.operators.sizing import estimated_bytes
-from touchline.session import materialize
+from touchline.session import materialize, run_together
 from touchline.sources.filesystem import FileSystem
 
-# A version holds one subfolder, whose name says if it adds to the versions before it or supersedes them.
+# A version's subfolders say how their rows relate to those of the versions before: they add to them, supersede
+# some partitions of them, or supersede them all.
 ADDED = "added"
+REVISED = "revised"
 FULL = "full"
+_KINDS = (FULL, REVISED, ADDED)
 
 _INSERT_ATTEMPTS = 3
+# Beyond these, a filter on partitions costs more than it saves, and the whole table is read or rewritten.
+_MOST_LISTED_PARTITIONS = 10_000
+_MOST_REVISIONS = 64
+
+_FILE_VERSION = "cast(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS int)"
+
+
+def edition_of(stream: DataFrame) -> int:
+    """For a table's `read_stream`, the last version that changed stored rows; otherwise 0."""
+    return max(field.metadata.get("edition", 0) for field in stream.schema)
 
 
 class Versions:
@@ -32,9 +45,9 @@ class Versions:
         self.folder = str(folder).rstrip("/")
         self.files = FileSystem(spark, self.folder)
 
-    def latest(self, kind: str = "*") -> int:
-        """The highest version, or the highest of one kind; 0 if there is none."""
-        return max((number for number, _ in self._listing(kind)), default=0)
+    def latest(self, *kinds: str) -> int:
+        """The highest version, or the highest of some kinds; 0 if there is none."""
+        return max((number for number, kind in self._listing() if kind in (kinds or _KINDS)), default=0)
 
     def current(self, after: int = 0, as_of: int | None = None) -> list[str]:
         """The folders that make up version `as_of` or the latest, oldest first, without those up to `after`."""
@@ -48,10 +61,6 @@ class Versions:
                 folders.append(f"{self._numbered(number)}/{kind}")
         return folders
 
-    def pattern(self, kind: str) -> str:
-        """A glob for the committed folders of one kind."""
-        return f"{self.folder}/[0-9]*/{kind}"
-
     def stage(self, kind: str) -> str:
         """A new path to write to, which no reader of the table sees."""
         return f"{self.folder}/_staged-{uuid.uuid4().hex}/{kind}"
@@ -64,9 +73,10 @@ class Versions:
         self.files.move_folder(hidden, self._numbered(number))
         return f"{self._numbered(number)}/{kind}"
 
-    def _listing(self, kind: str = "*") -> list[tuple[int, str]]:
-        found = (path.split("/")[-2:] for path in self.files.matching(self.pattern(kind)))
-        return sorted((int(number), name) for number, name in found if name in (ADDED, FULL))
+    def _listing(self) -> list[tuple[int, str]]:
+        found = (path.split("/")[-2:] for path in self.files.matching(f"{self.folder}/[0-9]*/*"))
+        listing = [(int(number), name) for number, name in found if name in _KINDS]
+        return sorted(listing, key=lambda entry: (entry[0], _KINDS.index(entry[1])))
 
     def _numbered(self, number: int) -> str:
         return f"{self.folder}/{number:08d}"
@@ -80,83 +90,161 @@ class Table:
 
     Writers pass the `version()` that their rows were computed from. If the table has moved on since, the
     write is refused, which is what keeps two overlapping loads from inserting the same key twice.
+
+    `partition` is a key column of which a batch has few values, such as a date. Files are sorted by it, so
+    Parquet skips the rows of other values without a folder for each, and rows are revised value by value.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, required: Sequence[str] = (), history: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        required: Sequence[str] = (),
+        history: str | None = None,
+        partition: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.required = required
         self.history = history
+        self.partition = partition
         self.versions = Versions(spark, folder)
         self.versions.files.make_folder(self.versions.folder)
 
     def version(self) -> int:
         return self.versions.latest()
 
+    def edition(self) -> int:
+        """The last version that changed stored rows. Whatever was derived from the table before it is outdated."""
+        return self.versions.latest(FULL, REVISED)
+
     def read(self, schema: str | None = None, as_of: int | None = None) -> DataFrame:
         """The rows as they are now or were at a version. Later writes do not change the returned DataFrame."""
         folders = self.versions.current(as_of=as_of)
-        if self.history and not (folders and folders[0].endswith(FULL)):
-            folders.insert(0, self.history)
-        return self._scan(folders, schema)
+        if any(folder.endswith(REVISED) for folder in folders):
+            return self.read_with_versions(schema, _number_of(folders[-1])).drop("version")
+        return self._scan([*self._history_below(folders), *folders], schema)
 
-    def read_with_versions(self) -> DataFrame:
+    def read_with_versions(self, schema: str | None = None, as_of: int | None = None) -> DataFrame:
         """The rows with the `version` that wrote each; 0 for those of the history."""
-        name = re.escape(self.versions.folder.rsplit("/", 1)[-1])
-        number = F.regexp_extract("_metadata.file_path", rf"/{name}/(\d+)/(?:{ADDED}|{FULL})/[^/]+$", 1)
-        return self.read().select("*", F.concat(F.lit("0"), number).cast("int").alias("version"))
+        folders = self.versions.current(as_of=as_of)
+        history = [self._scan([path], schema) for path in self._history_below(folders)]
+        return self._in_force(self._scan(folders, schema), history, folders)
 
     def read_added(self, after: int, as_of: int) -> DataFrame:
         """The rows that were appended between two versions."""
-        return self._scan(self.versions.current(after, as_of))
+        return self._scan([folder for folder in self.versions.current(after, as_of) if folder.endswith(ADDED)])
 
     def read_stream(self) -> DataFrame:
-        """The history and the appended rows as a stream, once each. A replacement is not replayed."""
-        appended = self.spark.readStream.schema(self.schema).parquet(self.versions.pattern(ADDED))
-        if not self.history:
-            return appended
+        """The present rows, and those appended from now on, as a stream, once each.
+
+        A stream cannot take a row back. So it is marked with the table's edition, and whoever keeps state from
+        it starts afresh when `edition_of` the stream has changed.
+        """
+
+        def stream(pattern: str) -> DataFrame:
+            return self.spark.readStream.schema(self.schema).parquet(pattern)
+
+        folders = self.versions.current()
+        rewrites = [folder for folder in folders if not folder.endswith(ADDED)]
+        wanted = [f"[0-9]*/{ADDED}", *(folder.removeprefix(f"{self.versions.folder}/") for folder in rewrites)]
         # A file stream accepts a single file only as a pattern.
-        folder, name = self.history.rsplit("/", 1)
-        return appended.unionByName(self.spark.readStream.schema(self.schema).parquet(f"{folder}/{{{name}}}"))
+        history = [stream("{}/{{{}}}".format(*path.rsplit("/", 1))) for path in self._history_below(folders)]
+        rows = self._in_force(stream(f"{self.versions.folder}/{{{','.join(wanted)}}}"), history, folders)
+        edition = max(map(_number_of, rewrites), default=0)
+        return rows.drop("version").withMetadata(rows.columns[0], {"edition": edition})
+
+    def partitions_of(self, rows: DataFrame) -> list | None:
+        """The non-null values of the partition column in some rows, or None if they are too many to list."""
+        found = rows.select(self.partition).dropna().distinct().limit(_MOST_LISTED_PARTITIONS + 1).collect()
+        return sorted(value for (value,) in found) if len(found) <= _MOST_LISTED_PARTITIONS else None
+
+    def is_in(self, partitions: list | None) -> Column:
+        """Whether a row is in one of `partitions_of` some rows, as a condition that reaches the Parquet reader."""
+        if partitions is None:
+            return F.lit(True)
+        return F.isnotnull(self.partition) & F.col(self.partition).isin(partitions)
 
     def append(self, rows: DataFrame, based_on: int) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
-        return self._scan([self._write(rows, ADDED, based_on)])
-
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], narrow_by: str | None = None) -> DataFrame:
-        """Append the rows whose key is not stored yet, and return those.
+        staged = self.versions.stage(ADDED)
+        self._write(rows, staged)
+        return self._scan([self.versions.commit(staged, based_on + 1)])
 
-        If another writer commits meanwhile, the rows are compared again with what it added.
+    def insert_missing(
+        self, rows: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Append the rows whose key is not stored yet, or what `expand` makes of them, and return those.
 
-        `narrow_by` is a key column of which a batch has few values. When the stored keys outweigh the whole
-        batch, only those with such a value are shuffled, so a small load costs little more than a scan of them.
+        If another writer commits meanwhile, the rows are compared again with what it added. When the stored
+        keys outweigh the whole batch, only those of the batch's partitions are read.
         """
         for attempts_left in reversed(range(_INSERT_ATTEMPTS)):
             version = self.version()
-            stored = self.read().select(*keys)
-            if narrow_by and estimated_bytes(stored) > estimated_bytes(rows):
+            stored = self.read(as_of=version).select(*keys)
+            if self.partition and estimated_bytes(stored) > estimated_bytes(rows):
                 rows = materialize(rows)
-                stored = stored.join(materialize(rows.select(narrow_by).distinct()), narrow_by, "left_semi")
+                stored = stored.where(self.is_in(self.partitions_of(rows)))
+            missing = new_rows_by_key(rows, stored, keys).selectExpr(*rows.columns)
             try:
-                return self.append(new_rows_by_key(rows, stored, keys).selectExpr(*rows.columns), version)
+                return self.append(expand(missing) if expand else missing, version)
             except FileExistsError:
                 if not attempts_left:
                     raise
 
+    def revise(
+        self, partitions: list | None, change: Callable[[DataFrame], DataFrame], added: DataFrame, based_on: int
+    ) -> None:
+        """In one version, rewrite the rows of some partitions through `change`, and append further rows.
+
+        All other rows stay in the files that they are in. Now and then the whole table is rewritten instead,
+        so that readers never have many revisions to mind.
+        """
+        if partitions and sum(folder.endswith(REVISED) for folder in self.versions.current()) >= _MOST_REVISIONS:
+            partitions = None
+        staged = self.versions.stage(ADDED)
+        rewritten = staged.removesuffix(ADDED) + (FULL if partitions is None else REVISED)
+        writes = [lambda: self._write(added, staged)]
+        if partitions != []:
+            rows = change(self.read(as_of=based_on).where(self.is_in(partitions)))
+            writes.append(lambda: self._write(rows, rewritten))
+        if partitions:
+            self.versions.files.write_note(f"{rewritten}.json", json.dumps(partitions))
+        run_together(self.spark, *writes)
+        self.versions.commit(staged, based_on + 1)
+
     def replace(self, rows: DataFrame, based_on: int) -> None:
         """Swap in new contents. Until that has succeeded, readers see the old ones."""
-        self._write(rows, FULL, based_on)
+        staged = self.versions.stage(FULL)
+        self._write(rows, staged)
+        self.versions.commit(staged, based_on + 1)
 
-    def _write(self, rows: DataFrame, kind: str, based_on: int) -> str:
-        staged = self.versions.stage(kind)
-        enforce_required(rows, self.required).write.parquet(staged)
-        return self.versions.commit(staged, based_on + 1)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = enforce_required(rows, self.required)
+        (rows.sortWithinPartitions(self.partition) if self.partition else rows).write.parquet(path)
 
     def _scan(self, folders: list[str], schema: str | None = None) -> DataFrame:
         return self.spark.read.schema(schema or self.schema).parquet(*folders)
 
+    def _history_below(self, folders: list[str]) -> list[str]:
+        return [self.history] if self.history and not (folders and folders[0].endswith(FULL)) else []
+
+    def _in_force(self, written: DataFrame, history: list[DataFrame], folders: list[str]) -> DataFrame:
+        """The rows, with their `version`, that none of the folders supersedes."""
+        rows = written.withColumn("version", F.expr(_FILE_VERSION))
+        for earlier in history:
+            rows = rows.unionByName(earlier.withColumn("version", F.lit(0)))
+        for folder in (folder for folder in folders if not folder.endswith(ADDED)):
+            is_whole = folder.endswith(FULL)
+            partitions = None if is_whole else json.loads(self.versions.files.read_note(f"{folder}.json"))
+            rows = rows.where((F.col("version") >= _number_of(folder)) | ~self.is_in(partitions))
+        return rows
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.split("/")[-2])
+
 
 class PartitionedTable:
     """A table with one folder per value of an integer expression, of which a write replaces only some."""

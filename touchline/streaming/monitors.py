@@ -1,14 +1,17 @@
 """Watch the raw match table as a stream: what each day's load brought, and when deliveries paused."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.scoring import is_known_result
-from touchline.functions.time import microseconds, utc_date
+from touchline.functions.time import microseconds, microseconds_between, utc_date
 from touchline.models.staging import stg_matches
 from touchline.quality.freshness import LATE_AFTER_DAYS, FreshnessLimits, load_lag_days
 from touchline.schemas import FIXTURE_KEY
-from touchline.streaming.sinks import keep_current
+from touchline.session import materialize
+from touchline.streaming.sinks import LatestRows, drain, keep_current, state_folder
+
+_SPELL = "division string, first_loaded_at timestamp, last_loaded_at timestamp, row_count bigint"
 
 
 def follow_daily_loads(raw_matches: DataFrame, folder: str) -> DataFrame:
@@ -24,7 +27,7 @@ def follow_daily_loads(raw_matches: DataFrame, folder: str) -> DataFrame:
             F.count_if(load_lag_days() > LATE_AFTER_DAYS).alias("late_rows"),
         )
     )
-    return keep_current(counts, ["load_date", "source_season"], folder)
+    return keep_current(counts, ["load_date", "source_season"], state_folder(raw_matches, folder))
 
 
 def follow_delivery_spells(
@@ -32,12 +35,45 @@ def follow_delivery_spells(
 ) -> DataFrame:
     """Each division's spells of regular deliveries. Between two spells the division was stale.
 
-    A late row can join two spells into one, so every increment stores all spells and not just changed ones.
+    An increment is reduced to intervals, which are merged with just the stored spells that they touch. A late
+    row can join two spells or move a start; the spell that so ceases to exist is stored with a count of 0.
     """
-    spell = F.session_window("ingested_at", f"{microseconds(limits.error_after)} microseconds")
-    spells = raw_matches.groupBy(F.col("div_raw").alias("division"), spell).agg(
-        F.min("ingested_at").alias("first_loaded_at"),
-        F.max("ingested_at").alias("last_loaded_at"),
-        F.count("*").alias("row_count"),
-    )
-    return keep_current(spells.drop("session_window"), ["division", "first_loaded_at"], folder, mode="complete")
+    gap = microseconds(limits.error_after)
+    key = ["division", "first_loaded_at"]
+    spells = LatestRows(raw_matches.sparkSession, state_folder(raw_matches, folder), _SPELL, key)
+
+    def merge(arrived: DataFrame, increment: int) -> None:
+        # Rows in one slot of the gap's length are always in one spell, so they can be summed up before the shuffle.
+        slot = F.unix_micros("ingested_at") - F.pmod(F.unix_micros("ingested_at"), F.lit(gap + 1))
+        intervals = arrived.groupBy(F.col("div_raw").alias("division"), slot.alias("slot")).agg(
+            F.min("ingested_at").alias("first_loaded_at"),
+            F.max("ingested_at").alias("last_loaded_at"),
+            F.count("*").alias("row_count"),
+        )
+        new, stored = materialize(intervals.drop("slot")), spells.read().where("row_count > 0")
+        apart = F.greatest(
+            microseconds_between(stored.last_loaded_at, new.first_loaded_at),
+            microseconds_between(new.last_loaded_at, stored.first_loaded_at),
+        )
+        touched = stored.join(new, stored.division.eqNullSafe(new.division) & (apart <= gap), "left_semi")
+        marked = touched.withColumn("is_stored", F.lit(True)).unionByName(new.withColumn("is_stored", F.lit(False)))
+        spells.update(_joined_spells(marked, gap), increment)
+
+    drain(raw_matches.select("div_raw", "ingested_at"), spells.checkpoint, merge)
+    return spells.read().where("row_count > 0")
+
+
+def _joined_spells(intervals: DataFrame, gap: int) -> DataFrame:
+    """The spells that the intervals form, and with a count of 0 each stored one that no longer starts a spell."""
+    # A division has at most two intervals for each length of the gap, so the calendar bounds these windows.
+    in_order = Window.partitionBy("division").orderBy("first_loaded_at", "is_stored")
+    reached = F.max("last_loaded_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(microseconds_between(reached, "first_loaded_at") > gap, F.lit(True))
+    start = F.max(F.when(F.col("opens"), F.col("first_loaded_at"))).over(in_order)
+    spell = Window.partitionBy("division", "start")
+    totals = {
+        "last_loaded_at": F.max("last_loaded_at").over(spell),
+        "row_count": F.when(F.col("opens"), F.sum("row_count").over(spell)).otherwise(0),
+    }
+    joined = intervals.withColumn("opens", opens).withColumn("start", start).withColumns(totals)
+    return joined.where("opens OR is_stored AND first_loaded_at > start").drop("is_stored", "opens", "start")
