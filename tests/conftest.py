@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,24 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def vanishing_shuffles(spark):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.sparkContext.getConf().get("spark.executor.id")
+    finished = threading.Event()
+
+    def lose_outputs() -> None:
+        for _ in range(30):
+            if not finished.wait(0.15):
+                tracker.removeOutputsOnExecutor(executor)
+
+    saboteur = threading.Thread(target=lose_outputs)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,31 +1,11 @@
 """Jobs give the same result when their shuffle files keep vanishing, as they do with a lost executor."""
 
-import threading
-
 import pytest
 
 from tests.compare import assert_same_table, run_definition
 from touchline.catalog import all_queries
 
 
-@pytest.fixture
-def vanishing_shuffles(spark):
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark.sparkContext.getConf().get("spark.executor.id")
-    finished = threading.Event()
-
-    def lose_outputs() -> None:
-        for _ in range(30):
-            if not finished.wait(0.15):
-                tracker.removeOutputsOnExecutor(executor)
-
-    saboteur = threading.Thread(target=lose_outputs)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", ["team_form", "ingest_match_results"])
 def test_results_survive_lost_shuffle_output(spark, settings, awkward_dir, vanishing_shuffles, name):
     settings({"spark.touchline.hotKeyRows": 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
