@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
 from tests.llm.corpus import ODD_TEXTS, prose, run_sql, write_documents
-from touchline.llm import similarity_join
+from touchline.llm import parcels, similarity_join
 from touchline.llm.ragged import Ragged
+from touchline.llm.shingles import shared_shingles
 from touchline.llm.similarity_join import drop_near_duplicates, similarity_classes, similarity_classes_query
 from touchline.llm.tiles import join_tile, overlaps
 
@@ -84,6 +85,14 @@ def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == [(3, None), (3, None), (7, "A B"), (7, "c"), (None, "d")]
 
 
+def test_shingles_reach_their_bucket_over_several_hops_too(spark, monkeypatch):
+    documents = frame(spark, families(1, 200)).toDF("node", "text")
+    direct = sorted(shared_shingles(documents, 5, text_bytes=0).collect())
+    monkeypatch.setattr(parcels, "_MOST_WAYS", 3)
+    assert parcels.Route.to_at_least(20) == parcels.Route((3, 9, 27))
+    assert sorted(shared_shingles(documents, 5, text_bytes=20 * 2**24).collect()) == direct
+
+
 def test_the_sample_documents_match_the_sql(spark, data_root):
     folder = data_root / "sf0.001"
     assert_same_table(similarity_classes_query(spark, str(folder)), run_sql("similarity_classes", folder, "documents"))

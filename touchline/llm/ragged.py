@@ -67,6 +67,10 @@ class Ragged:
     def row_of_values(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def sort_rows(self) -> None:
+        for row in np.split(self.values, self.offsets[1:-1]):
+            row.sort()
+
     def take(self, rows: np.ndarray) -> Ragged:
         lengths = self.lengths[rows]
         return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))

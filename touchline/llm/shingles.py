@@ -1,7 +1,7 @@
 """Turn documents into sets of hashed word shingles, and find out which shingles any other document has too.
 
 Nearly all shingles of a corpus occur once. They count towards a set's size but can match nothing, so a
-similarity join needs only the others. Finding those takes one shuffle, in which shingles travel as arrays.
+similarity join needs only the others. Every shingle is sent to a bucket, and only those come back.
 """
 
 import math
@@ -13,32 +13,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.llm.batches import portions, split_words
+from touchline.llm.parcels import PARCEL, Route, unpack
 from touchline.llm.ragged import Ragged, offsets_of, ranges
 from touchline.session import shuffle_partitions
 
-# One task compares the shingles of about this much text.
+# A bucket receives the shingles of about this much text.
 _BUCKET_TEXT_BYTES = 16 * 2**20
 
-_FINDING = "node bigint, size bigint, shared array<bigint>"
-# A message is either a finding about one document, or a parcel of shingles for one bucket.
-_MESSAGE = f"bucket int, {_FINDING}, lone array<bigint>, owners array<bigint>, repeated array<bigint>"
+# The kinds of record. By shingle: the one document of a portion that has it, or that several have it.
+# By document: a shingle that it shares, or the size of its set.
+_LONE, _REPEATED, _SHARED, _SIZE = range(4)
 
 
 def shared_shingles(documents: DataFrame, width: int, text_bytes: int) -> DataFrame:
-    """For each unique `node` and its non-null `text`: the `size` of its set, and the sorted shingles that are `shared`.
+    """For each unique `node` and its non-null `text`: the `size` of its set, and its sorted `shared` shingles.
 
     A shingle that several documents of one portion have is known to be shared on the spot, and is announced
     to its bucket once. So a passage in a third of all documents sends no more than any other.
     """
     buckets = max(shuffle_partitions(documents.sparkSession), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
-    addressed = documents.select("node", "text", F.pmod(F.hash("node"), F.lit(buckets)).alias("bucket"))
-    messages = addressed.mapInArrow(partial(_messages, width, buckets), _MESSAGE)
-    findings = messages.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_findings, _FINDING)
-    shared = F.sort_array(F.flatten(F.collect_list("shared")))
-    return findings.groupBy("node").agg(F.max("size").alias("size"), shared.alias("shared"))
+    route = Route.to_at_least(buckets)
+    # In a fixed order, a task that is run again forms the same portions and so sends the same records.
+    in_order = documents.select("node", "text").sortWithinPartitions("node")
+    sent = in_order.mapInArrow(partial(_send, width, route), PARCEL)
+    answered = route.deliver(sent, partial(_answer, route), PARCEL)
+    return route.deliver(answered, _gather, "node bigint, size bigint, shared array<bigint>")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -60,50 +61,40 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     counts = np.maximum(lengths - width + 1, 0)
     shingles = Ragged(hashes.view(np.int64)[ranges(offsets_of(lengths)[:-1], counts)], offsets_of(counts))
 
-    for of_one_text in np.split(shingles.values, shingles.offsets[1:-1]):
-        of_one_text.sort()
+    shingles.sort_rows()
     is_new = np.diff(shingles.values, prepend=0) != 0
     is_new[shingles.starts[counts > 0]] = True
     return shingles.where(is_new)
 
 
-def _messages(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(width: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for documents in (batch[portion] for batch in batches for portion in portions(batch["text"])):
         nodes, sets = documents["node"].to_numpy(), shingle_sets(documents["text"], width)
-        repeated = _repeated_values(sets.values)
+        repeated, owners = _repeated_values(sets.values), np.repeat(nodes, sets.lengths)
         is_shared = _is_in(sets.values, repeated)
-        findings = {
-            "bucket": documents["bucket"],
-            "node": nodes,
-            "size": sets.lengths,
-            "shared": sets.where(is_shared).to_lists(),
+        records = {
+            _LONE: (sets.values[~is_shared], owners[~is_shared]),
+            _REPEATED: (repeated, np.zeros_like(repeated)),
+            _SHARED: (owners[is_shared], sets.values[is_shared]),
+            _SIZE: (nodes, sets.lengths),
         }
-        lone, owners = _by_bucket(buckets, sets.values[~is_shared], np.repeat(nodes, sets.lengths)[~is_shared])
-        (announced,) = _by_bucket(buckets, repeated)
-        parcels = {
-            "bucket": np.arange(buckets, dtype=np.int32),
-            "lone": lone.to_lists(),
-            "owners": owners.to_lists(),
-            "repeated": announced.to_lists(),
-        }
-        filled = pa.table(parcels).filter(lone.lengths + announced.lengths > 0)
-        yield from pa.concat_tables([pa.table(findings), filled], promote_options="default").to_batches()
+        yield from route.pack(records).to_batches()
 
 
-def _findings(messages: pa.Table) -> pa.Table:
-    """Pass on the findings, and add one for each owner of lone shingles that other portions have as well."""
-    lone, owners, announced = (pc.list_flatten(messages[name]).to_numpy() for name in ("lone", "owners", "repeated"))
-    is_shared = _is_in(lone, _repeated_values(np.concatenate([lone, announced])))
-    nodes, counts = np.unique(owners[is_shared], return_counts=True)
-    shared = Ragged(lone[is_shared][np.argsort(owners[is_shared])], offsets_of(counts))
-    passed = messages.select(["node", "size", "shared"]).drop_null()
-    return pa.concat_tables([passed, pa.table([nodes, pa.nulls(len(nodes)), shared.to_lists()], schema=passed.schema)])
+def _answer(route: Route, parcels: pa.Table) -> pa.Table:
+    """Tell the owners of lone shingles that other portions have too, and pass on what is meant for documents."""
+    (lone, owners), (repeated, _), (nodes, shared) = (unpack(parcels, kind) for kind in (_LONE, _REPEATED, _SHARED))
+    is_shared = _is_in(lone, _repeated_values(np.append(lone, repeated)))
+    found = np.append(nodes, owners[is_shared]), np.append(shared, lone[is_shared])
+    return route.pack({_SHARED: found, _SIZE: unpack(parcels, _SIZE)})
 
 
-def _by_bucket(buckets: int, shingles: np.ndarray, *companions: np.ndarray) -> list[Ragged]:
-    homes = (shingles % buckets).astype(np.min_scalar_type(buckets))
-    order, offsets = np.argsort(homes, kind="stable"), offsets_of(np.bincount(homes, minlength=buckets))
-    return [Ragged(values[order], offsets) for values in (shingles, *companions)]
+def _gather(parcels: pa.Table) -> pa.Table:
+    (nodes, sizes), (owners, shingles) = unpack(parcels, _SIZE), unpack(parcels, _SHARED)
+    by_node, by_owner = np.argsort(nodes), np.argsort(owners)
+    shared = Ragged(shingles[by_owner], np.append(np.searchsorted(owners[by_owner], nodes[by_node]), len(owners)))
+    shared.sort_rows()
+    return pa.table({"node": nodes[by_node], "size": sizes[by_node], "shared": shared.to_lists()})
 
 
 def _repeated_values(values: np.ndarray) -> np.ndarray:
