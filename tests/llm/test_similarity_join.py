@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, run_sql, write_documents
 from touchline.llm import parcels, similarity_join
 from touchline.llm.ragged import Ragged
 from touchline.llm.shingles import shared_shingles
-from touchline.llm.similarity_join import drop_near_duplicates, similarity_classes, similarity_classes_query
+from touchline.llm.similarity_join import Similarity, drop_near_duplicates, similarity_classes, similarity_classes_query
 from touchline.llm.tiles import join_tile, overlaps
 
 
@@ -53,7 +53,7 @@ def frame(spark, texts: list):
 @pytest.mark.parametrize(("threshold", "width", "block_sets"), [("0.75", 5, 512), ("0.75", 5, 7), ("0.5", 2, 20)])
 def test_families_of_near_copies_and_odd_texts(spark, threshold, width, block_sets):
     texts = [*families(block_sets, 350), *ODD_TEXTS, "THE same\x0bROW", "É b", "é b"]
-    found = similarity_classes(frame(spark, texts), float(threshold), width, block_sets=block_sets)
+    found = similarity_classes(frame(spark, texts), Similarity(float(threshold), width, block_sets))
     assert sorted(found.collect()) == brute_force(texts, threshold, width)
 
 
@@ -72,8 +72,31 @@ def test_masses_of_copies_never_share_a_task_beyond_two_blocks(spark, monkeypatc
 
     monkeypatch.setattr(similarity_join, "join_tile", bounded)
     words = prose(random.Random(5), 120).split()
-    texts = [" ".join([*words[: n % 120], f"own{n}", *words[n % 120 + 1 :]]) for n in range(300)] + [" ".join(words)] * 200
-    assert sorted(similarity_classes(frame(spark, texts), block_sets=16).collect()) == brute_force(texts)
+    texts = [" ".join([*words[: n % 120], f"own{n}", *words[n % 120 + 1 :]]) for n in range(300)]
+    texts += [" ".join(words)] * 200
+    assert sorted(similarity_classes(frame(spark, texts), Similarity(block_sets=16)).collect()) == brute_force(texts)
+
+
+def test_dropping_duplicates_skips_the_tiles_inside_a_clan_but_loses_no_link(spark, monkeypatch):
+    def counting(groups, visits, threshold):
+        visit_counts.append(visits.count())
+        return join_tiles(groups, visits, threshold)
+
+    join_tiles, visit_counts, rng = similarity_join._join_tiles, [], random.Random(7)
+    monkeypatch.setattr(similarity_join, "_join_tiles", counting)
+    words = prose(rng, 150).split()
+    edited = ({*rng.sample(range(150), 2 if n % 50 else rng.randint(3, 7))} for n in range(600))
+    texts = [" ".join(word * (1 + (at in places)) for at, word in enumerate(words)) for places in edited]
+    texts += families(2, 100)
+    kept = drop_near_duplicates(frame(spark, texts), Similarity(block_sets=10))
+    assert {row.doc_id for row in kept.collect()} == {component for _, _, component, _ in brute_force(texts)}
+    assert len(visit_counts) == 2 and sum(visit_counts) < 600 * 60 / 5
+
+
+def test_the_result_survives_lost_shuffle_output(spark, settings, vanishing_shuffles):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    texts = families(3, 200)
+    assert sorted(similarity_classes(frame(spark, texts).repartition(8, "doc_id")).collect()) == brute_force(texts)
 
 
 def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
@@ -82,7 +105,8 @@ def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
     documents = documents.withColumns(dict.fromkeys(["node", "NODE_", "size", "id", "component_id"], F.lit("x")))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert sorted((row[:2] for row in kept.collect()), key=str) == [(3, None), (3, None), (7, "A B"), (7, "c"), (None, "d")]
+    found = sorted((row[:2] for row in kept.collect()), key=str)
+    assert found == [(3, None), (3, None), (7, "A B"), (7, "c"), (None, "d")]
 
 
 def test_shingles_reach_their_bucket_over_several_hops_too(spark, monkeypatch):

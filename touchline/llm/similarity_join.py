@@ -12,11 +12,13 @@ prefix. The steps are:
 6. Find the connected components of the links.
 
 No task holds more than two blocks and no pair of documents ever becomes a row, however many copies a text has.
+Counting the links among n different near copies still takes (n / block size) ** 2 tiles. Dropping duplicates needs
+no counts, so it first connects neighbouring blocks into clans, and then skips the tiles inside a clan.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,53 +32,59 @@ from touchline.session import materialize, materialize_result, prompt_shuffle_cl
 
 # In a block, a smaller set takes as much room as one of this many shingles.
 _LEAST_SET_WEIGHT = 512
+# Finding clans is worth its extra pass once some shingle is in the prefixes of more blocks than this.
+_CROWDED_BLOCKS = 32
 
 
-def similarity_classes(
-    documents: DataFrame,
-    threshold: float = 0.75,
-    width: int = 5,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    block_sets: int = 512,
-) -> DataFrame:
-    """One row per document: its integer id, `n_shingles`, `component_id` and `n_links`.
+@dataclass(frozen=True)
+class Similarity:
+    """When two documents link. `block_sets` bounds a task's work and has no effect on any result.
 
     A document is the set of its runs of `width` words, which are split at ASCII white space and have A to Z in
     lower case; with fewer words it is one shingle. Two documents link if their Jaccard similarity is at least
-    `threshold`, compared exactly. `component_id` is the least id that links lead to, the own included. Shingles
-    are told apart by 64-bit hashes. `block_sets` bounds a task's work and has no effect on the result.
+    `threshold`, compared exactly. Shingles are told apart by 64-bit hashes.
+    """
+
+    threshold: Fraction | float = 0.75
+    width: int = 5
+    block_sets: int = 512
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or min(self.width, self.block_sets) < 1:
+            raise ValueError("threshold must lie above 0 and at most at 1, and the sizes must be positive")
+        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator())
+
 
-    A null, empty or blank text has no shingles and links with nothing. Every row is a document, also if it is
+def similarity_classes(
+    documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per document: its integer id, `n_shingles`, `component_id` and `n_links`.
+
+    `component_id` is the least id that links lead to, the own included. A null, empty or blank text has no
+    shingles and links with nothing; a text of any length is read whole. Every row is a document, also if it is
     repeated or its id is null or repeated. No other column is read, and an empty table gives no rows.
     """
-    documents = documents.select(id_column, text_column)
-    _, _, classes = _classify(documents, threshold, width, id_column, text_column, block_sets)
-    return classes.select(F.col("id").alias(id_column), "n_shingles", F.col("first.id").alias("component_id"), "n_links")
+    named = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    _, classes = _classify(named, "node", "id", "text", similarity, count_links=True)
+    component = F.col("first.id").alias("component_id")
+    return classes.select(F.col("id").alias(id_column), "n_shingles", component, "n_links")
 
 
 def drop_near_duplicates(
-    documents: DataFrame,
-    threshold: float = 0.75,
-    width: int = 5,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    block_sets: int = 512,
+    documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Keep, with all its columns, one row of each of the `similarity_classes`: that with the least id, null last."""
-    keyed, node, classes = _classify(documents, threshold, width, id_column, text_column, block_sets)
+    node = unused_name(documents, "node")
+    keyed, classes = _classify(documents, node, id_column, text_column, similarity, count_links=False)
     dropped = classes.where("node != first.node").select(F.col("node").alias(node))
     # Once stored, these have a known size, and if that is small Spark spares the texts a shuffle.
     return keyed.join(materialize(dropped), node, "left_anti").drop(node)
 
 
 def _classify(
-    documents: DataFrame, threshold: float, width: int, id_column: str, text_column: str, block_sets: int
-) -> tuple[DataFrame, str, DataFrame]:
-    """The documents with a new unique key, that column's name, and the class of each key."""
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("threshold must lie above 0 and at most at 1, and width must be positive")
-    spark, node, exact = documents.sparkSession, unused_name(documents, "node"), Fraction(threshold).limit_denominator()
+    documents: DataFrame, node: str, id_column: str, text_column: str, similarity: Similarity, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The documents with a unique key in the new column `node`, and the class of each key."""
     lengths = documents.select(F.col(id_column).alias("id"), F.octet_length(text_column).alias("length"))
     rows, ids, text_bytes = lengths.agg(F.count("*"), F.count_distinct("id"), F.sum("length")).first()
     if rows == ids:
@@ -87,13 +95,13 @@ def _classify(
 
     def classes() -> DataFrame:
         texts = keyed.select(node, F.col(id_column).cast("bigint"), whole_text(text_column)).toDF("node", "id", "text")
-        sets = shared_shingles(texts, width, text_bytes or 0).join(texts.select("node", "id"), "node")
-        profiles = materialize(_with_twin_keys(sets, exact))
-        groups = materialize(_prefix_groups(_in_global_order(profiles, exact), exact, block_sets))
-        return _classes(profiles, materialize(_links(groups, exact)))
+        shingled = shared_shingles(texts, similarity.width, text_bytes or 0)
+        profiles = materialize(_with_twin_keys(shingled, similarity.threshold))
+        links = _links(materialize(_in_global_order(profiles, similarity.threshold)), similarity, count_links)
+        return _classes(profiles.drop("shared").join(texts.select("node", "id"), "node"), links)
 
-    with prompt_shuffle_cleanup(spark):
-        return keyed, node, materialize_result(spark, classes)
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        return keyed, materialize_result(documents.sparkSession, classes)
 
 
 def _with_twin_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -111,7 +119,7 @@ def _with_twin_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _in_global_order(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """One set for each key of twins that can still link, with its number of `copies` and its `shingles`, rarest first."""
+    """One set for all twins that can still link, with their number of `copies` and the `shingles`, rarest first."""
     twins = profiles.where(F.isnotnull("shared")).groupBy("twins", "size")
     sets = twins.agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.first("shared").alias("shared"))
     sets = materialize(sets.drop("twins"))
@@ -122,52 +130,81 @@ def _in_global_order(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     return gathered.join(sets.drop("shared"), "node").where(_prefix_length(threshold) > 0)
 
 
-def _prefix_groups(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """One row per `block`, `size` and `prefix`, with its `members`.
+def _links(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """What `join_tile` finds in all tiles. Without `count_links`, that is only sure to connect what links connect."""
+    groups = _prefix_groups(sets.withColumn("clan", F.lit(None).cast("bigint")), similarity)
+    postings = _block_postings(groups, similarity.threshold)
+    if count_links or postings.groupBy("shingle").count().where(F.col("count") > _CROWDED_BLOCKS).isEmpty():
+        return _join_tiles(groups, _visits(postings), similarity.threshold)
 
-    Blocks are consecutive stretches of the sets, sorted by two MinHashes of their commoner shingles. So near
-    copies mostly lie in the same few blocks, and a group that is too large for one is cut like all else.
-    """
-    sets = materialize(sets).withColumn("prefix", F.slice("shingles", 1, _prefix_length(threshold)))
-    common = F.slice("shingles", _prefix_length(threshold), F.size("shingles"))
-    order = {"least": F.array_min(common), "greatest": F.array_max(common), "kin": F.xxhash64("size", "prefix")}
-    weighed = sets.withColumns({**order, "weight": F.greatest(F.size("shingles"), F.lit(_LEAST_SET_WEIGHT))})
-    placed = with_running_total(weighed.select(*order, "node", "weight"), [*order, "node"], "weight", "so_far")
-    blocks = placed.selectExpr("node", f"(so_far - weight) div {block_sets * _LEAST_SET_WEIGHT} AS block")
-    grouped = sets.join(blocks, "node").groupBy("block", "size", "prefix", F.size("shingles").alias("n_shared"))
-    return grouped.agg(F.min("node").alias("group"), F.collect_list(F.struct("node", "copies", "shingles")).alias("members"))
+    neighbours = groups.selectExpr("group", "explode(array(block - 1, block + 1)) AS other")
+    nearby = _join_tiles(groups, neighbours, similarity.threshold)
+    members = materialize(connected_components(nearby.selectExpr("node AS a", "root AS b")).toDF("node", "clan"))
+    clans = members.groupBy("clan").count().where(F.col("count") > similarity.block_sets)
+    groups = _prefix_groups(sets.join(lookup(members, clans, ["clan"], "left_semi"), "node", "left"), similarity)
+    visits = _visits(_block_postings(groups, similarity.threshold))
+    return nearby.unionByName(_join_tiles(groups, visits, similarity.threshold))
 
 
-def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    def join(tile: pa.Table) -> pa.Table:
-        return join_tile(tile, threshold)
+def _prefix_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per `block`, `clan`, `size` and `prefix`, with its `members`.
 
-    visits = _visits(groups, threshold).unionByName(groups.select("group", F.col("block").alias("other")))
-    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = groups.join(visits, "group").withColumns(ends).drop("group", "other")
-    return tiles.repartition(shuffle_partitions(groups.sparkSession), *ends).groupBy(*ends).applyInArrow(join, LINKS)
-
-
-def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `other` blocks in which each `group` may have a partner.
+    Blocks are consecutive stretches of the sets, sorted by two MinHashes of their commoner shingles. So near
+    copies mostly lie in the same few blocks, and a group that is too large for one is cut like all else.
+    """
+    length = _prefix_length(similarity.threshold)
+    sets = sets.withColumns({"prefix": F.slice("shingles", 1, length), "n_shared": F.size("shingles")})
+    common = F.slice("shingles", length, F.col("n_shared"))
+    hashes = {"least": F.array_min(common), "greatest": F.array_max(common), "kin": F.xxhash64("size", "prefix")}
+    weighed = sets.withColumns({**hashes, "weight": F.greatest("n_shared", F.lit(_LEAST_SET_WEIGHT))})
+    order = ["clan", *hashes, "node"]
+    placed = with_running_total(weighed.select(*order, "weight"), order, "weight", "so_far")
+    blocks = placed.selectExpr("node", f"(so_far - weight) div {similarity.block_sets * _LEAST_SET_WEIGHT} AS block")
+    grouped = sets.join(blocks, "node").groupBy("block", "clan", "size", "prefix", "n_shared")
+    members = F.collect_list(F.struct("node", "copies", "shingles")).alias("members")
+    return materialize(grouped.agg(F.min("node").alias("group"), members))
+
+
+def _block_postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefixes' shingles, summed up per block and `party`: a clan, or else the rest of the block.
 
     If the first shingle that two sets share is the one at some place, they share at most what follows from
-    there on, and that gives the place a `reach`: the largest partner for which this is enough. Postings are
-    summed up per block before they meet, so a shingle in n prefixes joins n / `block_sets` rows or so, not n.
+    there on, and that gives the place a `reach`: the largest partner for which this is enough.
     """
     per_overlap = (1 + threshold) / threshold
     reach = F.expr(f"(n_shared - place) * {per_overlap.numerator}L div {per_overlap.denominator} - size")
-    postings = groups.select("block", "group", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
-    here = postings.groupBy("shingle", "block").agg(
-        F.min("size").alias("smallest"), F.max(reach).alias("reach"), F.sort_array(F.collect_list("group")).alias("groups")
+    party = F.expr("coalesce('clan ' || clan, 'block ' || block) AS party")
+    postings = groups.select("*", party, F.posexplode("prefix").alias("place", "shingle"))
+    summed = postings.groupBy("shingle", "block", "party").agg(
+        F.min("size").alias("smallest"),
+        F.max(reach).alias("reach"),
+        F.sort_array(F.collect_list("group")).alias("groups"),
     )
-    here = materialize(here)
-    there = here.selectExpr("shingle", "block AS other", "smallest AS other_smallest", "reach AS other_reach")
-    met = here.join(there, "shingle").where("block != other AND smallest <= other_reach AND other_smallest <= reach")
+    return materialize(summed)
+
+
+def _visits(postings: DataFrame) -> DataFrame:
+    """The `other` blocks in which each `group` may have a partner from another party.
+
+    Parties meet before blocks do, so the many blocks of one clan are not even paired.
+    """
+    there = postings.selectExpr("shingle", "party AS rival", "block AS other", "smallest AS size", "reach AS room")
+    parties = there.select("shingle", "rival").distinct()
+    rivals = postings.join(parties, "shingle").where("party != rival")
+    met = rivals.join(there, ["shingle", "rival"]).where("block != other AND smallest <= room AND size <= reach")
     visitors = F.array_distinct(F.flatten(F.collect_set("groups"))).alias("visitors")
     return met.groupBy("block", "other").agg(visitors).select(F.explode("visitors").alias("group"), "other")
 
 
+def _join_tiles(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """Send each group to the tile of its own block, and to those with the blocks that it visits."""
+    visits = visits.unionByName(groups.select("group", F.col("block").alias("other")))
+    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    sent = groups.join(visits, "group").withColumns(ends).drop("group", "clan", "other")
+    tiles = sent.repartition(shuffle_partitions(groups.sparkSession), *ends).groupBy(*ends)
+    return materialize(tiles.applyInArrow(lambda tile: join_tile(tile, threshold), LINKS))
+
+
 def _classes(profiles: DataFrame, links: DataFrame) -> DataFrame:
     """Hand the links between twins' representatives down to all documents; `first` is a class's least document."""
     document = F.struct(F.isnull("id").alias("is_unnamed"), "id", "node")
