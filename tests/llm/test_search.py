@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
@@ -46,20 +47,28 @@ def test_odd_vectors_repeated_rows_and_fewer_candidates_than_k(spark):
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001, 0.0039], [], None, [1.0, None], [math.nan], [0.0, -math.inf]]
     rows = spark.createDataFrame([[vector] for vector in vectors], "embedding array<float>")
-    assert [row[0] for row in rows.select(quantize("embedding")).collect()] == [[128, -1, 0], [], None, None, None, None]
+    assert [row[0] for row in rows.select(quantize("embedding")).collect()] == [[128, -1, 0], [], *[None] * 4]
 
 
 def test_bounds_and_shared_scores_spare_most_of_a_clustered_shard(monkeypatch):
     rng = np.random.default_rng(1)
-    points = rng.integers(-999, 999, (16, 8)).repeat(256, axis=0) + rng.integers(-9, 9, (4096, 8))
-    tree, products, leaves = BallTree.build(np.arange(4096), points), ball_tree._inner_products, []
-    monkeypatch.setattr(ball_tree, "_inner_products", lambda *arguments: leaves.append(1) or products(*arguments))
+    points = rng.integers(-999, 999, (16, 8)).repeat(512, axis=0) + rng.integers(-9, 9, (8192, 8))
+    tree, offer, leaves = BallTree.build(np.arange(8192), points), ball_tree._Best.offer, []
+    monkeypatch.setattr(ball_tree._Best, "offer", lambda *arguments: leaves.append(1) or offer(*arguments))
     _, _, scores = tree.search(np.array([-1]), points[:1], np.array([LEAST_SCORE]), 3)
     assert scores.tolist() == sorted(points @ points[0], reverse=True)[:3] and len(leaves) < 64 / 3
     leaves.clear()
     assert not len(tree.search(np.array([-1]), points[:1], 3 * scores[:1], 3)[0]) and not leaves
 
 
+@pytest.mark.parametrize("bits", [9, 13, 24, 30])
+def test_scores_are_exact_at_every_magnitude(bits):
+    points = 2**bits - np.random.default_rng(bits).integers(4, size=(300, 5))
+    found = BallTree.build(np.arange(300), points).search(np.arange(3), points[:3], np.full(3, LEAST_SCORE), 20)
+    rows = list(enumerate(points.tolist()))
+    assert list(zip(*found)) == [(query, n, score) for query, _, n, score in brute_force(rows[:3], rows, 20)]
+
+
 def test_the_sample_embeddings_match_the_sql(spark, data_root):
     folder = data_root / "sf0.001"
     assert_same_table(top_inner_products_query(spark, str(folder)), run_sql("top_inner_products", folder, "embeddings"))

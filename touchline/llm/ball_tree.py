@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAST_SCORE, _GREATEST_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-_LEAF_ROWS = 64
+_LEAF_ROWS = 128
 # Balls are widened by this share, far more than rounding can take from a bound.
 _MARGIN = 1e-9
 
@@ -51,9 +51,9 @@ class BallTree:
         """
         directions = queries.astype(np.float64)
         norms = np.linalg.norm(directions, axis=1)
-        best = _Best(np.sort(self.ids), floors, k)
-        # The place of a row's id among the sorted ids, by which ties are broken.
-        id_places = np.argsort(np.argsort(self.ids))
+        number = _exact_type(norms.max(initial=0) * (np.linalg.norm(self.centres[1]) + self.radii[1]))
+        queries, points = queries.astype(number), self.points.astype(number)
+        best = _Best(self.ids, query_ids, floors, k)
 
         waiting = [(0.0, (1, 0, len(self.ids)), np.arange(len(queries)), np.full(len(queries), np.inf))]
         while waiting:
@@ -62,29 +62,31 @@ class BallTree:
             if not len(asking):
                 continue
             if stop - start <= _LEAF_ROWS:
-                reach = norms[asking].max() * (np.linalg.norm(self.centres[node]) + self.radii[node])
-                scores = _inner_products(queries[asking], self.points[start:stop], reach)
-                best.offer(asking, scores, id_places[start:stop], query_ids[asking, None] != self.ids[start:stop])
+                best.offer(asking, slice(start, stop), queries.take(asking, axis=0) @ points[start:stop].T)
                 continue
-            for half in _halves(node, start, stop):
-                bounds = directions[asking] @ self.centres[half[0]] + norms[asking] * self.radii[half[0]]
-                heapq.heappush(waiting, (-bounds.max(), half, asking, np.maximum(bounds, LEAST_SCORE)))
+            below = slice(2 * node, 2 * node + 2)
+            reach = self.centres[below] @ directions.take(asking, axis=0).T + np.outer(self.radii[below], norms[asking])
+            for half, bounds in zip(_halves(node, start, stop), np.maximum(reach, LEAST_SCORE)):
+                heapq.heappush(waiting, (-bounds.max(), half, asking, bounds))
         return best.hits()
 
 
 class _Best:
     """Each query's best rows so far, best first. A place that is still vacant holds the query's floor."""
 
-    def __init__(self, sorted_ids: np.ndarray, floors: np.ndarray, k: int):
-        self._ids, self._vacant = sorted_ids, len(sorted_ids)
+    def __init__(self, ids: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, k: int):
+        # Rows are known by the place of their id among the sorted ids, which also breaks ties.
+        self._ids, self._id_places, self._vacant = np.sort(ids), np.argsort(np.argsort(ids)), len(ids)
         self._scores, self._places = np.repeat(floors[:, None], k, axis=1), np.full((len(floors), k), self._vacant)
-        self.kth_scores = self._scores[:, -1]
-
-    def offer(self, queries: np.ndarray, scores: np.ndarray, places: np.ndarray, allowed: np.ndarray) -> None:
-        allowed = allowed & (scores >= self.kth_scores[queries, None])
-        gaining = allowed.any(axis=1)
-        queries, allowed = queries[gaining], allowed[gaining]
-        scores = np.hstack([self._scores[queries], np.where(allowed, scores[gaining], LEAST_SCORE)])
+        self._query_ids, self.kth_scores = query_ids, self._scores[:, -1]
+
+    def offer(self, queries: np.ndarray, rows: slice, scores: np.ndarray) -> None:
+        if scores.dtype == object:
+            scores = np.clip(scores, LEAST_SCORE, _GREATEST_SCORE)
+        gaining = scores.max(axis=1).astype(np.int64) >= self.kth_scores[queries]
+        queries, places = queries[gaining], self._id_places[rows]
+        allowed = self._query_ids[queries, None] != self._ids[places]
+        scores = np.hstack([self._scores[queries], np.where(allowed, scores[gaining].astype(np.int64), LEAST_SCORE)])
         places = np.hstack([self._places[queries], np.where(allowed, places, self._vacant)])
         order = np.lexsort((places, ~scores))[:, : self._scores.shape[1]]
         self._scores[queries], self._places[queries] = (np.take_along_axis(part, order, 1) for part in (scores, places))
@@ -99,8 +101,6 @@ def _halves(node: int, start: int, stop: int) -> list[tuple[int, int, int]]:
     return [(2 * node, start, middle), (2 * node + 1, middle, stop)]
 
 
-def _inner_products(queries: np.ndarray, points: np.ndarray, reach: float) -> np.ndarray:
-    """Exact, given that none is larger than `reach`: in doubles while those hold every integer."""
-    if reach < 2**52:
-        return (queries.astype(np.float64) @ points.astype(np.float64).T).astype(np.int64)
-    return np.clip(queries.astype(object) @ points.astype(object).T, LEAST_SCORE, _GREATEST_SCORE).astype(np.int64)
+def _exact_type(largest_product: float) -> type:
+    """The fastest type that holds every partial sum of an inner product of integers exactly."""
+    return np.float32 if largest_product < 2**23 else np.float64 if largest_product < 2**52 else object
