@@ -57,6 +57,12 @@ def test_nulls_repeated_rows_a_huge_record_and_clashing_names(spark):
     assert [row.key for row in found[:5]] == [None, None, None, -(2**63), 5]
 
 
+def test_one_row_repeated_is_shared_out_too(spark):
+    copies = spark.range(3000).selectExpr("cast(NULL AS int) AS doc_id", "'same' AS serial", "1 AS size")
+    found = in_slot_order(assign_shards(copies, F.col("serial"), F.col("size"), 3).collect())
+    assert [row[:3] for row in found] == [(None, "same", 1)] * 3000 and imbalance(found, 3) < 0.04
+
+
 def test_documents(spark, tmp_path, data_root):
     texts = [*ODD_TEXTS, *sample_texts(data_root, "sf0.01")]
     sharded = balanced_shards_query(spark, write_documents(tmp_path, texts))

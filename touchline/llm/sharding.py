@@ -42,11 +42,12 @@ def assign_shards(
 
     Shards and slots follow the order of `key`, an integer or a string; pass a hash to shuffle the records.
     The records of one key stay in one shard if that moves a shard's end by at most `slack` of a shard's
-    size. A heavier key is divided by a hash of the id. The result does not depend on the input's partitions.
+    size. A heavier key is divided by a hash of the id, so the result does not depend on the input's order.
 
-    Null keys come first, and a size that is null or below 1 counts as 1. Records with the same key and id,
-    null included, stay together, and a record is never cut, so a huge one can leave other shards small or
-    empty. Columns already named `shard` or `slot` are replaced, and an empty table stays empty.
+    Null keys come first, and a size that is null or below 1 counts as 1. Records with the same key and id, null
+    included, stay together unless they too outweigh the slack; then the order of the rows stands in for the id.
+    A record is never cut, so a huge one can leave other shards small or empty. Columns already named `shard`
+    or `slot` are replaced, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -57,13 +58,19 @@ def assign_shards(
     with scratch_scope():
         records = materialize(sized.groupBy("position").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
         splitters, ranges = _split(records, max(_RANGES_PER_SHARD * shards, 4 * tasks), position_type)
+    allowance = slack * sum(part.size for part in ranges) / shards
+    if any(part.first == part.last and part.rows > 1 and part.size > allowance for part in ranges):
+        # Made-up ids are stored, so that they stay the same if a task is run again.
+        serial = unused_name(rows, "serial")
+        numbered = materialize(rows.withColumn(serial, F.monotonically_increasing_id()))
+        return assign_shards(numbered, key, size, shards, serial, slack).drop(serial)
 
     placements = [None] * (len(splitters) + 1)
     for shard, (start, stop) in enumerate(itertools.pairwise(_shard_cuts(ranges, shards, slack))):
         rows_before = 0
-        for index in range(start, stop):
-            placements[ranges[index].number] = {"shard": shard, "slot": rows_before, "task": index * tasks // len(ranges)}
-            rows_before += ranges[index].rows
+        for index, part in enumerate(ranges[start:stop], start):
+            placements[part.number] = {"shard": shard, "slot": rows_before, "task": index * tasks // len(ranges)}
+            rows_before += part.rows
     placement = literal_array(placements, "struct<shard: int, slot: bigint, task: int>")
 
     at, home, task = (unused_name(rows, stem) for stem in ("position", "home", "task"))
