@@ -44,7 +44,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, changes = np.zeros((9, 3)), np.zeros((3, 3))
     for start, stop in itertools.pairwise(np.unique(chains.offsets)):
         paths = np.array(list(itertools.product(range(3), repeat=stop - start)))
-        scores = emissions[chains.values[start:stop], paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        scores = emissions[chains.values[start:stop], paths].sum(axis=1)
+        scores += transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
         for path, probability in zip(paths, np.exp(scores) / np.exp(scores).sum()):
             marginals[np.arange(start, stop), path] += probability
             np.add.at(changes, (path[:-1], path[1:]), probability)
@@ -70,7 +71,8 @@ def test_the_whole_of_a_very_long_text_decides(spark, model):
 
 def test_the_filter_keeps_whole_rows_with_a_main_language(spark, model):
     rng = random.Random(3)
-    texts = [speak(rng, "aa", 20), speak(rng, "bb", 3), " ".join(speak(rng, name, 20) for name in SYLLABLES), "12 !", None]
+    texts = [speak(rng, "aa", 20), speak(rng, "bb", 3), " ".join(speak(rng, name, 20) for name in SYLLABLES)]
+    texts += ["12 !", None]
     rows = spark.createDataFrame([(text, n, n) for n, text in enumerate(texts * 2)], "text string, lang int, score int")
     assert [row.score for row in keep_identified(rows, model).collect()] == [0, 1, 5, 6]
     assert [row.score for row in keep_identified(rows, model, languages=["bb"]).collect()] == [1, 6]

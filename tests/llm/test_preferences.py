@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm.preferences import ChatTemplate, format_preferences, gather_conversations
-from touchline.llm.tables import SCHEMAS
 from touchline.llm.vocabulary import load_tokenizer_file, tokenizer_path
 
 PAIRS = "chosen array<struct<role: string, text: string>>, rejected array<struct<role: string, text: string>>"
@@ -74,7 +73,8 @@ def test_a_text_cannot_pose_as_a_turn(spark):
 def test_turns_are_gathered_in_order_and_in_bounded_parts(spark):
     rows = [(1, 2, "user", "c"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, "bot", "b"), (1, 1, "bot", None)]
     rows += [(1, None, "user", "d"), (None, 0, None, "e"), (None, 0, None, "f")]
-    turns = spark.createDataFrame(rows, SCHEMAS["conversations"]).withColumn("part", F.lit("x"))
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    turns = turns.withColumn("part", F.lit("x"))
     gathered = gather_conversations(turns, turns_per_part=2).select("conv_id", "part", "turns.text").orderBy("text")
     expected = [(1, 0, ["a", None, "b"]), (1, 1, ["c"]), (1, None, ["d"]), (None, None, ["e"]), (None, None, ["f"])]
     assert gathered.collect() == expected

@@ -34,7 +34,8 @@ def rank_encoding(pattern: str = BYTE_LEVEL_PATTERN) -> tiktoken.Encoding:
 
 
 def library_ids(tokenizer: Tokenizer, texts: list) -> list[list[int]]:
-    return [found.ids for found in tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +104,8 @@ def test_token_counts(spark, tmp_path, texts):
 def test_round_trip(spark, tmp_path, texts):
     def row(number: int, text: str) -> tuple:
         ids = encoding.encode_ordinary(text)
-        return number, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        return number, len(ids), *digests
 
     encoding = rank_encoding()
     expected = [row(number, text or "") for number, text in enumerate(texts)]
@@ -142,7 +144,8 @@ def test_packing_keeps_null_and_repeated_ids_and_ignores_other_columns(spark, tm
     rows = spark.createDataFrame([(None, "a b"), (1, None), (1, None)], "doc_id int, text string")
     rows = rows.withColumns(dict.fromkeys(["start", "ids", "bucket", "row_no"], F.lit("x")))
     packed = pack_documents(rows, vocabulary, max_length=2, end_id=50256, folder=str(tmp_path / "sequences"))
-    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in packed.orderBy("doc_id", "start").collect()]
+    in_order = packed.orderBy("doc_id", "start").collect()
+    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in in_order]
     assert found == [(None, [64, 275]), (None, [50256]), (1, [50256]), (1, [50256])]
     assert spark.read.parquet(str(tmp_path / "sequences")).count() == 4
     with pytest.raises(ValueError, match="power of two"):

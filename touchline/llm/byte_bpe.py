@@ -71,7 +71,7 @@ def _encode_pretokens(pretokens: pa.Array, vocabulary: Vocabulary) -> Ragged:
 
 
 def _merge_rows(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """In each round every row merges its leftmost pair of least rank, and the matrix loses a column.
+    """In each step every row merges its leftmost pair of least rank, and the matrix loses a column.
 
     Rows that have nothing left to merge are set aside. The last column is all `PAD`, and so serves as the
     neighbour at both ends of a row.

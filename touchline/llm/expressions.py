@@ -1,7 +1,7 @@
 """Small building blocks for operators that are written as column expressions."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def count_below(ordered: Column, value: Column) -> Column:
     return F.aggregate(bits, F.lit(0), advance)
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """An array constant that is one node of the plan, however long it is. Structs are given as dicts."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

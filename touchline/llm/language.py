@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import PORTION_BYTES, map_texts
 from touchline.llm.crf import LanguageModel, letter_words
-from touchline.llm.expressions import uniform_draw
+from touchline.llm.expressions import literal_array, uniform_draw
 from touchline.llm.tables import read_documents, whole_text
 
 UNDETERMINED = "und"
@@ -37,7 +37,7 @@ def fit_language_model(
     if len(distinct_texts) > _MOST_LANGUAGES:
         raise ValueError(f"{label_column} has more than {_MOST_LANGUAGES} values")
 
-    sizes = F.create_map(*(F.lit(cell) for entry in distinct_texts.items() for cell in entry)).cast("map<string, bigint>")
+    sizes = F.map_from_arrays(literal_array(distinct_texts, "string"), literal_array(distinct_texts.values(), "bigint"))
     # About a text's place in a random order of its own language's texts.
     turn = uniform_draw("text") * sizes[F.col("label")]
     start = uniform_draw(F.lit(1), "text") * F.greatest(F.length("text") - excerpt_chars, F.lit(0))
@@ -80,7 +80,8 @@ def label_words(text: Column | str, model: LanguageModel) -> Column:
         labelled = pa.StructArray.from_arrays(columns, ["word", "lang", "probability"])
         return pa.ListArray.from_arrays(pa.array(codes.offsets, pa.int32()), labelled)
 
-    return map_texts(label, text, "array<struct<word: string, lang: string, probability: float>>", _portion_bytes(model))
+    returns = "array<struct<word: string, lang: string, probability: float>>"
+    return map_texts(label, text, returns, _portion_bytes(model))
 
 
 def keep_identified(
@@ -111,4 +112,5 @@ def language_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = identify_language("text", fit_language_model(documents.where(~held_out)))
-    return documents.select("doc_id", held_out.alias("held_out"), found.lang.alias("lang_pred"), found.score.alias("score"))
+    columns = {"held_out": held_out, "lang_pred": found.lang, "score": found.score}
+    return documents.withColumns(columns).select("doc_id", *columns)

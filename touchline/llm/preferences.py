@@ -84,11 +84,15 @@ def format_preferences(
 
 
 def _clean(turns: Column, template: ChatTemplate) -> Column:
-    markers = "|".join(f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in (template.turn_start, template.turn_end))
+    markers = (template.turn_start, template.turn_end)
+    openings = "|".join(f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in markers)
+
+    def defused(text: Column) -> Column:
+        return F.regexp_replace(whole_text(text), openings, "$0 ")
 
     def clean(turn: Column) -> Column:
-        fields = {"role": F.coalesce(turn["role"], F.lit(template.missing_role)), "text": turn["text"]}
-        return F.struct(*(F.regexp_replace(whole_text(value), markers, "$0 ").alias(name) for name, value in fields.items()))
+        role = F.coalesce(turn.role, F.lit(template.missing_role))
+        return F.struct(defused(role).alias("role"), defused(turn.text).alias("text"))
 
     return F.coalesce(F.transform(turns, clean), F.array())
 

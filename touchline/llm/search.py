@@ -96,8 +96,8 @@ def top_k(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>")).toDF("id", "vector")
-    return named.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
+    typed = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>"))
+    return typed.toDF("id", "vector").where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
 
 
 def _deal(vectors: DataFrame, name: str, groups: int) -> GroupedData:

@@ -7,15 +7,13 @@ from touchline.operators.sizing import spread_if_small
 from touchline.session import configure
 from touchline.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with whatever columns it has; `SCHEMAS` gives those that are expected."""
+    """Read one table with whatever columns it has.
+
+    The queries expect `documents(doc_id, text, lang)`, `embeddings(vec_id, embedding)` and
+    `conversations(conv_id, turn, role, text)`.
+    """
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 

@@ -34,7 +34,7 @@ def count_tokens(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _surviving_symbols(sequences: Ragged, vocabulary: Vocabulary) -> np.ndarray:
-    """In each round every sequence merges its own lowest-rank pair; one that has none left is counted and goes.
+    """In each step every sequence merges its own lowest-rank pair; one that has none left is counted and goes.
 
     The sequences lie in one flat array, each closed by a `PAD`, so no pair reaches into the next one.
     """

@@ -19,7 +19,7 @@ from touchline.llm.ragged import Ragged
 NO_MERGE = np.iinfo(np.int32).max
 # A symbol that merges with nothing.
 PAD = -1
-# Merging in rounds takes time in the square of a pre-token's length, so longer ones go through a heap.
+# Merging whole arrays takes time in the square of a pre-token's length, so longer ones go through a heap.
 LONGEST_BATCHED = 1024
 
 
@@ -119,7 +119,8 @@ def load_rank_file(path: str | Path, pattern: str = BYTE_LEVEL_PATTERN) -> Vocab
         if token[:cut] in ids and token[cut:] in ids
     ]
     byte_ids = [ids[bytes([byte])] for byte in range(256)]
-    return _assemble(PreTokenizer(pattern), {rank: token for token, rank in ids.items()}, byte_ids, byte_ids, merges, ids)
+    spellings = {rank: token for token, rank in ids.items()}
+    return _assemble(PreTokenizer(pattern), spellings, byte_ids, byte_ids, merges, ids)
 
 
 def load_tokenizer_file(path: str | Path) -> Vocabulary:
