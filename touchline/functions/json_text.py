@@ -28,11 +28,11 @@ _ADMITTED = {
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
-# The JSON parser refuses documents that nest deeper than this.
-_DEEPEST_NESTING = 1000
-# Inside an object, whatever is not a nested object: strings, and what lies between them.
+# JSON text between braces: a string, or what lies between strings.
 _FLAT = r'[^"{}]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_OBJECT = "|".join([rf"\{{(?:{_FLAT}"] * _DEEPEST_NESTING) + r")*+\}" * _DEEPEST_NESTING
+# A pattern can follow only so many levels of nesting. The outer braces of a deeper object are pieces of their own.
+_LEVELS = 12
+_PIECE = "|".join([rf"\{{(?:{_FLAT}"] * _LEVELS) + r")*+\}" * _LEVELS + rf"|{_FLAT}|[{{}}]"
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
@@ -80,7 +80,27 @@ def object_texts(text: str) -> Column:
 
     Spark's JSON functions would write the objects out again, with every fraction rounded to a double.
     """
-    return F.regexp_extract_all(text, F.lit(_OBJECT), 0)
+
+    def objects(pieces: Column) -> Column:
+        whole = F.filter(pieces, lambda piece: piece.startswith("{"))
+        return F.when(F.array_contains(pieces, "{"), _glued(pieces)).otherwise(whole)
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(_PIECE), 0)), objects)[0]
+
+
+def _glued(pieces: Column) -> Column:
+    """The outermost objects, put together from their pieces by counting the lone braces."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        at, depth = state.at + 1, state.depth + F.when(piece == "{", 1).when(piece == "}", -1).otherwise(0)
+        first = F.when(state.depth == 0, at).otherwise(state.first)
+        with_span = F.array_append(state.spans, F.array(first, at - first + 1))
+        spans = F.when((depth == 0) & piece.endswith("}"), with_span).otherwise(state.spans)
+        return F.struct(at.alias("at"), depth.alias("depth"), first.alias("first"), spans.alias("spans"))
+
+    start = F.expr("struct(0 AS at, 0 AS depth, 0 AS first, cast(array() AS array<array<int>>) AS spans)")
+    spans = F.aggregate(pieces, start, advance).spans
+    return F.transform(spans, lambda span: F.array_join(F.slice(pieces, span[0], span[1]), ""))
 
 
 def _finite(value: str, sql_type: str) -> str:
