@@ -23,8 +23,8 @@ def dim_teams(matches: DataFrame) -> DataFrame:
     return names.select(team_key("team_name").alias("team_id"), "team_name")
 
 
-def fct_matches(matches: DataFrame) -> DataFrame:
-    """One row per staged match, with the keys that `dim_teams` gives its two teams.
+def fct_matches(matches: DataFrame, *also: str) -> DataFrame:
+    """One row per staged match, with the keys that `dim_teams` gives its two teams. `also` keeps further columns.
 
     A key is a function of the name alone, so the fact derives it and saves two joins on a skewed column.
     """
@@ -34,6 +34,7 @@ def fct_matches(matches: DataFrame) -> DataFrame:
         team_key("away_team").alias("away_team_id"),
         *["home_team", "away_team", "home_goals", "away_goals", "result"],
         *[f"{side}_{count}" for count in ("shots", "shots_on_target", "corners") for side in ("home", "away")],
+        *also,
     )
 
 

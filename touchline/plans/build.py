@@ -21,13 +21,14 @@ _TEAMS_AND_GOALS = {
 }
 
 
-def build_candidate(warehouse: Warehouse, staged: DataFrame) -> Release:
+def build_candidate(warehouse: Warehouse, staged: DataFrame, *audit_columns: str) -> Release:
     """Write the four marts of the staged matches to a folder that no reader sees yet.
 
     The fact comes first, so that the text is typed only once; the other three are built from it together.
+    Its files also keep the `audit_columns`, which the mart's schema does not show.
     """
     candidate = warehouse.new_candidate()
-    fct_matches(staged).write.parquet(candidate.path("fct_matches"))
+    fct_matches(staged, *audit_columns).write.parquet(candidate.path("fct_matches"))
     fact = candidate.read("fct_matches")
     run_together(
         warehouse.spark,

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import ChecksFailed, StaleSource
@@ -86,19 +86,20 @@ def refresh(warehouse: Warehouse, files: DataFrame, now: datetime, policy: Refre
 def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, so_far: Refresh) -> Refresh:
     """Build candidate marts, test them, and keep the report in `quality_reports`.
 
-    The raw rows are read and typed once. Unreadable cells are counted on their way into the fact, and the fact
+    The raw rows are read and typed once. The fact's files note each match's unreadable cells, and the fact
     stands in for the staging view, whose rows and tested columns it has.
     """
-    typing = Observation()
-    staged = with_unreadable_cells(raw).observe(typing, F.sum("unreadable_cells").alias("unreadable_cells"))
-    candidate = build_candidate(warehouse, staged)
-    models = candidate.read_all()
-    report = quality_report({"stg_matches": models["fct_matches"]} | models)
-    reports = warehouse.table("quality_reports")
-    kept = reports.append(report.selectExpr(f"{run_no} AS run_no", "*"), reports.version())
-    failed = len(kept.where("status = 'fail'").collect())
-    unreadable = typing.get.get("unreadable_cells") or 0
-    return replace(so_far, unreadable_cells=unreadable, failed_checks=failed, marts=candidate)
+    # An Observation could count the cells too, but in Spark 4.1 it keeps MLlib models from being used afterwards.
+    candidate = build_candidate(warehouse, with_unreadable_cells(raw), "unreadable_cells")
+    models, reports = candidate.read_all(), warehouse.table("quality_reports")
+    report = quality_report({"stg_matches": models["fct_matches"]} | models).selectExpr(f"{run_no} AS run_no", "*")
+    noted = warehouse.spark.read.schema("unreadable_cells int").parquet(candidate.path("fct_matches"))
+    failed, (unreadable,) = run_together(
+        warehouse.spark,
+        lambda: reports.append(report, reports.version()).where("status = 'fail'").collect(),
+        noted.selectExpr("coalesce(sum(unreadable_cells), 0)").first,
+    )
+    return replace(so_far, unreadable_cells=unreadable, failed_checks=len(failed), marts=candidate)
 
 
 def _log_entry(warehouse: Warehouse, run_no: int, now: datetime, result: Refresh) -> DataFrame:

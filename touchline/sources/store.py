@@ -162,9 +162,11 @@ class Table:
 
     def is_in(self, partitions: list | None) -> Column:
         """Whether a row is in one of `partitions_of` some rows, as a condition that reaches the Parquet reader."""
-        if partitions is None:
-            return F.lit(True)
-        return F.isnotnull(self.partition) & F.col(self.partition).isin(partitions)
+        if not partitions:
+            return F.lit(partitions is None)
+        # As one SQL text the list takes one call into Spark, and in hexadecimal no value needs escaping.
+        values = (f"string(X'{part.encode().hex()}')" if isinstance(part, str) else f"{part}L" for part in partitions)
+        return F.isnotnull(self.partition) & F.expr(f"{self.partition} IN ({', '.join(values)})")
 
     def append(self, rows: DataFrame, based_on: int) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
