@@ -18,10 +18,12 @@ from touchline.operators.keyed import new_rows_by_key
 from touchline.plans.corrections import upsert_results
 from touchline.plans.events_load import load_events, repair_events
 from touchline.plans.form_update import form_table, update_form
+from touchline.plans.intake import in_pieces
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import LoadReport, Warehouse
 from touchline.session import run_together
 from touchline.sources import store
+from touchline.sources.tables import read_table
 from touchline.streaming.records import follow_splits
 
 
@@ -108,7 +110,7 @@ def test_a_load_that_crashes_keeps_its_committed_pieces_and_ends_like_any_other(
     uninterrupted = Warehouse.scratch(spark)
     assert load_results(uninterrupted, files).inserted == 8
 
-    settings({"spark.touchline.filesPerCommit": 2})
+    settings({"spark.touchline.bytesPerCommit": 250})
     with pytest.raises(PySparkException, match="required column"):
         load_results(warehouse, files.withColumn("season", F.when(F.col("fetch_id") < 900, F.col("season"))))
     assert stored(warehouse).count() == 7
@@ -117,7 +119,8 @@ def test_a_load_that_crashes_keeps_its_committed_pieces_and_ends_like_any_other(
 
 
 def test_events_loaded_in_pieces_are_those_of_one_load(spark, settings, awkward_dir):
-    settings({"spark.touchline.filesPerCommit": 35})
+    settings({"spark.touchline.bytesPerCommit": 200_000})
+    assert len(in_pieces(read_table(spark, awkward_dir, "event_files"))) > 2
     for name in ("ingest_match_events", "resume_events_load"):
         assert_same_table(all_queries()[name](spark, awkward_dir), run_definition(name, awkward_dir))
 

@@ -26,6 +26,7 @@ _ADMITTED = {
     "double": "NOT IN ('STRING', 'BOOLEAN')",
 }
 
+_FINITE = "if(abs({0}) < double('inf'), {0}, NULL) AS {0}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 # JSON text between braces: a string, or what lies between strings.
@@ -49,13 +50,14 @@ def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     one_by_one = ", ".join(f"{_variant_field('document', *field)} AS {name}" for name, field in fields.items())
     reread = f"transform({_document(text)}, document -> struct({one_by_one}))[0]"
     readings = f"get(parsed.items, 1) AS typed, if(parsed.fault IS NULL AND {intact}, NULL, {reread}) AS reread"
-    values = {
-        name: _finite(f"if(reread IS NULL, {_struct_field('typed', path, sql_type)}, reread.{name})", sql_type)
-        for name, (path, sql_type) in fields.items()
-    }
+    columns = [
+        f"if(reread IS NULL, {_struct_field('typed', *field)}, reread.{name}) AS {name}"
+        for name, field in fields.items()
+    ]
+    finite = [_FINITE.format(name) if sql_type == "double" else name for name, (_, sql_type) in fields.items()]
     # Filters are not pushed below a generator, so each text is parsed once however many fields are tested.
     read = rows.selectExpr("*", f"inline(transform(array({parsed}), parsed -> struct({readings})))")
-    return read.selectExpr(*rows.columns, *(f"{value} AS {name}" for name, value in values.items()))
+    return read.selectExpr(*rows.columns, *columns).selectExpr(*rows.columns, *finite)
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
@@ -103,10 +105,6 @@ def _glued(pieces: Column) -> Column:
     return F.transform(spans, lambda span: F.array_join(F.slice(pieces, span[0], span[1]), ""))
 
 
-def _finite(value: str, sql_type: str) -> str:
-    return f"if(abs({value}) < double('inf'), {value}, NULL)" if sql_type == "double" else value
-
-
 def _document(text: str) -> str:
     """SQL for an array whose only element is the text as a variant."""
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"

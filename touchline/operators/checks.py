@@ -113,22 +113,15 @@ def evaluate_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
 def _reports_of(model: str, checks: Sequence[Check]) -> list[Column]:
     """What one row of a model tells each check that tests it or that looks parents up in it."""
+    report = "struct({} AS check_no, cast({} AS string) AS value, {} AS in_parent)".format
     reports = []
     for number, check in enumerate(checks):
-        if check.model == model:
-            reports.append(F.when(_concerns(check), _report(number, check.column, in_parent=False)))
+        own = report(number, check.column, False)
+        if check.model == model and check.name == "accepted_values":
+            reports.append(F.when(~F.col(check.column).isin(*check.accepted), F.expr(own)))
+        elif check.model == model:
+            concerned = "IS NULL" if check.name == "not_null" else "IS NOT NULL"
+            reports.append(F.expr(f"CASE WHEN {check.column} {concerned} THEN {own} END"))
         if check.parent and check.parent[0] == model:
-            reports.append(_report(number, check.parent[1], in_parent=True))
+            reports.append(F.expr(report(number, check.parent[1], True)))
     return reports
-
-
-def _concerns(check: Check) -> Column:
-    if check.name == "not_null":
-        return F.isnull(check.column)
-    if check.name == "accepted_values":
-        return ~F.col(check.column).isin(*check.accepted)
-    return F.isnotnull(check.column)
-
-
-def _report(check_no: int, column: str, in_parent: bool) -> Column:
-    return F.expr(f"struct({check_no} AS check_no, cast({column} AS string) AS value, {in_parent} AS in_parent)")

@@ -24,6 +24,13 @@ def descending(columns: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_first(name) for name in columns]
 
 
+def is_one_of(column: str, values: Sequence[int | str]) -> Column:
+    """Whether a column has one of thousands of values, never null, as a condition that reaches the Parquet reader."""
+    # As one SQL text the list takes one call into Spark, and in hexadecimal no value needs escaping.
+    listed = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values)
+    return F.expr(f"{column} IS NOT NULL AND {column} IN ({', '.join(listed)})" if values else "false")
+
+
 def top_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """Keep each key's first `count` rows in `order`, numbered from 1 in the new column `place`.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.documents import event_columns, stg_match_documents
-from touchline.operators.keyed import first_row_per_key, lookup, new_rows_by_key
+from touchline.operators.keyed import first_row_per_key, is_one_of, lookup, new_rows_by_key
 from touchline.plans.intake import awaited_event_files, in_pieces, unseen_files
 from touchline.plans.results_load import DRILL_STOP
 from touchline.plans.warehouse import LoadReport, Warehouse
@@ -30,6 +30,7 @@ COMPETITION_SEASON = ["competition_id", "season_id"]
 # A match takes its first sound file with an event in it. Without one, it stays pending.
 _USABLE = "reason IS NULL AND size(ids) > 0"
 _RAW_EVENT = [*EVENT_KEY, "event_json", "fetched_at AS ingested_at"]
+_MOST_IDS_TO_SEND = 50_000
 
 
 @scratch_scope()
@@ -90,12 +91,13 @@ def _land_whole_matches(warehouse: Warehouse, files: DataFrame) -> LoadReport:
     """All choices are made about files, and on their narrow columns, so no event is ever shuffled."""
     vetted = materialize(vet_event_files(files).withColumn("usable", F.expr(_USABLE)))
     usable = vetted.where("usable")
-    arrivals = usable.select("match_id", *ARRIVAL)
-    firsts = arrivals.groupBy("match_id").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
-    # Few matches have a second usable file, so Spark can send these ids to the bodies.
-    later = lookup(arrivals, firsts, ["match_id"], "inner").where("fetch_id != first.fetch_id")
-    landing = usable.join(materialize(later.select("fetch_id")), "fetch_id", "left_anti")
-    return warehouse.land("raw_event_docs", landing, ["match_id"], refused_files(vetted, "events"), _events_of)
+
+    def events_of(chosen: DataFrame) -> DataFrame:
+        passed_over = usable.select("fetch_id").join(chosen, "fetch_id", "left_anti")
+        return distinct_events(_without_files(usable, passed_over)).selectExpr(*_RAW_EVENT)
+
+    firsts = first_row_per_key(usable.select("match_id", *ARRIVAL), ["match_id"], ARRIVAL)
+    return warehouse.land("raw_event_docs", firsts, ["match_id"], refused_files(vetted, "events"), events_of)
 
 
 @scratch_scope()
@@ -111,8 +113,12 @@ def _files_of_new_matches(event_files: DataFrame, stored_events: DataFrame) -> D
     return event_files.join(materialize(new), "match_id", "left_semi")
 
 
-def _events_of(vetted: DataFrame) -> DataFrame:
-    return distinct_events(vetted).selectExpr(*_RAW_EVENT)
+def _without_files(files: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ids that are counted to be few, as they usually are, go to the bodies as a filter."""
+    few = ids.limit(_MOST_IDS_TO_SEND + 1).collect()
+    if len(few) > _MOST_IDS_TO_SEND:
+        return files.join(ids, "fetch_id", "left_anti")
+    return files.where(~is_one_of("fetch_id", [fetch_id for (fetch_id,) in few]))
 
 
 def event_load_summary(match_files: DataFrame, event_files: DataFrame, stored_events: DataFrame) -> DataFrame:

@@ -8,24 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import new_rows_by_key
-from touchline.operators.ordered import with_row_numbers
+from touchline.operators.ordered import with_running_total
+from touchline.operators.sizing import estimated_bytes
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import ARRIVAL
-from touchline.session import files_per_commit, materialize
+from touchline.session import bytes_per_commit, materialize
 from touchline.sources.fetch import feed_responses
 
 
 def in_pieces(files: DataFrame) -> list[DataFrame]:
-    """The files in order of arrival, in pieces of `spark.touchline.filesPerCommit`.
+    """The files in order of arrival, in pieces of about `spark.touchline.bytesPerCommit`.
 
     Where the first delivery wins, loading the pieces one after the other gives what one load of all would,
     but a crash late in a long backfill costs only one piece.
     """
-    size = files_per_commit(files.sparkSession)
-    if files.count() <= size:
+    limit = bytes_per_commit(files.sparkSession)
+    if estimated_bytes(files) <= limit:
         return [files]
-    numbered = with_row_numbers(files.select(*ARRIVAL).dropna(), ARRIVAL)
-    ends = sorted(numbered.where(F.col("row_no") % size == 0).select(F.unix_micros("fetched_at"), "fetch_id").collect())
+    sizes = materialize(files.select(*ARRIVAL, F.octet_length("body").alias("size")).dropna())
+    filling = with_running_total(sizes, ARRIVAL, "size", "so_far").where(f"so_far % {limit} < size")
+    ends = sorted(filling.select(F.unix_micros("fetched_at"), "fetch_id").collect())
 
     def up_to(micros: int, fetch_id: int) -> Column:
         time, end = F.col("fetched_at"), F.timestamp_micros(F.lit(micros))

@@ -72,41 +72,46 @@ def refresh(warehouse: Warehouse, files: DataFrame, now: datetime, policy: Refre
     """
     runs = warehouse.table("refresh_runs")
     run_no, release_no = runs.version() + 1, warehouse.releases.latest()
-    inserted = load_results(warehouse, files).inserted
+    loaded, published_rows = run_together(
+        warehouse.spark, lambda: load_results(warehouse, files), lambda: _row_counts(warehouse.published())
+    )
     raw = warehouse.table("raw_matches").read()
-    result = Refresh(inserted, source_freshness(raw, [now], policy.limits).first().status)
+    result = Refresh(loaded.inserted, source_freshness(raw, [now], policy.limits).first().status)
     if result.outcome != "stale" or policy.build_when_stale:
-        result = _build_and_test(warehouse, without_quarantined(raw) if policy.quarantine else raw, run_no, result)
-    if result.outcome == "published":
-        result = replace(result, marts=warehouse.publish(result.marts, release_no))
-    runs.append(_log_entry(warehouse, run_no, now, result), run_no - 1)
+        # The raw rows are read and typed once. An Observation could count the unreadable cells on the way too,
+        # but in Spark 4.1 it keeps MLlib models from being used afterwards.
+        staged = with_unreadable_cells(without_quarantined(raw) if policy.quarantine else raw)
+        candidate = build_candidate(warehouse, staged, "unreadable_cells")
+        failed, unreadable, candidate_rows = run_together(
+            warehouse.spark,
+            lambda: _failed_checks(warehouse, candidate, run_no),
+            lambda: _unreadable_cells(candidate),
+            lambda: _row_counts(candidate),
+        )
+        result = replace(result, unreadable_cells=unreadable, failed_checks=failed, marts=candidate)
+        if result.outcome == "published":
+            result, published_rows = replace(result, marts=warehouse.publish(candidate, release_no)), candidate_rows
+    runs.append(_log_entry(warehouse.spark, run_no, now, result, *published_rows), run_no - 1)
     return result
 
 
-def _build_and_test(warehouse: Warehouse, raw: DataFrame, run_no: int, so_far: Refresh) -> Refresh:
-    """Build candidate marts, test them, and keep the report in `quality_reports`.
-
-    The raw rows are read and typed once. The fact's files note each match's unreadable cells, and the fact
-    stands in for the staging view, whose rows and tested columns it has.
-    """
-    # An Observation could count the cells too, but in Spark 4.1 it keeps MLlib models from being used afterwards.
-    candidate = build_candidate(warehouse, with_unreadable_cells(raw), "unreadable_cells")
+def _failed_checks(warehouse: Warehouse, candidate: Release, run_no: int) -> int:
+    """Test the marts and keep the report. The fact has the staging view's rows and tested columns, and stands in."""
     models, reports = candidate.read_all(), warehouse.table("quality_reports")
     report = quality_report({"stg_matches": models["fct_matches"]} | models).selectExpr(f"{run_no} AS run_no", "*")
-    noted = warehouse.spark.read.schema("unreadable_cells int").parquet(candidate.path("fct_matches"))
-    failed, (unreadable,) = run_together(
-        warehouse.spark,
-        lambda: reports.append(report, reports.version()).where("status = 'fail'").collect(),
-        noted.selectExpr("coalesce(sum(unreadable_cells), 0)").first,
-    )
-    return replace(so_far, unreadable_cells=unreadable, failed_checks=len(failed), marts=candidate)
+    return len(reports.append(report, reports.version()).where("status = 'fail'").collect())
+
+
+def _unreadable_cells(candidate: Release) -> int:
+    noted = candidate.spark.read.schema("unreadable_cells int").parquet(candidate.path("fct_matches"))
+    return noted.selectExpr("coalesce(sum(unreadable_cells), 0)").first()[0]
+
+
+def _row_counts(release: Release | None) -> list[int]:
+    return [release.read(mart).count() if release else 0 for mart in ("fct_matches", "dim_teams")]
 
 
-def _log_entry(warehouse: Warehouse, run_no: int, now: datetime, result: Refresh) -> DataFrame:
-    matches = teams = 0
-    if published := warehouse.published():
-        fact, dimension = published.read("fct_matches"), published.read("dim_teams")
-        matches, teams = run_together(warehouse.spark, fact.count, dimension.count)
+def _log_entry(spark: SparkSession, run_no: int, now: datetime, result: Refresh, matches: int, teams: int) -> DataFrame:
     entry = {
         "run_no": run_no,
         "checked_at": now,
@@ -119,7 +124,7 @@ def _log_entry(warehouse: Warehouse, run_no: int, now: datetime, result: Refresh
         "published_teams": teams,
     }
     columns = (column.split() for column in OTHER_SCHEMAS["refresh_runs"].split(","))
-    return warehouse.spark.sql("SELECT " + ", ".join(f"{kind}(:{name}) AS {name}" for name, kind in columns), entry)
+    return spark.sql("SELECT " + ", ".join(f"{kind}(:{name}) AS {name}" for name, kind in columns), entry)
 
 
 def gated_refresh_query(spark: SparkSession, data_dir: str, clocks: tuple[datetime, ...] = DRILL_CLOCKS) -> DataFrame:

@@ -69,9 +69,9 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.touchline.blockRows", "500000"))
 
 
-def files_per_commit(spark: SparkSession) -> int:
-    """A load of more fetched files than this commits them in pieces."""
-    return int(spark.conf.get("spark.touchline.filesPerCommit", "1000000"))
+def bytes_per_commit(spark: SparkSession) -> int:
+    """A load of fetched files with more bytes than this commits them in pieces."""
+    return int(spark.conf.get("spark.touchline.bytesPerCommit", str(2**39)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.checks import enforce_required
-from touchline.operators.keyed import new_rows_by_key
+from touchline.operators.keyed import is_one_of, new_rows_by_key
 from touchline.operators.sizing import estimated_bytes
 from touchline.session import materialize, run_together
 from touchline.sources.filesystem import FileSystem
@@ -161,12 +161,8 @@ class Table:
         return sorted(value for (value,) in found) if len(found) <= _MOST_LISTED_PARTITIONS else None
 
     def is_in(self, partitions: list | None) -> Column:
-        """Whether a row is in one of `partitions_of` some rows, as a condition that reaches the Parquet reader."""
-        if not partitions:
-            return F.lit(partitions is None)
-        # As one SQL text the list takes one call into Spark, and in hexadecimal no value needs escaping.
-        values = (f"string(X'{part.encode().hex()}')" if isinstance(part, str) else f"{part}L" for part in partitions)
-        return F.isnotnull(self.partition) & F.expr(f"{self.partition} IN ({', '.join(values)})")
+        """Whether a row is in one of the `partitions_of` some rows."""
+        return F.lit(True) if partitions is None else is_one_of(self.partition, partitions)
 
     def append(self, rows: DataFrame, based_on: int) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
@@ -185,7 +181,7 @@ class Table:
         for attempts_left in reversed(range(_INSERT_ATTEMPTS)):
             version = self.version()
             stored = self.read(as_of=version).select(*keys)
-            if self.partition and estimated_bytes(stored) > estimated_bytes(rows):
+            if self.partition and not expand and estimated_bytes(stored) > estimated_bytes(rows):
                 rows = materialize(rows)
                 stored = stored.where(self.is_in(self.partitions_of(rows)))
             missing = new_rows_by_key(rows, stored, keys).selectExpr(*rows.columns)
