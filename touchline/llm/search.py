@@ -96,8 +96,10 @@ def top_k(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    typed = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>"))
-    return typed.toDF("id", "vector").where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
+    typed = F.struct(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>"))
+    # Filters are not pushed below a generator, so a vector that is computed, as by `quantize`, is computed once.
+    vectors = rows.select(F.inline(F.array(typed)).alias("id", "vector"))
+    return vectors.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
 
 
 def _deal(vectors: DataFrame, name: str, groups: int) -> GroupedData:
