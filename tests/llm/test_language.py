@@ -53,6 +53,24 @@ def test_forward_backward_equals_summing_over_all_labellings():
         np.testing.assert_allclose(found, expected)
 
 
+def test_gradients_are_those_of_the_log_likelihood():
+    def log_likelihood() -> float:
+        paths = np.array(list(itertools.product(range(2), repeat=4)))
+        scores = model.emissions(features)[chain.values, paths].sum(axis=1)
+        scores += model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        return scores[(paths == truth).all(axis=1)][0] - np.logaddexp.reduce(scores)
+
+    rng, truth = np.random.default_rng(1), np.array([0, 0, 1, 1])
+    model = LanguageModel(("aa", "bb"), pa.array([]), rng.normal(size=(2, 5)), rng.normal(size=(2, 2)))
+    features = Ragged(np.array([0, 1, 1, 2, 3, 4, 0]), np.array([0, 3, 4, 7]))
+    chain = Ragged(np.array([0, 2, 1, 0]), np.array([0, 4]))
+    for values, gradient in zip((model.weights, model.transitions), model.gradients(features, chain, truth)):
+        for at in np.ndindex(values.shape):
+            before = log_likelihood()
+            values[at] += 1e-7
+            assert (log_likelihood() - before) / 1e-7 == pytest.approx(gradient[at], abs=1e-4)
+
+
 def test_code_switched_words_are_labelled_by_their_neighbours_too(spark, model):
     rng, spans = random.Random(1), ["aa", "cc", "bb", "aa", "bb", "cc"]
     text = " -- ".join(speak(rng, language, 10) for language in spans)

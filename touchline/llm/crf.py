@@ -57,7 +57,9 @@ class LanguageModel:
         lexicon = words.filter(np.bincount(codes.values, minlength=len(words)) > 1)
         count, features = len(languages), _features(words, lexicon)
         weights = np.zeros((count, 2**_HASH_BITS + 1 + len(lexicon)), np.float32)
-        model = cls(tuple(languages), lexicon, weights, np.zeros((count, count), np.float32))
+        # From zero, AdaGrad would take long to learn how rare changes are. So it starts from their odds in the chains.
+        transitions = np.log1p((_MEAN_SPAN_WORDS - 1) * count * np.eye(count, dtype=np.float32))
+        model = cls(tuple(languages), lexicon, weights, transitions)
 
         random, parameters = np.random.default_rng(0), (model.weights, model.transitions)
         squares = [np.ones_like(values) for values in parameters]
