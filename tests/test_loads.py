@@ -119,7 +119,7 @@ def test_a_load_that_crashes_keeps_its_committed_pieces_and_ends_like_any_other(
 
 
 def test_events_loaded_in_pieces_are_those_of_one_load(spark, settings, awkward_dir):
-    settings({"spark.touchline.bytesPerCommit": 200_000})
+    settings({"spark.touchline.bytesPerCommit": 100_000})
     assert len(in_pieces(read_table(spark, awkward_dir, "event_files"))) > 2
     for name in ("ingest_match_events", "resume_events_load"):
         assert_same_table(all_queries()[name](spark, awkward_dir), run_definition(name, awkward_dir))
