@@ -21,11 +21,11 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "a",
     "It's  DON'T we'll   they'RE\n\n  indented \n trailing  ",
-    "nbsp   em   wide 　　x \x85y  z \x1c\x1f end ",
-    "ΟΔΟΣ İstanbul ǅ ẞ é ́a 가가 ﬁ Å",
-    "東京は日本の首都です。ภาษาไทย 👩‍👩‍👧 ½ ① ٣٤ 12345",
+    "nbsp\xa0 \xa0em\u2003 \u2003wide \u3000\u3000x \x85y \u1680z \x1c\x1f end\u2028",
+    "ΟΔΟΣ İstanbul ǅ ẞ e\u0301 \u0301a 가\u1100\u1161 ﬁ Å",
+    "東京は日本の首都です。ภาษาไทย 👩\u200d👩\u200d👧 ½ ① ٣٤ 12345",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|>  <|endoftext|><|endoftext|>",
-    "nul\x00byte ﻿mark � \U000323b0's ꟎1",
+    "nul\x00byte \ufeffmark \ufffd \U000323b0's \ua7ce1",
     "aaaaa aaaaaa ======= hahahahaha " + "a" * 1023 + " " + "b" * 1025,
     "=" * 5000 + " " * 3000 + "ab" * 4000,
     "the same row",

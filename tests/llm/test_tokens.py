@@ -25,7 +25,7 @@ from touchline.llm.token_counts import count_tokens, token_count, token_counts_q
 from touchline.llm.vocabulary import load_rank_file, load_tokenizer_file, tokenizer_path
 
 WORDS, BYTES, RANKS = map(tokenizer_path, ("word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"))
-FRAGMENTS = [*" \n\t'sSaab1.é  ́Σ語😀", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'sSaab1.é\xa0\u2003\u0301Σ語😀", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 def rank_encoding(pattern: str = BYTE_LEVEL_PATTERN) -> tiktoken.Encoding:
@@ -120,7 +120,7 @@ def test_decoding_faulty_ids_and_encoding_faulty_bytes(spark):
     # Deliberately corrupted: the byte FF is no UTF-8.
     broken = spark.sql("SELECT cast(X'61FF' AS string) AS text, 7 AS ids, 8 AS n_tokens")
     result = broken.select(decode(encode("text", vocabulary), vocabulary), token_count("text", vocabulary), "ids")
-    assert result.collect() == [("a�".encode(), 2, 7)]
+    assert result.collect() == [("a\ufffd".encode(), 2, 7)]
 
 
 def test_packing_puts_every_id_in_one_unpadded_sequence(spark, tmp_path, texts):

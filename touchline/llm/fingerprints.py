@@ -12,7 +12,7 @@ from touchline.llm.expressions import count_below, let
 from touchline.llm.tables import whole_text
 
 # Scripts written without spaces: Thai and Lao, Burmese, Khmer, and Chinese and Japanese.
-_UNSPACED = r"฀-໿က-႟ក-៿⺀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}"
 _SYMBOL = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 # An entry is one long: a hash in its high bits and the k-mer's place in the text in the low ones. Sorting
