@@ -6,20 +6,23 @@ import sys
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.catalog import all_queries
 from touchline.errors import DataError
 from touchline.models.staging import stg_matches
 from touchline.plans.adopt import import_raw_table
 from touchline.plans.build import build_expected_goals, build_warehouse
+from touchline.plans.catch_up import catch_up
 from touchline.plans.corrections import upsert_results
 from touchline.plans.events_load import load_events, load_polled_events, repair_events
 from touchline.plans.export import export_ordered
 from touchline.plans.form_update import update_form
 from touchline.plans.intake import unseen_files
-from touchline.plans.poll import poll
+from touchline.plans.poll import poll, poll_and_load, require_landed
 from touchline.plans.refresh import RefreshPolicy, refresh
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import OTHER_SCHEMAS, Warehouse
@@ -50,15 +53,23 @@ class Commands:
 
     def poll(self) -> None:
         """Fetch the listed result files and match lists, and the events of matches that lack them."""
-        options = self.options
-        bases = {"results": options.results_base, "matches": options.documents_base, "events": options.documents_base}
-        requests = configured_requests(*[read_table(self.spark, options.lists, name) for name in LIST_TABLES])
-        given = {feed: base for feed, base in bases.items() if base}
-        policy = FetchPolicy(connections=options.connections)
-        responses = poll(self.warehouse, requests, given, options.now, policy, options.refetch_incomplete)
+        responses = poll(self.warehouse, *self._polling(), self.options.refetch_incomplete)
         fetch_report(responses).groupBy("status").count().show()
         require_complete(responses)
 
+    def poll_and_load(self) -> None:
+        """Fetch and land the listed files, then the events of their matches that have none."""
+        report = materialize(poll_and_load(self.warehouse, *self._polling()))
+        totals = F.count("*").alias("files"), F.sum("rows_inserted").alias("rows_inserted")
+        report.groupBy("feed", "status").agg(*totals).orderBy("feed", "status").show()
+        require_landed(report)
+
+    def catch_up(self) -> None:
+        """Land the files of all three feeds that have no receipt yet, and keep one for each."""
+        landing = self.warehouse.table("landing").read()
+        responses = self._recorded if self.options.files else partial(feed_responses, landing)
+        print(*catch_up(self.warehouse, {feed: responses(feed) for feed in FEED_TABLES}), sep="\n")
+
     def load_results(self) -> None:
         """Add the fetched fixtures that are not stored yet."""
         with self._files("results", "load") as files:
@@ -149,6 +160,7 @@ class Commands:
     def sql(self) -> None:
         """Run an SQL statement over the raw tables, the staging view, the published marts and the logs."""
         self.warehouse.register_views(*REQUIRED_COLUMNS, *OTHER_SCHEMAS)
+        self.warehouse.handled_files().createOrReplaceTempView("handled_files")
         self.warehouse.register_marts()
         self.spark.catalog.setCurrentDatabase(self.warehouse.database)
         self._deliver(self.spark.sql(self.options.statement))
@@ -157,6 +169,14 @@ class Commands:
         """Run one of the ready-made queries over a data folder."""
         self._deliver(all_queries()[self.options.name](self.spark, self.options.data))
 
+    def _polling(self) -> tuple[DataFrame, dict[str, str], datetime, FetchPolicy]:
+        """A poll's requests, bases, time and policy."""
+        options = self.options
+        bases = {"results": options.results_base, "matches": options.documents_base, "events": options.documents_base}
+        requests = configured_requests(*[read_table(self.spark, options.lists, name) for name in LIST_TABLES])
+        given = {feed: base for feed, base in bases.items() if base}
+        return requests, given, options.now, FetchPolicy(connections=options.connections)
+
     def _files(self, feed: str, job: str) -> AbstractContextManager[DataFrame]:
         return nullcontext(self._recorded(feed)) if self.options.files else unseen_files(self.warehouse, feed, job)
 
@@ -195,10 +215,14 @@ def _days(text: str) -> timedelta:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    warehouse, files, clock, limits, gate, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    warehouse, sources, files, clock, limits, gate, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder, shared by all executors")
     warehouse.add_argument("--history", help="a data folder whose raw tables are the warehouse's first rows")
     warehouse.add_argument("--database", default="touchline", help="the catalog database of the published marts")
+    sources.add_argument("--lists", required=True, help="a data folder with the division, season and competition lists")
+    sources.add_argument("--results-base", help="address or mirror folder of the result files")
+    sources.add_argument("--documents-base", help="address or mirror folder of the match lists and event files")
+    sources.add_argument("--connections", type=int, help="most requests at a time; by default one per core")
     files.add_argument("--files", help="a data folder of recorded responses, instead of the polled snapshots")
     clock.add_argument("--now", type=_instant, default=datetime.now(UTC), help="ISO time; UTC unless it has a zone")
     limits.add_argument("--warn-days", type=_days, default=FreshnessLimits().warn_after)
@@ -216,12 +240,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=method)
         return command
 
-    polling = add(Commands.poll, warehouse, clock)
-    polling.add_argument("--lists", required=True, help="a data folder with the division, season and competition lists")
-    polling.add_argument("--results-base", help="address or mirror folder of the result files")
-    polling.add_argument("--documents-base", help="address or mirror folder of the match lists and event files")
-    polling.add_argument("--connections", type=int, help="most requests at a time; by default one per core")
+    polling = add(Commands.poll, warehouse, sources, clock)
     polling.add_argument("--refetch-incomplete", action="store_true", help="also matches whose events stop short")
+    add(Commands.poll_and_load, warehouse, sources, clock)
+    add(Commands.catch_up, warehouse, files)
     for loader in (Commands.load_results, Commands.load_events, Commands.repair_events, Commands.merge_corrections):
         add(loader, warehouse, files)
     add(Commands.freshness, warehouse, clock, limits)

@@ -9,7 +9,7 @@ from touchline.models.documents import event_columns, stg_match_documents
 from touchline.operators.keyed import first_row_per_key, is_one_of, lookup, new_rows_by_key
 from touchline.plans.intake import awaited_event_files, in_pieces, unseen_files
 from touchline.plans.results_load import DRILL_STOP
-from touchline.plans.warehouse import LoadReport, Warehouse
+from touchline.plans.warehouse import LoadReport, Warehouse, receipts_for
 from touchline.schemas import ARRIVAL, EVENT_KEY
 from touchline.session import materialize, run_together, scratch_scope
 from touchline.sources.json_files import (
@@ -34,9 +34,9 @@ _MOST_IDS_TO_SEND = 50_000
 
 
 @scratch_scope()
-def load_match_documents(warehouse: Warehouse, match_files: DataFrame) -> LoadReport:
-    """Insert the first listed document of every match that has none stored."""
-    return _land_documents(warehouse, materialize(vet_match_files(match_files)))
+def load_match_documents(warehouse: Warehouse, match_files: DataFrame, run_no: int | None = None) -> LoadReport:
+    """Insert the first listed document of every match that has none stored; with a `run_no`, the receipts too."""
+    return _land_documents(warehouse, materialize(vet_match_files(match_files)), run_no)
 
 
 @scratch_scope()
@@ -54,7 +54,7 @@ def load_events(warehouse: Warehouse, match_files: DataFrame, event_files: DataF
         return [piece.join(pending, "match_id", "left_semi") for piece in in_pieces(event_files)]
 
     documents, pieces = run_together(warehouse.spark, lambda: _land_documents(warehouse, lists), pending_files)
-    return [documents, LoadReport.total(_land_whole_matches(warehouse, piece) for piece in pieces)]
+    return [documents, LoadReport.total(land_whole_matches(warehouse, piece) for piece in pieces)]
 
 
 @scratch_scope()
@@ -63,14 +63,14 @@ def load_polled_events(warehouse: Warehouse) -> list[LoadReport]:
     with unseen_files(warehouse, "matches", "load") as lists:
         documents = load_match_documents(warehouse, lists)
     pieces = in_pieces(awaited_event_files(warehouse))
-    return [documents, LoadReport.total(_land_whole_matches(warehouse, piece) for piece in pieces)]
+    return [documents, LoadReport.total(land_whole_matches(warehouse, piece) for piece in pieces)]
 
 
 @scratch_scope()
 def load_event_files(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     """Land the events of every match that has none stored, whether or not a match list names it."""
     files = _files_of_new_matches(event_files, warehouse.table("raw_event_docs").read())
-    return LoadReport.total(_land_whole_matches(warehouse, piece) for piece in in_pieces(files))
+    return LoadReport.total(land_whole_matches(warehouse, piece) for piece in in_pieces(files))
 
 
 @scratch_scope()
@@ -79,25 +79,30 @@ def repair_events(warehouse: Warehouse, event_files: DataFrame) -> LoadReport:
     return LoadReport.total(_land_single_events(warehouse, piece) for piece in in_pieces(event_files))
 
 
-def _land_documents(warehouse: Warehouse, vetted: DataFrame) -> LoadReport:
+def _land_documents(warehouse: Warehouse, vetted: DataFrame, run_no: int | None = None) -> LoadReport:
     documents = first_row_per_key(scan_match_json(vetted), ["match_id"], ELEMENT_ARRIVAL).selectExpr(
-        "match_id", *COMPETITION_SEASON, "match_json", "fetched_at AS ingested_at"
+        "match_id", *COMPETITION_SEASON, "match_json", "fetched_at AS ingested_at", "fetch_id"
     )
-    return warehouse.land("raw_match_docs", documents, ["match_id"], refused_files(vetted, "matches"))
+    refused, receipts = refused_files(vetted, "matches"), receipts_for("matches", vetted, run_no)
+    return warehouse.land("raw_match_docs", documents, ["match_id"], refused, receipts=receipts)
 
 
 @scratch_scope()
-def _land_whole_matches(warehouse: Warehouse, files: DataFrame) -> LoadReport:
-    """All choices are made about files, and on their narrow columns, so no event is ever shuffled."""
+def land_whole_matches(warehouse: Warehouse, files: DataFrame, run_no: int | None = None) -> LoadReport:
+    """Insert the events of the files' new matches in one commit; with a `run_no`, together with the receipts.
+
+    All choices are made about files, and on their narrow columns, so no event is ever shuffled.
+    """
     vetted = materialize(vet_event_files(files).withColumn("usable", F.expr(_USABLE)))
     usable = vetted.where("usable")
 
     def events_of(chosen: DataFrame) -> DataFrame:
         passed_over = usable.select("fetch_id").join(chosen, "fetch_id", "left_anti")
-        return distinct_events(_without_files(usable, passed_over)).selectExpr(*_RAW_EVENT)
+        return distinct_events(_without_files(usable, passed_over)).selectExpr(*_RAW_EVENT, "fetch_id")
 
     firsts = first_row_per_key(usable.select("match_id", *ARRIVAL), ["match_id"], ARRIVAL)
-    return warehouse.land("raw_event_docs", firsts, ["match_id"], refused_files(vetted, "events"), events_of)
+    refused, receipts = refused_files(vetted, "events"), receipts_for("events", vetted, run_no)
+    return warehouse.land("raw_event_docs", firsts, ["match_id"], refused, events_of, receipts)
 
 
 @scratch_scope()

@@ -6,6 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.errors import FetchFailed
+from touchline.operators.keyed import first_row_per_key, new_rows_by_key
+from touchline.plans.catch_up import LoadRun
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.gaps import incomplete_matches
 from touchline.sources.fetch import FetchPolicy, feed_responses, fetch_sources
@@ -38,3 +41,61 @@ def poll(
     if refetch_incomplete:
         pending = pending.union(requests_for("events", incomplete_matches(stored_events)))
     return snapshot.union(fetch_sources(landing, pending, bases, now, policy))
+
+
+def poll_and_load(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    bases: Mapping[str, str],
+    now: datetime,
+    policy: FetchPolicy = FetchPolicy(),
+) -> DataFrame:
+    """Fetch and land the configured files, then the events of the matches that they list and that have none.
+
+    The order of the requests decides which delivery is first, and a failed request stops no other. Whatever an
+    interrupted poll fetched but did not land is landed as well. Returns one row per request: its `feed`,
+    `request_no` from 1, `path`, `status` ('missing', 'unusable' or 'landed') and `rows_inserted`.
+    """
+    landing = warehouse.table("landing")
+    with LoadRun(warehouse) as run:
+
+        def fetch_and_land(wanted: DataFrame, *feeds: str) -> DataFrame:
+            snapshot = fetch_sources(landing, wanted.where(F.col("feed").isin(*bases)), bases, now, policy)
+            for feed in feeds:
+                run.handle(feed, feed_responses(landing.read(), feed))
+            return snapshot
+
+        configured = fetch_and_land(requests, "results", "matches")
+        events = fetch_and_land(_listed_event_requests(warehouse, configured), "events")
+    return _request_report(configured.union(events), warehouse.handled_files())
+
+
+def require_landed(report: DataFrame) -> None:
+    """Raise `FetchFailed` if `poll_and_load` reported a file as missing or unusable."""
+    failures = report.where("status != 'landed'")
+    count, example = failures.selectExpr("count(*)", "min(concat(path, ': ', status))").first()
+    if count:
+        raise FetchFailed(f"{count} files could not be landed, such as {example}")
+
+
+def _listed_event_requests(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
+    """An event file for each match without stored events that a snapshot lists, in the order of the listings."""
+    lists = warehouse.handled_files("matches").join(snapshot, "fetch_id", "left_semi")
+    listings = lists.select("fetch_id", F.posexplode("listed").alias("position", "match_id"))
+    first_listed = first_row_per_key(listings, ["match_id"], ["fetch_id", "position"])
+    pending = new_rows_by_key(first_listed, warehouse.table("raw_event_docs").read(), ["match_id"])
+    return requests_for("events", pending, "fetch_id", "position")
+
+
+def _request_report(responses: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Within a poll each feed's fetch ids have no gaps, so the first of each is all that the numbering needs."""
+    first_id = F.lit(None).cast("bigint")
+    for feed, least in responses.groupBy("feed").agg(F.min("fetch_id")).collect():
+        first_id = F.when(F.col("feed") == feed, least).otherwise(first_id)
+    return responses.join(receipts, ["feed", "fetch_id"]).select(
+        "feed",
+        (F.col("fetch_id") - first_id + 1).alias("request_no"),
+        "path",
+        F.expr("if(error IS NOT NULL, 'missing', if(reason IS NOT NULL, 'unusable', 'landed')) AS status"),
+        "rows_inserted",
+    )

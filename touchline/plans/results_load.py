@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators.keyed import first_row_per_key, new_rows_by_key
 from touchline.operators.ordered import with_running_total
 from touchline.plans.intake import in_pieces
-from touchline.plans.warehouse import LoadReport, Warehouse
+from touchline.plans.warehouse import LoadReport, Warehouse, receipts_for
 from touchline.schemas import ARRIVAL, CSV_COLUMNS, FIXTURE_KEY
 from touchline.session import materialize, scratch_scope
 from touchline.sources.result_files import ROW_ARRIVAL, scan_match_csv, vet_result_files
@@ -18,9 +18,9 @@ from touchline.sources.tables import read_table
 DRILL_STOP = datetime(2026, 3, 10, tzinfo=UTC)
 
 
-def as_raw_rows(delivered: DataFrame) -> DataFrame:
+def as_raw_rows(delivered: DataFrame, *also: str) -> DataFrame:
     """Scanned records in the raw table's shape. A row's load time is the time its file was fetched."""
-    return delivered.selectExpr(*CSV_COLUMNS, "source_season", "fetched_at AS ingested_at")
+    return delivered.selectExpr(*CSV_COLUMNS, "source_season", "fetched_at AS ingested_at", *also)
 
 
 def refused_result_files(files: DataFrame) -> DataFrame:
@@ -42,13 +42,15 @@ def load_results(warehouse: Warehouse, files: DataFrame) -> LoadReport:
     Stored rows never change, so corrections are ignored and loading the same files again adds nothing.
     The files are committed `in_pieces`, each whole or not at all, so an interrupted load is simply run again.
     """
-    return LoadReport.total(_land_results(warehouse, piece) for piece in in_pieces(files))
+    return LoadReport.total(land_results(warehouse, piece) for piece in in_pieces(files))
 
 
 @scratch_scope()
-def _land_results(warehouse: Warehouse, files: DataFrame) -> LoadReport:
-    rows = as_raw_rows(first_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL))
-    return warehouse.land("raw_matches", rows, FIXTURE_KEY, refused_result_files(files))
+def land_results(warehouse: Warehouse, files: DataFrame, run_no: int | None = None) -> LoadReport:
+    """Insert the new fixtures of some files in one commit; with a `run_no`, together with the files' receipts."""
+    rows = as_raw_rows(first_row_per_key(scan_match_csv(files), FIXTURE_KEY, ROW_ARRIVAL), "fetch_id")
+    receipts = receipts_for("results", vet_result_files(files), run_no)
+    return warehouse.land("raw_matches", rows, FIXTURE_KEY, refused_result_files(files), receipts=receipts)
 
 
 def load_summary(files: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """The warehouse: one folder that holds the raw tables, the published marts and the jobs' own logs."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.models.staging import stg_matches
 from touchline.schemas import MART_SCHEMAS, PARTITION_COLUMNS, REQUIRED_COLUMNS, SCHEMAS
 from touchline.session import configure, run_together, scratch_folder
 from touchline.sources.fetch import SNAPSHOT_SCHEMA
 from touchline.sources.filesystem import FileSystem
-from touchline.sources.store import FULL, Table, Versions
+from touchline.sources.store import FULL, Table, Transform, Versions
 from touchline.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,23 @@ OTHER_SCHEMAS = {
     ),
 }
 
+RAW_TABLES = {"results": "raw_matches", "matches": "raw_match_docs", "events": "raw_event_docs"}
+_RECEIPT = "feed string, fetch_id bigint, handled_in int, reason string, listed array<bigint>, rows_inserted bigint"
+
+
+def receipts_for(feed: str, vetted: DataFrame, run_no: int | None) -> DataFrame | None:
+    """What a numbered run notes of each file: why it was refused, and the matches `listed` in a sound match list."""
+    if run_no is None:
+        return None
+    listed = "if(reason IS NULL, ids, NULL)" if feed == "matches" else "cast(NULL AS array<bigint>)"
+    noted = f"'{feed}' AS feed", "fetch_id", f"{run_no} AS handled_in", "reason", f"{listed} AS listed"
+    return vetted.selectExpr(*noted)
+
+
+def _with_rows_inserted(receipts: DataFrame, inserted: DataFrame) -> DataFrame:
+    counts = inserted.groupBy("fetch_id").agg(F.count("*").alias("rows_inserted"))
+    return receipts.join(counts, "fetch_id", "left").fillna({"rows_inserted": 0})
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -112,21 +131,38 @@ class Warehouse:
         schema, required = (SCHEMAS | OTHER_SCHEMAS)[name], REQUIRED_COLUMNS.get(name, ())
         return Table(self.spark, f"{self.root}/{name}", schema, required, history, PARTITION_COLUMNS.get(name))
 
+    def handled_files(self, *feeds: str) -> DataFrame:
+        """The receipts of all files, or of some feeds' files, that a numbered run has handled."""
+        tables = (self.table(RAW_TABLES[feed]) for feed in feeds or RAW_TABLES)
+        return reduce(DataFrame.union, (table.read_receipts(_RECEIPT) for table in tables))
+
     def land(
         self,
         name: str,
         rows: DataFrame,
         keys: list[str],
         refused: DataFrame,
-        expand: Callable[[DataFrame], DataFrame] | None = None,
+        expand: Transform | None = None,
+        receipts: DataFrame | None = None,
     ) -> LoadReport:
-        """Add to a raw table the rows whose key it lacks, all or nothing, and log the refused files."""
-        counts = run_together(
-            self.spark,
-            lambda: self.table(name).insert_missing(rows, keys, expand).count(),
-            lambda: self.table("refused_files").insert_missing(refused, ["feed", "fetch_id"]).count(),
-        )
-        report = LoadReport(name, *counts)
+        """Add to a raw table the rows whose key it lacks, all or nothing, and log the refused files.
+
+        `receipts` are committed with the rows, each with the number of those that carry its `fetch_id`.
+        """
+
+        def insert(account: Transform | None = None) -> int:
+            return self.table(name).insert_missing(rows, keys, expand, account).count()
+
+        def log_refusals() -> int:
+            return self.table("refused_files").insert_missing(refused, ["feed", "fetch_id"]).count()
+
+        if receipts is None:
+            inserted, refusals = run_together(self.spark, insert, log_refusals)
+        else:
+            # A file with a receipt is never read again, so its refusal has to be logged by then.
+            refusals = log_refusals()
+            inserted = insert(partial(_with_rows_inserted, receipts))
+        report = LoadReport(name, inserted, refusals)
         log.log(logging.WARNING if report.refused else logging.INFO, "%s", report)
         return report
 

@@ -24,6 +24,8 @@ ADDED = "added"
 REVISED = "revised"
 FULL = "full"
 _KINDS = (FULL, REVISED, ADDED)
+# Beside added rows, a writer's own account of them.
+_RECEIPTS = "receipts"
 
 _INSERT_ATTEMPTS = 3
 # Beyond these, a filter on partitions costs more than it saves, and the whole table is read or rewritten.
@@ -32,6 +34,8 @@ _MOST_REVISIONS = 64
 
 _FILE_VERSION = "cast(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS int)"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def edition_of(stream: DataFrame) -> int:
     """For a table's `read_stream`, the last version that changed stored rows; otherwise 0."""
@@ -136,6 +140,10 @@ class Table:
         """The rows that were appended between two versions."""
         return self._scan([folder for folder in self.versions.current(after, as_of) if folder.endswith(ADDED)])
 
+    def read_receipts(self, schema: str) -> DataFrame:
+        """The accounts that were committed with the appends."""
+        return self._scan(self.versions.files.matching(f"{self.versions.folder}/[0-9]*/{_RECEIPTS}"), schema)
+
     def read_stream(self) -> DataFrame:
         """The present rows, and those appended from now on, as a stream, once each.
 
@@ -164,14 +172,19 @@ class Table:
         """Whether a row is in one of the `partitions_of` some rows."""
         return F.lit(True) if partitions is None else is_one_of(self.partition, partitions)
 
-    def append(self, rows: DataFrame, based_on: int) -> DataFrame:
-        """Add all of the rows or none, and return them as stored."""
+    def append(self, rows: DataFrame, based_on: int, account: Transform | None = None) -> DataFrame:
+        """Add all of the rows or none, and return them as stored.
+
+        What `account` makes of the written rows is part of the same commit, so no crash can set the two apart.
+        """
         staged = self.versions.stage(ADDED)
         self._write(rows, staged)
+        if account:
+            account(self._scan([staged], rows.schema.toDDL())).write.parquet(staged.removesuffix(ADDED) + _RECEIPTS)
         return self._scan([self.versions.commit(staged, based_on + 1)])
 
     def insert_missing(
-        self, rows: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] | None = None
+        self, rows: DataFrame, keys: Sequence[str], expand: Transform | None = None, account: Transform | None = None
     ) -> DataFrame:
         """Append the rows whose key is not stored yet, or what `expand` makes of them, and return those.
 
@@ -186,14 +199,12 @@ class Table:
                 stored = stored.where(self.is_in(self.partitions_of(rows)))
             missing = new_rows_by_key(rows, stored, keys).selectExpr(*rows.columns)
             try:
-                return self.append(expand(missing) if expand else missing, version)
+                return self.append(expand(missing) if expand else missing, version, account)
             except FileExistsError:
                 if not attempts_left:
                     raise
 
-    def revise(
-        self, partitions: list | None, change: Callable[[DataFrame], DataFrame], added: DataFrame, based_on: int
-    ) -> None:
+    def revise(self, partitions: list | None, change: Transform, added: DataFrame, based_on: int) -> None:
         """In one version, rewrite the rows of some partitions through `change`, and append further rows.
 
         All other rows stay in the files that they are in. Now and then the whole table is rewritten instead,
