@@ -113,6 +113,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             for number, ids in enumerate(chance.choices(range(40, 60), k=8) for _ in range(90))
         ],
     }
+    tables["raw_event_docs"] += [
+        (match, f"t{number}", _payload(chance, _team_change(chance, number)), march(1))
+        for match in matches[2:8]
+        for number in range(0, 50, 4)
+    ]
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
 
@@ -204,6 +209,16 @@ def _event(chance: random.Random, number: int) -> dict:
     } | _mostly(chance, {}, [{"type.name": "dotted"}, {"Type": {"a": {"b": {"c": [{"d": 1}]}}}}, _ODD_KEYS])
 
 
+def _team_change(chance: random.Random, number: int) -> dict:
+    odd_players = [None, 4, {}, {"id": "5"}, {"id": 2.5}, [{"id": 6}]]
+    players = [_mostly(chance, {"id": 2**53 + chance.randint(1, 6)}, odd_players) for _ in range(4)]
+    return _event(chance, number) | {
+        "type": {"name": chance.choice(["Lineup", "Substitution", "Substitution"])},
+        "tactics": {"lineup": players[1:]},
+        "substitution": {"replacement": players[0]},
+    }
+
+
 def _payload(chance: random.Random, document: dict) -> str:
     def corrupted(value):
         if isinstance(value, dict):

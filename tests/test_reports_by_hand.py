@@ -207,3 +207,28 @@ def test_incomplete_matches(report):
         (3, 2, 90, 2, 3, "events/3.json"),
         (4, 1, None, 0, 0, "events/4.json"),
     ]
+
+
+def test_player_minutes(report):
+    def substitution(event_id: str, index: int, minute: int, off: int, on: int) -> tuple:
+        change = {"index": index, "minute": minute, "substitution": {"replacement": {"id": on}}}
+        return event(1, event_id, "Substitution", 1, off, **change)
+
+    events = [
+        event(1, "a", "Lineup", 1, index=1, minute=0, tactics={"lineup": [{"id": 10}, {"id": 11}, {"id": "12"}, 13]}),
+        event(1, "b", "Lineup", 2, index=1, minute=95, tactics={"lineup": [{"id": 10}, {"id": 10}]}),
+        event(1, "c", "Lineup", None, index=1, minute=0, tactics={"lineup": [{"id": 30}]}),
+        event(1, "D", "Shot", 1, index=5, minute=60, shot=shot(0.5, "Goal")),
+        substitution("d", 5, 60, off=10, on=12),
+        event(1, "e", "Shot", 2, index=5, minute=60, shot=shot(0.25)),
+        event(1, "f", "Shot", None, index=6, minute=61, shot=shot(1.0, "Goal")),
+        event(1, "g", "Shot", 1, index=6, shot=shot(1.0, "Goal")),
+        substitution("h", 7, 70, off=12, on=10),
+        event(1, "i", "Shot", 2, index=8, minute=90, shot=shot(None, "Goal")),
+    ]
+    assert report("player_minutes", "team_id player_id", raw_event_docs=events) == [
+        (1, 1, 10, True, 0, 60, 60, 1, 0, 0.5, 0.0),
+        (1, 1, 11, True, 0, 90, 90, 1, 1, 0.5, 0.25),
+        (1, 1, 12, False, 60, 70, 10, 0, 0, 0.0, 0.25),
+        (1, 2, 10, True, 95, 90, 0, 1, 1, 0.25, 0.5),
+    ]

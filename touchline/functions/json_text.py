@@ -71,9 +71,9 @@ def document_field(path: str, sql_type: str) -> Column:
     return F.expr(_variant_field("document", path, sql_type))
 
 
-def element_fields(path: str, sql_type: str) -> Column:
-    """A field of every element of `document`, in order; null unless the document is an array."""
-    elements = "try_variant_get(document, '$', 'array<variant>')"
+def element_fields(path: str, sql_type: str, array_path: str = "$") -> Column:
+    """A field of every element of `document`, or of a part of it, in order; null unless that is an array."""
+    elements = f"try_variant_get(document, '{array_path}', 'array<variant>')"
     return F.expr(f"transform({elements}, element -> {_variant_field('element', path, sql_type)})")
 
 
