@@ -1,12 +1,14 @@
 """Tell from decoded bytes whether a candidate really is a private key or a signed token.
 
-The formats are those of RFC 8017 (RSA), RFC 5915 (elliptic curves), RFC 5958 (PKCS #8), OpenSSH's
-PROTOCOL.key, and RFC 7515 and 7516 (JSON web tokens). Public keys and certificates are no secrets.
+The formats are those of RFC 8017 (RSA), RFC 5915 (elliptic curves), RFC 5958 (PKCS #8), RFC 7292 (PKCS #12),
+RFC 9580 (OpenPGP), OpenSSH's PROTOCOL.key, and RFC 7515 and 7516 (JSON web tokens). Public keys and certificates
+are no secrets.
 """
 
 import base64
 import json
 import re
+from contextlib import suppress
 
 _SEQUENCE, _CONSTRUCTED = 0x30, 0x20
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
@@ -14,20 +16,33 @@ _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _DEEPEST_NESTING = 12
 
 # A DER value's outline writes a sequence as (...), a tagged field as [...], an integer as i or, if it is 0 or 1,
-# as that digit, an octet string as s, the identifier of a password-based cipher as p, and any other as o.
+# as that digit, an octet string as s or, if it holds a key bag, as k, the identifier of a password-based cipher
+# as p, and any other as o.
 _KEY_OUTLINES = {
     "rsa_key": r"\([01][01i]{8}(\(.*\))?\)",
     "dsa_key": r"\(0i{5}\)",
     "ec_key": r"\(1s(\[.*\])?\)",
     "pkcs8_key": r"\([01]\(o.*\)s(\[.*\])?\??\)",
     "encrypted_key": r"\(\(p.*\)s\)",
+    "key_store": r"\(i\(o\[k\]\)(\(.*\))?\)",
 }
 # The identifiers of PKCS #5 and PKCS #12 start with 1.2.840.113549.1.5 and 1.2.840.113549.1.12.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
+# The identifiers of a plain and of an encrypted key in a PKCS #12 store: 1.2.840.113549.1.12.10.1.1 and 2.
+_KEY_BAG = re.compile(re.escape(bytes.fromhex("060b2a864886f70d010c0a01")) + rb"[\x01\x02]")
+
+# OpenPGP packet types: secret key and subkey; then signature, trust, user id, public subkey and user attribute.
+_PGP_SECRET_PACKETS = {5, 7}
+_PGP_KEY_PACKETS = _PGP_SECRET_PACKETS | {2, 12, 13, 14, 17}
+# The public fields of a version 4 key by algorithm (RSA, Elgamal, DSA, ECDH, ECDSA, EdDSA): n is a number that
+# starts with its length in bits, and b some bytes that start with their count.
+_PGP_PUBLIC_FIELDS = {1: "nn", 2: "nn", 3: "nn", 16: "nnn", 17: "nnnn", 18: "bnb", 19: "bn", 22: "bn"}
+# How the private fields are protected: not at all, or by one of the three modes with a passphrase.
+_PGP_PROTECTIONS = {0, 253, 254, 255}
 
 
 class _Malformed(ValueError):
-    """A length points beyond what encloses it."""
+    """A length points beyond what encloses it, or a field has a value that its format forbids."""
 
 
 def private_key_at(data: memoryview) -> tuple[str, int] | None:
@@ -35,6 +50,8 @@ def private_key_at(data: memoryview) -> tuple[str, int] | None:
     try:
         if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh_key", _openssh_length(data)
+        if data and _pgp_packet_type(data[0]) in _PGP_SECRET_PACKETS:
+            return "openpgp_key", _openpgp_length(data)
         if data[:1] == bytes([_SEQUENCE]):
             outline, length = _der_outline(data, depth=0)
             return next(((kind, length) for kind, shape in _KEY_OUTLINES.items() if re.fullmatch(shape, outline)), None)
@@ -82,7 +99,9 @@ def _primitive_outline(tag: int, content: memoryview) -> str:
         return str(content[0]) if len(content) == 1 and content[0] < 2 else "i"
     if tag == 0x06:
         return "p" if bytes(content[:8]) in _PASSWORD_CIPHERS else "o"
-    return "s" if tag == 0x04 and content else "?"
+    if tag == 0x04 and content:
+        return "k" if _KEY_BAG.search(content) else "s"
+    return "?"
 
 
 def _openssh_length(data: memoryview) -> int:
@@ -97,6 +116,46 @@ def _openssh_length(data: memoryview) -> int:
     return after_strings(at + 4, int.from_bytes(_field(data, at, 4)) + 1)
 
 
+def _openpgp_length(data: memoryview) -> int:
+    """A secret key packet, and the whole packets of its subkeys, names and signatures that follow."""
+    key, end = _pgp_packet(data, 0)
+    version, *_, algorithm = _field(key, 0, 6)
+    if version != 4 or algorithm not in _PGP_PUBLIC_FIELDS:
+        raise _Malformed
+    at = 6
+    for field in _PGP_PUBLIC_FIELDS[algorithm]:
+        at += 1 + _field(key, at, 1)[0] if field == "b" else 2 + (int.from_bytes(_field(key, at, 2)) + 7) // 8
+    if _field(key, at, 2)[0] not in _PGP_PROTECTIONS:
+        raise _Malformed
+    with suppress(_Malformed):
+        while _pgp_packet_type(_field(data, end, 1)[0]) in _PGP_KEY_PACKETS:
+            _, end = _pgp_packet(data, end)
+    return end
+
+
+def _pgp_packet_type(header: int) -> int | None:
+    if header < 0x80:
+        return None
+    return header & 0x3F if header & 0x40 else header >> 2 & 0x0F
+
+
+def _pgp_packet(data: memoryview, at: int) -> tuple[memoryview, int]:
+    """A packet's body and where it ends. The older header gives the width of the length, the newer its first byte."""
+    header, first = _field(data, at, 2)
+    if not header & 0x40:
+        width = 1 << (header & 3)
+        size = int.from_bytes(_field(data, at + 1, width))
+    elif first < 192:
+        width, size = 1, first
+    elif first < 224:
+        width, size = 2, int.from_bytes(_field(data, at + 1, 2)) - (192 << 8) + 192
+    elif first == 255:
+        width, size = 5, int.from_bytes(_field(data, at + 2, 4))
+    else:
+        raise _Malformed
+    return _field(data, at + 1 + width, size), at + 1 + width + size
+
+
 def _field(data: memoryview, start: int, size: int) -> memoryview:
     if start + size > len(data):
         raise _Malformed
