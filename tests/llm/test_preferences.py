@@ -76,6 +76,32 @@ def test_turns_are_gathered_in_order_and_in_bounded_parts(spark):
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     turns = turns.withColumn("part", F.lit("x"))
     gathered = gather_conversations(turns, turns_per_part=2).select("conv_id", "part", "turns.text").orderBy("text")
-    expected = [(1, 0, ["a", None, "b"]), (1, 1, ["c"]), (1, None, ["d"]), (None, None, ["e"]), (None, None, ["f"])]
+    expected = [(1, 0, ["a", None]), (1, 1, ["b", "c"]), (1, None, ["d"]), (None, None, ["e"]), (None, None, ["f"])]
     assert gathered.collect() == expected
     assert gather_conversations(turns.limit(0)).collect() == []
+
+
+def test_a_mass_of_turns_with_one_number_is_cut_into_parts_too(spark):
+    rows = [(1, 0, "user", f"{number:04}") for number in range(1000)] * 2 + [(2, 10**12, "user", "far")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    *parts, other = sorted(gather_conversations(turns, 64).select("conv_id", "part", "turns.text").collect())
+    assert [(row.part, len(row.text)) for row in parts] == [*((part, 64) for part in range(15)), (15, 40)]
+    assert [text for row in parts for text in row.text] == [text for *_, text in rows[:1000]]
+    assert other == (2, 0, ["far"])
+
+
+def test_the_parts_of_a_pair_join_up_to_the_whole_pair(spark):
+    rng, turns = random.Random(1), [("user", "a"), ("assistant", "b"), ("assistant", None)]
+    chosen = [rng.choices(turns, k=rng.randint(1, 14)) for _ in range(60)]
+    rejected = [[rng.choices([turn, ("assistant", "c")], [6, 1])[0] for turn in side] for side in chosen]
+    whole = list(zip(itertools.count(), chosen, (side[: rng.choice([4, 14, 14])] for side in rejected)))
+    parts = [
+        (number, start // 3, one[start : start + 3], other[start : start + 3])
+        for number, one, other in whole
+        for start in range(0, len(one), 3)
+    ]
+    in_parts = spark.createDataFrame(parts, f"fork int, fork_of int, {PAIRS}")
+    found = sorted(format_preferences(in_parts, part_columns=("fork", "fork_of")).collect())
+    for pair in format_preferences(spark.createDataFrame(whole, f"fork int, {PAIRS}")).collect():
+        for column in ("prompt", "chosen_text", "rejected_text"):
+            assert "".join(row[column] for row in found if row.fork == pair.fork) == pair[column]

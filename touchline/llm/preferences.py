@@ -20,6 +20,9 @@ from touchline.llm.expressions import let
 from touchline.llm.ragged import Ragged, bounded_slices, offsets_of
 from touchline.llm.tables import unused_name, whole_text
 from touchline.llm.vocabulary import Vocabulary
+from touchline.operators.keyed import lookup
+from touchline.operators.ordered import with_row_numbers
+from touchline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -35,16 +38,32 @@ class ChatTemplate:
 def gather_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     """Collect rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `part` and the ordered array `turns`.
 
-    A conversation goes on in a new part after every `turns_per_part` turn numbers, so no row grows with it.
-    Repeated rows count once, and different rows with one number are ordered by role and text. A row without
-    an id or a number has no place in any conversation, and is one by itself, with a null part.
+    A conversation goes on in a new part, counted from 0, after every `turns_per_part` turns. So no row or task
+    grows with it, however its turns are numbered. Repeated rows count once, and different rows with one number
+    are ordered by role and text. A row without an id or a number has no place in any conversation, and is one
+    by itself, with a null part. No other column is read, and an empty table gives no rows.
     """
-    is_placed = F.isnotnull("conv_id") & F.isnotnull("turn")
-    turn = F.struct("turn", "role", "text")
-    part = F.when(is_placed, F.floor(F.col("turn") / turns_per_part)).alias("part")
-    in_order = F.transform(F.sort_array(F.collect_set(turn)), lambda each: each.dropFields("turn"))
-    grouped = turns.groupBy("conv_id", part, F.when(~is_placed, turn).alias("stray"))
-    return grouped.agg(in_order.alias("turns")).drop("stray")
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    entries = turns.select("conv_id", F.struct("turn", "role", "text").alias("entry"))
+    is_placed = F.isnotnull("conv_id") & F.isnotnull("entry.turn")
+    parts = _in_parts(entries.where(is_placed), turns_per_part).groupBy("conv_id", "part")
+    strays = entries.where(~is_placed).distinct().select("conv_id", F.lit(None), F.array("entry"))
+    gathered = parts.agg(F.sort_array(F.collect_set("entry")).alias("turns")).union(strays)
+    return gathered.withColumn("turns", F.transform("turns", lambda entry: entry.dropFields("turn")))
+
+
+def _in_parts(entries: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part`. Only conversations with too many rows for one part need the distributed sort that numbers them."""
+    long = materialize(entries.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    first_part = F.lit(0).cast("bigint")
+    if long.isEmpty():
+        return entries.withColumn("part", first_part)
+    numbered = with_row_numbers(entries.join(long, "conv_id", "left_semi").distinct(), entries.columns)
+    firsts = numbered.groupBy("conv_id").agg(F.min("row_no").alias("first_row_no"))
+    part = f"(row_no - first_row_no) div {turns_per_part}"
+    of_long = lookup(numbered, firsts, ["conv_id"], "inner").selectExpr(*entries.columns, part)
+    return entries.join(long, "conv_id", "left_anti").withColumn("part", first_part).union(of_long)
 
 
 def format_preferences(
@@ -53,6 +72,7 @@ def format_preferences(
     rejected_column: str = "rejected",
     template: ChatTemplate = ChatTemplate(),
     vocabulary: Vocabulary | None = None,
+    part_columns: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add the prompt and both completions to rows that hold two arrays of turns, each with `role` and `text`.
 
@@ -63,10 +83,18 @@ def format_preferences(
 
     A null conversation has no turns, a null text is empty, and a null role is the template's `missing_role`.
     Equal conversations are all prompt, and not trainable. A marker inside a role or text gets a space after
-    its first character, so that no text can pose as a turn. Nothing is truncated, dropped or shuffled.
+    its first character, so that no text can pose as a turn. Nothing is truncated or dropped.
+
+    Each row is a pair by itself, unless `part_columns` name an id and a part number as `gather_conversations`
+    gives them. Then the prompt ends at the first difference in the whole pair, and later parts are all completion
+    even where they agree. So the parts' prompts, and their completions, join up to those of the whole.
     """
     both = F.array(*(_clean(F.col(name), template) for name in (chosen_column, rejected_column)))
-    parted = unused_name(pairs, "parted")
+    parted, fork = unused_name(pairs, "parted"), unused_name(pairs, "fork")
+    past_fork = F.lit(False)
+    if part_columns:
+        pairs = _with_first_part(pairs, both[0] != both[1], *part_columns, fork)
+        past_fork = (F.col(part_columns[1]) > F.col(fork)).eqNullSafe(True)
     parts = {name: F.col(parted)[name] for name in ("prompt", "chosen", "rejected")}
 
     columns = {"prompt_turns": F.size(parts["prompt"]), "prompt": _render(parts["prompt"], template)}
@@ -80,7 +108,20 @@ def format_preferences(
         columns["prompt_ids"] = encoded[0].ids
         for index, side in enumerate(("chosen", "rejected"), start=1):
             columns |= {f"{side}_ids": encoded[index].ids, f"{side}_loss_mask": encoded[index].trained}
-    return pairs.withColumn(parted, let(both, _at_first_difference)).withColumns(columns).drop(parted)
+    divided = let(both, lambda sides: _at_first_difference(sides, past_fork))
+    return pairs.withColumn(parted, divided).withColumns(columns).drop(parted, fork)
+
+
+def _with_first_part(pairs: DataFrame, condition: Column, id_column: str, part_column: str, name: str) -> DataFrame:
+    """Add, to pairs of several parts, the first part that meets a condition.
+
+    Once stored, those pairs' ids have a known size, and if that is small Spark spares the texts a shuffle.
+    """
+    continued = materialize(pairs.where(F.col(part_column) > 0).select(id_column).distinct())
+    meeting = pairs.join(continued, id_column, "left_semi").groupBy(id_column)
+    key = unused_name(pairs, f"{name}_of")
+    firsts = materialize(meeting.agg(F.min(F.when(condition, F.col(part_column)))).toDF(key, name))
+    return pairs.join(firsts, F.col(id_column) == F.col(key), "left").drop(key)
 
 
 def _clean(turns: Column, template: ChatTemplate) -> Column:
@@ -97,11 +138,11 @@ def _clean(turns: Column, template: ChatTemplate) -> Column:
     return F.coalesce(F.transform(turns, clean), F.array())
 
 
-def _at_first_difference(both: Column) -> Column:
+def _at_first_difference(both: Column, past_fork: Column) -> Column:
     chosen, rejected = both[0], both[1]
     agreements = F.array_append(F.zip_with(chosen, rejected, lambda one, other: one.eqNullSafe(other)), False)
     return let(
-        F.array_position(agreements, False).cast("int"),
+        F.when(past_fork, 1).otherwise(F.array_position(agreements, False).cast("int")),
         lambda first: F.struct(
             F.slice(chosen, 1, first - 1).alias("prompt"),
             F.slice(chosen, first, F.size(chosen)).alias("chosen"),
