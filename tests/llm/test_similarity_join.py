@@ -93,6 +93,12 @@ def test_dropping_duplicates_skips_the_tiles_inside_a_clan_but_loses_no_link(spa
     assert len(visit_counts) == 2 and sum(visit_counts) < 600 * 60 / 5
 
 
+def test_the_classes_are_the_same_without_link_counts(spark):
+    texts = [*families(4, 150), *ODD_TEXTS]
+    found = similarity_classes(frame(spark, texts), Similarity(block_sets=7), count_links=False)
+    assert sorted(found.collect()) == [row[:3] for row in brute_force(texts)]
+
+
 def test_the_result_survives_lost_shuffle_output(spark, settings, vanishing_shuffles):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     texts = families(3, 200)

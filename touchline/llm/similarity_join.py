@@ -56,18 +56,25 @@ class Similarity:
 
 
 def similarity_classes(
-    documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per document: its integer id, `n_shingles`, `component_id` and `n_links`.
+    """One row per document: its integer id, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
+
+    The classes are the same without the counts, and cost far less if one text has a mass of different near copies.
 
     `component_id` is the least id that links lead to, the own included. A null, empty or blank text has no
     shingles and links with nothing; a text of any length is read whole. Every row is a document, also if it is
     repeated or its id is null or repeated. No other column is read, and an empty table gives no rows.
     """
     named = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    _, classes = _classify(named, "node", "id", "text", similarity, count_links=True)
+    _, classes = _classify(named, "node", "id", "text", similarity, count_links)
     component = F.col("first.id").alias("component_id")
-    return classes.select(F.col("id").alias(id_column), "n_shingles", component, "n_links")
+    found = classes.select(F.col("id").alias(id_column), "n_shingles", component, "n_links")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
