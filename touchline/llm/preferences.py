@@ -115,9 +115,11 @@ def format_preferences(
 def _with_first_part(pairs: DataFrame, condition: Column, id_column: str, part_column: str, name: str) -> DataFrame:
     """Add, to pairs of several parts, the first part that meets a condition.
 
-    Once stored, those pairs' ids have a known size, and if that is small Spark spares the texts a shuffle.
+    That takes a pass of its own over the texts, so the ids are first searched for any such pair.
     """
     continued = materialize(pairs.where(F.col(part_column) > 0).select(id_column).distinct())
+    if continued.isEmpty():
+        return pairs.withColumn(name, F.lit(None))
     meeting = pairs.join(continued, id_column, "left_semi").groupBy(id_column)
     key = unused_name(pairs, f"{name}_of")
     firsts = materialize(meeting.agg(F.min(F.when(condition, F.col(part_column)))).toDF(key, name))
