@@ -215,7 +215,8 @@ def _days(text: str) -> timedelta:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    warehouse, sources, files, clock, limits, gate, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    warehouse, sources, files, clock, limits, gate, output = shared_options
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder, shared by all executors")
     warehouse.add_argument("--history", help="a data folder whose raw tables are the warehouse's first rows")
     warehouse.add_argument("--database", default="touchline", help="the catalog database of the published marts")
