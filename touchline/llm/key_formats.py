@@ -1,8 +1,8 @@
 """Tell from decoded bytes whether a candidate really is a private key or a signed token.
 
 The formats are those of RFC 8017 (RSA), RFC 5915 (elliptic curves), RFC 5958 (PKCS #8), RFC 7292 (PKCS #12),
-RFC 9580 (OpenPGP), OpenSSH's PROTOCOL.key, and RFC 7515 and 7516 (JSON web tokens). Public keys and certificates
-are no secrets.
+RFC 9580 (OpenPGP), OpenSSH's PROTOCOL.key, and RFC 7515 to 7518 (JSON web tokens and keys). Public keys and
+certificates are no secrets.
 """
 
 import base64
@@ -40,6 +40,12 @@ _PGP_PUBLIC_FIELDS = {1: "nn", 2: "nn", 3: "nn", 16: "nnn", 17: "nnnn", 18: "bnb
 # How the private fields are protected: not at all, or by one of the three modes with a passphrase.
 _PGP_PROTECTIONS = {0, 253, 254, 255}
 
+# By the type of a JSON web key: the member that is secret, and the member that is at least as long as that.
+_WEB_KEY_MEMBERS = {"RSA": ("d", "n"), "EC": ("d", "x"), "OKP": ("d", "x"), "oct": ("k", "k")}
+_SHORTEST_SECRET_BYTES = 16
+# No DER key is shorter than a 32-byte curve key in PKCS #8.
+_SHORTEST_KEY_BYTES = 48
+
 
 class _Malformed(ValueError):
     """A length points beyond what encloses it, or a field has a value that its format forbids."""
@@ -74,6 +80,25 @@ def web_token_length(candidate: str) -> int | None:
     return len(".".join(parts[:count])) if is_whole else None
 
 
+def is_private_web_key(candidate: str) -> bool:
+    """Whether a JSON object is a key of a known type whose secret member decodes to a length that fits it."""
+    try:
+        key = json.loads(candidate)
+        secret, bound = (_base64url(key[member]) for member in _WEB_KEY_MEMBERS[key["kty"]])
+    except (ValueError, KeyError, TypeError, RecursionError):
+        return False
+    return _SHORTEST_SECRET_BYTES <= len(secret) <= len(bound)
+
+
+def is_cipher_text(data: memoryview, vector: memoryview) -> bool:
+    """Whether `data` is long enough for a key, and fills whole blocks of the size of its initialization vector."""
+    return len(vector) in (8, 16) and len(data) >= _SHORTEST_KEY_BYTES and len(data) % len(vector) == 0
+
+
+def _base64url(digits: str) -> bytes:
+    return base64.b64decode(digits + "=" * (-len(digits) % 4), altchars="-_", validate=True)
+
+
 def _der_outline(data: memoryview, depth: int) -> tuple[str, int]:
     """The outline and length of the first value. The lengths of its parts must add up to its own exactly."""
     tag, size = _field(data, 0, 2)
