@@ -59,6 +59,8 @@ class PreTokenizer:
         if self.pattern in (BYTE_LEVEL_PATTERN, WORD_END_PATTERN) and " " not in "".join(self.specials):
             spaces = np.flatnonzero(texts.values[:-1] == ord(" "))
             is_cut[spaces] = ~_MAY_START_SPACE[texts.values[spaces + 1]]
+            # What follows a text's last byte belongs to the next text and says nothing about this one.
+            is_cut[texts.offsets - 1] = False
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
