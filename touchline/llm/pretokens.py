@@ -1,7 +1,9 @@
 """Split texts into pre-tokens, the stretches that byte-pair merges never cross."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,15 @@ WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 
 # The first bytes of the white space characters, in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+_CLAUSE_ENDS = ".,;:!?"
+_ENDS_CLAUSE = np.isin(np.arange(256), list(_CLAUSE_ENDS.encode()))
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+# Steps of a normalizer that give the same pre-tokens word by word as on a whole text, and leave a to z alone.
+_FOLDING_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}]
+_WORDWISE_STEPS = {
+    BYTE_LEVEL_PATTERN: _FOLDING_STEPS,
+    WORD_END_PATTERN: [*_FOLDING_STEPS, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}],
+}
 # Characters too recent for Arrow's Unicode tables. Pattern engines disagree on which of these are letters.
 _RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 
@@ -49,23 +60,47 @@ class PreTokenizer:
         pretokens, codes = distinct_items(matches.flatten(), offsets_of(matches.value_lengths().to_numpy()))
         return SplitTexts(word_codes, codes, pretokens)
 
+    @property
+    def _goes_by_words(self) -> bool:
+        """Whether pattern and normalizer are known, and no special string could span a cut or hide among letters."""
+        if self.pattern not in _WORDWISE_STEPS:
+            return False
+        if self.normalizer:
+            spec = json.loads(self.normalizer.__getstate__())
+            if any(step not in _WORDWISE_STEPS[self.pattern] for step in spec.get("normalizers", [spec])):
+                return False
+        return not any(regex.search(rf"[ {_CLAUSE_ENDS}]|^\p{{L}}+$", special) for special in self.specials)
+
     def _cuts(self, texts: Ragged) -> np.ndarray:
         """Byte positions at which texts can be cut without changing their pre-tokens.
 
         Under the two known patterns, matching starts afresh at every space that is not followed by more
-        white space. Of any other pattern nothing is assumed, and the texts stay whole.
+        white space, and at a mark after a letter. Of any other pattern nothing is assumed, and the texts stay whole.
         """
         is_cut = np.zeros(len(texts.values) + 1, bool)
-        if self.pattern in (BYTE_LEVEL_PATTERN, WORD_END_PATTERN) and " " not in "".join(self.specials):
+        if self._goes_by_words:
             spaces = np.flatnonzero(texts.values[:-1] == ord(" "))
             is_cut[spaces] = ~_MAY_START_SPACE[texts.values[spaces + 1]]
             # What follows a text's last byte belongs to the next text and says nothing about this one.
             is_cut[texts.offsets - 1] = False
+            marks = np.flatnonzero(_ENDS_CLAUSE[texts.values[1:]]) + 1
+            is_cut[marks] = _IS_ASCII_LETTER[texts.values[marks - 1]]
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
     def _matches(self, words: pa.Array) -> pa.ListArray:
-        """Each word's pre-tokens. Recent characters are left to the slower engine that the vocabularies go by."""
+        """Each word's pre-tokens. Most words are only letters and so one pre-token, which Arrow tells in one pass."""
+        letters = "[a-z]" if self.normalizer else r"\pL"
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^ ?{letters}+$")) & self._goes_by_words
+        plain = words.filter(is_plain)
+        if self.pattern == WORD_END_PATTERN:
+            plain = pc.ascii_ltrim(plain, " ")
+        alone = pa.ListArray.from_arrays(np.arange(len(plain) + 1, dtype=np.int32), plain.cast(pa.binary()))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([alone, self._match_each(words.filter(~is_plain))]).take(places)
+
+    def _match_each(self, words: pa.Array) -> pa.ListArray:
+        """Recent characters are left to the slower engine that the vocabularies go by."""
         texts = words.to_numpy(zero_copy_only=False)
         matches = list(map(self._matcher(regex.compile(self.pattern).findall), texts))
         split = Split(Regex(self.pattern), "removed", invert=True).pre_tokenize_str
