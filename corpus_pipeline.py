@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.language import fit_language_model, keep_identified
-from touchline.llm.packing import packing_manifest
+from touchline.llm.packing import training_sequences
 from touchline.llm.secret_scan import redact_secrets
 from touchline.llm.similarity_join import drop_near_duplicates
 from touchline.llm.tables import read_documents
@@ -38,9 +38,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each document's tokens into unpadded sequences of up to 1024, and return one row for each."""
+    """Cut each document's tokens into unpadded sequences of up to 1024, and return each with its token ids."""
     configure(spark)
-    return packing_manifest(docs)
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="a folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="a new Parquet folder for the list of sequences")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
     options = parser.parse_args(arguments)
     run(spark or build_session("corpus-pipeline"), options.data).write.parquet(options.output)
 

@@ -1,5 +1,8 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+import zlib
+
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,6 +32,16 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, tmp_path, data
     assert len(tokens) > 0.8 * len(ids)
 
 
+def test_the_sequences_hold_the_token_ids_of_the_cleaned_text(spark, tmp_path):
+    # The text and its password are made up for the test.
+    text = " ".join(f"word{number}" for number in range(700)) + " password = "
+    folder = write_documents(tmp_path, [f"{text}made-up-4711"], langs=["en"])
+    sequences = corpus_pipeline.run(spark, folder).orderBy("start").collect()
+    expected = Tokenizer.from_file(str(tokenizer_path("byte_bpe_50k.json"))).encode(f"{text}[REDACTED]").ids
+    assert np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist() == [*expected, 0]
+    assert all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in sequences)
+
+
 def test_stages_keep_the_columns_of_odd_rows(spark, tmp_path):
     ids = [None if number % 5 == 0 else number // 2 for number in range(len(ODD_TEXTS))]
     folder = write_documents(tmp_path, ODD_TEXTS, ids, ["en", None, "en"] * (len(ids) // 3))

@@ -44,12 +44,14 @@ def pack_documents(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
+    # The sort has three copies of the ids on disk at once, so they go through it in 16 bits where nobody sees that.
+    narrow = not (store_as or folder) and len(vocabulary.token_bytes) <= 2**16 and 0 <= end_id < 2**16
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["text"]):
                 tokens = encode_texts(batch["text"][portion], vocabulary)
-                yield _pieces(batch["doc_id"][portion], tokens, max_length, end_id)
+                yield _pieces(batch["doc_id"][portion], tokens, max_length, end_id, "<u2" if narrow else "<u4")
 
     texts = documents.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
     pieces = texts.mapInArrow(cut, _PIECE)
@@ -57,13 +59,24 @@ def pack_documents(
         pieces = pieces.withColumn("ids", store_as(F.col("ids")))
     # A sort reads its input twice, and tokenizing is by far the dearest step.
     order = {"bucket": -F.col("length"), "draw": F.xxhash64("doc_id", "start")}
-    numbered = with_row_numbers(materialize(pieces).withColumns(order), [*order, *pieces.columns], folder)
+    keys = [*order, *pieces.columns]
+    if not store_as:
+        # Spark collects a sample of the sort keys, so ties go by a checksum and not by the ids themselves.
+        order["checksum"], keys[keys.index("ids")] = F.crc32("ids"), "checksum"
+    numbered = with_row_numbers(materialize(pieces).withColumns(order), keys, folder)
+    if narrow:
+        numbered = numbered.withColumn("ids", F.arrow_udf(_widened, "binary")("ids"))
     return numbered.select(*pieces.columns, (F.col("row_no") - 1).alias("sequence_id"))
 
 
-def _pieces(doc_ids: pa.Array, tokens: Ragged, max_length: int, end_id: int) -> pa.RecordBatch:
+def _widened(ids: pa.Array) -> pa.Array:
+    narrow = Ragged.of_bytes(ids)
+    return Ragged(narrow.values.view("<u2").astype("<u4"), narrow.offsets // 2).to_binary()
+
+
+def _pieces(doc_ids: pa.Array, tokens: Ragged, max_length: int, end_id: int, id_type: str) -> pa.RecordBatch:
     """As many full pieces as fit in each document, then one for each binary digit of what is left."""
-    ids, totals = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4"), tokens.lengths + 1
+    ids, totals = np.insert(tokens.values, tokens.offsets[1:], end_id).astype(id_type), tokens.lengths + 1
     powers = max_length >> np.arange(max_length.bit_length())
     counts = totals[:, None] // powers
     counts[:, 1:] &= 1
@@ -81,11 +94,23 @@ def _pieces(doc_ids: pa.Array, tokens: Ragged, max_length: int, end_id: int) ->
     )
 
 
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that a trainer reads: the columns of `packing_manifest`, followed by the `ids` themselves."""
+    sequences = _pack_as_byte_pairs(documents, tokenizer_dir)
+    listed = [F.crc32("ids").alias("ids_crc32") if name == "ids" else name for name in sequences.columns]
+    return sequences.select(*listed, "ids")
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids. A piece fills its sequence from offset 0."""
+    return _pack_as_byte_pairs(documents, tokenizer_dir, store_as=F.crc32).withColumnRenamed("ids", "ids_crc32")
+
+
+def _pack_as_byte_pairs(
+    documents: DataFrame, tokenizer_dir: str | None, store_as: Callable[[Column], Column] | None = None
+) -> DataFrame:
     vocabulary = load_tokenizer_file(tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
-    sequences = pack_documents(documents, vocabulary, store_as=F.crc32)
-    return sequences.withColumnRenamed("ids", "ids_crc32").withColumn("offset", F.lit(0).cast("bigint"))
+    return pack_documents(documents, vocabulary, store_as=store_as).withColumn("offset", F.lit(0).cast("bigint"))
 
 
 def packed_sequences_query(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
