@@ -151,6 +151,22 @@ def test_linear_systems_are_solved_alike_in_one_block_and_in_several(spark, sett
     assert values == pytest.approx(expected | {("unlinked", 1): 0.5}, abs=1e-9)
 
 
+def test_a_hub_with_more_links_than_a_block_holds_is_solved_too(spark, settings):
+    settings({"spark.touchline.blockRows": 10, "spark.sql.shuffle.partitions": 2})
+    weights, base = np.zeros((16, 16)), np.arange(16.0)
+    weights[:2], weights[2:, 0] = 1 / 16, 1
+    nodes = [(None, node, base[node], 0.01) for node in range(16)]
+    links = [(None, node, source, weight) for (node, source), weight in np.ndenumerate(weights) if weight]
+    solved = solve_linear(
+        frame(spark, "name string, node bigint, base double, scale double", nodes),
+        frame(spark, "name string, node bigint, source bigint, weight double", links),
+        "name",
+        rate=0.01,
+    )
+    expected = np.linalg.solve(np.eye(16) - 0.01 * weights, base)
+    assert [row.value for row in solved.orderBy("node").collect()] == pytest.approx(expected, abs=1e-9)
+
+
 def test_every_kind_of_check_counts_its_own_failures(spark):
     models = {
         "child": frame(spark, "key bigint", [(1,), (1,), (2,), (2,), (2,), (3,), (None,), (None,)]),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.compare import final_plan
 from tests.made_up import FIRST_SEASON, march, result_files
 from touchline.catalog import all_queries
+from touchline.operators.linear import solve_linear
 from touchline.plans.refresh import refresh
 
 QUERIES = all_queries()
@@ -68,3 +69,12 @@ def test_events_go_from_their_file_to_the_table_without_a_shuffle(spark, awkward
     (landing,) = (plan for path, plan in written_plans.items() if "/raw_event_docs/" in path)
     after_the_split, _ = landing.split("Generate")
     assert "Exchange" not in after_the_split and not re.search("from_json|parse_?json", landing, re.IGNORECASE)
+
+
+def test_the_links_of_a_linear_system_are_not_shuffled_again_for_each_exchange(spark, settings, written_plans):
+    settings({"spark.touchline.blockRows": 4, "spark.sql.shuffle.partitions": 2})
+    nodes = spark.range(6).selectExpr("'ring' AS name", "id AS node", "1D AS base", "0.01D AS scale")
+    links = spark.range(6).selectExpr("'ring' AS name", "id AS node", "(id + 1) % 6 AS source", "1 AS weight")
+    assert [row.value for row in solve_linear(nodes, links, "name", 0.01).collect()] == pytest.approx([1 / 0.99] * 6)
+    above_links = [plan.split("InMemoryTableScan")[0] for plan in written_plans.values() if "InMemoryTableScan" in plan]
+    assert len(above_links) > 2 and not any("Exchange" in plan for plan in above_links)

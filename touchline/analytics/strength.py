@@ -8,6 +8,7 @@ from touchline.models.staging import stg_matches_query, team_sides
 from touchline.operators.graph import connected_components
 from touchline.operators.keyed import lookup
 from touchline.operators.linear import solve_linear
+from touchline.operators.sizing import is_hot
 from touchline.session import materialize
 
 # The share of a rating that comes from the opponents' ratings; the rest comes from the team's own points.
@@ -16,10 +17,19 @@ SCHEDULE_WEIGHT = 0.5
 
 def opponent_adjusted_ratings(matches: DataFrame) -> DataFrame:
     """Per season, each team's points per match averaged with the mean rating of its opponents."""
+    sides = team_sides(matches.where(is_known_result()).where("home_team != away_team"))
+    hot = is_hot(sides, "team")
+    # With a team's rows side by side, its totals shrink before any later shuffle and its links compress well.
+    # Only a hot team's rows are shared out, by opponent.
     meetings = materialize(
-        team_sides(matches.where(is_known_result()).where("home_team != away_team"))
-        .groupBy("source_season", F.col("team").alias("node"), F.col("opponent").alias("source"))
-        .agg(F.count("*").alias("weight"), F.sum("points").alias("points"), F.min(F.hash("division")).alias("circle"))
+        sides.withColumn("share", F.lit(0) if hot is None else F.when(hot, F.hash("opponent")))
+        .select("source_season", "team", "share", "opponent", "points", F.hash("division").alias("circle"))
+        .withColumnsRenamed({"team": "node", "opponent": "source"})
+        .repartition("source_season", "node", *([] if hot is None else ["share"]))
+        .groupBy("source_season", "node", "share", "source")
+        .agg(F.count("*").alias("weight"), F.sum("points").alias("points"), F.min("circle").alias("circle"))
+        .drop("share"),
+        compression="zstd",
     )
     records = meetings.groupBy("source_season", "node").agg(
         F.sum("weight").alias("matches"),

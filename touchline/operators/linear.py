@@ -1,76 +1,185 @@
 """Solve many sparse systems of the form `value = base + weighted sum of other values` at once, by block Jacobi."""
 
 import math
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.errors import NotConverged
 from touchline.operators.blocks import groups_to_cut, map_blocks, number_tuples, stacked
 from touchline.operators.keyed import lookup
 from touchline.operators.ordered import with_running_total
-from touchline.session import LoopState, block_rows, materialize
+from touchline.session import block_rows, materialize, shuffle_partitions
 
 TOLERANCE = 1e-10
+# Corrections are multiples of this, far below the tolerance. So they add up exactly, and take less room as they fade.
+_GRAIN = 2.0**-42
+
+# A block's arrays are stored as rows: `part` names the array, and `strip` is the offset of the row's elements in it.
+# In what passes between two blocks, `strip` is the other block instead.
+_STRIP = "block bigint, part string, strip bigint"
+_STRIP_LENGTH = 4096
 
 
 def solve_linear(nodes: DataFrame, links: DataFrame, group: str, rate: float, near: str | None = None) -> DataFrame:
     """Add to each node the `value` that equals `base + scale * sum(weight * value of source)`.
 
     `nodes` has the columns `group`, `node`, `base` and `scale`; `links` has `group`, `node`, `source` and
-    `weight`, and is read twice. Each plain step must shrink the error to `rate` or less, or `NotConverged`
+    `weight`, and is read several times. Each plain step must shrink the error to `rate` or less, or `NotConverged`
     is raised.
 
     A group is cut into as many blocks of bounded size as it needs. Every block is solved with numpy, taking
-    what flows in over its border as given; then the border values are exchanged, until no value moves. Nodes
-    with the same value in the column `near` are kept together, so that few links cross a border.
+    what flows in over its border as given; then the blocks exchange by how much their border values moved, until
+    no value moves. The links stay where they are meanwhile. Nodes with the same value in the column `near` are
+    kept together, so that few links cross a border.
     """
     steps = 10 + 2 * math.ceil(math.log(TOLERANCE) / math.log(rate))
-    placed, inner, crossing = _cut(nodes, links, group, near)
-    equations = placed.withColumns({"value": F.col("base").cast("double"), "inflow": F.lit(0.0), "change": F.lit(0.0)})
-    solve, schema, state = partial(_solve_blocks, group, steps), equations.schema.toNullable(), LoopState()
-    for exchanges in range(steps):
-        solved = map_blocks(equations.unionByName(inner, allowMissingColumns=True), [group, "piece"], solve, schema)
-        if crossing is not None:
-            solved = state.advance(solved)
-        if crossing is None or exchanges and solved.where(F.col("change") > TOLERANCE).isEmpty():
-            return solved.select(*nodes.columns, "value")
-        sourced = lookup(crossing, solved.selectExpr(group, "node AS source", "value"), [group, "source"], "inner")
-        inflows = sourced.groupBy(group, "node").agg(F.expr("sum(weight * value) AS inflow"))
-        equations = lookup(solved.drop("inflow"), inflows, [group, "node"]).fillna(0, "inflow").select(schema.names)
-    raise NotConverged(f"The values still moved after {steps} exchanges.")
-
-
-def _cut(
-    nodes: DataFrame, links: DataFrame, group: str, near: str | None
-) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The nodes with their `piece` of their group, the links inside a piece, and those that cross, if any.
-
-    A hub with more links than a block has room for ends its piece. Nearly all of its links then cross, and
-    those are summed up by a partial aggregate.
-    """
     large = groups_to_cut(links, group)
     if large is None:
-        return nodes.withColumn("piece", F.lit(0)), links.withColumn("piece", F.lit(0)), None
-
-    order = [group, near, "node"] if near else [group, "node"]
-    degrees = lookup(links, large, [group], "left_semi").groupBy(group, "node").count()
-    weighed = lookup(lookup(nodes.select(order), large, [group], "left_semi"), degrees, [group, "node"])
-    weighed = materialize(weighed.selectExpr(*order, "coalesce(count, 0) + 1 AS load"))
-    piece = f"(so_far - load) div {block_rows(nodes.sparkSession)} AS piece"
-    pieces = materialize(with_running_total(weighed, order, "load", "so_far").selectExpr(group, "node", piece))
-
-    ends = lookup(lookup(links, pieces, [group, "node"]), pieces.toDF(group, "source", "origin"), [group, "source"])
-    ends = materialize(ends.fillna(0, ["piece", "origin"]))
-    placed = lookup(nodes, pieces, [group, "node"]).fillna(0, "piece")
-    return placed, ends.where("piece = origin").drop("origin"), ends.where("piece != origin").select(links.columns)
+        return _solve_uncut(nodes, links, group, steps)
+    both = materialize(nodes), links
+    small, cut = ([lookup(rows, large, [group], how) for rows in both] for how in ("left_anti", "left_semi"))
+    return _solve_uncut(*small, group, steps).unionByName(_solve_cut(*cut, group, steps, near))
+
+
+def _solve_uncut(nodes: DataFrame, links: DataFrame, group: str, steps: int) -> DataFrame:
+    equations = nodes.withColumn("value", F.col("base").cast("double"))
+    rows = equations.unionByName(links, allowMissingColumns=True)
+    return map_blocks(rows, [group], partial(_solve_groups, group, steps), equations.schema.toNullable())
+
+
+def _solve_cut(nodes: DataFrame, links: DataFrame, group: str, steps: int, near: str | None) -> DataFrame:
+    spark = nodes.sparkSession
+    placed = materialize(_place(nodes, links, group, near))
+    blocks = materialize(_pack(placed, links, group), "zstd")
+    arrays = blocks.where("names IS NULL").drop(group, "names")
+    layout = arrays.unionByName(_routes(blocks, placed, group), allowMissingColumns=True)
+    # A filled cache keeps its partitioning, so each exchange shuffles only the values.
+    layout = layout.repartition(shuffle_partitions(spark), "block").sortWithinPartitions("block")
+    layout.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        layout.count()
+        corrections = _exchange(layout, steps)
+    finally:
+        layout.unpersist()
+    terms = corrections.repartition(shuffle_partitions(spark), "block").select("block", "strip", F.posexplode("values"))
+    values = terms.groupBy("block", F.expr("int(strip + pos) AS slot")).agg(F.sum("col").alias("value"))
+    return placed.join(values, ["block", "slot"], "left").fillna(0, "value").select(*nodes.columns, "value")
+
+
+def _exchange(layout: DataFrame, steps: int) -> DataFrame:
+    """The strips of every block's first solution and of all corrections to it. Their sum is the solution."""
+    schema, corrections = f"{_STRIP}, values array<double>, change double", []
+    messages = layout.sparkSession.createDataFrame([], schema).limit(0)
+    for exchanges in range(steps):
+        paired = layout.groupBy("block").cogroup(messages.groupBy("block"))
+        solved = paired.applyInArrow(lambda block, inbox: _solve_block(steps, not exchanges, block, inbox), schema)
+        solved = materialize(solved, "zstd")
+        corrections.append(solved.where("part = 'correction'"))
+        if exchanges and solved.where(F.col("change") > TOLERANCE).isEmpty():
+            return reduce(DataFrame.union, corrections)
+        messages = solved.where("part = 'message'")
+    raise NotConverged(f"The values still moved after {steps} exchanges.")
 
 
-def _solve_blocks(group: str, steps: int, rows: pa.Table) -> pa.Table:
-    """Iterate some blocks side by side from their present values. Rows with a `weight` are links, the others nodes."""
+def _place(nodes: DataFrame, links: DataFrame, group: str, near: str | None) -> DataFrame:
+    """The nodes with their `block`, their `slot` in it, and whether they are a `hub`, whose links fit no block."""
+    size = block_rows(nodes.sparkSession)
+    degrees = links.groupBy(group, "node").agg(F.count("*").alias("degree"))
+    weighed = lookup(nodes, degrees, [group, "node"]).fillna(0, "degree").withColumn("hub", F.col("degree") > size)
+    weighed = materialize(weighed.withColumn("load", F.expr("if(hub, 1, degree + 1)")))
+    running = with_running_total(weighed, [group, near, "node"] if near else [group, "node"], "load", "so_far")
+    piece = Window.partitionBy(group, F.expr(f"(so_far - load) div {size}")).orderBy("so_far")
+    place = F.min("so_far").over(piece).alias("block"), (F.row_number().over(piece) - 1).alias("slot")
+    return running.select(*nodes.columns, "hub", *place)
+
+
+def _pack(placed: DataFrame, links: DataFrame, group: str) -> DataFrame:
+    """The strips of each block. A link lies in the block of its node, or in that of its source if the node is a hub."""
+    homes, hubs = placed.select(group, "node", "block"), materialize(placed.where("hub").select(group, "node"))
+    plain, of_hubs = (lookup(links, hubs, [group, "node"], how) for how in ("left_anti", "left_semi"))
+    located = lookup(plain, homes, [group, "node"], "inner").unionByName(
+        lookup(of_hubs, homes.toDF(group, "source", "block"), [group, "source"], "inner")
+    )
+    members = placed.select("block", "slot", group, "node", "base", "scale").groupBy("block")
+    linked = located.selectExpr("block AS home", "node", "source", "weight").groupBy("home")
+    types = dict(placed.dtypes)
+    arrays = f"slots array<int>, values array<double>, names array<{types['node']}>"
+    return members.cogroup(linked).applyInArrow(
+        lambda nodes, links: _pack_block(group, nodes, links), f"{_STRIP}, {arrays}, {group} {types[group]}"
+    )
+
+
+def _pack_block(group: str, nodes: pa.Table, links: pa.Table) -> pa.Table:
+    """Turn names into slots. Other blocks' nodes get the later slots, and are listed as `read` or `fed` from here."""
+    nodes = nodes.sort_by("slot")
+    names = pa.chunked_array([*nodes["node"].chunks, *links["node"].chunks, *links["source"].chunks])
+    encoded = names.combine_chunks().dictionary_encode(null_encoding="encode")
+    target, source = encoded.indices.to_numpy()[len(nodes) :].reshape(2, -1)
+    rows = [*_strips("target", slots=target), *_strips("source", slots=source)]
+    for part, table in (("base", nodes), ("scale", nodes), ("weight", links)):
+        rows += _strips(part, values=table[part].to_numpy().astype(float))
+    for part, slots in (("read", source), ("fed", target)):
+        foreign = np.unique(slots[slots >= len(nodes)])
+        rows += _strips(part, slots=foreign, names=encoded.dictionary.take(foreign).to_pylist())
+    shared = {name: nodes[name][0].as_py() for name in ("block", group)}
+    arrays = {"slots": pa.list_(pa.int32()), "values": pa.list_(pa.float64()), "names": pa.list_(names.type)}
+    return _strip_table([shared | row for row in rows], arrays | {group: nodes[group].type})
+
+
+def _routes(blocks: DataFrame, placed: DataFrame, group: str) -> DataFrame:
+    """For two blocks with a common border, the slots that one must `send` and those at which the other `receive`s."""
+    listed = blocks.where("names IS NOT NULL")
+    foreign = listed.selectExpr(group, "part", "block AS user", "inline(arrays_zip(names, slots)) AS (node, copy)")
+    ends = lookup(foreign, placed.select(group, "node", "block", "slot"), [group, "node"], "inner").selectExpr(
+        "if(part = 'read', block, user) AS sender",
+        "if(part = 'read', user, block) AS receiver",
+        "struct(if(part = 'read', slot, copy) AS sent, if(part = 'read', copy, slot) AS received) AS route",
+    )
+    borders = ends.groupBy("sender", "receiver").agg(F.sort_array(F.collect_list("route")).alias("routes"))
+    sides = "sender, 'send', receiver, routes.sent, receiver, 'receive', sender, routes.received"
+    return borders.selectExpr(f"stack(2, {sides}) AS (block, part, strip, slots)")
+
+
+def _solve_block(steps: int, first: bool, layout: pa.Table, inbox: pa.Table) -> pa.Table:
+    """A block's next correction and the messages that it causes. The `first` answers `base`, later ones the inbox."""
+    parts = defaultdict(dict)
+    for table, column in ((layout, "slots"), (layout, "values"), (inbox, "values")):
+        for part, strip, cell in zip(table["part"].to_pylist(), table["strip"].to_pylist(), table[column]):
+            if cell.is_valid:
+                parts[part][strip] = cell.values.to_numpy()
+
+    def whole(part: str) -> np.ndarray:
+        return np.concatenate([parts[part][strip] for strip in sorted(parts[part])] or [np.zeros(0, np.int32)])
+
+    base, target, source = whole("base"), whole("target").astype(np.intp), whole("source").astype(np.intp)
+    given = np.zeros(max(len(base), target.max(initial=0) + 1, source.max(initial=0) + 1))
+    for sender in sorted(parts["message"]):
+        given[parts["receive"][sender]] += parts["message"][sender]
+    base = base if first else np.zeros(len(base))
+    weight = whole("weight")
+    correction = np.round(_settle(steps, base, whole("scale"), (target, source, weight), given) / _GRAIN) * _GRAIN
+    moved = np.concatenate([correction, given[len(base) :]])
+    # Other blocks learn how the own nodes moved, and how much more now flows from here into their hubs.
+    moved[len(base) :] = np.bincount(target, weight * moved[source], len(moved))[len(base) :]
+
+    block = layout["block"][0].as_py()
+    shared = {"block": block, "change": np.abs(correction).max()}
+    rows = [shared | row for row in _strips("correction", values=correction)]
+    for receiver, slots in parts["send"].items():
+        rows.append({"block": receiver, "part": "message", "strip": block, "values": moved[slots]})
+    rows = [row for row in rows if row["values"].any()]
+    return _strip_table(rows, {"values": pa.list_(pa.float64()), "change": pa.float64()})
+
+
+def _solve_groups(group: str, steps: int, rows: pa.Table) -> pa.Table:
+    """Solve some whole groups side by side. Rows with a `weight` are links, the others nodes."""
     is_link = rows["weight"].is_valid().to_numpy()
     nodes, weight = rows.filter(~is_link), rows["weight"].drop_null().to_numpy()
     numbers, examples = number_tuples(stacked(rows, group, group), stacked(rows, "node", "source"))
@@ -78,11 +187,29 @@ def _solve_blocks(group: str, steps: int, rows: pa.Table) -> pa.Table:
     place[numbers[0, ~is_link]] = np.arange(len(nodes))
     target, source = place[numbers[:, is_link]]
 
-    base, scale, inflow, start = (nodes[name].to_numpy().astype(float) for name in ("base", "scale", "inflow", "value"))
-    value = start
+    base, scale = (nodes[name].to_numpy().astype(float) for name in ("base", "scale"))
+    value = _settle(steps, base, scale, (target, source, weight), np.zeros(len(base)))
+    solved = {name: nodes[name] for name in nodes.drop_columns(["source", "weight"]).column_names}
+    return pa.table(solved | {"value": value})
+
+
+def _settle(steps: int, base: np.ndarray, scale: np.ndarray, links: tuple, given: np.ndarray) -> np.ndarray:
+    """Iterate the own nodes' values until they rest. `given` has each one's inflow, then each foreign node's value."""
+    (target, source, weight), own, value = links, len(base), base
     for _ in range(steps):
-        before, value = value, base + scale * (inflow + np.bincount(target, weight * value[source], len(base)))
+        inflow = np.bincount(target, weight * np.concatenate([value, given[own:]])[source], len(given))
+        before, value = value, base + scale * (given[:own] + inflow[:own])
         if np.abs(value - before).max() <= TOLERANCE / 100:
-            solved = {name: nodes[name] for name in nodes.drop_columns(["source", "weight"]).column_names}
-            return pa.table(solved | {"value": value, "change": np.abs(value - start)})
+            return value
     raise NotConverged(f"The values of a block still moved after {steps} steps.")
+
+
+def _strips(part: str, **arrays: np.ndarray | list) -> Iterator[dict]:
+    for start in range(0, max(map(len, arrays.values())), _STRIP_LENGTH):
+        cells = {name: array[start : start + _STRIP_LENGTH] for name, array in arrays.items()}
+        yield {"part": part, "strip": start, **cells}
+
+
+def _strip_table(rows: list[dict], types: dict[str, pa.DataType]) -> pa.Table:
+    schema = pa.schema({"block": pa.int64(), "part": pa.string(), "strip": pa.int64(), **types})
+    return pa.Table.from_pylist(rows, schema)
