@@ -207,3 +207,8 @@ def test_the_stored_form_always_equals_a_full_rebuild(spark, warehouse):
 
     upsert_results(warehouse, result_files(spark, results_csv("E0,1/6/2021,Ash,Birch,5,0,H"), day=12))
     assert changes() == {"added": 2, "removed": 2}
+
+
+def test_the_stored_form_stays_right_when_all_teams_share_a_bucket(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("touchline.plans.form_update._TEAM_BUCKETS", 1)
+    test_the_stored_form_always_equals_a_full_rebuild(spark, warehouse)

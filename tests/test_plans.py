@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import final_plan
-from tests.made_up import FIRST_SEASON, march, result_files
+from tests.made_up import FIRST_SEASON, SECOND_SEASON, march, result_files
 from touchline.catalog import all_queries
 from touchline.operators.linear import solve_linear
+from touchline.plans.form_update import update_form
 from touchline.plans.refresh import refresh
+from touchline.plans.results_load import load_results
 
 QUERIES = all_queries()
 
@@ -78,3 +80,11 @@ def test_the_links_of_a_linear_system_are_not_shuffled_again_for_each_exchange(s
     assert [row.value for row in solve_linear(nodes, links, "name", 0.01).collect()] == pytest.approx([1 / 0.99] * 6)
     above_links = [plan.split("InMemoryTableScan")[0] for plan in written_plans.values() if "InMemoryTableScan" in plan]
     assert len(above_links) > 2 and not any("Exchange" in plan for plan in above_links)
+
+
+def test_a_form_update_never_shuffles_the_stored_rows_to_join_them(spark, warehouse, written_plans):
+    for season in (FIRST_SEASON, SECOND_SEASON):
+        load_results(warehouse, result_files(spark, season))
+        written_plans.clear()
+        update_form(warehouse)
+    assert written_plans and not any("SortMergeJoin" in plan for plan in written_plans.values())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.marts import FORM_INPUTS, FORM_LENGTH, FORM_ORDER, form_inputs, team_form, with_rolling_form
 from touchline.models.staging import stg_matches
-from touchline.operators.keyed import descending, lookup, repeat_rows, top_rows_per_key
+from touchline.operators.keyed import descending, repeat_rows, top_rows_per_key
 from touchline.plans.results_load import load_results
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import MART_SCHEMAS
@@ -15,6 +15,10 @@ from touchline.sources.tables import read_table
 
 # A row's place in time. Rows without a date come after all others in a team's history.
 _DAY = "coalesce(unix_date(match_date), 2147483647)"
+# What a load touches is noted per hash bucket of teams. That bounds the note, so it can be broadcast and the stored
+# rows need no shuffle to meet it. A team that merely shares a bucket is recomputed to the rows that it had.
+_TEAM_BUCKETS = 2**21
+_SUMS = [f"{name}_last_{FORM_LENGTH}" for name in ("points", "goal_diff")]
 
 
 def form_table(warehouse: Warehouse) -> PartitionedTable:
@@ -34,26 +38,48 @@ def update_form(warehouse: Warehouse) -> DataFrame:
     if reflected == latest:
         return changed_rows(stored.limit(0), stored.limit(0))
     if reflected < raw.edition():
-        form.write(team_form(stg_matches(raw.read(as_of=latest))), latest + 1, whole=True)
+        rebuilt = team_form(_with_short_ids(stg_matches(raw.read(as_of=latest))))
+        form.write(_with_text_ids(rebuilt), latest + 1, whole=True)
         return changed_rows(stored, form.read())
 
     arrived = form_inputs(stg_matches(raw.read_added(after=reflected, as_of=latest)))
-    affected = materialize(arrived.groupBy("team").agg(F.expr(f"min({_DAY}) AS since")))
-    outdated, recomputed = _recompute(stored, arrived, affected)
-    years = {year for (year,) in recomputed.select(form.partition).distinct().collect()}
-    untouched = lookup(form.read(years), affected, ["team"]).where(f"since IS NULL OR {_DAY} < since").drop("since")
-    form.write(untouched.unionByName(recomputed), latest + 1, whole=False)
-    return changed_rows(outdated, recomputed)
+    affected = materialize(_with_bucket(arrived).groupBy("bucket").agg(F.expr(f"min({_DAY}) AS since")))
+    recomputed = _recompute(stored, arrived, affected)
+    revised = recomputed.where(~F.struct(*_SUMS).eqNullSafe(F.col("old_sums")))
+    years = {year for (year,) in revised.select(form.partition).distinct().collect()}
+    untouched = _with_since(form.read(years), affected).where(f"since IS NULL OR {_DAY} < since").drop("since")
+    rewritten = recomputed.where(form.partition.isin(years)).drop("old_sums")
+    form.write(untouched.unionByName(rewritten), latest + 1, whole=False)
+    outdated = revised.where("old_sums IS NOT NULL").select(*FORM_INPUTS, "old_sums.*")
+    return changed_rows(outdated, revised.drop("old_sums"))
 
 
-def _recompute(stored: DataFrame, arrived: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The affected teams' rows from the day of their earliest new match on: as stored, and as they should be."""
-    history = lookup(stored, affected, ["team"], "inner").withColumn("lead_in", F.expr(f"{_DAY} < since")).drop("since")
+def _recompute(stored: DataFrame, arrived: DataFrame, affected: DataFrame) -> DataFrame:
+    """The affected teams' rows from the day of the earliest new match on. Stored ones keep their `old_sums`."""
+    history = _with_since(_with_short_ids(stored), affected).where("since IS NOT NULL")
+    history = history.select(*FORM_INPUTS, F.struct(*_SUMS).alias("old_sums"), F.expr(f"{_DAY} < since AS lead_in"))
     lead_in = top_rows_per_key(history.where("lead_in"), ["team"], descending(FORM_ORDER), FORM_LENGTH - 1)
-    needed = materialize(history.where("NOT lead_in").unionByName(lead_in.drop("place")))
-    sides = needed.select(*FORM_INPUTS, "lead_in").union(arrived.selectExpr("*", "false"))
-    outdated, recomputed = (rows.where("NOT lead_in").drop("lead_in") for rows in (needed, with_rolling_form(sides)))
-    return outdated, materialize(recomputed)
+    needed = materialize(history.where("NOT lead_in").unionByName(lead_in.drop("place")), "zstd")
+    sides = needed.unionByName(_with_short_ids(arrived).withColumn("lead_in", F.lit(False)), allowMissingColumns=True)
+    return _with_text_ids(materialize(with_rolling_form(sides).where("NOT lead_in").drop("lead_in"), "zstd"))
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("team"), F.lit(_TEAM_BUCKETS)))
+
+
+def _with_since(rows: DataFrame, affected: DataFrame) -> DataFrame:
+    """Add the day `since` which a row's team must be recomputed, or null."""
+    return _with_bucket(rows).join(F.broadcast(affected), "bucket", "left").drop("bucket")
+
+
+def _with_short_ids(rows: DataFrame) -> DataFrame:
+    """A match's MD5 is most of a row and does not compress. As bytes it is half as long, and sorts the same."""
+    return rows.withColumn("match_id", F.unhex("match_id"))
+
+
+def _with_text_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("match_id", F.lower(F.hex("match_id")))
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -61,7 +87,7 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     signed = after.selectExpr("*", "1 AS surplus").unionByName(before.selectExpr("*", "-1 AS surplus"))
     net = signed.groupBy(*after.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
     labelled = net.selectExpr("if(surplus > 0, 'added', 'removed') AS change_type", *after.columns, "abs(surplus) AS n")
-    return repeat_rows(labelled, "n")
+    return labelled.where("n = 1").drop("n").unionByName(repeat_rows(labelled.where("n > 1"), "n"))
 
 
 def form_incremental_update_query(spark: SparkSession, data_dir: str) -> DataFrame:
