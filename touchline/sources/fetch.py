@@ -31,7 +31,8 @@ SNAPSHOT_SCHEMA = f"{_REQUEST}, fetch_id bigint, fetched_at timestamp, {_RESPONS
 
 # Statuses, besides those from 500 up, after which asking again can help: request timeout and rate limit.
 _TRANSIENT_STATUSES = {408, 429}
-_BYTES_PER_BATCH = 32 * 2**20
+# A Python worker holds several copies of a batch of files at once, so batches are closed by size and not by count.
+BYTES_PER_BATCH = 2 * 2**20
 # A fetch id is the snapshot's number, followed by this many bits for the request's place in it.
 _REQUEST_BITS = 45
 
@@ -76,7 +77,7 @@ def fetch_sources(
             for response in fetch_files(batch.to_pylist(), bases, policy):
                 rows.append(response)
                 size += len(response.get("content", b""))
-                if size >= _BYTES_PER_BATCH:
+                if size >= BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
