@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.compare import final_plan
 from tests.made_up import FIRST_SEASON, SECOND_SEASON, march, result_files
 from touchline.catalog import all_queries
+from touchline.learning.forecasts import team_records
 from touchline.operators.linear import solve_linear
 from touchline.plans.form_update import update_form
 from touchline.plans.refresh import refresh
@@ -88,3 +89,14 @@ def test_a_form_update_never_shuffles_the_stored_rows_to_join_them(spark, wareho
         written_plans.clear()
         update_form(warehouse)
     assert written_plans and not any("SortMergeJoin" in plan for plan in written_plans.values())
+
+
+def test_the_result_model_stores_no_ids_or_names_for_training(spark, awkward_dir, written_plans):
+    QUERIES["match_result_model"](spark, awkward_dir)
+    (examples,) = map(spark.read.parquet, written_plans)
+    training = examples.where("match_date < '2024-07-01'").select("match_id", "home_team", "away_team")
+    assert training.distinct().collect() == [(None, None, None)]
+
+
+def test_team_records_take_one_shuffle(spark, awkward_dir):
+    assert final_plan(team_records(QUERIES["stg_matches"](spark, awkward_dir))).count("Exchange") == 1

@@ -4,14 +4,15 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.scoring import RESULT_CODES, is_known_result
 from touchline.learning.fitting import fit_linear, probability_of
 from touchline.models.staging import placeable, stg_matches_query, team_sides
 from touchline.operators.keyed import lookup
-from touchline.session import materialize
+from touchline.operators.sizing import is_hot
+from touchline.session import materialize, shuffle_partitions
 
 TRAIN_BEFORE = date(2024, 7, 1)
 
@@ -37,14 +38,18 @@ def team_records(matches: DataFrame) -> DataFrame:
         "leak": F.when(scored, F.col("goals_against")),
         "yield": F.when(is_known_result(), F.col("points")),
     }
-    days = (
-        placeable(team_sides(matches))
-        .groupBy("team", "match_date")
-        .agg(
-            *[F.sum(value).alias(f"{name}_sum") for name, value in observed.items()],
-            *[F.count(value).alias(f"{name}_count") for name, value in observed.items()],
-        )
-    )
+    tallies = {f"{name}_sum": value.cast("bigint") for name, value in observed.items()}
+    tallies |= {f"{name}_count": value.isNotNull().cast("bigint") for name, value in observed.items()}
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("team", "match_date").agg(*[F.sum(name).alias(name) for name in tallies])
+
+    # One shuffle by team serves both the days and the window. Only a hot team must be cut down to days before it.
+    sides = placeable(team_sides(matches)).withColumns(tallies).select("team", "match_date", *tallies)
+    hot = is_hot(team_sides(matches), "team")
+    if hot is not None:
+        sides = sides.where(~hot).unionByName(per_day(sides.where(hot)))
+    days = per_day(sides.repartition(shuffle_partitions(matches.sparkSession), "team"))
     # With one row per day the window is bounded by the calendar. Weights that grow with the date turn a fading
     # sum into a running one; the limit on the exponent only concerns dates that are centuries off.
     earlier = Window.partitionBy("team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,13 +66,28 @@ def team_records(matches: DataFrame) -> DataFrame:
 
 
 def with_team_records(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
-    """The keyed and dated fixtures with both sides' `team_records`, stored for training and scoring."""
+    """The fixtures with both sides' `team_records`."""
     # There are more team days than matches, so they are never worth broadcasting.
     records = team_records(matches).hint("merge")
     for side in ("home", "away"):
         record = records.toDF(f"{side}_team", "match_date", *[f"{side}_{name}" for name in TYPICAL_RATES])
         fixtures = lookup(fixtures, record, [f"{side}_team", "match_date"])
-    return materialize(fixtures).dropna(subset=["match_id", "match_date"])
+    return fixtures
+
+
+def _examples(fixtures: DataFrame, matches: DataFrame, train_before: date, features: dict[str, str]) -> DataFrame:
+    """The keyed and dated fixtures with `features` of both sides' records, stored for training and scoring.
+
+    Training never reads a match's id and names, which are most of a row. So only the later rows carry them along.
+    """
+
+    def if_later(*names: str) -> dict[str, Column]:
+        return {name: F.when(F.col("match_date") >= train_before, F.col(name)) for name in names}
+
+    slim = fixtures.withColumn("keyed", F.isnotnull("match_id")).withColumns(if_later("match_id"))
+    known = with_team_records(slim, matches).withColumns(if_later("home_team", "away_team"))
+    examples = known.select(*slim.columns, *[F.expr(feature).alias(name) for name, feature in features.items()])
+    return materialize(examples).where("keyed AND match_date IS NOT NULL").drop("keyed")
 
 
 def match_result_model(matches: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -75,19 +95,19 @@ def match_result_model(matches: DataFrame, train_before: date = TRAIN_BEFORE) ->
 
     A multinomial logistic regression on the two records is fitted to the earlier matches.
     """
-    examples = with_team_records(matches.where(is_known_result()).select(*_FIXTURE, "result"), matches).withColumns(
-        {
-            "goal_edge": F.expr("ln(home_attack / home_leak) - ln(away_attack / away_leak)"),
-            "points_edge": F.expr("home_yield - away_yield"),
-            "openness": F.expr("ln(home_attack * away_leak + away_attack * home_leak)"),
-            "label": F.array_position(F.lit(list(RESULT_CODES)), F.col("result")) - 1,
-        }
-    )
+    features = {
+        "goal_edge": "ln(home_attack / home_leak) - ln(away_attack / away_leak)",
+        "points_edge": "home_yield - away_yield",
+        "openness": "ln(home_attack * away_leak + away_attack * home_leak)",
+    }
+    decided = matches.where(is_known_result()).select(*_FIXTURE, "result")
+    outcome = F.array_position(F.lit(list(RESULT_CODES)), F.col("result")) - 1
+    examples = _examples(decided, matches, train_before, features).withColumn("label", outcome)
     earlier = F.col("match_date") < train_before
     model = fit_linear(
         LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-5),
         examples.where(earlier),
-        numbers=["goal_edge", "points_edge", "openness"],
+        numbers=list(features),
         prior_labels=range(len(RESULT_CODES)),
     )
     chances = [probability_of(label, 3).alias(name) for label, name in enumerate(("p_home", "p_draw", "p_away"))]
@@ -100,7 +120,7 @@ def match_goals_model(matches: DataFrame, train_before: date = TRAIN_BEFORE) ->
     A Poisson regression on a side's attack, its opponent's defence and the venue is fitted to earlier matches.
     """
     scored = matches.where("home_goals >= 0 AND away_goals >= 0").select(*_FIXTURE, "home_goals", "away_goals")
-    fixtures = with_team_records(scored, matches)
+    fixtures = materialize(with_team_records(scored, matches)).dropna(subset=["match_id", "match_date"])
 
     def seen_from(rows: DataFrame, side: str, other: str) -> DataFrame:
         return rows.withColumns(
