@@ -100,3 +100,10 @@ def test_the_result_model_stores_no_ids_or_names_for_training(spark, awkward_dir
 
 def test_team_records_take_one_shuffle(spark, awkward_dir):
     assert final_plan(team_records(QUERIES["stg_matches"](spark, awkward_dir))).count("Exchange") == 1
+
+
+def test_the_goals_model_stores_two_features_and_no_ids_for_training(spark, awkward_dir, written_plans):
+    QUERIES["match_goals_model"](spark, awkward_dir)
+    (examples,) = map(spark.read.parquet, written_plans)
+    assert [kind for _, kind in examples.dtypes].count("double") == 2
+    assert examples.where("match_date < '2024-07-01'").select("match_id").distinct().collect() == [(None,)]

@@ -120,14 +120,15 @@ def match_goals_model(matches: DataFrame, train_before: date = TRAIN_BEFORE) ->
     A Poisson regression on a side's attack, its opponent's defence and the venue is fitted to earlier matches.
     """
     scored = matches.where("home_goals >= 0 AND away_goals >= 0").select(*_FIXTURE, "home_goals", "away_goals")
-    fixtures = materialize(with_team_records(scored, matches)).dropna(subset=["match_id", "match_date"])
+    threats = {"home_threat": "ln(home_attack * away_leak)", "away_threat": "ln(away_attack * home_leak)"}
+    fixtures = _examples(scored, matches, train_before, threats)
 
     def seen_from(rows: DataFrame, side: str, other: str) -> DataFrame:
         return rows.withColumns(
             {
                 "at_home": F.lit(float(side == "home")),
-                "threat": F.expr(f"ln({side}_attack * {other}_leak)"),
-                "counter_threat": F.expr(f"ln({other}_attack * {side}_leak)"),
+                "threat": F.col(f"{side}_threat"),
+                "counter_threat": F.col(f"{other}_threat"),
                 "label": F.col(f"{side}_goals"),
             }
         )
